@@ -34,6 +34,19 @@ def panels(
     )
 
 
+def publish(
+    audit: DataFrame,
+    output_dir: str,
+    limit: int | None = dashboard.DASHBOARD_ROWS,
+    show_benign: bool = False,
+) -> Panels:
+    """Write each of the `panels` to a table of its name, for a front end to show."""
+    current = panels(audit, limit, show_benign)
+    for name, rows in current._asdict().items():
+        Table(audit.sparkSession, f"{output_dir}/{name}").replace(rows)
+    return current
+
+
 def refresh(
     spark: SparkSession,
     audit_dir: str,
@@ -41,8 +54,6 @@ def refresh(
     limit: int | None = dashboard.DASHBOARD_ROWS,
     show_benign: bool = False,
 ) -> Panels:
-    """Publish each panel as a table. Only the latest days of the log, if there is one, are read."""
-    current = panels(AuditLog(spark, audit_dir).read_newest_days(limit), limit, show_benign)
-    for name, rows in current._asdict().items():
-        Table(spark, f"{output_dir}/{name}").replace(rows)
-    return current
+    """`publish` from a stored audit log. Only its latest days, if it exists at all, are read."""
+    audit = AuditLog(spark, audit_dir).read_newest_days(limit)
+    return publish(audit, output_dir, limit, show_benign)

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.operators import captures, cleaning, features, sampling
+from flowsentry.operators import captures, classes, cleaning, features, sampling
 from flowsentry.sources.exports import Exports, read_export_folder
 from flowsentry.sources.model_store import feature_list
 from flowsentry.sources.scratch import staged
@@ -94,3 +94,10 @@ def build_features(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     table.replace(rows)
     feature_list_table(spark, output_dir).replace(feature_list(spark, features.feature_names(rows)))
     return table.read()
+
+
+def build_class_dictionary(flows: DataFrame, output_dir: str) -> DataFrame:
+    """Number the classes of clean flows, store that as ``classes`` and return the stored rows."""
+    table = Table(flows.sparkSession, f"{output_dir}/classes")
+    table.replace(classes.number_classes(flows))
+    return table.read()

@@ -13,7 +13,7 @@ from flowsentry.operators.features import add_ratios, feature_names
 from flowsentry.operators.scoring import classify
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
-from flowsentry.sources.model_store import load_model
+from flowsentry.sources.model_store import load_feature_list, load_model
 from flowsentry.sources.scratch import stage, staged
 from flowsentry.sources.tables import Table
 
@@ -44,6 +44,16 @@ def serve_requests(batch: DataFrame, model_dir: str, audit_dir: str, output_dir:
     return decided
 
 
+def validate_bodies(bodies: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
+    """Give every raw JSON request its ``status``, and quarantine those that are not ``ok``."""
+    spark, key = bodies.sparkSession, "body_id"
+    findings = ["status", "known_features", "unknown_features", "default_ip"]
+    checked = requests.checked_bodies(bodies, load_feature_list(spark, model_dir))
+    verdicts = stage(checked.select(key, "received_at", *findings))
+    Quarantine(spark, f"{output_dir}/quarantine").add(requests.refused(verdicts, key), key)
+    return verdicts.drop("received_at")
+
+
 def write_responses(decided: DataFrame, id_column: str, output_dir: str) -> DataFrame:
     """Write the answer to each decision as a JSON line, and return the answers as written."""
     table = Table(decided.sparkSession, f"{output_dir}/responses", file_format="json")

@@ -14,7 +14,7 @@ from flowsentry.models.boosting import BoostedTrees
 from flowsentry.models.forest import RandomForest
 from flowsentry.models.training_set import TrainingSet
 from flowsentry.models.trees import TreeEnsemble
-from flowsentry.operators import evaluation
+from flowsentry.operators import evaluation, runs
 from flowsentry.operators.features import feature_names
 from flowsentry.operators.relational import pinned
 from flowsentry.operators.sampling import TEST, TRAIN
@@ -143,3 +143,10 @@ def release_gate(rows: DataFrame, model_dir: str) -> DataFrame:
     if summary.never_predicted:
         log.warning("The model never predicts %s", ", ".join(summary.never_predicted))
     return evaluation.gate(metrics, evaluation.RELEASE_LIMITS).drop("all_passed")
+
+
+def log_runs(training_runs: DataFrame, predictions: DataFrame, models_dir: str) -> DataFrame:
+    """Evaluate runs that were trained elsewhere, record them and return the whole run log."""
+    run_log = RunLog(training_runs.sparkSession, f"{models_dir}/runs")
+    run_log.record(runs.with_metrics(training_runs, predictions))
+    return run_log.read()

@@ -12,9 +12,14 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_input(
+    spark: SparkSession, data_dir: str, name: str, empty_if_absent: bool = False
+) -> DataFrame:
     """An input table with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(input_path(data_dir, name))
+    path, schema = input_path(data_dir, name), INPUT_TABLES[name]
+    if empty_if_absent and not files.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_parquet(

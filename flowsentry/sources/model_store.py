@@ -25,9 +25,9 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stri
 from flowsentry.models.trees import LEAF, Link, Tree, TreeEnsemble
 from flowsentry.operators.classes import ClassDictionary
 from flowsentry.operators.relational import constant_rows
-from flowsentry.schema import DEFAULT_MODEL_VERSION, struct
+from flowsentry.schema import DEFAULT_MODEL_VERSION, MODEL_FEATURES, struct
 from flowsentry.sources import files
-from flowsentry.sources.inputs import input_path, read_input
+from flowsentry.sources.inputs import input_path
 from flowsentry.sources.tables import Generations
 
 # Every scoring task holds the whole model, so larger ones are refused before they are read.
@@ -71,24 +71,37 @@ def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
     generations.commit(number, {"base": number})
 
 
-def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
-    """The model last saved to a folder, or the one whose tables lie directly in it."""
+def _current_folder(spark: SparkSession, folder: str) -> str:
     generations = Generations(spark, folder)
-    if record := generations.current():
-        folder = generations.folder(record["base"])
-    for name in ("model_trees", "model_features"):
-        path = input_path(folder, name)
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"The saved model is incomplete: {path} is missing")
-        if files.size_in_bytes(spark, path) > MAX_MODEL_BYTES:
-            raise ValueError(f"{path} exceeds the {MAX_MODEL_BYTES} bytes that a task may hold")
+    record = generations.current()
+    return generations.folder(record["base"]) if record else folder
+
+
+def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
+    path = input_path(folder, name)
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"The saved model is incomplete: {path} is missing")
+    if files.size_in_bytes(spark, path) > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} exceeds the {MAX_MODEL_BYTES} bytes that a task may hold")
+    return path
+
 
+def load_feature_list(spark: SparkSession, folder: str) -> tuple[str, ...]:
+    """The input order of the model that `load_model` would return."""
+    path = _checked_path(spark, _current_folder(spark, folder), "model_features")
+    listed = spark.read.schema(MODEL_FEATURES).parquet(path).collect()
+    return tuple(row.feature for row in sorted(listed, key=lambda row: row.feature_pos))
+
+
+def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
+    """The model last saved to a folder, or the one whose tables lie directly in it."""
+    folder = _current_folder(spark, folder)
     info = {"version": DEFAULT_MODEL_VERSION, "link": Link.SOFTMAX}
     if files.exists(spark, f"{folder}/model_info.json"):
         info |= json.loads(files.read(spark, f"{folder}/model_info.json"))
-    listed = read_input(spark, folder, "model_features").collect()
-    features = tuple(row.feature for row in sorted(listed, key=lambda row: row.feature_pos))
-    table = spark.read.schema(MODEL_TREES).parquet(input_path(folder, "model_trees")).toArrow()
+    features = load_feature_list(spark, folder)
+    path = _checked_path(spark, folder, "model_trees")
+    table = spark.read.schema(MODEL_TREES).parquet(path).toArrow()
     if not features or not table.num_rows:
         raise ValueError(f"The saved model in {folder} has no features or no trees")
     if files.exists(spark, input_path(folder, "model_classes")):

@@ -13,6 +13,12 @@ from flowsentry.sources.tables import Table
 from flowsentry.streaming.base import StreamJob
 
 
+def _ledger_rows(batch: DataFrame, batch_id: int) -> DataFrame:
+    return detections.threat_events(batch).withColumns(
+        {"batch_id": F.lit(batch_id).cast("bigint"), "detected_on": utc_date(F.col("detected_at"))}
+    )
+
+
 class _ThreatTotals(StreamJob):
     """Upserts the totals of each batch's new threats into a stored table.
 
@@ -23,8 +29,8 @@ class _ThreatTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        nothing = detections.threat_events(spark.createDataFrame([], DETECTIONS))
-        self.ledger = Table(spark, f"{folder}/seen_threats", "detected_on")
+        nothing = _ledger_rows(spark.createDataFrame([], DETECTIONS), 0)
+        self.ledger = Table(spark, f"{folder}/seen_threats", "detected_on", nothing.schema)
         self.totals = Table(spark, f"{folder}/totals", "part", self._totals_of(nothing).schema)
 
     @abstractmethod
@@ -42,10 +48,7 @@ class _ThreatTotals(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.last_batch_id() == batch_id:
             return
-        threats = detections.threat_events(batch).withColumns(
-            {"batch_id": F.lit(batch_id).cast("bigint"), "detected_on": utc_date(F.col("detected_at"))}
-        )
-        days = append_new(self.ledger, threats, [detections.ID])
+        days = append_new(self.ledger, _ledger_rows(batch, batch_id), [detections.ID])
         added = self._totals_of(self.ledger.read(days).where(F.col("batch_id") == batch_id))
         if self.totals.exists():
             touched = added.agg(F.collect_set("part")).first()[0]
