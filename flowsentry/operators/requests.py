@@ -51,8 +51,9 @@ def align_features(requests: DataFrame, features: Sequence[str]) -> DataFrame:
         (F.array_size(F.map_keys("features")) - known).alias("dropped_count"),
         *_aligned(features),
     )
+    values = F.when(F.col("absent_count").isNotNull(), F.array(*features))
     return flat.dropDuplicates(["request_id"]).select(
-        "request_id", F.array(*features).alias("feature_values"), "absent_count", "dropped_count"
+        "request_id", values.alias("feature_values"), "absent_count", "dropped_count"
     )
 
 
