@@ -4,11 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flowsentry.functions import strict_json
-from flowsentry.functions.numbers import is_finite, short_decimal_text
+from flowsentry.functions.numbers import is_finite, round_half_even, short_decimal_text
+from flowsentry.functions.strict_json import NUMBER, UNESCAPED_STRING, listed, tokens
+from flowsentry.schema import ATTRIBUTIONS
 
 TOP_FEATURE_COUNT = 5
 SHAP_PLACES = 4
 
+_USUAL_ENTRY = tokens(
+    r"\{", '"feature"', ":", UNESCAPED_STRING, ",", '"shap_value"', ":", NUMBER, r"\}"
+)
+_USUAL_LIST = tokens(r"\A", r"\[", listed(_USUAL_ENTRY), r"\]", r"\z")
+
 
 def entry(feature: Column, shap_value: Column) -> Column:
     """One entry of a list."""
@@ -35,7 +42,8 @@ def top_features(entries: Column, count: int = TOP_FEATURE_COUNT) -> Column:
     )
     largest = F.slice(F.sort_array(keyed), 1, count)["item"]
     rounded = F.transform(
-        largest, lambda item: entry(item["feature"], F.bround(item["shap_value"], SHAP_PLACES))
+        largest,
+        lambda item: entry(item["feature"], round_half_even(item["shap_value"], SHAP_PLACES)),
     )
     return F.coalesce(rounded, F.array())
 
@@ -55,7 +63,15 @@ def entries_from_json(text: Column) -> Column:
     entries = F.filter(
         candidates, lambda item: item["feature"].isNotNull() & item["shap_value"].isNotNull()
     )
-    return F.coalesce(entries, F.array())
+    usual = F.when(text.rlike(_USUAL_LIST), F.from_json(text, ATTRIBUTIONS))
+    return F.coalesce(usual, entries, F.array())
+
+
+def json_has_entries(text: Column) -> Column:
+    """Whether `entries_from_json` finds any. Texts of the usual shape need no parsing for that."""
+    return F.when(text.rlike(_USUAL_LIST), text.contains("{")).otherwise(
+        F.size(entries_from_json(text)) > 0
+    )
 
 
 def feature_lines(entries: Column) -> Column:

@@ -32,9 +32,25 @@ def is_complete(fields: Iterable[StructField]) -> Column:
     return F.expr(" AND ".join(conditions))
 
 
+def round_half_even(value: Column, places: int) -> Column:
+    """A double rounded by its exact binary value, halves going to the even digit; never -0.0.
+
+    ``bround`` is far slower and goes by the shortest decimal text, so it takes 2.675, which is
+    stored as 2.67499..., for a half.
+    """
+    scale = 10.0**places
+    scaled = value * scale
+    # Scaling rounds too. Each part of the value scales exactly, which shows in which direction.
+    leading = value.cast("float").cast("double")
+    lost = (leading * scale - scaled) + (value - leading) * scale
+    looks_half = F.abs(scaled - F.rint(scaled)) == 0.5
+    whole = F.rint(F.when(looks_half, scaled + F.signum(lost) / 2).otherwise(scaled))
+    return F.when(F.abs(scaled) < 2.0**53, whole / scale + 0.0).otherwise(value)
+
+
 def fixed_text(value: Column, places: int) -> Column:
     """A number with exactly ``places`` decimals, halves going to the even digit."""
-    return F.format_string(f"%.{places}f", F.bround(value, places))
+    return F.format_string(f"%.{places}f", round_half_even(value, places))
 
 
 def percent_text(percent: Column, places: int) -> Column:

@@ -1,7 +1,8 @@
 """Reading JSON text by the letter of the standard.
 
 ``from_json`` turns numbers into text and overlooks whatever follows the first value. Validation
-has to tell these cases apart, so it works on Spark's ``VARIANT`` values.
+has to tell these cases apart, so it works on Spark's ``VARIANT`` values. That is several times
+slower, so callers leave to ``from_json`` the texts that a pattern shows to be of the usual shape.
 """
 
 from collections.abc import Callable
@@ -9,13 +10,28 @@ from collections.abc import Callable
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# Regular expressions for JSON tokens. They never backtrack, so texts may be of any length.
+NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+UNESCAPED_STRING = r'"[^"\\\x00-\x1f]*+"'
+_SPACE = r"[ \t\n\r]*+"
+
+
+def tokens(*patterns: str) -> str:
+    """A regular expression for tokens in a row, with optional white space between them."""
+    return _SPACE.join(patterns)
+
+
+def listed(pattern: str) -> str:
+    """A regular expression for any number of items with commas between them."""
+    return f"(?:{pattern}(?:{tokens('', ',', pattern)})*+)?+"
+
 
 def allow_repeated_names(spark: SparkSession) -> None:
     """Let the last of an object's equally named members count, instead of refusing the object."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def _using(value: Column, body: Callable[[Column], Column]) -> Column:
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body mentions it."""
     return F.transform(F.array(value), body)[0]
 
@@ -29,7 +45,7 @@ def parse(text: Column) -> Column:
     """
     digest = F.md5(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
-    return _using(
+    return using(
         sealed,
         lambda pair: F.when(
             F.try_variant_get(pair, "$[1]", "string") == digest,

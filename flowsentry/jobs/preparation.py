@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.numbers import is_complete
 from flowsentry.operators import captures, classes, cleaning, features, sampling
 from flowsentry.sources.exports import Exports, read_export_folder
 from flowsentry.sources.model_store import feature_list
@@ -60,9 +61,8 @@ def validate_exports(exports: Exports, output_dir: str) -> DataFrame:
 
 def clean_and_split(flows: DataFrame, output_dir: str) -> dict[str, int]:
     """Clean and split parsed flows into `split_table`; return how many rows each stage kept."""
-    counted = cleaning.count_copies(flows)
-    counts = Observation()
-    observed = counted.observe(counts, *cleaning.stage_counts(counted)).drop("copies")
+    counts, figures = Observation(), cleaning.stage_counts(is_complete(flows.schema))
+    observed = cleaning.count_copies(flows).observe(counts, *figures).drop("copies")
     with staged(cleaning.fold_labels(cleaning.drop_incomplete(observed))) as clean:
         split_table(flows.sparkSession, output_dir).replace(sampling.stratified_split(clean))
     log.info(
@@ -73,14 +73,17 @@ def clean_and_split(flows: DataFrame, output_dir: str) -> dict[str, int]:
     return counts.get
 
 
-def preprocess_exports(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def preprocess_exports(
+    spark: SparkSession, input_dir: str, output_dir: str, all_columns: bool = False
+) -> DataFrame:
     """Turn a folder of CSV exports into `split_table`; return its rows per class and side.
 
     A column that no file has is left out, since it would make every row incomplete.
+    ``all_columns`` keeps measures beyond the standard ones, which then become features too.
     """
-    exports = read_export_folder(spark, input_dir)
+    exports = read_export_folder(spark, input_dir, all_columns)
     columns = dict.fromkeys([*captures.supplied_columns(exports), "label"])
-    clean_and_split(captures.load_flows(exports, list(columns)).drop("file_name"), output_dir)
+    clean_and_split(captures.load_flows(exports).select(*columns), output_dir)
     sizes = sampling.split_sizes(split_table(spark, output_dir).read())
     report = Table(spark, f"{output_dir}/class_distribution")
     report.replace(sizes)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from flowsentry.models import histograms
 from flowsentry.models.training_set import TrainingSet
 from flowsentry.models.trees import LEAF, Link, Tree, TreeEnsemble
+from flowsentry.operators.relational import task_count
 from flowsentry.operators.sampling import SEED
 from flowsentry.session import ship_package
 from flowsentry.sources.scratch import StagedRows
@@ -36,8 +37,8 @@ log = logging.getLogger(__name__)
 ROUNDS_PER_CHECKPOINT = 12
 FEWEST_ROWS_PER_TASK = 16_000
 MOST_ROWS_PER_TASK = 20_000_000
-# The sums of so few tasks, each bounded by the size of the trees, are not worth a shuffle.
-MAX_UNSHUFFLED_TASKS = 16
+# If all tasks together cannot have more sums than this (about 100 MB), they are not shuffled.
+MAX_UNSHUFFLED_SUMS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -138,8 +139,8 @@ class _BinnedRows:
     def __init__(self, training: TrainingSet, cuts: list[np.ndarray]) -> None:
         spark = training.rows.sparkSession
         ship_package(spark)
-        cores = spark.sparkContext.defaultParallelism
-        self._tasks = training.task_count(cores, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
+        row_count, cores = training.row_count, spark.sparkContext.defaultParallelism
+        self._tasks = task_count(row_count, cores, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         self.trees_included = 0
         no_margins = np.zeros(len(training.classes.names), np.float32).tobytes()
         binned = (
@@ -156,7 +157,7 @@ class _BinnedRows:
     def aggregate(self, scan: histograms.Scan) -> list[pa.RecordBatch]:
         """Run one scan over all rows and return its results, one row per tree node."""
         sums = self._rows.mapInArrow(scan.sum_gradients, histograms.PARTIAL_SUMS)
-        if self._tasks <= MAX_UNSHUFFLED_TASKS:
+        if self._tasks * scan.sum_count <= MAX_UNSHUFFLED_SUMS:
             return list(scan.merge_sums(sums.toArrow().to_batches()))
         by_node = sums.repartition(min(self._tasks, max(scan.node_count, 1)), "node")
         return by_node.mapInArrow(scan.merge_sums, histograms.RESULTS).toArrow().to_batches()
@@ -176,7 +177,7 @@ class _BinnedRows:
 
     def _use(self, stored: StagedRows) -> None:
         self._stored = stored
-        self._rows: DataFrame = stored.rows.coalesce(max(self._tasks, MAX_UNSHUFFLED_TASKS)).persist()
+        self._rows: DataFrame = stored.rows.coalesce(self._tasks).persist()
 
 
 def _in_feature_units(tree: Tree, cuts: list[np.ndarray]) -> Tree:

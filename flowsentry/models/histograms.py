@@ -80,6 +80,11 @@ class Scan:
         """How many nodes there are in all."""
         return self.open_count + sum(len(tree.feature) for tree in self.grown)
 
+    @property
+    def sum_count(self) -> int:
+        """How many sums one task can report at most."""
+        return sum(sums.size for sums in self._empty_sums())
+
     def sum_gradients(self, batches: Batches) -> Batches:
         """Map side: the non-zero sums of a partition, one row per node."""
         histograms, totals = self._empty_sums()

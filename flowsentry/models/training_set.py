@@ -1,6 +1,5 @@
 """Labelled flows in the form that both learners take."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -48,11 +47,6 @@ class TrainingSet:
         )
         return cls(rows, row_count, tuple(features), classes, tuple(has_unknowns))
 
-    def task_count(self, cores: int, fewest_rows: int, most_rows: int) -> int:
-        """A task per core, unless that gives tasks fewer or more rows than is sensible."""
-        worthwhile = min(cores, math.ceil(self.row_count / fewest_rows))
-        return max(worthwhile, math.ceil(self.row_count / most_rows))
-
     def cut_points(self, bins: int) -> list[np.ndarray]:
         """For each feature, the rising thresholds that divide it into at most ``bins`` bins.
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions import strict_json
-from flowsentry.functions.attributions import TOP_FEATURE_COUNT, entries_from_json
+from flowsentry.functions.attributions import TOP_FEATURE_COUNT, entries_from_json, json_has_entries
 from flowsentry.functions.labels import is_high_severity, is_threat, needs_narrative, severity
 from flowsentry.functions.pseudonyms import is_pseudonym
 from flowsentry.functions.times import utc_date
@@ -133,17 +133,18 @@ def compliance_violations(audit: DataFrame) -> DataFrame:
 
     The offending value is left out on purpose, since it may be a raw address.
     """
+    strict_json.allow_repeated_names(audit.sparkSession)
     broken = {
         "bad_pseudonym": ~is_pseudonym(F.col("ip_hash")),
         "no_model_version": F.expr("coalesce(model_version, '') = ''"),
-        "no_features": F.size("features") == 0,
+        "no_features": ~json_has_entries(F.col("top_features")),
         "wrong_technique": F.expr(
             "NOT (technique_id <=> technique.technique_id AND tactic <=> technique.tactic)"
         ),
     }
     violations = F.array(*(F.when(condition, name) for name, condition in broken.items()))
     return (
-        with_technique(with_features(audit))
+        with_technique(audit)
         .select("audit_id", F.explode(violations).alias("violation"), "logged_at")
         .dropna(subset="violation")
     )

@@ -1,7 +1,5 @@
 """Turning the lines of CSV exports into typed flows, and checking them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -11,8 +9,8 @@ from flowsentry.operators.relational import select_once
 from flowsentry.schema import FLOW_COLUMNS, struct
 from flowsentry.sources.exports import Exports
 
+# All other columns hold numbers.
 TEXT_COLUMNS = ("flow_id", "source_ip", "destination_ip", "flow_ts", "label")
-NUMERIC_COLUMNS = tuple(name for name in FLOW_COLUMNS if name not in TEXT_COLUMNS)
 LOADED_FLOWS = struct(
     **{name: StringType() if name in TEXT_COLUMNS else DoubleType() for name in FLOW_COLUMNS}
 )
@@ -20,45 +18,58 @@ LOADED_FLOWS = struct(
 # Cells that mean "no value".
 MISSING_CELLS = ("", "NA", "NaN", "nan", "null")
 # Narrower than what Spark casts, which includes "12d", "0x1p3" and "NAN".
-NUMBER_PATTERN = r"^\s*+[+-]?+(?:(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:inf|infinity))\s*+\z"
+_DECIMAL = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
+NUMBER_PATTERN = rf"\A\s*+[+-]?+(?:{_DECIMAL}|(?i:inf|infinity))\s*+\z"
 
 OK = "ok"
 TOO_MANY_CELLS = "too_many_cells"
 
 
-def _split_cells(lines: DataFrame) -> DataFrame:
-    return select_once(lines, lines.columns, F.split("text", ",").alias("cells"))
-
+def _typed_lines(exports: Exports) -> DataFrame:
+    """The lines with their ``cells``, the typed columns and whether a number ``has_junk``."""
+    indexes = {name: index for index, name in enumerate(exports.columns)}
+    numeric = [name for name in indexes if name not in TEXT_COLUMNS]
 
-def _cell(name: str) -> str:
-    return f"get(cells, positions[{FLOW_COLUMNS.index(name)}])"
+    def cell(name: str) -> str:
+        return f"get(cells, get(positions, {indexes[name]}))"
 
+    def column(name: str) -> Column:
+        if name in TEXT_COLUMNS:
+            return F.expr(f"if({cell(name)} IN {MISSING_CELLS}, NULL, {cell(name)}) AS `{name}`")
+        return F.expr(f"get(numbers, {numeric.index(name)}) AS `{name}`")
 
-def _value(name: str) -> Column:
-    cell = _cell(name)
-    if name in TEXT_COLUMNS:
-        return F.expr(f"if({cell} IN {MISSING_CELLS}, NULL, {cell}) AS {name}")
-    return F.expr(f"if({cell} RLIKE r'{NUMBER_PATTERN}', double({cell}), NULL) AS {name}")
+    # One expression per number would make a generated method too long for the JVM to compile.
+    number_cells = F.expr(f"array({', '.join(map(cell, numeric))})")
+    numbers = F.transform(
+        number_cells, lambda text: F.when(text.rlike(NUMBER_PATTERN), text.cast("double"))
+    )
+    junk = F.zip_with(
+        number_cells, "numbers", lambda text, number: number.isNull() & ~text.isin(*MISSING_CELLS)
+    )
+    lines = select_once(exports.lines, exports.lines.columns, F.split("text", ",").alias("cells"))
+    return select_once(lines, lines.columns, numbers.alias("numbers")).select(
+        *lines.columns, *map(column, indexes), F.array_contains(junk, True).alias("has_junk")
+    )
 
 
 def supplied_columns(exports: Exports) -> list[str]:
-    """The flow columns that at least one header names."""
+    """The columns that at least one header names."""
     indexes = (
         exports.headers.select(F.posexplode("positions").alias("column", "cell"))
         .where("cell >= 0")
         .agg(F.collect_set("column"))
         .first()[0]
     )
-    return [FLOW_COLUMNS[index] for index in sorted(indexes)]
+    return [name for index, name in enumerate(exports.columns) if index in indexes]
 
 
-def load_flows(exports: Exports, columns: Sequence[str] = FLOW_COLUMNS) -> DataFrame:
+def load_flows(exports: Exports) -> DataFrame:
     """One typed row, with its ``file_name``, per line that has no more cells than its header.
 
     Absent columns, missing cells and cells that are no number become null.
     """
-    fitting = _split_cells(exports.lines).where("size(cells) <= header_cells")
-    return select_once(fitting, ["file_name"], *map(_value, columns))
+    fitting = _typed_lines(exports).where("size(cells) <= header_cells")
+    return fitting.select("file_name", *exports.columns)
 
 
 def overfull_lines(exports: Exports) -> DataFrame:
@@ -69,20 +80,16 @@ def overfull_lines(exports: Exports) -> DataFrame:
 
 def line_statuses(exports: Exports) -> DataFrame:
     """``file_name``, ``text`` and ``status`` of every line: ``ok`` or its first fault."""
-    lines = _split_cells(exports.lines)
-    typed = lines.select("*", *map(_value, FLOW_COLUMNS))
-    has_junk = " OR ".join(
-        f"({name} IS NULL AND {_cell(name)} NOT IN {MISSING_CELLS})" for name in NUMERIC_COLUMNS
-    )
+    typed = _typed_lines(exports)
     cell_count = F.size("cells")
     status = (
         F.when(cell_count > F.col("header_cells"), TOO_MANY_CELLS)
         .when(cell_count < F.col("header_cells"), "too_few_cells")
         .when(F.octet_length("text") == cell_count - 1, "blank")
         .when(F.col("text") == F.col("header"), "repeated_header")
-        .when(F.expr(has_junk), "bad_number")
-        .when(~is_complete(typed.schema[name] for name in FLOW_COLUMNS), "incomplete")
-        .otherwise(OK)
+        .when(is_complete(typed.schema[name] for name in exports.columns), OK)
+        .when(F.col("has_junk"), "bad_number")
+        .otherwise("incomplete")
     )
     return select_once(typed, ["file_name", "text"], status.alias("status"))
 
@@ -95,7 +102,7 @@ def lines_per_file(exports: Exports) -> DataFrame:
 
 def header_check(exports: Exports) -> DataFrame:
     """Per file: the size of header and body, the columns it lacks, and whether it is standard."""
-    missing = F.filter(F.lit(list(FLOW_COLUMNS)), lambda _, index: F.col("positions")[index] < 0)
+    missing = F.filter(F.lit(list(exports.columns)), lambda _, index: F.col("positions")[index] < 0)
     return lines_per_file(exports).select(
         "file_name",
         "header_cells",

@@ -1,11 +1,13 @@
 """Cleaning flow records, and accounting for what cleaning removes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import class_of
 from flowsentry.functions.numbers import is_complete, is_floating
-from flowsentry.operators.relational import constant_rows
+from flowsentry.operators.relational import constant_rows, fingerprint
 from flowsentry.operators.sampling import held_out_size
 
 
@@ -24,17 +26,21 @@ def fold_labels(flows: DataFrame) -> DataFrame:
     return flows.withColumn("label", class_of(F.col("label")))
 
 
-def clean_flows(flows: DataFrame) -> DataFrame:
+def clean_flows(flows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The distinct, complete records, labelled by class.
 
     Labels are folded last, so records that differ only in how the label is written both stay.
+    Given ``columns``, only these and ``label`` are shuffled and returned; all are still compared.
     """
-    return fold_labels(drop_incomplete(flows).distinct())
+    complete = drop_incomplete(flows)
+    if columns is None:
+        return fold_labels(complete.distinct())
+    kept = [*columns, "label"]
+    return fold_labels(complete.select(*fingerprint(flows), *kept).distinct().select(*kept))
 
 
-def stage_counts(counted: DataFrame) -> list[Column]:
-    """Aggregates over the result of `count_copies` that tell where the input rows went."""
-    complete = is_complete(counted.schema)
+def stage_counts(complete: Column) -> list[Column]:
+    """Aggregates over distinct records and their ``copies`` that tell where the input rows went."""
     input_rows = F.coalesce(F.sum("copies"), F.lit(0))
     return [
         input_rows.alias("input_rows"),
@@ -44,21 +50,29 @@ def stage_counts(counted: DataFrame) -> list[Column]:
     ]
 
 
+def _distinct_records(flows: DataFrame) -> DataFrame:
+    """Of each distinct record just its ``label``, whether it is ``complete``, and ``copies``."""
+    complete = is_complete(flows.schema).alias("complete")
+    return count_copies(flows.select(*fingerprint(flows), "label", complete))
+
+
 def cleaning_counts(flows: DataFrame) -> DataFrame:
     """One row with what each stage removes and the sizes of the split that follows."""
-    counted = count_copies(flows)
     test_rows = held_out_size(F.col("clean_rows"))
-    return counted.agg(*stage_counts(counted)).withColumns(
-        {"train_rows": F.col("clean_rows") - test_rows, "test_rows": test_rows}
+    return (
+        _distinct_records(flows)
+        .agg(*stage_counts(F.col("complete")))
+        .withColumns({"train_rows": F.col("clean_rows") - test_rows, "test_rows": test_rows})
     )
 
 
 def label_consolidation_report(flows: DataFrame) -> DataFrame:
     """For each label as written: its class and what cleaning does to its rows."""
-    counted = count_copies(flows)
     raw_label = F.col("label")
-    return counted.groupBy(raw_label.alias("raw_label")).agg(
-        class_of(raw_label).alias("class_name"), *stage_counts(counted)
+    return (
+        _distinct_records(flows)
+        .groupBy(raw_label.alias("raw_label"))
+        .agg(class_of(raw_label).alias("class_name"), *stage_counts(F.col("complete")))
     )
 
 

@@ -1,5 +1,6 @@
 """General building blocks that stay balanced when one key holds most of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -34,6 +35,26 @@ def select_once(rows: DataFrame, keep: Sequence[str], *computed: Column) -> Data
     return rows.select(*keep, F.inline(F.array(F.struct(*computed))))
 
 
+def task_count(row_count: int, cores: int, fewest_rows: int, most_rows: int) -> int:
+    """A task per core, unless that gives each task fewer or more rows than is sensible."""
+    worthwhile = min(cores, math.ceil(row_count / fewest_rows))
+    return max(worthwhile, math.ceil(row_count / most_rows), 1)
+
+
+def fingerprint(rows: DataFrame) -> list[Column]:
+    """Two columns that identify a row by 128 bits, so that it need not be shuffled in full.
+
+    Among a trillion rows, the chance that any two different ones agree is about 1e-15.
+    """
+    # Hash functions skip nulls, which would confuse (1, null) with (null, 1).
+    nulls = ", ".join(f"`{name}` IS NULL" for name in rows.columns)
+    values = [f"`{name}`" for name in rows.columns]
+    return [
+        F.expr(f"xxhash64({nulls}, {', '.join(values)}) AS _forward_hash"),
+        F.expr(f"xxhash64({', '.join(reversed(values))}) AS _backward_hash"),
+    ]
+
+
 class Lookup:
     """A table of one row per key that is joined to much larger ones.
 

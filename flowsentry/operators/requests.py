@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions import strict_json
 from flowsentry.functions.attributions import SHAP_PLACES, top_features
-from flowsentry.functions.numbers import is_finite
+from flowsentry.functions.numbers import is_finite, round_half_even
 from flowsentry.functions.pseudonyms import pseudonym
 from flowsentry.functions.ratios import RATIOS
+from flowsentry.functions.request_json import parse_request
 from flowsentry.models.trees import TreeEnsemble
 from flowsentry.operators.relational import select_once
 from flowsentry.operators.scoring import classify, explain, named_attributions
@@ -21,39 +22,54 @@ from flowsentry.operators.scoring import classify, explain, named_attributions
 OK = "ok"
 
 
-def _aligned(features: Sequence[str]) -> list[Column]:
-    """A column per model feature: 0 if the ``features`` map lacks it, else what the map holds."""
-    return [
-        F.expr(
-            f"coalesce(try_element_at(features, '{name}'),"
-            f" if(NOT map_contains_key(features, '{name}'), 0D, NULL)) AS `{name}`"
+def _aligned(features: Sequence[str], absent: float | None = 0.0) -> Column:
+    """The values of the ``features`` map in model order; null for a null map."""
+    sent = F.col("features")
+
+    def value(name: Column, position: Column) -> Column:
+        # Maps are searched entry by entry, so the place where most clients put a name comes first.
+        return (
+            F.when(F.get(F.map_keys(sent), position) == name, F.get(F.map_values(sent), position))
+            .when(F.map_contains_key(sent, name), F.try_element_at(sent, name))
+            .otherwise(absent)
         )
-        for name in features
+
+    return F.when(sent.isNotNull(), F.transform(F.lit(list(features)), value))
+
+
+def _as_columns(features: Sequence[str]) -> list[Column]:
+    return [
+        F.expr(f"get(feature_values, {position}) AS `{name}`")
+        for position, name in enumerate(features)
     ]
 
 
-def _known_count(members: Column, features: Sequence[str]) -> Column:
-    return F.array_size(F.array_intersect(F.map_keys(members), F.lit(list(features))))
+def _known_count(features: Sequence[str]) -> Column:
+    return F.array_size(F.filter(F.map_keys("features"), lambda name: name.isin(*features)))
+
+
+def _all_finite(values: Column) -> Column:
+    return F.coalesce(F.forall(values, is_finite), F.lit(False))
 
 
 def sends_all(features: Sequence[str]) -> Column:
     """Whether a request has a finite value for every one of ``features``."""
-    sent = F.forall(F.lit(list(features)), lambda name: is_finite(F.try_element_at("features", name)))
-    return F.coalesce(sent, F.lit(False))
+    return _all_finite(_aligned(features, absent=None))
 
 
 def align_features(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     """Each distinct request's values in model order, and how many keys were absent or dropped."""
-    known = _known_count(F.col("features"), features)
-    flat = requests.select(
+    aligned = requests.select(
         "request_id",
-        (len(features) - known).alias("absent_count"),
-        (F.array_size(F.map_keys("features")) - known).alias("dropped_count"),
-        *_aligned(features),
+        _aligned(features).alias("feature_values"),
+        _known_count(features).alias("known"),
+        F.array_size(F.map_keys("features")).alias("sent"),
     )
-    values = F.when(F.col("absent_count").isNotNull(), F.array(*features))
-    return flat.dropDuplicates(["request_id"]).select(
-        "request_id", values.alias("feature_values"), "absent_count", "dropped_count"
+    return aligned.dropDuplicates(["request_id"]).selectExpr(
+        "request_id",
+        "feature_values",
+        f"{len(features)} - known AS absent_count",
+        "sent - known AS dropped_count",
     )
 
 
@@ -87,17 +103,19 @@ def check_requests(requests: DataFrame, features: Sequence[str], *keep: Column |
 
     The status is ``ok``, ``no_features``, ``null_value`` or ``infinite_value``. NaN is usable.
     """
-    any_null = " OR ".join(f"`{name}` IS NULL" for name in features)
-    any_infinite = " OR ".join(f"abs(`{name}`) = double('inf')" for name in features)
+    values = F.col("feature_values")
     status = (
-        F.when(F.col("no_map"), "no_features")
-        .when(F.expr(any_null), "null_value")
-        .when(F.expr(any_infinite), "infinite_value")
-        .otherwise(OK)
+        F.when(values.isNull(), "no_features")
+        .when(F.forall(values, lambda value: F.abs(value) != float("inf")), OK)
+        .when(F.exists(values, F.isnull), "null_value")
+        .otherwise("infinite_value")
+    )
+    return (
+        requests.select("request_id", *keep, _aligned(features).alias("feature_values"))
+        .dropDuplicates(["request_id"])
+        .select("*", status.alias("status"), *_as_columns(features))
+        .drop("feature_values")
     )
-    no_map = F.col("features").isNull().alias("no_map")
-    flat = select_once(requests, ["request_id"], *keep, no_map, *_aligned(features))
-    return flat.withColumn("status", status).drop("no_map").distinct()
 
 
 def checked_requests(requests: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -114,45 +132,33 @@ def checked_bodies(bodies: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     strict_json.allow_repeated_names(bodies.sparkSession)
     ids = ["body_id", "received_at"]
-    top, sent, address = F.col("top"), F.col("sent"), F.col("address")
-
-    def number_or_zero(name: Column) -> Column:
-        value = F.try_element_at(sent, name)
-        return F.when(value.isNull(), 0.0).otherwise(strict_json.as_number(value))
-
-    parsed = select_once(
-        bodies, ids, strict_json.as_object(strict_json.parse(F.col("body"))).alias("top")
-    )
-    members = select_once(
-        parsed,
-        ids,
-        top.isNull().alias("malformed"),
-        strict_json.as_object(top["features"]).alias("sent"),
-        top["source_ip"].isNull().alias("default_ip"),
-        strict_json.as_string(top["source_ip"]).alias("address"),
-    )
-    aligned = select_once(
-        members, members.columns, F.transform(F.lit(list(features)), number_or_zero).alias("values")
-    )
-    status = (
-        F.when(F.col("malformed"), "malformed")
-        .when(sent.isNull(), "bad_features")
-        .when(~F.col("default_ip") & address.isNull(), "bad_source_ip")
-        .when(F.forall("values", is_finite), OK)
-        .otherwise("bad_value")
-    )
-    usable, known = F.col("status") == OK, _known_count(sent, features)
-    return aligned.withColumn("status", status).select(
+    parsed = bodies.select(*ids, F.inline(F.array(parse_request(F.col("body")))))
+    aligned = select_once(parsed, parsed.columns, _aligned(features).alias("feature_values"))
+    verdict = F.when(_all_finite(F.col("feature_values")), OK).otherwise("bad_value")
+    judged = aligned.withColumns(
+        {"status": F.coalesce("fault", verdict), "known": _known_count(features)}
+    )
+    findings = {
+        "known_features": F.col("known"),
+        "unknown_features": F.size("features") - F.col("known"),
+        "default_ip": F.col("source_ip").isNull(),
+    }
+    return judged.select(
         *ids,
-        pseudonym(address).alias("ip_hash"),
+        pseudonym(F.col("source_ip")).alias("ip_hash"),
         "status",
-        F.when(usable, known).alias("known_features"),
-        F.when(usable, F.size(sent) - known).alias("unknown_features"),
-        F.when(usable, F.col("default_ip")).alias("default_ip"),
-        *(F.expr(f"`values`[{index}] AS `{name}`") for index, name in enumerate(features)),
+        *(F.when(F.col("status") == OK, value).alias(name) for name, value in findings.items()),
+        *_as_columns(features),
     )
 
 
+def to_bodies(flows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Add the JSON ``body`` with which a client would have each flow scored."""
+    address = [name for name in flows.columns if name == "source_ip"]
+    request = F.struct(F.struct(*features).alias("features"), *address)
+    return flows.withColumn("body", F.to_json(request))
+
+
 def usable(checked: DataFrame) -> DataFrame:
     """The checked rows that can be scored."""
     return checked.where(F.col("status") == OK)
@@ -190,13 +196,13 @@ def attributions(requests: DataFrame, model: TreeEnsemble) -> DataFrame:
     return explained.select(
         "request_id",
         "prediction",
-        F.bround("base_value", SHAP_PLACES).alias("base_value"),
+        round_half_even(F.col("base_value"), SHAP_PLACES).alias("base_value"),
         F.posexplode("shap_values").alias("position", "shap_value"),
     ).select(
         "request_id",
         F.lit(list(model.features))[F.col("position")].alias("feature"),
         "prediction",
-        F.bround("shap_value", SHAP_PLACES).alias("shap_value"),
+        round_half_even(F.col("shap_value"), SHAP_PLACES).alias("shap_value"),
         "base_value",
     )
 

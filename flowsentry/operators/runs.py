@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.operators import evaluation
+from flowsentry.operators.relational import Lookup
 
 BY_RUN = ("run_id",)
 
@@ -60,7 +61,8 @@ def prediction_counts(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     own_set = F.when(F.col("data_version").isNull(), F.col("run_id")).alias("own_set")
     test_sets = runs.select("run_id", F.struct("data_version", own_set).alias("test_set"))
     expected = (
-        predictions.join(test_sets, "run_id")
+        Lookup(test_sets, "run_id")
+        .attach_to(predictions)
         .groupBy("test_set")
         .agg(F.count_distinct("sample_id").alias("expected_samples"))
     )
@@ -95,10 +97,9 @@ def compare(runs: DataFrame, predictions: DataFrame) -> DataFrame:
     one per run; equal lists are counted; and only the few distinct lists are expanded to pairs.
     """
     outcome = F.expr("struct(run_id, prediction, prediction = true_label AS is_right)")
-    versions = runs.select("run_id", "data_version").dropna()
     outcome_lists = (
-        _labelled(predictions)
-        .join(versions, "run_id")
+        Lookup(runs.select("run_id", "data_version").dropna(), "run_id")
+        .attach_to(_labelled(predictions))
         .groupBy("data_version", "sample_id")
         .agg(F.sort_array(F.collect_set(outcome)).alias("outcomes"))
         .groupBy("outcomes")

@@ -1,13 +1,20 @@
 """Queries over ``flows``: cleaning, splitting, sampling and describing labelled traffic."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.jobs import preparation
 from flowsentry.operators import cleaning, features, sampling, traffic
+from flowsentry.schema import MEASURES
 from flowsentry.sources.inputs import read_input
 from flowsentry.sources.scratch import scratch_folder, stage
 
 
+def _clean(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
+    return cleaning.clean_flows(read_input(spark, data_dir, "flows"), columns)
+
+
 def flows_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct flow record and how many copies of it came."""
     return cleaning.count_copies(read_input(spark, data_dir, "flows"))
@@ -30,7 +37,7 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the clean flows spread over the classes."""
-    return cleaning.label_distribution(flows_clean(spark, data_dir))
+    return cleaning.label_distribution(_clean(spark, data_dir))
 
 
 def label_consolidation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored numbering of the classes, with the number of flows encoded as each."""
     folder = scratch_folder(spark, "classes")
-    return preparation.build_class_dictionary(flows_clean(spark, data_dir), folder)
+    return preparation.build_class_dictionary(_clean(spark, data_dir), folder)
 
 
 def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +77,7 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features and the class of every clean flow."""
-    return features.feature_table(flows_clean(spark, data_dir))
+    return features.feature_table(_clean(spark, data_dir, MEASURES))
 
 
 def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,9 +92,9 @@ def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_technique_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean traffic by class, ATT&CK technique and tactic."""
-    return traffic.by_technique(flows_clean(spark, data_dir))
+    return traffic.by_technique(_clean(spark, data_dir, ["source_ip", "flow_ts"]))
 
 
 def source_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean traffic per source, under pseudonyms so that the summary can be shared."""
-    return traffic.by_pseudonym(flows_clean(spark, data_dir))
+    return traffic.by_pseudonym(_clean(spark, data_dir, ["source_ip", "flow_ts"]))

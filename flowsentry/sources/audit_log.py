@@ -10,6 +10,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructType
 
 from flowsentry.functions.times import utc_date
 from flowsentry.operators.decisions import with_technique
+from flowsentry.operators.relational import task_count
 from flowsentry.schema import ATTRIBUTIONS, AUDIT_LOG, struct
 from flowsentry.sources.daily_tables import compare_with, tag_origin
 from flowsentry.sources.inputs import stream_parquet
@@ -24,8 +25,10 @@ REQUIRED = ("logged_at", "ip_hash", "prediction", "confidence")
 
 # About 130 MB of Parquet.
 ROWS_PER_FILE = 2_500_000
+# An append is not spread over tasks that would get fewer rows than this.
+FEWEST_ROWS_PER_TASK = 20_000
 # ``monotonically_increasing_id`` keeps a row's number within its partition in the low 33 bits.
-_ROW_IN_PARTITION = 2**33 - 1
+_MOST_ROWS_PER_PARTITION = 2**33
 
 
 class AuditLog:
@@ -73,21 +76,11 @@ class AuditLog:
         New ids lie above all earlier ones and rise with time. Each task numbers a range of the
         sorted rows from a block of its own, which leaves gaps but needs no single-task sort.
         """
-        rows = with_technique(tag_origin(decisions, id_column)).withColumns(
-            {
-                "audit_id": F.lit(None),
-                "technique_id": F.col("technique.technique_id"),
-                "tactic": F.col("technique.tactic"),
-                "top_features": F.to_json("top_features"),
-            }
-        )
-        new, row_count, days = compare_with(self.table, _as_stored(rows), ORIGIN)
+        dated = tag_origin(decisions, id_column).withColumn("log_date", _log_date())
+        new, row_count, days = compare_with(self.table, dated, ORIGIN)
         if row_count or not self.table.exists():
-            tasks = self._task_count(row_count)
-            block = F.spark_partition_id().cast("bigint") * row_count
-            in_block = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION)
-            audit_id = block + in_block + self._reserve_ids(tasks * row_count)
-            self.table.append(_in_time_order(new, tasks, "origin_id").withColumn("audit_id", audit_id))
+            rows = with_technique(self._numbered(new, row_count)).select("*", "technique.*")
+            self.table.append(_as_stored(rows.withColumn("top_features", F.to_json("top_features"))))
         return days
 
     def files_per_day(self) -> DataFrame:
@@ -103,8 +96,8 @@ class AuditLog:
         The new files take over in one step, and only once each day has the same number of rows in
         them. The old ones then appear in ``table.superseded_folders()``.
         """
-        enough = F.ceil(F.col("rows") / self.rows_per_file * 1.25) + 1
-        fragmented = self.files_per_day().where(F.col("files") > enough)
+        needed = F.ceil(F.col("rows") / self.rows_per_file)
+        fragmented = self.files_per_day().where(F.col("files") > needed)
         sizes = dict(fragmented.select("log_date", "rows").collect())
         if not sizes:
             return []
@@ -115,12 +108,27 @@ class AuditLog:
             if dict(old.collect()) != dict(new.collect()):
                 raise RuntimeError("Row counts differ after compaction; the old files stay in use")
 
-        ordered = _in_time_order(self.read(sizes), self._task_count(sum(sizes.values())), "audit_id")
-        self.table.replace_partitions(ordered, check=check_row_counts)
+        file_counts = [math.ceil(rows / self.rows_per_file) for rows in sizes.values()]
+        files_by_day = F.map_from_arrays(F.lit(list(map(str, sizes))), F.lit(file_counts))
+        file_number = F.pmod(F.hash("audit_id"), files_by_day[F.col("log_date").cast("string")])
+        regrouped = self.read(sizes).repartition(sum(file_counts), "log_date", file_number)
+        self.table.replace_partitions(
+            regrouped.sortWithinPartitions("log_date", "logged_at"), check=check_row_counts
+        )
         return sorted(sizes)
 
-    def _task_count(self, row_count: int) -> int:
-        return max(1, math.ceil(row_count / self.rows_per_file))
+    def _numbered(self, rows: DataFrame, row_count: int) -> DataFrame:
+        """Add ``audit_id``. Equal ranges of time share a busy day among several tasks."""
+        cores = self.table.spark.sparkContext.defaultParallelism
+        tasks = task_count(row_count, cores, FEWEST_ROWS_PER_TASK, self.rows_per_file)
+        block_size = min(row_count, _MOST_ROWS_PER_PARTITION)
+        block = F.spark_partition_id().cast("bigint") * block_size
+        in_block = F.monotonically_increasing_id() % _MOST_ROWS_PER_PARTITION
+        return (
+            rows.repartitionByRange(tasks, "logged_at", "origin_id")
+            .sortWithinPartitions("logged_at", "origin_id")
+            .withColumn("audit_id", block + in_block + self._reserve_ids(tasks * block_size))
+        )
 
     def _reserve_ids(self, count: int) -> int:
         """The first of ``count`` unused ids. Only a writer's first append scans the id column."""
@@ -131,19 +139,17 @@ class AuditLog:
         return first
 
 
+def _log_date() -> Column:
+    return utc_date(F.col("logged_at"))
+
+
 def _as_stored(rows: DataFrame) -> DataFrame:
     """The stored columns. A required one that is null fails the write."""
 
     def column(name: str) -> Column:
-        value = utc_date(F.col("logged_at")) if name == "log_date" else F.col(name)
+        value = _log_date() if name == "log_date" else F.col(name)
         if name in REQUIRED:
             value = F.coalesce(value, F.raise_error(f"An audit row needs a {name}"))
         return value.cast(STORED[name].dataType.simpleString()).alias(name)
 
     return rows.select(*map(column, STORED.names))
-
-
-def _in_time_order(rows: DataFrame, tasks: int, tie_breaker: str) -> DataFrame:
-    """Sort into equal ranges, so a busy day is shared among tasks and each task has few days."""
-    order = ("log_date", "logged_at", tie_breaker)
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

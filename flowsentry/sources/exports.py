@@ -5,10 +5,11 @@ headers differ, while one read per file does not plan for thousands of files. So
 scanned together as plain lines, large ones in parallel pieces, and headers travel as data.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.text import strip_white_space
@@ -17,6 +18,8 @@ from flowsentry.sources import files
 
 ENCODING = "ISO-8859-1"
 SUFFIX = ".csv"
+# More header names than this mean that some files begin with data.
+MAX_COLUMNS = 1_000
 
 # The header name of each flow column, in the standard order. One name really occurs twice.
 HEADER_NAMES = {
@@ -50,26 +53,33 @@ HEADER_NAMES = {
 
 @dataclass(frozen=True)
 class Exports:
-    """A set of export files.
+    """A set of export files, and the header name of each of the ``columns`` to be read.
 
     ``headers`` has a row for each file with a header: its unique ``file`` key, ``file_name``,
     the ``header`` text, its number of ``header_cells``, whether it has the ``standard_order``,
-    and ``positions``: the cell (from 0) of each flow column, -1 for those it lacks.
+    and ``positions``: the cell (from 0) of each column, -1 for those it lacks.
     ``lines`` has the same columns and ``text`` for each non-empty line after a header.
     """
 
+    columns: Mapping[str, str]
     headers: DataFrame
     lines: DataFrame
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> Exports:
-    """Every ``.csv`` file of a folder, or of the folders that a glob pattern matches."""
+def read_export_folder(spark: SparkSession, folder: str, all_columns: bool = False) -> Exports:
+    """Every ``.csv`` file of a folder, or of the folders that a glob pattern matches.
+
+    With ``all_columns``, header names beyond the standard ones are read as further measures.
+    """
     if not files.any_match(spark, f"{folder}/*{SUFFIX}"):
         raise FileNotFoundError(f"There is no {SUFFIX} file in {folder}")
-    return read_export_files(spark, [folder])
+    standard = read_export_files(spark, [folder])
+    return read_export_files(spark, [folder], _all_columns(standard)) if all_columns else standard
 
 
-def read_export_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
+def read_export_files(
+    spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str] = HEADER_NAMES
+) -> Exports:
     """The ``.csv`` files at ``paths``. A line of nothing but white space counts as empty."""
 
     def scan(skip_header: bool) -> DataFrame:
@@ -87,14 +97,15 @@ def read_export_files(spark: SparkSession, paths: Sequence[str]) -> Exports:
         .where("piece = 0")
         .withColumn("order", F.monotonically_increasing_id())
         .groupBy("file")
-        .agg(F.url_decode(escaped_name).alias("file_name"), F.min_by("text", "order").alias("header"))
+        .agg(F.min_by("text", "order").alias("header"))
+        .withColumn("file_name", F.url_decode(escaped_name))
     )
-    headers = Lookup(_describe(first_lines), "file")
-    return Exports(headers.rows, headers.attach_to(scan(skip_header=True).drop("piece")))
+    headers = Lookup(_describe(first_lines, columns), "file")
+    return Exports(columns, headers.rows, headers.attach_to(scan(skip_header=True).drop("piece")))
 
 
 def exports_from_lines(capture_lines: DataFrame) -> Exports:
-    """The ``.csv`` files of a folder archived as a table of ``file_name``, ``line_no``, ``line``."""
+    """The ``.csv`` files of a folder archived as rows of ``file_name``, ``line_no``, ``line``."""
     csv_lines = capture_lines.where(F.col("file_name").endswith(SUFFIX))
     content = "if(endswith(line, X'0D'), substring(line, 1, length(line) - 1), line)"
     texts = csv_lines.where("line NOT IN (X'', X'0D')").selectExpr(
@@ -105,34 +116,55 @@ def exports_from_lines(capture_lines: DataFrame) -> Exports:
         F.min_by("text", "line_no").alias("header"),
         F.min("line_no").alias("header_line_no"),
     )
-    headers = Lookup(_describe(first_lines), "file")
+    headers = Lookup(_describe(first_lines, HEADER_NAMES), "file")
     if headers.is_empty and csv_lines.isEmpty():
         raise FileNotFoundError(f"There is no {SUFFIX} file among the captured lines")
     lines = headers.attach_to(texts).where("line_no > header_line_no")
-    return Exports(headers.rows.drop("header_line_no"), lines.drop("line_no", "header_line_no"))
+    return Exports(
+        HEADER_NAMES, headers.rows.drop("header_line_no"), lines.drop("line_no", "header_line_no")
+    )
+
 
+def _header_names() -> Column:
+    return F.transform(F.split("header", ","), strip_white_space)
 
-def _describe(first_lines: DataFrame) -> DataFrame:
-    """Work out once per file where its header puts each flow column."""
-    standard = list(HEADER_NAMES.values())
-    earlier_uses = [standard[:index].count(name) for index, name in enumerate(standard)]
+
+def _describe(first_lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Work out once per file where its header puts each column."""
+    wanted = list(columns.values())
+    earlier_uses = [wanted[:index].count(name) for index, name in enumerate(wanted)]
     names = F.col("names")
     cells = F.sequence(F.lit(0), F.size(names) - 1)
     positions = F.zip_with(
-        F.lit(standard),
+        F.lit(wanted),
         F.lit(earlier_uses),
         lambda name, skip: F.coalesce(
             F.get(F.filter(cells, lambda cell: names[cell] == name), skip), F.lit(-1)
         ),
     )
     return (
-        first_lines.withColumn("names", F.transform(F.split("header", ","), strip_white_space))
+        first_lines.withColumn("names", _header_names())
         .withColumns(
             {
                 "header_cells": F.size(names),
-                "standard_order": names == F.lit(standard),
+                "standard_order": names == F.lit(wanted),
                 "positions": positions,
             }
         )
         .drop("names")
     )
+
+
+def _all_columns(exports: Exports) -> dict[str, str]:
+    """The standard columns and then, in alphabetical order, one for every other header name."""
+    names = exports.headers.select(F.explode(_header_names())).distinct()
+    found = sorted(name for (name,) in names.limit(MAX_COLUMNS + 1).collect())
+    if len(found) > MAX_COLUMNS:
+        raise ValueError(f"The headers hold more than {MAX_COLUMNS} different names")
+    columns = dict(HEADER_NAMES)
+    for name in found:
+        column = "_".join(re.findall("[a-z0-9]+", name.lower()))
+        if column and name not in HEADER_NAMES.values():
+            if columns.setdefault(column, name) != name:
+                raise ValueError(f"Both {columns[column]!r} and {name!r} would be column {column}")
+    return columns

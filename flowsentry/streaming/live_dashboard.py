@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.operators import dashboard
 from flowsentry.operators.audit_reports import headline_figures
+from flowsentry.operators.relational import pinned
 from flowsentry.schema import AUDIT_LOG
 from flowsentry.sources.tables import Table
 from flowsentry.streaming.base import StreamJob
@@ -19,6 +20,8 @@ class LiveDashboard(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, limit: int = dashboard.DASHBOARD_ROWS
     ) -> None:
+        if not 0 < limit <= dashboard.MAX_TOP_ROWS:
+            raise ValueError(f"limit must lie between 1 and {dashboard.MAX_TOP_ROWS}")
         super().__init__(spark, folder)
         self.limit = limit
         self.window = Table(spark, f"{folder}/newest_rows", schema=AUDIT_LOG)
@@ -26,8 +29,11 @@ class LiveDashboard(StreamJob):
         self.feed_table = Table(spark, f"{folder}/feed")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        candidates = self._newest(batch.distinct()).unionByName(self.window.read()).distinct()
-        self.window.replace(self._newest(candidates))
+        arrived = pinned(self._newest(batch))
+        ids = arrived.select("audit_id").collect()
+        if len(set(ids)) < len(ids):  # Only then is the batch shuffled to get rid of repeats.
+            arrived = self._newest(batch.distinct())
+        self.window.replace(self._newest(arrived.unionByName(self.window.read()).distinct()))
         self.kpi_table.replace(self.result())
         self.feed_table.replace(self.feed())
 
