@@ -4,12 +4,15 @@
 into its daylight-saving gap. These do not.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _epoch() -> Column:
-    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+def utc_literal(time: datetime) -> Column:
+    """A time that knows its zone as a constant."""
+    return F.lit(time.astimezone(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
 def utc_date(time: Column) -> Column:
@@ -24,7 +27,8 @@ def hour_start(time: Column) -> Column:
 
 def time_slot(time: Column, seconds: int) -> Column:
     """A number that rises with time, by one every ``seconds``."""
-    return F.floor(F.try_subtract(time, _epoch()).cast("bigint") / seconds)
+    epoch = utc_literal(datetime.fromtimestamp(0, UTC))
+    return F.floor(F.try_subtract(time, epoch).cast("bigint") / seconds)
 
 
 def iso_text(time: Column) -> Column:

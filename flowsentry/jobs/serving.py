@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.numbers import is_complete
 from flowsentry.functions.pseudonyms import pseudonym
-from flowsentry.operators import decisions, detections, narratives, requests, sampling
+from flowsentry.operators import decisions, detections, narratives, requests
 from flowsentry.operators.features import add_ratios, feature_names
 from flowsentry.operators.scoring import classify
 from flowsentry.sources.audit_log import AuditLog
@@ -27,23 +27,45 @@ class ArchiveScores(NamedTuple):
     unscored_flows: int
 
 
-def serve_requests(batch: DataFrame, model_dir: str, audit_dir: str, output_dir: str) -> DataFrame:
-    """Classify, explain and audit a batch of parsed requests; return their decisions.
-
-    ``responses`` (JSON lines), ``prompts`` and ``quarantine`` go to ``output_dir``. The audit rows
-    are written first, so no answer is given without a record, and a rerun adds none.
-    """
+def _decide_and_audit(
+    batch: DataFrame, model_dir: str, audit_dir: str, output_dir: str
+) -> DataFrame:
+    """The decisions on a batch, once they are in the audit log and their prompts are stored."""
     spark, key = batch.sparkSession, "request_id"
     model = load_model(spark, model_dir)
-    checked = requests.checked_requests(batch, model.features)
-    Quarantine(spark, f"{output_dir}/quarantine").add(requests.refused(checked, key), key)
-    decided = stage(requests.decide(checked, model, key))
+    with staged(requests.checked_requests(batch, model.features)) as checked:
+        Quarantine(spark, f"{output_dir}/quarantine").add(requests.refused(checked, key), key)
+        decided = stage(requests.decide(checked, model, key))
     AuditLog(spark, audit_dir).append(decided, key)
-    write_responses(decided, key, output_dir)
     Table(spark, f"{output_dir}/prompts").replace(decisions.analyst_prompts(decided, key))
     return decided
 
 
+def serve_requests(batch: DataFrame, model_dir: str, audit_dir: str, output_dir: str) -> DataFrame:
+    """Classify, explain and audit a batch of parsed requests; return the responses.
+
+    ``responses`` (JSON lines), ``prompts`` and ``quarantine`` go to ``output_dir``. The audit rows
+    are written first, so no answer is given without a record, and a rerun adds none.
+    """
+    decided = _decide_and_audit(batch, model_dir, audit_dir, output_dir)
+    return write_responses(decisions.responses(decided, "request_id"), output_dir)
+
+
+def serve_with_narratives(
+    batch: DataFrame,
+    model_dir: str,
+    audit_dir: str,
+    output_dir: str,
+    narrator: narratives.Narrator | None,
+) -> DataFrame:
+    """Like `serve_requests`, but the response to each threat waits for its ``narrative``."""
+    key = "request_id"
+    decided = _decide_and_audit(batch, model_dir, audit_dir, output_dir)
+    prompts = Table(batch.sparkSession, f"{output_dir}/prompts").read()
+    written = write_narratives(prompts, key, narrator, output_dir).select(key, "narrative")
+    return write_responses(decisions.responses(decided, key).join(written, key, "left"), output_dir)
+
+
 def validate_bodies(bodies: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
     """Give every raw JSON request its ``status``, and quarantine those that are not ``ok``."""
     spark, key = bodies.sparkSession, "body_id"
@@ -54,10 +76,10 @@ def validate_bodies(bodies: DataFrame, model_dir: str, output_dir: str) -> DataF
     return verdicts.drop("received_at")
 
 
-def write_responses(decided: DataFrame, id_column: str, output_dir: str) -> DataFrame:
-    """Write the answer to each decision as a JSON line, and return the answers as written."""
-    table = Table(decided.sparkSession, f"{output_dir}/responses", file_format="json")
-    table.replace(decisions.responses(decided, id_column))
+def write_responses(responses: DataFrame, output_dir: str) -> DataFrame:
+    """Write each response as a JSON line, and return the responses as written."""
+    table = Table(responses.sparkSession, f"{output_dir}/responses", file_format="json")
+    table.replace(responses)
     return table.read()
 
 
@@ -95,19 +117,6 @@ def score_archive(flows: DataFrame, model_dir: str, output_dir: str) -> ArchiveS
     return ArchiveScores(table.read(), skipped.get["flows"])
 
 
-def replay(rows: DataFrame, model_dir: str, balanced: bool = True) -> DataFrame:
-    """Put stored, labelled feature rows through a model in random order, as a numbered feed.
-
-    Benign traffic is thinned to the number of threats unless ``balanced`` is false.
-    """
-    model = load_model(rows.sparkSession, model_dir)
-    ordered = sampling.balanced_sample(rows) if balanced else sampling.shuffle(rows)
-    scored = classify(ordered, model, ["place", "label"])
-    return decisions.with_feed_line(scored, "place").select(
-        "place", "label", "prediction", "confidence", "feed_line"
-    )
-
-
 def audit_detections(batch: DataFrame, audit: AuditLog, quarantine: Quarantine) -> None:
     """Append other services' detections to the audit log, once each; quarantine the unusable."""
     quarantine.add(detections.refused(batch), detections.ID)
@@ -117,6 +126,7 @@ def audit_detections(batch: DataFrame, audit: AuditLog, quarantine: Quarantine)
 
 def write_narratives(
     prompts: DataFrame,
+    id_column: str,
     narrator: narratives.Narrator | None,
     output_dir: str,
     required_only: bool = False,
@@ -127,7 +137,6 @@ def write_narratives(
     ``required_only`` skips the threats whose confidence does not call for a narrative.
     """
     table = Table(prompts.sparkSession, f"{output_dir}/narratives")
-    id_column = prompts.columns[0]
     wanted = prompts.where("narrative_required") if required_only else prompts
     wanted = wanted.select(id_column, "prompt")
     if table.exists():

@@ -72,7 +72,7 @@ def train_and_evaluate(
     ``classification_report``. The run is appended to ``runs`` in ``models_dir``.
     """
     spark = rows.sparkSession
-    started_at = datetime.now(UTC).replace(tzinfo=None)
+    started_at = datetime.now(UTC)
     folder = model_folder(models_dir, learner)
     save_model(spark, train(rows, learner, version), folder)
 
@@ -121,9 +121,10 @@ def exports_to_models(
     output_dir: str,
     learners: Sequence[Learner] = STANDARD_LEARNERS,
     version: str = DEFAULT_MODEL_VERSION,
+    all_columns: bool = False,
 ) -> DataFrame:
     """The whole offline chain. Each stage reads only what the one before it stored."""
-    preparation.preprocess_exports(spark, input_dir, output_dir)
+    preparation.preprocess_exports(spark, input_dir, output_dir, all_columns)
     preparation.build_features(spark, output_dir, output_dir)
     return train_and_gate(spark, output_dir, f"{output_dir}/models", learners, version)
 

@@ -127,7 +127,9 @@ class _Sapling:
         feature, threshold, yes = np.array(self.nodes, np.int32).T
         no, blank = yes + (feature != LEAF), np.empty((0, 1))
         threshold = threshold.astype(np.uint8)
-        return Tree(feature, threshold, yes, no, no, blank, blank, self.class_index, self.boost_round)
+        return Tree(
+            feature, threshold, yes, no, no, blank, blank, self.class_index, self.boost_round
+        )
 
 
 class _BinnedRows:

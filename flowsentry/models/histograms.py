@@ -107,7 +107,7 @@ class Scan:
         yield _result_rows(len(histograms) + leaves, totals[leaves] / [_LEAF_SCALE, _LEAF_SCALE, 1])
 
     def read_results(self, batches: Batches) -> tuple[list[list[Split | None]], list[np.ndarray]]:
-        """The splits of each growing tree; gradient, hessian and cover by node of each grown one."""
+        """Each growing tree's splits, and each grown tree's gradient, hessian and cover by node."""
         splits: list[Split | None] = [None] * self.open_count
         totals = np.zeros((self.node_count - len(splits), 3))
         for batch in batches:
@@ -153,7 +153,8 @@ class Scan:
             sizes = np.abs(gradients[index]) * _SPLIT_SCALE + dither
             active = np.flatnonzero(sizes >= 1)
             gradient = np.copysign(sizes[active], gradients[index, active]).astype(np.int64)
-            hessian = 2 * (variances[index, active] * _SPLIT_SCALE + dither[active]).astype(np.int64)
+            variance = variances[index, active] * _SPLIT_SCALE + dither[active]
+            hessian = 2 * variance.astype(np.int64)
             active_bins = bins.take(active, axis=1)
             cells = np.ascontiguousarray(active_bins.T) + first_cells
             for (tree, open_nodes), its_histograms in trees:

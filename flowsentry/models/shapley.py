@@ -54,7 +54,9 @@ def _trees_of(model: TreeEnsemble, class_index: int) -> Iterator[tuple[Tree, np.
             yield tree, tree.value[:, class_index - tree.first_class]
 
 
-def _leaf_paths(tree: Tree, node: int, path: Path, inputs: np.ndarray) -> Iterator[tuple[int, Path]]:
+def _leaf_paths(
+    tree: Tree, node: int, path: Path, inputs: np.ndarray
+) -> Iterator[tuple[int, Path]]:
     feature = tree.feature[node]
     if feature == LEAF:
         yield node, path

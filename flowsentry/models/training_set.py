@@ -43,7 +43,8 @@ class TrainingSet:
             for name, condition in zip(features, unknown)
         )
         rows = flows.select(
-            classes.encode(F.col("label")).alias("class_index"), F.expr(f"array({inputs}) AS inputs")
+            classes.encode(F.col("label")).alias("class_index"),
+            F.expr(f"array({inputs}) AS inputs"),
         )
         return cls(rows, row_count, tuple(features), classes, tuple(has_unknowns))
 
@@ -61,7 +62,11 @@ class TrainingSet:
         thresholds = (
             self.rows.select(F.posexplode("inputs").alias("feature", "value"))
             .groupBy("feature", F.expr(f"if(value = 0, 0, sign(value) * {step}) AS grid"))
-            .agg(F.expr("count(*) AS rows"), F.expr("min(value) AS low"), F.expr("max(value) AS high"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.min("value").alias("low"),
+                F.max("value").alias("high"),
+            )
             .select(
                 "feature",
                 F.floor((rows_below + values_below) / 2 * bins).alias("bin"),

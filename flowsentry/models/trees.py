@@ -48,7 +48,8 @@ class Tree:
     def goes_yes(self, node: int, inputs: np.ndarray) -> np.ndarray:
         """Which flows a split would send to its ``yes`` child."""
         values, threshold = inputs[self.feature[node]], self.threshold[node]
-        return ~(values >= threshold) if self.missing[node] == self.yes[node] else values < threshold
+        takes_nan = self.missing[node] == self.yes[node]
+        return ~(values >= threshold) if takes_nan else values < threshold
 
     def leaves(self, inputs: np.ndarray) -> np.ndarray:
         """The leaf that each flow reaches."""

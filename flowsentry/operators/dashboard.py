@@ -8,6 +8,7 @@ from flowsentry.functions.numbers import percent_text
 from flowsentry.functions.times import iso_text, time_slot
 from flowsentry.operators.audit_reports import headline_figures, with_features
 from flowsentry.operators.relational import number_rows
+from flowsentry.schema import AUDIT_LOG
 
 RECENT_ROWS = 100
 DASHBOARD_ROWS = 200
@@ -33,9 +34,9 @@ def newest(audit: DataFrame, limit: int | None) -> DataFrame:
 
 def recent_rows(audit: DataFrame, limit: int | None = RECENT_ROWS) -> DataFrame:
     """The newest audit rows for export, with their time as ISO 8601 text."""
-    copied = ("ip_hash", "prediction", "confidence", "technique_id", "tactic", "top_features")
+    copied = [name for name in AUDIT_LOG.names if name not in ("audit_id", "logged_at")]
     logged_at_text = iso_text(F.col("logged_at")).alias("logged_at_text")
-    return newest(audit, limit).select("audit_id", "place", logged_at_text, *copied, "model_version")
+    return newest(audit, limit).select("audit_id", "place", logged_at_text, *copied)
 
 
 def headline(window: DataFrame) -> DataFrame:
@@ -54,9 +55,9 @@ def live_feed(window: DataFrame, show_benign: bool = False, length: int = FEED_R
     """The newest events of the dashboard's window, with their severity."""
     prediction = F.col("prediction")
     shown = window if show_benign else window.where(is_threat(prediction))
-    copied = ("place", "audit_id", "logged_at", "prediction", "confidence", "technique_id", "tactic")
+    copied = ("audit_id", "logged_at", "prediction", "confidence", "technique_id", "tactic")
     return newest(shown, length).select(
-        *copied, severity(prediction, F.col("confidence")).alias("severity")
+        "place", *copied, severity(prediction, F.col("confidence")).alias("severity")
     )
 
 

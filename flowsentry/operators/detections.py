@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.attributions import is_usable, top_features
 from flowsentry.functions.labels import is_high_severity, is_threat
 from flowsentry.functions.pseudonyms import pseudonym
-from flowsentry.functions.techniques import match_kind, technique_of
+from flowsentry.functions.techniques import TECHNIQUES, match_kind, technique_of
 from flowsentry.functions.times import hour_start
 from flowsentry.operators.decisions import (
     has_verdict,
@@ -18,6 +18,7 @@ from flowsentry.operators.decisions import (
     with_feed_line,
     with_technique,
 )
+from flowsentry.operators.relational import constant_rows
 from flowsentry.schema import DEFAULT_MODEL_VERSION
 
 ID = "detection_id"
@@ -81,6 +82,20 @@ def match_report(detections: DataFrame) -> DataFrame:
     )
 
 
+def technique_coverage(detections: DataFrame) -> DataFrame:
+    """Every technique of the catalogue, with how often and when it was last detected."""
+    attack_classes = F.explode(F.lit(list(TECHNIQUES))).alias("prediction")
+    catalogue = constant_rows(detections.sparkSession, attack_classes)
+    detected = only_threats(detections).select(ID, "prediction", "detected_at").distinct()
+    return (
+        with_technique(detected.unionByName(catalogue, allowMissingColumns=True))
+        .groupBy("technique")
+        .agg(F.count(ID).alias("detection_count"), F.max("detected_at").alias("last_seen"))
+        .dropna(subset="technique")
+        .select("technique.*", "detection_count", "last_seen")
+    )
+
+
 def feed_lines(detections: DataFrame) -> DataFrame:
     """Each detection as one line of the operators' text feed."""
     distinct = detections.select(ID, "prediction", "confidence").distinct()
@@ -100,7 +115,8 @@ def feature_importance(detections: DataFrame) -> DataFrame:
     """The features of each predicted class, ranked by mean absolute attribution."""
     value = F.col("item.shap_value")
     # Rounding keeps the order of summation from deciding between equal means.
-    ranking = Window.partitionBy("prediction").orderBy(F.round("mean_abs_shap", 9).desc(), "feature")
+    weight = F.round("mean_abs_shap", 9)
+    ranking = Window.partitionBy("prediction").orderBy(weight.desc(), "feature")
     return (
         detections.where(F.col("prediction").isNotNull())
         .dropDuplicates([ID])

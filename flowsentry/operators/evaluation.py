@@ -119,9 +119,8 @@ def classification_report(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame
         for kind, average in averages.items()
     ]
     summaries = classes.groupBy(*by).agg(F.array(*summary_rows).alias("rows"))
-    return classes.select(*by, F.lit("class").alias("kind"), "class_name", *scores, "support").union(
-        summaries.select(*by, F.inline("rows")).where("support > 0")
-    )
+    class_rows = classes.select(*by, F.lit("class").alias("kind"), "class_name", *scores, "support")
+    return class_rows.union(summaries.select(*by, F.inline("rows")).where("support > 0"))
 
 
 def missed_attack_rates(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:

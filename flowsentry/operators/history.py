@@ -46,7 +46,8 @@ def source_history(
     slot = time_slot(F.col("at"), slot_seconds).alias("slot")
     threats = threat_events(detections).withColumnRenamed("detected_at", "at")
     threats = threats.select(ID, "ip_hash", "at", slot)
-    first_slot = only_threats(detections).agg(F.min("detected_at").alias("at")).select(slot).scalar()
+    earliest = only_threats(detections).agg(F.min("detected_at").alias("at"))
+    first_slot = earliest.select(slot).scalar()
 
     logged_threat = is_threat(F.col("prediction"))
     events = audit.select(

@@ -45,6 +45,11 @@ def latest_threat_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.latest_threat(_window(spark, data_dir))
 
 
+def audit_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's rows for a data protection review: pseudonym, decision and model version."""
+    return dashboard.audit_view(_window(spark, data_dir))
+
+
 def audit_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's headline figures for every day of the log."""
     return audit_reports.daily_kpis(_audit(spark, data_dir))

@@ -55,6 +55,10 @@ SELECT audit_id, logged_at, ip_hash, prediction,
     if(technique_id <> '', tactic, NULL) AS tactic, features
 FROM newest WHERE is_threat ORDER BY age LIMIT 1"""
 
+AUDIT_VIEW = f"""{_EVENTS}
+SELECT age AS place, logged_at, ip_hash, prediction, confidence, technique_id, model_version
+FROM newest"""
+
 AUDIT_DAILY_KPIS = f"""{_EVENTS}
 SELECT logged_at::DATE AS log_date, count(*) AS total_events, {_THREATS} AS threats,
     100 * threats / total_events AS threat_rate_pct, avg(confidence) AS avg_confidence,
@@ -91,7 +95,8 @@ FROM (
 QUALIFY place <= 5"""
 
 AUDIT_COMPLIANCE_CHECK = f"""{_EVENTS}
-SELECT audit_id, 'bad_pseudonym' AS violation, logged_at FROM events WHERE ip_hash NOT SIMILAR TO '[0-9a-f]{{16}}'
+SELECT audit_id, 'bad_pseudonym' AS violation, logged_at
+FROM events WHERE ip_hash NOT SIMILAR TO '[0-9a-f]{{16}}'
 UNION ALL
 SELECT audit_id, 'no_model_version', logged_at FROM events WHERE nullif(model_version, '') IS NULL
 UNION ALL

@@ -40,6 +40,11 @@ def technique_match_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return detections.match_report(_detections(spark, data_dir))
 
 
+def technique_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ATT&CK catalogue with each technique's detections, to show those never detected."""
+    return detections.technique_coverage(_detections(spark, data_dir))
+
+
 def analyst_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each threat, the prompt from which a language model writes the analyst's briefing."""
     threats = detections.to_decisions(detections.only_threats(_detections(spark, data_dir)))
@@ -49,13 +54,13 @@ def analyst_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 def threat_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each threat's briefing from the configured language model, or why it was unavailable."""
     prompts, folder = analyst_prompts(spark, data_dir), scratch_folder(spark, "narratives")
-    return serving.write_narratives(prompts, configured_narrator(spark), folder)
+    return serving.write_narratives(prompts, ID, configured_narrator(spark), folder)
 
 
 def detection_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested answer to each detection, or its error, as written to JSON lines."""
-    decided = detections.to_decisions(_detections(spark, data_dir))
-    return serving.write_responses(decided, ID, scratch_folder(spark, "responses"))
+    answers = decisions.responses(detections.to_decisions(_detections(spark, data_dir)), ID)
+    return serving.write_responses(answers, scratch_folder(spark, "responses"))
 
 
 def detection_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

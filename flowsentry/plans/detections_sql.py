@@ -1,6 +1,6 @@
 """The results of `flowsentry.plans.detections` in DuckDB SQL."""
 
-from flowsentry.plans.shared_sql import PSEUDONYM, rounded, technique
+from flowsentry.plans.shared_sql import CATALOGUE, PSEUDONYM, rounded, technique
 
 _DETECTIONS = f"""
 WITH delivered AS (
@@ -50,9 +50,18 @@ SELECT prediction, CASE
     found.technique_id, count(*) AS detection_count
 FROM enriched WHERE prediction IS NOT NULL GROUP BY ALL"""
 
+TECHNIQUE_COVERAGE = f"""{_DETECTIONS}
+SELECT technique_id, technique_name, tactic,
+    'https://attack.mitre.org/techniques/' || replace(technique_id, '.', '/') || '/'
+        AS technique_url,
+    count(detection_id) AS detection_count, max(detected_at) AS last_seen
+FROM (SELECT unnest({CATALOGUE}, recursive := true))
+LEFT JOIN threats ON technique_id = found.technique_id GROUP BY 1, 2, 3"""
+
 PROMPT_TEXTS = rf"""{_DETECTIONS}
 SELECT detection_id,
-    coalesce(found.technique_name || ' (' || found.technique_id || ')', 'Unknown') AS technique_text,
+    coalesce(found.technique_name || ' (' || found.technique_id || ')', 'Unknown')
+        AS technique_text,
     coalesce(found.tactic, 'Unknown') AS tactic_text, printf('%.2f', confidence) AS confidence_text,
     array_to_string(list_transform(top_features, lambda item:
         '  - ' || item.feature || ': SHAP value '

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.jobs import serving
 from flowsentry.operators import requests
+from flowsentry.operators.narratives import configured_narrator
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.inputs import read_input, stream_input
 from flowsentry.sources.model_store import load_feature_list, load_model
@@ -56,6 +57,13 @@ def score_and_audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return logged.select("request_id", "ip_hash", *verdict, "model_version")
 
 
+def narrated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The service's whole answer to each request: decision, reasons, technique and narrative."""
+    folder, narrator = scratch_folder(spark, "serve"), configured_narrator(spark)
+    batch = _requests(spark, data_dir)
+    return serving.serve_with_narratives(batch, data_dir, f"{folder}/audit", folder, narrator)
+
+
 def score_and_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log once the scoring service has taken all raw requests as a stream."""
     folder = scratch_folder(spark, "service")

@@ -74,7 +74,8 @@ games AS (
     FROM scored JOIN conditions USING (prediction) JOIN input_values USING (row_id, feature)
     GROUP BY row_id, tree_id, leaf, leaf_value),
 subsets AS (
-    SELECT *, len(players)::INT AS n, bit_count(subset)::INT AS k, unnest(range(len(players))) AS seat,
+    SELECT *, len(players)::INT AS n, bit_count(subset)::INT AS k,
+        unnest(range(len(players))) AS seat,
         list_product(list_transform(players, lambda player, i:
             if((subset >> (i - 1)) & 1 = 1, player.passes, player.share))) AS worth
     FROM (

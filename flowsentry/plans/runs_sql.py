@@ -8,16 +8,18 @@ WITH samples AS (
     WHERE true_label IS NOT NULL AND prediction IS NOT NULL),
 class_counts AS (
     SELECT run_id, class_name, count(*) FILTER (true_label = class_name) AS support,
-        count(*) FILTER (prediction = class_name) AS predicted, count(*) FILTER (is_right) AS correct
+        count(*) FILTER (prediction = class_name) AS predicted,
+        count(*) FILTER (is_right) AS correct
     FROM (SELECT *, unnest(list_distinct([true_label, prediction])) AS class_name FROM samples)
     GROUP BY ALL),
 classes AS (
-    SELECT *, correct / greatest(predicted, 1) AS "precision", correct / greatest(support, 1) AS recall,
-        2 * correct / (support + predicted) AS f1
+    SELECT *, correct / greatest(predicted, 1) AS "precision",
+        correct / greatest(support, 1) AS recall, 2 * correct / (support + predicted) AS f1
     FROM class_counts),
 metrics AS (
     SELECT run_id, count(*) AS sample_count, avg(is_right::INT) AS accuracy,
-        (SELECT weighted_avg(f1, support) FROM classes WHERE run_id = samples.run_id) AS f1_weighted,
+        (SELECT weighted_avg(f1, support) FROM classes WHERE run_id = samples.run_id)
+            AS f1_weighted,
         avg((prediction = 'BENIGN')::INT) FILTER (true_label <> 'BENIGN') AS false_negative_rate
     FROM samples GROUP BY run_id)"""
 
@@ -37,8 +39,8 @@ UNION ALL
 SELECT run_id, 'macro avg', '', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
 FROM classes GROUP BY run_id
 UNION ALL
-SELECT run_id, 'weighted avg', '', weighted_avg("precision", support), weighted_avg(recall, support),
-    weighted_avg(f1, support), sum(support)::BIGINT
+SELECT run_id, 'weighted avg', '', weighted_avg("precision", support),
+    weighted_avg(recall, support), weighted_avg(f1, support), sum(support)::BIGINT
 FROM classes GROUP BY run_id
 UNION ALL
 SELECT run_id, 'accuracy', '', accuracy, accuracy, accuracy, sample_count FROM metrics"""
@@ -54,7 +56,8 @@ verdicts AS (
     SELECT run_id, unnest(['accuracy', 'f1_weighted', 'false_negative_rate']) AS metric,
         unnest([accuracy, f1_weighted, false_negative_rate]) AS observed,
         unnest([0.98, 0.98, 0.02])::DOUBLE AS required,
-        unnest([accuracy >= 0.98, f1_weighted >= 0.98, false_negative_rate <= 0.02]) IS TRUE AS passed
+        unnest([accuracy >= 0.98, f1_weighted >= 0.98, false_negative_rate <= 0.02]) IS TRUE
+            AS passed
     FROM training_runs LEFT JOIN metrics USING (run_id))
 SELECT *, bool_and(passed) OVER (PARTITION BY run_id) AS run_passed FROM verdicts"""
 

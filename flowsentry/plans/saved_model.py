@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowsentry.jobs import serving, training
+from flowsentry.jobs import replay, serving, training
 from flowsentry.operators import scoring
-from flowsentry.plans.flows import clean_features
-from flowsentry.sources.inputs import read_input, stream_input
+from flowsentry.operators.features import add_ratios
+from flowsentry.operators.sampling import TEST
+from flowsentry.plans.flows import clean_features, stratified_split
+from flowsentry.schema import REQUEST_BODIES
+from flowsentry.sources.inputs import read_input, stream_input, stream_parquet
 from flowsentry.sources.model_store import load_model
 from flowsentry.sources.scratch import scratch_folder, stage
+from flowsentry.streaming.auditing import ScoringService
 from flowsentry.streaming.flow_tally import FlowTally
 
 
@@ -38,3 +42,13 @@ def labelled_flow_stream_scoring(spark: SparkSession, data_dir: str) -> DataFram
     """The tally of truth against prediction once all flows have been scored as a stream."""
     job = FlowTally(spark, scratch_folder(spark, "tally"), data_dir)
     return job.catch_up(stream_input(spark, data_dir, "flows"))
+
+
+def replay_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A balanced sample of the test flows sent through the scoring service, as its text feed."""
+    folder = scratch_folder(spark, "replay")
+    test_rows = training.side(add_ratios(stratified_split(spark, data_dir)), TEST)
+    replay.send_requests(test_rows, f"{folder}/requests")
+    service = ScoringService(spark, folder, f"{folder}/audit", data_dir)
+    decided = service.catch_up(stream_parquet(spark, f"{folder}/requests", REQUEST_BODIES))
+    return replay.feed(spark.read.parquet(f"{folder}/requests"), decided)

@@ -19,7 +19,7 @@ classes AS (
 metrics(metric, observed, required, at_least) AS (
     SELECT 'accuracy', sum(correct) / sum(support), 0.98::DOUBLE, true FROM classes
     UNION ALL
-    SELECT 'f1_weighted', sum(2 * correct / (support + predicted) * support) / sum(support), 0.98, true
+    SELECT 'f1_weighted', weighted_avg(2 * correct / (support + predicted), support), 0.98, true
     FROM classes
     UNION ALL
     SELECT 'false_negative_rate', avg((prediction = 'BENIGN')::INT), 0.02, false
@@ -35,11 +35,13 @@ _KNOWN_FLOWS = f"FROM ({CLEAN_FLOWS}) WHERE label IN (SELECT class_name FROM mod
 BOOSTING_ROUND_CURVE = f"""{scored(flow_inputs(_KNOWN_FLOWS))},
 rounds AS (SELECT DISTINCT boost_round AS last_round FROM model_trees),
 margins AS (
-    SELECT row_id, class_name, last_round, sum(if(boost_round <= last_round, leaf_value, 0)) AS margin
+    SELECT row_id, class_name, last_round,
+        sum(if(boost_round <= last_round, leaf_value, 0)) AS margin
     FROM (SELECT *, unnest((SELECT list(last_round) FROM rounds)) AS last_round FROM leaves)
     GROUP BY ALL),
 losses AS (
-    SELECT row_id, last_round, ln(sum(exp(margin))) - max(margin) FILTER (class_name = label) AS loss,
+    SELECT row_id, last_round,
+        ln(sum(exp(margin))) - max(margin) FILTER (class_name = label) AS loss,
         first(class_name = label ORDER BY margin DESC, class_name) AS is_right
     FROM margins JOIN given USING (row_id) GROUP BY ALL)
 SELECT last_round AS boost_round, count(row_id) AS flow_count, avg(loss) AS log_loss,

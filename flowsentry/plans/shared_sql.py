@@ -32,10 +32,12 @@ FEATURE_MAP = f"map({FEATURES}, [{', '.join(FEATURES)}])"
 
 PSEUDONYM = "left(sha256(coalesce(source_ip, '0.0.0.0')), 16)"
 
-EXPECTED_CLASSES = "['BENIGN', 'DDoS', 'PortScan', 'FTP-Patator', 'SSH-Patator', 'Bot', 'Web Attack']"
+EXPECTED_CLASSES = (
+    "['BENIGN', 'DDoS', 'PortScan', 'FTP-Patator', 'SSH-Patator', 'Bot', 'Web Attack']"
+)
 
 # Attack classes, in order of precedence, with their ATT&CK id, technique and tactic.
-_CATALOGUE = """[
+CATALOGUE = """[
     ('DDoS', 'T1498', 'Network Denial of Service', 'Impact'),
     ('PortScan', 'T1046', 'Network Service Discovery', 'Discovery'),
     ('Bot', 'T1071', 'Application Layer Protocol', 'Command and Control'),
@@ -49,7 +51,8 @@ _CATALOGUE = """[
 
 def technique(name: str) -> str:
     """The catalogue entry of the first attack class that occurs in a column."""
-    return f"list_filter({_CATALOGUE}, lambda entry: contains(lower({name}), lower(entry.attack)))[1]"
+    occurs = f"contains(lower({name}), lower(entry.attack))"
+    return f"list_filter({CATALOGUE}, lambda entry: {occurs})[1]"
 
 
 def rounded(value: str) -> str:

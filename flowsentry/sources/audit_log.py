@@ -80,7 +80,8 @@ class AuditLog:
         new, row_count, days = compare_with(self.table, dated, ORIGIN)
         if row_count or not self.table.exists():
             rows = with_technique(self._numbered(new, row_count)).select("*", "technique.*")
-            self.table.append(_as_stored(rows.withColumn("top_features", F.to_json("top_features"))))
+            rows = rows.withColumn("top_features", F.to_json("top_features"))
+            self.table.append(_as_stored(rows))
         return days
 
     def files_per_day(self) -> DataFrame:

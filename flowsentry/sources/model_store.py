@@ -65,7 +65,8 @@ def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
     trees = spark.createDataFrame(_trees_to_table(model), MODEL_TREES)
     trees.write.parquet(input_path(target, "model_trees"))
     feature_list(spark, model.features).write.parquet(input_path(target, "model_features"))
-    ClassDictionary(model.classes).to_frame(spark).write.parquet(input_path(target, "model_classes"))
+    classes = ClassDictionary(model.classes).to_frame(spark)
+    classes.write.parquet(input_path(target, "model_classes"))
     info = {"version": model.version, "link": model.link}
     files.create(spark, f"{target}/model_info.json", json.dumps(info).encode())
     generations.commit(number, {"base": number})
@@ -155,10 +156,11 @@ def _trees_to_table(model: TreeEnsemble) -> pa.Table:
     leaves = feature == LEAF
     per_class = value.shape[1] == 1
     share_counts = np.zeros(len(leaves), int) if per_class else leaves * value.shape[1]
+    split_fields = ("threshold", "yes", "no", "missing")
     nodes = pa.StructArray.from_arrays(
         [
             pa.array(model.features).take(pa.array(feature, mask=leaves)),
-            *(pa.array(joined(name), mask=leaves) for name in ("threshold", "yes", "no", "missing")),
+            *(pa.array(joined(name), mask=leaves) for name in split_fields),
             pa.array(joined("cover")),
             pa.array(value[:, 0], mask=~(leaves & per_class)),
             _lists(share_counts, pa.array(value[share_counts > 0].ravel())),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructType
 
+from flowsentry.functions.times import utc_literal
 from flowsentry.schema import TRAINING_RUNS, struct
 from flowsentry.sources.tables import Table
 
@@ -46,7 +47,7 @@ class RunLog:
                     "run_id": F.lit(run_id),
                     "run_name": F.lit(name),
                     "data_version": F.lit(data_version).cast("string"),
-                    "started_at": F.lit(started_at.isoformat()).cast("timestamp_ntz"),
+                    "started_at": utc_literal(started_at),
                     "params": F.map_from_arrays(F.lit(list(params)), F.lit(values)),
                 }
             )

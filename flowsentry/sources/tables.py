@@ -203,7 +203,8 @@ class Table:
 
     def _write_generation(self, rows: DataFrame) -> int:
         number = self._generations.next_number()
-        rows.write.save(self._generations.folder(number), self._format, partitionBy=self.partition_by)
+        folder = self._generations.folder(number)
+        rows.write.save(folder, self._format, partitionBy=self.partition_by)
         self._own_generations.append(number)
         return number
 

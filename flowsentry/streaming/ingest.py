@@ -11,9 +11,7 @@ from flowsentry.sources.exports import SUFFIX, read_export_files
 from flowsentry.sources.files import escape_glob
 from flowsentry.sources.scratch import staged
 from flowsentry.sources.tables import Table
-from flowsentry.streaming.base import StreamJob
-
-FILES_PER_BATCH = 1_000
+from flowsentry.streaming.base import FILES_PER_BATCH, StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _STORED = StructType([*captures.LOADED_FLOWS, *struct(flow_date=DateType())])

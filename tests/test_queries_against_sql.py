@@ -59,6 +59,7 @@ EXPECTED = {
     detections.feature_importance_by_class: detections_sql.FEATURE_IMPORTANCE_BY_CLASS,
     detections.technique_enrichment: detections_sql.TECHNIQUE_ENRICHMENT,
     detections.technique_match_report: detections_sql.TECHNIQUE_MATCH_REPORT,
+    detections.technique_coverage: detections_sql.TECHNIQUE_COVERAGE,
     detections.detection_responses: detections_sql.DETECTION_RESPONSES,
     detections.detection_feed_lines: detections_sql.DETECTION_FEED_LINES,
     detections.source_history_lookup: detections_sql.SOURCE_HISTORY_LOOKUP,
@@ -69,6 +70,7 @@ EXPECTED = {
     audit.dashboard_snapshot: audit_sql.DASHBOARD_SNAPSHOT,
     audit.live_feed: audit_sql.LIVE_FEED,
     audit.latest_threat_detail: audit_sql.LATEST_THREAT_DETAIL,
+    audit.audit_view: audit_sql.AUDIT_VIEW,
     audit.audit_daily_kpis: audit_sql.AUDIT_DAILY_KPIS,
     audit.severity_by_technique: audit_sql.SEVERITY_BY_TECHNIQUE,
     audit.latest_threat_per_source: audit_sql.LATEST_THREAT_PER_SOURCE,
