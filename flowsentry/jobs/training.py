@@ -138,8 +138,10 @@ def release_gate(rows: DataFrame, model_dir: str) -> DataFrame:
     metrics = pinned(evaluation.summary_metrics(cells.dropna(subset="prediction")))
 
     summary = metrics.first()
-    # A task that is run again counts its rows again, so a mismatch is confirmed by a plain count.
-    if summary.samples != given.get["rows"] and summary.samples != rows.count():
+    # An observation counts a repeated task twice and is lost if the plan turns out to be empty,
+    # so any doubt is settled by a plain count.
+    agrees = summary.samples > 0 and summary.samples == given.get["rows"]
+    if not agrees and summary.samples != rows.count():
         raise RuntimeError("The model did not return exactly one prediction per row")
     if summary.never_predicted:
         log.warning("The model never predicts %s", ", ".join(summary.never_predicted))

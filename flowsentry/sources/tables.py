@@ -107,13 +107,12 @@ class Table:
         if not record:
             if self._schema is None:
                 raise FileNotFoundError(f"No table has been written to {self.path}")
-            return self._scan([], self._schema)
-        schema = StructType.fromJson(record["schema"])
+            return self._empty(self._schema)
         if record["partition_by"] is None:
-            return self._scan([self._generations.folder(record["base"])], schema)
+            return self._scan([self._generations.folder(record["base"])], record)
         folders = self._partition_folders(record)
         wanted = folders.keys() if partitions is None else folders.keys() & map(str, partitions)
-        return self._scan([folders[value] for value in sorted(wanted)], schema)
+        return self._scan([folders[value] for value in sorted(wanted)], record)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Replace the whole table by ``rows``, which may be computed from it."""
@@ -132,9 +131,9 @@ class Table:
         """
         number = self._write_generation(rows)
         folder = self._generations.folder(number)
-        if check is not None:
-            check(self._scan([folder], rows.schema))
         record = self._generations.current() or self._new_record(number, rows)
+        if check is not None:
+            check(self._scan([folder], record))
         written = _partition_values(self.spark, folder, self.partition_by)
         replaced = record["replaced"] | dict.fromkeys(written, number)
         self._commit(number, record | {"replaced": replaced, "batch_id": batch_id})
@@ -179,6 +178,7 @@ class Table:
         return {
             "base": number,
             "replaced": {},
+            "format": self._format,
             "partition_by": self.partition_by,
             "schema": rows.schema.toNullable().jsonValue(),
         }
@@ -194,12 +194,16 @@ class Table:
             for value, number in numbers.items()
         }
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _empty(self, schema: StructType) -> DataFrame:
+        # The limit lets the optimiser see that there are no rows.
+        return self.spark.createDataFrame([], schema).limit(0)
+
+    def _scan(self, folders: list[str], record: dict[str, Any]) -> DataFrame:
+        schema = StructType.fromJson(record["schema"])
         if not folders:
-            # The limit lets the optimiser see that there are no rows.
-            return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.load(folders, self._format).selectExpr(*map("`{}`".format, schema.names))
+            return self._empty(schema)
+        rows = self.spark.read.load(folders, record["format"], schema, basePath=self.path)
+        return rows.selectExpr(*map("`{}`".format, schema.names))
 
     def _write_generation(self, rows: DataFrame) -> int:
         number = self._generations.next_number()

@@ -1,6 +1,8 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -27,6 +29,13 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """The rows are equal as multisets, apart from the rounding of floating-point sums."""
     assert len(actual) == len(expected)

@@ -95,3 +95,11 @@ def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
+
+
+def write_exports(folder: Path, exports: dict[str, list[str]]) -> str:
+    """Make a folder of CSV exports from their lines."""
+    folder.mkdir(exist_ok=True)
+    for name, lines in exports.items():
+        (folder / name).write_bytes("\n".join(lines).encode("latin-1"))
+    return str(folder)

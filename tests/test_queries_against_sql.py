@@ -1,5 +1,7 @@
 """Every query whose result SQL can state returns exactly that result."""
 
+import re
+
 import pytest
 
 from flowsentry.plans import (
@@ -18,7 +20,7 @@ from flowsentry.plans import (
     saved_model,
     saved_model_sql,
 )
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 EXPECTED = {
     captures.capture_load: captures_sql.CAPTURE_LOAD,
@@ -85,4 +87,6 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), EXPECTED[query], data_dir)
+    result = query(spark, data_dir)
+    assert_matches_sql(result, EXPECTED[query], data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
