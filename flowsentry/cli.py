@@ -149,14 +149,14 @@ def score_archive(spark: SparkSession, flows: str, model: str, output: str) -> N
 @command
 def replay(
     spark: SparkSession,
-    features: str,
+    prepared: str,
     bodies: str,
     unbalanced: bool = False,
     rows_per_file: int = replay_job.ROWS_PER_FILE,
     first_id: int = 0,
 ) -> None:
-    """Write the test rows of the feature tables as requests for serve-stream."""
-    rows = training.side(preparation.feature_table(spark, features).read(), sampling.TEST)
+    """Write the test rows that preprocess or split stored as requests for serve-stream."""
+    rows = training.side(preparation.split_table(spark, prepared).read(), sampling.TEST)
     replay_job.send_requests(rows, bodies, not unbalanced, rows_per_file, first_id)
 
 

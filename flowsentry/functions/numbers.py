@@ -35,8 +35,8 @@ def is_complete(fields: Iterable[StructField]) -> Column:
 def round_half_even(value: Column, places: int) -> Column:
     """A double rounded by its exact binary value, halves going to the even digit; never -0.0.
 
-    ``bround`` is far slower and goes by the shortest decimal text, so it takes 2.675, which is
-    stored as 2.67499..., for a half.
+    ``bround`` goes by the shortest decimal text instead, so it takes 2.675, which is stored as
+    2.67499..., for a half.
     """
     scale = 10.0**places
     scaled = value * scale

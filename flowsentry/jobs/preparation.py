@@ -9,7 +9,6 @@ from flowsentry.functions.numbers import is_complete
 from flowsentry.operators import captures, classes, cleaning, features, sampling
 from flowsentry.sources.exports import Exports, read_export_folder
 from flowsentry.sources.model_store import feature_list
-from flowsentry.sources.scratch import staged
 from flowsentry.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -63,8 +62,8 @@ def clean_and_split(flows: DataFrame, output_dir: str) -> dict[str, int]:
     """Clean and split parsed flows into `split_table`; return how many rows each stage kept."""
     counts, figures = Observation(), cleaning.stage_counts(is_complete(flows.schema))
     observed = cleaning.count_copies(flows).observe(counts, *figures).drop("copies")
-    with staged(cleaning.fold_labels(cleaning.drop_incomplete(observed))) as clean:
-        split_table(flows.sparkSession, output_dir).replace(sampling.stratified_split(clean))
+    clean = cleaning.fold_labels(cleaning.drop_incomplete(observed))
+    split_table(flows.sparkSession, output_dir).replace(sampling.stratified_split(clean))
     log.info(
         "Loaded %(input_rows)d rows, dropped %(duplicate_rows)d duplicates"
         " and %(incomplete_rows)d incomplete rows, kept %(clean_rows)d",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.times import utc_literal
 from flowsentry.operators import decisions, requests, sampling
-from flowsentry.operators.features import feature_names
+from flowsentry.operators.features import add_ratios, feature_names
 
 ROWS_PER_FILE = 100_000
 
@@ -19,12 +19,13 @@ def send_requests(
     rows_per_file: int = ROWS_PER_FILE,
     first_id: int = 0,
 ) -> None:
-    """Write stored feature rows, shuffled, as raw JSON requests into a scoring service's folder.
+    """Write clean flows, shuffled, as raw JSON requests into a scoring service's folder.
 
     Benign traffic is thinned to the number of threats unless ``balanced`` is false. Each request
     keeps its true ``label`` in a column that the service does not read. The pace is set by
     ``rows_per_file`` together with how many files the service takes how often.
     """
+    flows = add_ratios(flows)
     ordered = sampling.balanced_sample(flows) if balanced else sampling.shuffle(flows)
     bodies = requests.to_bodies(ordered, feature_names(flows)).select(
         (F.col("place") + first_id).alias("body_id"),

@@ -20,8 +20,7 @@ from functools import partial
 from typing import ClassVar
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from flowsentry.models import histograms
@@ -35,10 +34,8 @@ from flowsentry.sources.scratch import StagedRows
 log = logging.getLogger(__name__)
 
 ROUNDS_PER_CHECKPOINT = 12
-FEWEST_ROWS_PER_TASK = 16_000
+FEWEST_ROWS_PER_TASK = 80_000
 MOST_ROWS_PER_TASK = 20_000_000
-# If all tasks together cannot have more sums than this (about 100 MB), they are not shuffled.
-MAX_UNSHUFFLED_SUMS = 8_000_000
 
 
 @dataclass(frozen=True)
@@ -156,13 +153,17 @@ class _BinnedRows:
         )
         self._use(StagedRows(binned.repartition(self._tasks, "key")))
 
-    def aggregate(self, scan: histograms.Scan) -> list[pa.RecordBatch]:
+    def aggregate(self, scan: histograms.Scan) -> list[Row]:
         """Run one scan over all rows and return its results, one row per tree node."""
-        sums = self._rows.mapInArrow(scan.sum_gradients, histograms.PARTIAL_SUMS)
-        if self._tasks * scan.sum_count <= MAX_UNSHUFFLED_SUMS:
-            return list(scan.merge_sums(sums.toArrow().to_batches()))
-        by_node = sums.repartition(min(self._tasks, max(scan.node_count, 1)), "node")
-        return by_node.mapInArrow(scan.merge_sums, histograms.RESULTS).toArrow().to_batches()
+        if self._tasks == 1:
+            results = self._rows.mapInArrow(scan.sum_and_merge, histograms.RESULTS)
+        else:
+            results = (
+                self._rows.mapInArrow(scan.sum_gradients, histograms.PARTIAL_SUMS)
+                .repartition(min(self._tasks, scan.node_count), "node")
+                .mapInArrow(scan.merge_sums, histograms.RESULTS)
+            )
+        return results.collect()
 
     def checkpoint(self, trees: list[Tree]) -> None:
         """Store the margins of all ``trees`` in place of the older ones."""

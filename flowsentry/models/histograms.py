@@ -80,11 +80,6 @@ class Scan:
         """How many nodes there are in all."""
         return self.open_count + sum(len(tree.feature) for tree in self.grown)
 
-    @property
-    def sum_count(self) -> int:
-        """How many sums one task can report at most."""
-        return sum(sums.size for sums in self._empty_sums())
-
     def sum_gradients(self, batches: Batches) -> Batches:
         """Map side: the non-zero sums of a partition, one row per node."""
         histograms, totals = self._empty_sums()
@@ -106,16 +101,21 @@ class Scan:
         leaves = np.flatnonzero(totals.any(axis=1))
         yield _result_rows(len(histograms) + leaves, totals[leaves] / [_LEAF_SCALE, _LEAF_SCALE, 1])
 
-    def read_results(self, batches: Batches) -> tuple[list[list[Split | None]], list[np.ndarray]]:
+    def sum_and_merge(self, batches: Batches) -> Batches:
+        """Both sides at once, for rows so few that they form a single partition."""
+        return self.merge_sums(self.sum_gradients(batches))
+
+    def read_results(
+        self, results: Iterable[tuple[int, list[float]]]
+    ) -> tuple[list[list[Split | None]], list[np.ndarray]]:
         """Each growing tree's splits, and each grown tree's gradient, hessian and cover by node."""
         splits: list[Split | None] = [None] * self.open_count
         totals = np.zeros((self.node_count - len(splits), 3))
-        for batch in batches:
-            for node, result in zip(batch["node"].to_numpy(), batch["result"].to_numpy(False)):
-                if node < len(splits):
-                    splits[node] = Split(int(result[0]), int(result[1]), *result[2:])
-                else:
-                    totals[node - len(splits)] = result
+        for node, result in results:
+            if node < len(splits):
+                splits[node] = Split(int(result[0]), int(result[1]), *result[2:])
+            else:
+                totals[node - len(splits)] = result
         return self._by_growing_tree(splits), self._by_grown_tree(totals)
 
     def _by_growing_tree(self, per_node: list | np.ndarray) -> list:

@@ -46,27 +46,32 @@ def source_history(
     slot = time_slot(F.col("at"), slot_seconds).alias("slot")
     threats = threat_events(detections).withColumnRenamed("detected_at", "at")
     threats = threats.select(ID, "ip_hash", "at", slot)
-    earliest = only_threats(detections).agg(F.min("detected_at").alias("at"))
-    first_slot = earliest.select(slot).scalar()
+    earliest = only_threats(detections).agg(F.min("detected_at")).scalar()
 
     logged_threat = is_threat(F.col("prediction"))
-    events = audit.select(
-        "ip_hash",
-        F.col("logged_at").alias("at"),
-        F.lit(1).alias("events"),
-        logged_threat.cast("int").alias("threats"),
-        F.when(logged_threat, F.struct("logged_at", "audit_id", "prediction")).alias("last"),
-    ).select("*", slot)
+    instants = (
+        audit.select(
+            "ip_hash",
+            # The bulk of the log precedes all threats and collapses into one row per source.
+            F.when(F.col("logged_at") >= earliest, F.col("logged_at")).alias("at"),
+            F.lit(1).alias("events"),
+            logged_threat.cast("int").alias("threats"),
+            F.when(logged_threat, F.struct("logged_at", "audit_id", "prediction")).alias("last"),
+        )
+        .groupBy("ip_hash", "at")
+        .agg(*_totals(), slot)
+    )
 
-    # The bulk of the log precedes all threats and collapses into one row per source.
-    coarse = events.withColumn("slot", F.greatest("slot", first_slot - 1)).drop("at")
-    opening = _totals_before(coarse, threats, ["ip_hash"], "slot")
-    # A slot's opening totals have no instant, so they sort before its events.
-    fine = events.where(F.col("slot") >= first_slot).unionByName(opening, allowMissingColumns=True)
-    prior = _totals_before(fine, threats, ["ip_hash", "slot"], "at")
-    return threats.join(prior, ["ip_hash", "slot", "at"]).select(
+    # Rows without an instant sort first: the collapsed ones and each slot's opening totals.
+    opening = _totals_before(instants, threats, ["ip_hash"], "slot")
+    in_slots = instants.unionByName(opening, allowMissingColumns=True)
+    prior = _totals_before(in_slots, threats, ["ip_hash", "slot"], "at")
+    # Plain equality would push null filters into some branches and keep them from sharing scans.
+    same_moment = F.expr("threat.ip_hash <=> prior.ip_hash AND threat.at <=> prior.at")
+    joined = threats.alias("threat").join(prior.alias("prior"), same_moment)
+    return joined.select(
         ID,
-        "ip_hash",
+        "threat.ip_hash",
         F.coalesce("events", F.lit(0)).alias("prior_events"),
         F.coalesce("threats", F.lit(0)).alias("prior_threats"),
         F.col("last.logged_at").alias("last_threat_at"),

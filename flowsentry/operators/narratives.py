@@ -18,6 +18,9 @@ from flowsentry.session import ship_package
 UNAVAILABLE = "LLM unavailable: "
 URL_SETTING = "spark.flowsentry.narrator.url"
 MODEL_SETTING = "spark.flowsentry.narrator.model"
+# How many tasks call the server at a time, each with a few calls under way.
+TASKS_SETTING = "spark.flowsentry.narrator.tasks"
+CALLS_PER_TASK = 4
 
 # Turns a prompt into text, or raises. It is pickled and called on the executors.
 Narrator = Callable[[str], str]
@@ -77,22 +80,21 @@ class GuardedNarrator:
         return UNAVAILABLE + self._last_error, False
 
 
-def narrate(
-    prompts: DataFrame, narrator: Narrator | None, tasks: int = 8, calls_per_task: int = 4
-) -> DataFrame:
+def narrate(prompts: DataFrame, narrator: Narrator | None) -> DataFrame:
     """Add the ``narrative`` for each ``prompt``, and whether the model ``answered``.
 
-    The server sees at most ``tasks * calls_per_task`` calls at a time. Every evaluation of the
-    result calls it again, so write the result before using it.
+    Every evaluation of the result calls the model again, so write the result before using it.
     """
     if narrator is None:
         reason = f"{UNAVAILABLE}{URL_SETTING} is not set"
         return prompts.withColumns({"narrative": F.lit(reason), "answered": F.lit(False)})
-    ship_package(prompts.sparkSession)
+    spark = prompts.sparkSession
+    ship_package(spark)
+    tasks = int(spark.conf.get(TASKS_SETTING, None) or spark.sparkContext.defaultParallelism)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         guarded = GuardedNarrator(narrator)
-        with ThreadPoolExecutor(calls_per_task) as pool:
+        with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
             for batch in batches:
                 texts, answered = zip(*pool.map(guarded, batch["prompt"].to_pylist()))
                 with_text = batch.append_column("narrative", pa.array(texts))

@@ -23,7 +23,7 @@ def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
 
 def pinned(rows: DataFrame) -> DataFrame:
     """Compute a result that is small by construction once, for several queries to build on."""
-    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema)
+    return rows.sparkSession.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
 
 
 def select_once(rows: DataFrame, keep: Sequence[str], *computed: Column) -> DataFrame:

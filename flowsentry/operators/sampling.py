@@ -1,18 +1,19 @@
 """Repeatable splits and samples.
 
 Chance is a hash of a row's own values and the seed, so results do not depend on row order,
-partitioning or retried tasks. The exact operators read their input several times; give them
-stored or staged rows.
+partitioning or retried tasks.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import is_threat
 from flowsentry.operators.relational import Lookup, number_rows
+from flowsentry.sources.scratch import stage
 
 SEED = 42
 TEST_SHARE = Fraction(1, 5)
@@ -38,25 +39,32 @@ def held_out_size(total: Column, test_share: Fraction = TEST_SHARE) -> Column:
     return F.call_function("div", total * numerator + (denominator - 1), F.lit(denominator))
 
 
+def with_draws(rows: DataFrame, seed: int) -> DataFrame:
+    """Stage rows with two independent draws: ``_pick`` to choose by and ``_turn`` to order by.
+
+    The input is computed once, and the passes that only count read nothing but these columns.
+    """
+    return stage(rows.withColumns({"_pick": draw(rows, seed), "_turn": draw(rows, ~seed)}))
+
+
 def choose_exactly(
     rows: DataFrame,
     group: Column,
     quotas: Callable[[DataFrame], DataFrame],
-    seed: int,
     bucket_bits: int = BUCKET_BITS,
 ) -> DataFrame:
-    """Add ``chosen``, which is true for exactly ``quota`` random rows of each group.
+    """Add to `with_draws` rows ``chosen``, which is true for exactly ``quota`` rows of each group.
 
     ``quotas`` adds that column to a table with the ``size`` of every group. The rows with the
     lowest draws are chosen. Counting draws per bucket shows in which bucket a group's quota runs
     out; only that bucket is shuffled and sorted, and all other rows are decided where they lie.
     """
-    drawn = rows.withColumns({"_group": group, "_draw": draw(rows, seed)})
-    drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - bucket_bits))
+    drawn = rows.withColumns({"_group": group, "_bucket": F.shiftright("_pick", 64 - bucket_bits)})
 
     in_group = Window.partitionBy("_group")
     buckets = (
-        drawn.groupBy("_group", "_bucket")
+        drawn.where("_group IS NOT NULL")  # Equal filters let the join's sides share one scan.
+        .groupBy("_group", "_bucket")
         .count()
         .withColumn("before", F.sum("count").over(in_group.orderBy("_bucket")) - F.col("count"))
     )
@@ -69,10 +77,10 @@ def choose_exactly(
     )
 
     located = Lookup(cuts, "_group").attach_to(drawn)
-    rank = F.row_number().over(in_group.orderBy("_draw", *rows.columns))
+    rank = F.row_number().over(in_group.orderBy("_pick", "_turn"))
     settled = located.where("_bucket != _cut").withColumn("chosen", F.expr("_bucket < _cut"))
     contested = located.where("_bucket = _cut").withColumn("chosen", rank <= F.col("_places"))
-    return settled.unionByName(contested).drop("_group", "_draw", "_bucket", "_cut", "_places")
+    return settled.unionByName(contested).drop("_group", "_bucket", "_cut", "_places")
 
 
 def _train_quotas(sizes: DataFrame, test_share: Fraction) -> DataFrame:
@@ -94,10 +102,10 @@ def stratified_split(
     flows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split`` so that every class is divided in the same proportion, to the row."""
-    marked = choose_exactly(
-        flows, F.col("label"), lambda sizes: _train_quotas(sizes, test_share), seed
-    )
-    return marked.withColumn("split", F.when(F.col("chosen"), TRAIN).otherwise(TEST)).drop("chosen")
+    quotas = partial(_train_quotas, test_share=test_share)
+    marked = choose_exactly(with_draws(flows, seed), F.col("label"), quotas)
+    split = F.when(F.col("chosen"), TRAIN).otherwise(TEST)
+    return marked.select(*flows.columns, split.alias("split"))
 
 
 def stable_split(
@@ -115,10 +123,14 @@ def split_sizes(flows: DataFrame) -> DataFrame:
     )
 
 
+def _in_turn(drawn: DataFrame, columns: list[str]) -> DataFrame:
+    bucket = F.shiftright("_turn", 64 - BUCKET_BITS)
+    return number_rows(drawn, bucket, ["_turn", "_pick"], 0).select("place", *columns)
+
+
 def shuffle(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``place``, which numbers the rows from 0 in a random order."""
-    order = draw(rows, seed)
-    return number_rows(rows, F.shiftright(order, 64 - BUCKET_BITS), [order, *rows.columns], 0)
+    return _in_turn(with_draws(rows, seed), rows.columns)
 
 
 def _smaller_side(sizes: DataFrame) -> DataFrame:
@@ -127,6 +139,5 @@ def _smaller_side(sizes: DataFrame) -> DataFrame:
 
 def balanced_sample(flows: DataFrame, seed: int = SEED) -> DataFrame:
     """As many benign flows as threats, all of the rarer side, numbered in a random order."""
-    marked = choose_exactly(flows, is_threat(F.col("label")), _smaller_side, seed)
-    # With the same seed, the thinned side would have all the low draws and come first.
-    return shuffle(marked.where("chosen").drop("chosen"), seed + 1)
+    marked = choose_exactly(with_draws(flows, seed), is_threat(F.col("label")), _smaller_side)
+    return _in_turn(marked.where("chosen"), flows.columns)

@@ -2,10 +2,12 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,6 +24,15 @@ from flowsentry.session import ship_package
 Kernel = Callable[[TreeEnsemble, np.ndarray, pa.RecordBatch], Sequence]
 
 
+@lru_cache(maxsize=4)
+def _broadcast(context: SparkContext, model: TreeEnsemble) -> Broadcast:
+    """Send a model once, not with every batch of a stream.
+
+    A fresh model's size is bounded by its settings, and a saved one's is checked on loading.
+    """
+    return context.broadcast(model)
+
+
 def _apply(
     rows: DataFrame,
     model: TreeEnsemble,
@@ -33,7 +44,7 @@ def _apply(
     """Send only the needed columns to Python; return ``keep`` and the columns in ``returns``."""
     spark = rows.sparkSession
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(model)  # Bounded by its settings, checked on loading.
+    shared = _broadcast(spark.sparkContext, model)
     computed = StructType.fromDDL(returns)
     types = to_arrow_schema(computed).types
 
@@ -152,6 +163,7 @@ def _sum_by_feature(model: TreeEnsemble, inputs: np.ndarray, batch: pa.RecordBat
 
 def estimate_importance(
     flows: DataFrame,
+    flow_count: int,
     model: TreeEnsemble,
     tolerance: float = 0.05,
     first_sample: int = 50_000,
@@ -160,9 +172,9 @@ def estimate_importance(
     """Each feature's mean absolute Shapley value, estimated from a repeatable sample of flows.
 
     The sample grows until five standard errors of every estimate lie within ``tolerance`` times
-    the largest importance, or until it is the whole table.
+    the largest importance, or until it is the whole table. Equal rows are drawn together, so the
+    flows should still have their identity columns.
     """
-    flow_count = flows.count()
     sample_size = first_sample
     while True:
         sample = flows.where(chance(flows, seed) * flow_count < sample_size)

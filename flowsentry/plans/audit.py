@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.jobs.dashboard import publish
 from flowsentry.operators import audit_reports, dashboard
+from flowsentry.operators.relational import pinned
 from flowsentry.sources.inputs import read_input, stream_input
 from flowsentry.sources.scratch import scratch_folder
 from flowsentry.streaming.live_dashboard import LiveDashboard
@@ -32,7 +33,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest events with their severity, once with benign traffic hidden and once shown."""
-    window = _window(spark, data_dir)
+    window = pinned(_window(spark, data_dir))
     hidden, shown = (
         dashboard.live_feed(window, show).select(F.lit(show).alias("show_benign"), "*")
         for show in (False, True)

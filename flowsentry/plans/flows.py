@@ -8,7 +8,7 @@ from flowsentry.jobs import preparation
 from flowsentry.operators import cleaning, features, sampling, traffic
 from flowsentry.schema import MEASURES
 from flowsentry.sources.inputs import read_input
-from flowsentry.sources.scratch import scratch_folder, stage
+from flowsentry.sources.scratch import scratch_folder
 
 
 def _clean(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -59,7 +59,7 @@ def stratified_split_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equally many benign flows and threats in shuffled order, to exercise a scoring service."""
-    return sampling.balanced_sample(stage(flows_clean(spark, data_dir)))
+    return sampling.balanced_sample(flows_clean(spark, data_dir))
 
 
 def class_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.jobs import replay, serving, training
 from flowsentry.operators import scoring
+from flowsentry.operators.cleaning import clean_flows
 from flowsentry.operators.features import add_ratios
 from flowsentry.operators.sampling import TEST
 from flowsentry.plans.flows import clean_features, stratified_split
 from flowsentry.schema import REQUEST_BODIES
 from flowsentry.sources.inputs import read_input, stream_input, stream_parquet
 from flowsentry.sources.model_store import load_model
-from flowsentry.sources.scratch import scratch_folder, stage
+from flowsentry.sources.scratch import scratch_folder
 from flowsentry.streaming.auditing import ScoringService
 from flowsentry.streaming.flow_tally import FlowTally
 
@@ -34,8 +35,9 @@ def score_flows_bulk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's mean absolute Shapley value, without explaining every flow."""
-    model = load_model(spark, data_dir)
-    return scoring.estimate_importance(stage(clean_features(spark, data_dir)), model)
+    flows, model = read_input(spark, data_dir, "flows"), load_model(spark, data_dir)
+    flow_count = clean_flows(flows, columns=[]).count()
+    return scoring.estimate_importance(add_ratios(clean_flows(flows)), flow_count, model)
 
 
 def labelled_flow_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +49,7 @@ def labelled_flow_stream_scoring(spark: SparkSession, data_dir: str) -> DataFram
 def replay_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A balanced sample of the test flows sent through the scoring service, as its text feed."""
     folder = scratch_folder(spark, "replay")
-    test_rows = training.side(add_ratios(stratified_split(spark, data_dir)), TEST)
+    test_rows = training.side(stratified_split(spark, data_dir), TEST)
     replay.send_requests(test_rows, f"{folder}/requests")
     service = ScoringService(spark, folder, f"{folder}/audit", data_dir)
     decided = service.catch_up(stream_parquet(spark, f"{folder}/requests", REQUEST_BODIES))

@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Mapping
 from pathlib import Path
+from uuid import uuid4
 from weakref import WeakSet
 
 from pyspark import SparkContext
@@ -43,7 +44,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in sorted(package.rglob("*.py")):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark, 'code')}/{package.name}.zip"
+        path = f"{scratch_folder(spark, 'code')}/{package.name}-{uuid4().hex}.zip"
         files.create(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
     _shipped_to.add(spark.sparkContext)

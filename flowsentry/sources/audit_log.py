@@ -1,6 +1,5 @@
 """The audit log: one pseudonymised row per decision, stored by UTC day and never altered."""
 
-import math
 from collections.abc import Iterable
 from datetime import date
 
@@ -12,19 +11,15 @@ from flowsentry.functions.times import utc_date
 from flowsentry.operators.decisions import with_technique
 from flowsentry.operators.relational import task_count
 from flowsentry.schema import ATTRIBUTIONS, AUDIT_LOG, struct
-from flowsentry.sources.daily_tables import compare_with, tag_origin
+from flowsentry.sources.daily_tables import ORIGIN, ROWS_PER_FILE, DailyTable, tag_origin
 from flowsentry.sources.inputs import stream_parquet
-from flowsentry.sources.tables import Table
 
-# ``origin`` ("request", "body" or "detection") and ``origin_id`` tell what was decided on.
+# Rows that were taken over from another log have no origin.
 STORED = StructType(
     [*AUDIT_LOG, *struct(origin=StringType(), origin_id=LongType(), log_date=DateType())]
 )
-ORIGIN = ("origin", "origin_id")
 REQUIRED = ("logged_at", "ip_hash", "prediction", "confidence")
 
-# About 130 MB of Parquet.
-ROWS_PER_FILE = 2_500_000
 # An append is not spread over tasks that would get fewer rows than this.
 FEWEST_ROWS_PER_TASK = 20_000
 # ``monotonically_increasing_id`` keeps a row's number within its partition in the low 33 bits.
@@ -35,8 +30,7 @@ class AuditLog:
     """The audit table at one location. It reads as empty while absent and takes one writer."""
 
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-        self.table = Table(spark, path, "log_date", STORED)
-        self.rows_per_file = rows_per_file
+        self.table = DailyTable(spark, path, STORED, ORIGIN, rows_per_file)
         self._next_id: int | None = None
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
@@ -77,51 +71,21 @@ class AuditLog:
         sorted rows from a block of its own, which leaves gaps but needs no single-task sort.
         """
         dated = tag_origin(decisions, id_column).withColumn("log_date", _log_date())
-        new, row_count, days = compare_with(self.table, dated, ORIGIN)
+        new, row_count, days = self.table.compare(dated)
         if row_count or not self.table.exists():
             rows = with_technique(self._numbered(new, row_count)).select("*", "technique.*")
             rows = rows.withColumn("top_features", F.to_json("top_features"))
             self.table.append(_as_stored(rows))
         return days
 
-    def files_per_day(self) -> DataFrame:
-        """The number of ``rows`` and ``files`` of each ``log_date``."""
-        per_file = self.read().groupBy("log_date", F.col("_metadata.file_path")).count()
-        return per_file.groupBy("log_date").agg(
-            F.sum("count").alias("rows"), F.count("*").alias("files")
-        )
-
     def compact(self) -> list[date]:
-        """Rewrite the days that have more files than their rows need, and return these days.
-
-        The new files take over in one step, and only once each day has the same number of rows in
-        them. The old ones then appear in ``table.superseded_folders()``.
-        """
-        needed = F.ceil(F.col("rows") / self.rows_per_file)
-        fragmented = self.files_per_day().where(F.col("files") > needed)
-        sizes = dict(fragmented.select("log_date", "rows").collect())
-        if not sizes:
-            return []
-
-        def check_row_counts(written: DataFrame) -> None:
-            # The old files are listed afresh, which also reveals an append in the meantime.
-            old, new = (rows.groupBy("log_date").count() for rows in (self.read(sizes), written))
-            if dict(old.collect()) != dict(new.collect()):
-                raise RuntimeError("Row counts differ after compaction; the old files stay in use")
-
-        file_counts = [math.ceil(rows / self.rows_per_file) for rows in sizes.values()]
-        files_by_day = F.map_from_arrays(F.lit(list(map(str, sizes))), F.lit(file_counts))
-        file_number = F.pmod(F.hash("audit_id"), files_by_day[F.col("log_date").cast("string")])
-        regrouped = self.read(sizes).repartition(sum(file_counts), "log_date", file_number)
-        self.table.replace_partitions(
-            regrouped.sortWithinPartitions("log_date", "logged_at"), check=check_row_counts
-        )
-        return sorted(sizes)
+        """Merge each day's small files without touching a row; return the days concerned."""
+        return self.table.compact()
 
     def _numbered(self, rows: DataFrame, row_count: int) -> DataFrame:
         """Add ``audit_id``. Equal ranges of time share a busy day among several tasks."""
         cores = self.table.spark.sparkContext.defaultParallelism
-        tasks = task_count(row_count, cores, FEWEST_ROWS_PER_TASK, self.rows_per_file)
+        tasks = task_count(row_count, cores, FEWEST_ROWS_PER_TASK, self.table.rows_per_file)
         block_size = min(row_count, _MOST_ROWS_PER_PARTITION)
         block = F.spark_partition_id().cast("bigint") * block_size
         in_block = F.monotonically_increasing_id() % _MOST_ROWS_PER_PARTITION

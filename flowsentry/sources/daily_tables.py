@@ -1,18 +1,24 @@
 """Append-only tables, partitioned by day, that store each row once however often it comes."""
 
+import math
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructType, TimestampNTZType
 
 from flowsentry.functions.times import utc_date
 from flowsentry.operators.relational import not_stored
 from flowsentry.schema import struct
 from flowsentry.sources.tables import Table
 
+# Between 100 and 200 MB of Parquet for audit rows and flows.
+ROWS_PER_FILE = 2_500_000
+# The id of what was decided on, and its kind: "request", "body" or "detection".
+ORIGIN = ("origin_id", "origin")
+
 
 class Arrivals(NamedTuple):
     """A batch compared with a table: its ``new`` rows, and the size and days of all its rows."""
@@ -22,22 +28,80 @@ class Arrivals(NamedTuple):
     days: list[date]
 
 
-def compare_with(table: Table, rows: DataFrame, keys: Sequence[str]) -> Arrivals:
-    """Find which of some distinct rows a table lacks. ``rows`` is read more than once.
+class DailyTable(Table):
+    """A table whose last column is the day, and whose ``keys`` tell a repeated row from a new one.
 
-    A repeat falls on the same day as its original, so only the days of the batch are looked at.
-    That keeps the cost independent of the table's age, with no limit on how late a repeat may be.
+    A repeat falls on the same day as its original, so only the days of a batch are looked at. That
+    keeps the cost independent of the table's age, with no limit on how late a repeat may be. Name
+    first the key that rises with time: its range lets Parquet skip most files of those days.
     """
-    row_count, days = rows.agg(F.count("*"), F.collect_set(table.partition_by)).first()
-    return Arrivals(not_stored(rows, row_count, table.read(days), keys), row_count, days)
-
 
-def append_new(table: Table, rows: DataFrame, keys: Sequence[str]) -> list[date]:
-    """Append those of some distinct rows that a table lacks; return the days of all of them."""
-    arrivals = compare_with(table, rows, keys)
-    if arrivals.row_count or not table.exists():
-        table.append(arrivals.new.hint("rebalance", table.partition_by))
-    return arrivals.days
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        rows_per_file: int = ROWS_PER_FILE,
+    ) -> None:
+        super().__init__(spark, path, schema.names[-1], schema)
+        self.keys = keys
+        self.rows_per_file = rows_per_file
+
+    def compare(self, rows: DataFrame) -> Arrivals:
+        """Find which of some distinct rows the table lacks. ``rows`` is read more than once."""
+        key = F.col(self.keys[0])
+        row_count, days, lowest, highest = rows.agg(
+            F.count("*"), F.collect_set(self.partition_by), F.min(key), F.max(key)
+        ).first()
+        if set(self.partitions()).isdisjoint(map(str, days)):
+            return Arrivals(rows, row_count, days)
+        stored = self.read(days).where(key.between(lowest, highest))
+        return Arrivals(not_stored(rows, row_count, stored, self.keys), row_count, days)
+
+    def append_new(self, rows: DataFrame) -> list[date]:
+        """Append those of some distinct rows that the table lacks; return the days of them all."""
+        arrivals = self.compare(rows)
+        if arrivals.row_count or not self.exists():
+            self.append(arrivals.new.hint("rebalance", self.partition_by))
+        return arrivals.days
+
+    def compact(self) -> list[date]:
+        """Rewrite the days that have more files than their rows need, and return these days.
+
+        The new files take over in one step, and only once each day has the same number of rows in
+        them. The old ones then appear in `superseded_folders`.
+        """
+        day, sizes = self.partition_by, self._fragmented_days()
+        if not sizes:
+            return []
+
+        def check_row_counts(written: DataFrame) -> None:
+            # The old files are listed afresh, which also reveals an append in the meantime.
+            old, new = (rows.groupBy(day).count() for rows in (self.read(sizes), written))
+            if dict(old.collect()) != dict(new.collect()):
+                raise RuntimeError("Row counts differ after compaction; the old files stay in use")
+
+        rows = self.read(sizes)
+        file_counts = [math.ceil(size / self.rows_per_file) for size in sizes.values()]
+        files_by_day = F.map_from_arrays(F.lit(list(map(str, sizes))), F.lit(file_counts))
+        file_number = F.pmod(F.xxhash64(*rows.columns), files_by_day[F.col(day).cast("string")])
+        regrouped = rows.repartition(sum(file_counts), day, file_number)
+        self.replace_partitions(
+            regrouped.sortWithinPartitions(day, self.keys[0]), check=check_row_counts
+        )
+        return sorted(sizes)
+
+    def _fragmented_days(self) -> dict[date, int]:
+        """The number of rows of each day that has too many files."""
+        if not self.partitions():
+            return {}
+        per_file = self.read().groupBy(self.partition_by, F.col("_metadata.file_path")).count()
+        per_day = per_file.groupBy(self.partition_by).agg(
+            F.sum("count").alias("rows"), F.count("*").alias("files")
+        )
+        needed = F.ceil(F.col("rows") / self.rows_per_file)
+        return dict(per_day.where(F.col("files") > needed).drop("files").collect())
 
 
 def tag_origin(rows: DataFrame, id_column: str) -> DataFrame:
@@ -58,10 +122,10 @@ class Quarantine:
     )
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, "received_on", self.SCHEMA)
+        self.table = DailyTable(spark, path, self.SCHEMA, ORIGIN)
 
     def add(self, refused: DataFrame, id_column: str) -> None:
         """Record distinct rows of id, ``received_at`` and ``reason``, unless they are known."""
         rows = tag_origin(refused, id_column)
         rows = rows.withColumn("received_on", utc_date(F.col("received_at")))
-        append_new(self.table, rows.select(*self.SCHEMA.names), ["origin", "origin_id"])
+        self.table.append_new(rows.select(*self.SCHEMA.names))

@@ -6,11 +6,10 @@ from pyspark.sql.types import DateType, StructType
 
 from flowsentry.operators import captures, cleaning
 from flowsentry.schema import FLOW_COLUMNS, struct
-from flowsentry.sources.daily_tables import append_new
+from flowsentry.sources.daily_tables import DailyTable
 from flowsentry.sources.exports import SUFFIX, read_export_files
 from flowsentry.sources.files import escape_glob
 from flowsentry.sources.scratch import staged
-from flowsentry.sources.tables import Table
 from flowsentry.streaming.base import FILES_PER_BATCH, StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,7 +40,8 @@ class ExportIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.table = Table(spark, f"{folder}/flows", "flow_date", _STORED)
+        keys = list(dict.fromkeys(["flow_ts", *FLOW_COLUMNS]))
+        self.table = DailyTable(spark, f"{folder}/flows", _STORED, keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         paths = [escape_glob(row.path) for row in batch.collect()]  # At most files_per_batch.
@@ -50,7 +50,7 @@ class ExportIngest(StreamJob):
         loaded = captures.load_flows(read_export_files(self.spark, paths)).drop("file_name")
         flows = cleaning.drop_incomplete(loaded).distinct().withColumn("flow_date", _flow_date())
         with staged(flows) as arrived:
-            append_new(self.table, arrived, FLOW_COLUMNS)
+            self.table.append_new(arrived)
 
     def result(self) -> DataFrame:
         return cleaning.fold_labels(self.table.read().drop("flow_date"))

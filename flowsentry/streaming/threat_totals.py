@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.times import utc_date
 from flowsentry.operators import detections
 from flowsentry.schema import DETECTIONS
-from flowsentry.sources.daily_tables import append_new
+from flowsentry.sources.daily_tables import DailyTable
 from flowsentry.sources.tables import Table
 from flowsentry.streaming.base import StreamJob
 
@@ -30,7 +30,7 @@ class _ThreatTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         nothing = _ledger_rows(spark.createDataFrame([], DETECTIONS), 0)
-        self.ledger = Table(spark, f"{folder}/seen_threats", "detected_on", nothing.schema)
+        self.ledger = DailyTable(spark, f"{folder}/seen_threats", nothing.schema, [detections.ID])
         self.totals = Table(spark, f"{folder}/totals", "part", self._totals_of(nothing).schema)
 
     @abstractmethod
@@ -48,7 +48,7 @@ class _ThreatTotals(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.last_batch_id() == batch_id:
             return
-        days = append_new(self.ledger, _ledger_rows(batch, batch_id), [detections.ID])
+        days = self.ledger.append_new(_ledger_rows(batch, batch_id))
         added = self._totals_of(self.ledger.read(days).where(F.col("batch_id") == batch_id))
         if self.totals.exists():
             touched = added.agg(F.collect_set("part")).first()[0]

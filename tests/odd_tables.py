@@ -100,7 +100,7 @@ def _leaf(value: float, cover: float) -> dict:
     return {"leaf_value": value, "cover": cover}
 
 
-# One path meets a feature twice, two classes always tie, and one class begins in round 3.
+# One path meets a feature twice, two classes always tie, and one class has no early tree.
 _RATE_TREE = [_split("pkt_rate", 1.0, 1, 2, 10), _leaf(-0.5, 7), _leaf(0.75, 3)]
 _TREES = [
     (1, "BENIGN", [

@@ -5,9 +5,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from flowsentry.operators import audit_reports, scoring
+from flowsentry.operators.features import add_ratios
 from flowsentry.plans import audit, flows, flows_sql, saved_model
 from flowsentry.sources.model_store import load_model
 from tests.comparing import run_sql
+from tests.rows import flow, frame
 
 
 def grouped(sql, data_dir):
@@ -98,6 +100,8 @@ def test_flow_importance(spark, data_dir):
 
 
 def test_the_importance_sample_grows_until_it_is_precise_enough(spark, sample_dir):
-    rows, model = flows.clean_features(spark, sample_dir), load_model(spark, sample_dir)
-    estimates = scoring.estimate_importance(rows, model, first_sample=20).collect()
+    look_alikes = frame(spark, "flows", [flow(7, flow_id=str(number)) for number in range(5_000)])
+    rows = add_ratios(flows.flows_clean(spark, sample_dir).union(look_alikes))
+    model = load_model(spark, sample_dir)
+    estimates = scoring.estimate_importance(rows, rows.count(), model, first_sample=20).collect()
     assert_is_importance(estimates, rows, model)

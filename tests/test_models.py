@@ -140,7 +140,6 @@ def test_explanations_add_up_and_ignore_constant_features(rows, model):
 def test_boosting_gives_the_same_model_with_shuffles_and_checkpoints(rows, points, monkeypatch):
     plain = training.train(rows, LEARNERS[0])
     monkeypatch.setattr(boosting, "FEWEST_ROWS_PER_TASK", 100)
-    monkeypatch.setattr(boosting, "MAX_UNSHUFFLED_SUMS", 0)
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     spread = training.train(rows, LEARNERS[0])
     assert np.array_equal(outputs(spread, points), outputs(plain, points))

@@ -3,7 +3,6 @@
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from flowsentry.operators import dashboard, history, relational
 from tests.comparing import plan_of

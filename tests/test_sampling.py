@@ -51,8 +51,9 @@ def test_sorting_one_bucket_chooses_like_sorting_the_whole_group(skewed, bucket_
     group = Window.partitionBy("label")
     rank = F.row_number().over(group.orderBy(sampling.draw(skewed, 5)))
     expected = skewed.withColumn("chosen", rank <= F.count("*").over(group) / 3)
-    chosen = sampling.choose_exactly(skewed, F.col("label"), thirds, 5, bucket_bits)
-    assert_same_rows(rows_of(chosen), rows_of(expected))
+    drawn = sampling.with_draws(skewed, 5)
+    chosen = sampling.choose_exactly(drawn, F.col("label"), thirds, bucket_bits)
+    assert_same_rows(rows_of(chosen.select(expected.columns)), rows_of(expected))
 
 
 def test_the_stable_split_is_near_a_fifth_and_never_moves_a_flow(spark, sample_dir):
