@@ -19,8 +19,8 @@ SEED = 42
 TEST_SHARE = Fraction(1, 5)
 TRAIN, TEST = "train", "test"
 
-# Draws are grouped by their leading bits; one task sorts at most 1/65,536 of a class.
-BUCKET_BITS = 16
+# Draws are grouped by their leading bits; one task sorts about 1/16,384 of a class.
+BUCKET_BITS = 14
 
 
 def draw(rows: DataFrame, seed: int) -> Column:

@@ -14,8 +14,8 @@ from flowsentry.operators.relational import not_stored
 from flowsentry.schema import struct
 from flowsentry.sources.tables import Table
 
-# Between 100 and 200 MB of Parquet for audit rows and flows.
-ROWS_PER_FILE = 2_500_000
+# About 70 MB of Parquet for audit rows.
+ROWS_PER_FILE = 1_000_000
 # The id of what was decided on, and its kind: "request", "body" or "detection".
 ORIGIN = ("origin_id", "origin")
 

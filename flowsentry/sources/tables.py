@@ -11,6 +11,7 @@ writer at a time.
 """
 
 import json
+import secrets
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -154,6 +155,8 @@ class Table:
             F.lit(record["base"]),
         )
         writer = rows.withColumn("generation", generation).write.mode("append")
+        # Attempts of one number share a work folder, and would commit what a killed one left there.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy("generation", self.partition_by).save(self.path, self._format)
 
     def superseded_folders(self) -> list[str]:

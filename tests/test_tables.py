@@ -1,6 +1,7 @@
 """Stored tables, the audit log and the run log survive reruns and stops."""
 
 import json
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -90,6 +91,16 @@ def test_appending_again_adds_only_what_is_missing(spark, tmp_path):
     assert refused == [(22, "no_prediction"), (30, "no_confidence"), (31, "no_confidence")]
 
 
+def test_files_left_by_a_killed_append_are_not_taken_over(spark, tmp_path):
+    log = AuditLog(spark, str(tmp_path))
+    log.import_rows(frame(spark, "audit_log", [audit_row(1)]))
+    # A made-up leftover: this is where a finished task waits for its job to be committed.
+    leftover = tmp_path / "_temporary/0/task_202603080200000000_0001_m_000000/generation=1"
+    shutil.copytree(tmp_path / "generation=1/log_date=2026-03-08", leftover / "log_date=2026-03-09")
+    log.import_rows(frame(spark, "audit_log", [audit_row(2)]))
+    assert ids(log.read()) == [1, 2]
+
+
 def test_the_log_refuses_rows_without_a_required_value(spark, tmp_path):
     log = AuditLog(spark, str(tmp_path))
     with pytest.raises(PySparkException, match="needs a prediction"):
