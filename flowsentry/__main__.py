@@ -1,4 +1,4 @@
-"""Runs the command line, for ``python -m flowsentry`` and for ``spark-submit``."""
+"""Runs the command line for ``python -m flowsentry``."""
 
 import sys
 

@@ -24,6 +24,7 @@ from flowsentry.operators import captures, cleaning, sampling
 from flowsentry.operators.dashboard import DASHBOARD_ROWS, RECENT_ROWS, recent_rows
 from flowsentry.operators.features import feature_table
 from flowsentry.operators.narratives import configured_narrator
+from flowsentry.operators.requests import derive_omitted_ratios
 from flowsentry.plans.catalogue import QUERIES
 from flowsentry.session import build_session
 from flowsentry.sources.audit_log import AuditLog
@@ -64,9 +65,16 @@ def check_exports(spark: SparkSession, exports: str, output: str) -> None:
 
 
 @command
-def preprocess(spark: SparkSession, exports: str, output: str, all_columns: bool = False) -> None:
+def preprocess(
+    spark: SparkSession,
+    exports: str,
+    output: str,
+    all_columns: bool = False,
+    all_web_attacks: bool = False,
+) -> None:
     """Clean a folder of CSV exports and split it into train and test rows."""
-    _show(preparation.preprocess_exports(spark, exports, output, all_columns).orderBy("label"))
+    sizes = preparation.preprocess_exports(spark, exports, output, all_columns, all_web_attacks)
+    _show(sizes.orderBy("label"))
 
 
 @command
@@ -94,7 +102,11 @@ def train(
 ) -> None:
     """Train, save, log and gate the boosted model and the forest; a size of 0 skips one."""
     learners = _learners(rounds, trees)
-    _report_gate(training.train_and_gate(spark, features, models, learners, version))
+    verdicts = training.train_and_gate(spark, features, models, learners, version)
+    for learner in learners:
+        print(learner.name)
+        _show(training.report_table(spark, models, learner).read().orderBy("class_name", "kind"))
+    _report_gate(verdicts)
 
 
 @command
@@ -130,10 +142,18 @@ def model_info(spark: SparkSession, model: str) -> None:
 
 @command
 def serve(
-    spark: SparkSession, requests: str, model: str, audit: str, output: str, narrate: bool = False
+    spark: SparkSession,
+    requests: str,
+    model: str,
+    audit: str,
+    output: str,
+    narrate: bool = False,
+    derive_ratios: bool = False,
 ) -> None:
     """Classify, explain and audit parsed requests, and write responses and prompts."""
     batch = spark.read.schema(schema.SCORE_REQUESTS).parquet(requests)
+    if derive_ratios:
+        batch = derive_omitted_ratios(batch)
     if narrate:
         serving.serve_with_narratives(batch, model, audit, output, configured_narrator(spark))
     else:
@@ -363,7 +383,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowsentry").setLevel(logging.INFO)
-    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    settings = {"spark.log.level": "ERROR"}
+    settings.update(setting.split("=", 1) for setting in options.pop("conf"))
     spark = build_session(options.pop("master"), settings)
     try:
         options.pop("function")(spark, **options)

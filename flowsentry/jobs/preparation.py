@@ -58,11 +58,15 @@ def validate_exports(exports: Exports, output_dir: str) -> DataFrame:
     )
 
 
-def clean_and_split(flows: DataFrame, output_dir: str) -> dict[str, int]:
+def clean_and_split(
+    flows: DataFrame, output_dir: str, all_web_attacks: bool = False
+) -> dict[str, int]:
     """Clean and split parsed flows into `split_table`; return how many rows each stage kept."""
     counts, figures = Observation(), cleaning.stage_counts(is_complete(flows.schema))
     observed = cleaning.count_copies(flows).observe(counts, *figures).drop("copies")
     clean = cleaning.fold_labels(cleaning.drop_incomplete(observed))
+    if all_web_attacks:
+        clean = cleaning.fold_all_web_attacks(clean)
     split_table(flows.sparkSession, output_dir).replace(sampling.stratified_split(clean))
     log.info(
         "Loaded %(input_rows)d rows, dropped %(duplicate_rows)d duplicates"
@@ -73,16 +77,21 @@ def clean_and_split(flows: DataFrame, output_dir: str) -> dict[str, int]:
 
 
 def preprocess_exports(
-    spark: SparkSession, input_dir: str, output_dir: str, all_columns: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    all_columns: bool = False,
+    all_web_attacks: bool = False,
 ) -> DataFrame:
     """Turn a folder of CSV exports into `split_table`; return its rows per class and side.
 
     A column that no file has is left out, since it would make every row incomplete.
     ``all_columns`` keeps measures beyond the standard ones, which then become features too.
+    ``all_web_attacks`` folds every label that begins with "Web Attack" into that class.
     """
     exports = read_export_folder(spark, input_dir, all_columns)
     columns = dict.fromkeys([*captures.supplied_columns(exports), "label"])
-    clean_and_split(captures.load_flows(exports).select(*columns), output_dir)
+    clean_and_split(captures.load_flows(exports).select(*columns), output_dir, all_web_attacks)
     sizes = sampling.split_sizes(split_table(spark, output_dir).read())
     report = Table(spark, f"{output_dir}/class_distribution")
     report.replace(sizes)

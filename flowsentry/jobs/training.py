@@ -47,6 +47,11 @@ def model_folder(models_dir: str, learner: Learner) -> str:
     return f"{models_dir}/{learner.name}/model"
 
 
+def report_table(spark: SparkSession, models_dir: str, learner: Learner) -> Table:
+    """Precision, recall, F1 and support per class of the model in `model_folder`."""
+    return Table(spark, f"{models_dir}/{learner.name}/classification_report")
+
+
 def side(rows: DataFrame, split: str) -> DataFrame:
     """The train or test rows; on a stored table only that partition is read."""
     return rows.where(F.col("split") == split)
@@ -81,9 +86,8 @@ def train_and_evaluate(
     stored.replace(scored.select(*keep, "label", "prediction", "confidence"))
     predictions = stored.read()
 
-    cells = evaluation.confusion(predictions.withColumnRenamed("label", "true_label"))
-    report = Table(spark, f"{models_dir}/{learner.name}/classification_report")
-    report.replace(evaluation.classification_report(cells))
+    cells = pinned(evaluation.confusion(predictions.withColumnRenamed("label", "true_label")))
+    report_table(spark, models_dir, learner).replace(evaluation.classification_report(cells))
     metrics = pinned(evaluation.summary_metrics(cells))
     run_log = RunLog(spark, f"{models_dir}/runs")
     run_id = run_log.add(learner.name, data_version, started_at, asdict(learner), metrics)

@@ -6,7 +6,7 @@ Training of Gradient Boosting Decision Trees", 2022). Those of well-fitted flows
 and cost nothing. Leaf values use gradients of practically full precision.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate, pairwise
 from typing import TYPE_CHECKING, NamedTuple
@@ -14,20 +14,18 @@ from typing import TYPE_CHECKING, NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from flowsentry.models.batches import Batches, blocks, pack, unpack
 from flowsentry.models.trees import Tree, softmax
 
 if TYPE_CHECKING:
     from flowsentry.models.boosting import BoostedTrees
 
-Batches = Iterable[pa.RecordBatch]
-
 BINNED = "class_index int, bins binary"
 PARTIAL_SUMS = "node int, cells array<int>, sums array<bigint>"
 RESULTS = "node int, result array<double>"
 
 _SPLIT_SCALE = 16
 _LEAF_SCALE = 2**20
-_ROWS_PER_BLOCK = 60_000
 
 
 class Split(NamedTuple):
@@ -44,14 +42,14 @@ def bin_rows(cuts: list[np.ndarray], batches: Batches) -> Batches:
     for batch in batches:
         inputs = batch["inputs"].flatten().to_numpy().reshape(-1, len(cuts)).T
         bins = [np.searchsorted(cut, values, "right") for cut, values in zip(cuts, inputs)]
-        yield batch.select(["class_index"]).append_column("bins", _pack(np.array(bins, np.uint8)))
+        yield batch.select(["class_index"]).append_column("bins", pack(np.array(bins, np.uint8)))
 
 
 def add_trees(trees: list[Tree], batches: Batches) -> Batches:
     """Add the leaf values of ``trees`` to the stored ``margins``."""
-    for block in _blocks(batches):
+    for block in blocks(batches):
         _, margins = _bins_and_margins(block, trees)
-        yield block.drop_columns("margins").append_column("margins", _pack(margins))
+        yield block.drop_columns("margins").append_column("margins", pack(margins))
 
 
 @dataclass(frozen=True)
@@ -83,7 +81,7 @@ class Scan:
     def sum_gradients(self, batches: Batches) -> Batches:
         """Map side: the non-zero sums of a partition, one row per node."""
         histograms, totals = self._empty_sums()
-        for block in _blocks(batches):
+        for block in blocks(batches):
             self._add_block(block, histograms, totals)
         yield _sparse_rows(histograms, 0)
         yield _sparse_rows(totals, len(histograms))
@@ -200,38 +198,13 @@ def _uniform_pair(keys: np.ndarray, seed: int, scan_number: int) -> list[np.ndar
     return [((keys.view(np.uint64) * odd) >> 44).astype(np.float32) / 2**20 for odd in multipliers]
 
 
-def _blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Join Spark's batches into blocks large enough to outweigh the work per tree node."""
-    waiting: list[pa.RecordBatch] = []
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= _ROWS_PER_BLOCK:
-            yield pa.concat_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.concat_batches(waiting)
-
-
 def _bins_and_margins(block: pa.RecordBatch, recent: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
-    bins, margins = _unpack(block["bins"], np.uint8), _unpack(block["margins"], np.float32)
+    bins, margins = unpack(block["bins"], np.uint8), unpack(block["margins"], np.float32)
     for tree in recent:
         tree.add_to(margins, bins)
     return bins, margins
 
 
-def _pack(matrix: np.ndarray) -> pa.Array:
-    """Each column of a matrix as one binary value."""
-    kind = pa.binary(len(matrix) * matrix.itemsize)
-    content = pa.py_buffer(matrix.T.tobytes())
-    return pa.Array.from_buffers(kind, matrix.shape[1], [None, content]).cast(pa.binary())
-
-
-def _unpack(values: pa.Array, dtype: type) -> np.ndarray:
-    """The inverse of `_pack`, for a column of a freshly joined block."""
-    content = values.buffers()[2][: values.total_values_length]
-    return np.frombuffer(content, dtype).reshape(len(values), -1).T.copy()
-
-
 def _sparse_rows(sums: np.ndarray, first_node: int) -> pa.RecordBatch:
     filled = np.flatnonzero(sums != 0)
     offsets = np.searchsorted(filled, np.arange(len(sums) + 1) * sums.shape[1])

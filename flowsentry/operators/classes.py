@@ -14,7 +14,7 @@ MAX_CLASSES = 1_000
 
 def number_classes(flows: DataFrame) -> DataFrame:
     """Each ``label`` with its ``class_index``, from 0 in code point order, and ``flow_count``."""
-    class_index = F.row_number().over(Window.orderBy("label")) - 1
+    class_index = F.row_number().over(Window.orderBy("label")) - 1  # Over one row per class.
     return class_sizes(flows).select("label", class_index.alias("class_index"), "flow_count")
 
 

@@ -26,6 +26,11 @@ def fold_labels(flows: DataFrame) -> DataFrame:
     return flows.withColumn("label", class_of(F.col("label")))
 
 
+def fold_all_web_attacks(flows: DataFrame) -> DataFrame:
+    """Also fold the web attacks that `fold_labels` keeps apart, such as those with another dash."""
+    return flows.withColumn("label", F.regexp_replace("label", r"(?s)\A(Web Attack) .+", "$1"))
+
+
 def clean_flows(flows: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The distinct, complete records, labelled by class.
 
@@ -112,7 +117,7 @@ def class_sizes(flows: DataFrame) -> DataFrame:
 
 def label_distribution(flows: DataFrame) -> DataFrame:
     """Size, share and place of each class, the largest in first place."""
-    by_size = Window.orderBy(F.desc("flow_count"), "label")
+    by_size = Window.orderBy(F.desc("flow_count"), "label")  # Over one row per class.
     all_classes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return class_sizes(flows).withColumns(
         {

@@ -73,6 +73,21 @@ def align_features(requests: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def derive_omitted_ratios(requests: DataFrame) -> DataFrame:
+    """Complete each map with the ratios that it lacks, so that they are not scored as 0."""
+    inputs = sorted(set().union(*(ratio.inputs for ratio in RATIOS.values())))
+    ratios = F.map_from_arrays(
+        F.lit(list(RATIOS)), F.array(*(ratio.column() for ratio in RATIOS.values()))
+    )
+    omitted = F.map_filter(ratios, lambda name, _: ~F.map_contains_key("features", name))
+    return (
+        requests.withColumn("feature_values", _aligned(inputs))
+        .select("*", *_as_columns(inputs))
+        .withColumn("features", F.map_concat("features", omitted))
+        .select(*requests.columns)
+    )
+
+
 def feature_coverage(requests: DataFrame, model_features: DataFrame) -> DataFrame:
     """For every feature that is expected or sent: how often it is sent, absent or unusable."""
     with_map = requests.where(F.col("features").isNotNull())

@@ -85,7 +85,7 @@ def choose_exactly(
 
 def _train_quotas(sizes: DataFrame, test_share: Fraction) -> DataFrame:
     """Share the training places among the classes by the largest remainder method."""
-    all_classes = Window.partitionBy()
+    all_classes = Window.partitionBy()  # Over one row per class.
     total, places = F.col("total"), F.col("places")
     claim = places.cast("decimal(19)") * F.col("size")  # Outgrows 64 bits at 3 billion rows.
     leftover = places - F.sum("whole").over(all_classes)

@@ -1,7 +1,7 @@
 """Applying a model to rows. The model is broadcast and meets the rows in Arrow batches."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import groupby
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flowsentry.functions.attributions import entry
+from flowsentry.models.batches import Batches, blocks
 from flowsentry.models.shapley import base_value, shapley_values
 from flowsentry.models.trees import Link, TreeEnsemble
 from flowsentry.operators.relational import constant_rows
@@ -48,8 +49,8 @@ def _apply(
     computed = StructType.fromDDL(returns)
     types = to_arrow_schema(computed).types
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+    def run(batches: Batches) -> Batches:
+        for batch in blocks(batches):
             columns = batch.select(shared.value.features).columns
             inputs = np.array([column.to_numpy(zero_copy_only=False) for column in columns], float)
             results = map(pa.array, kernel(shared.value, inputs, batch), types)

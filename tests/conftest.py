@@ -14,9 +14,10 @@ from tests.rows import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[8]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.default.parallelism": "4",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             # A zone with daylight saving shows that no result depends on the session's zone.

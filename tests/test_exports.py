@@ -72,3 +72,10 @@ def test_absent_columns_are_ignored_and_further_ones_can_become_features(spark,
 
     assert features(False) == [*FEATURES[1:3], "fwd_bwd_ratio"]
     assert features(True) == [*FEATURES[1:3], "down_up_ratio", "idle_max", "fwd_bwd_ratio"]
+
+
+def test_web_attacks_can_be_folded_whatever_their_dash(spark, tmp_path):
+    lines = [export_line(n, label=f"Web Attack {dash} XSS") for n, dash in enumerate("-\x96?")]
+    folder = write_exports(tmp_path / "in", {"a.csv": [HEADER, *lines]})
+    sizes = preparation.preprocess_exports(spark, folder, str(tmp_path), all_web_attacks=True)
+    assert sizes.collect() == [("Web Attack", 2, 1)]

@@ -1,6 +1,7 @@
 """Every query whose result SQL can state returns exactly that result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -86,7 +87,12 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_matches_sql(result, EXPECTED[query], data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+def test_query_matches_its_sql(spark, sample_dir, odd_dir, empty_dir, query):
+    def check(data_dir):
+        result = query(spark, data_dir)
+        assert_matches_sql(result, EXPECTED[query], data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+    # On tables this small most time goes into planning, which threads do side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, (sample_dir, odd_dir, empty_dir)))

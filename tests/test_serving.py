@@ -5,10 +5,12 @@ import json
 import urllib.request
 
 import pyarrow.parquet as pq
+import pytest
 
 from flowsentry.jobs import serving
 from flowsentry.operators import narratives
 from flowsentry.operators.features import add_ratios
+from flowsentry.operators.requests import derive_omitted_ratios
 from flowsentry.operators.scoring import classify
 from flowsentry.plans import detections, detections_sql, flows, requests, saved_model
 from flowsentry.sources.audit_log import AuditLog
@@ -17,6 +19,7 @@ from flowsentry.sources.inputs import read_input
 from flowsentry.sources.model_store import load_model
 from flowsentry.sources.tables import Table
 from tests.comparing import assert_matches_sql
+from tests.rows import frame, request
 
 
 def stored_text(folder):
@@ -41,6 +44,14 @@ def test_serving_twice_audits_once_and_stores_no_address(spark, odd_dir, tmp_pat
     assert "192.0.2." not in stored_text(tmp_path)
 
 
+def test_omitted_ratios_can_be_derived_and_sent_ones_stay(spark):
+    sent = {"total_fwd_packets": 3.0, "total_backward_packets": 1.0, "pkt_rate": 9.0}
+    batch = frame(spark, "score_requests", [request(1, features=sent), request(2, features=None)])
+    completed, without_map = derive_omitted_ratios(batch).collect()
+    assert completed.features == pytest.approx(sent | {"fwd_bwd_ratio": 0.75, "fwd_bytes_ratio": 0})
+    assert without_map.features is None
+
+
 def test_rejected_bodies_are_quarantined(spark, odd_dir, tmp_path):
     bodies = read_input(spark, odd_dir, "request_bodies")
     rejected = serving.validate_bodies(bodies, odd_dir, str(tmp_path)).where("status != 'ok'")
@@ -122,9 +133,9 @@ def test_a_failing_server_is_left_alone_for_a_while():
 
 
 def test_the_client_posts_the_prompt_and_returns_the_reply(monkeypatch):
-    def reply(request, timeout):
-        sent = json.loads(request.data)
-        echo = [request.full_url, sent["model"], sent["prompt"]]
+    def reply(call, timeout):
+        sent = json.loads(call.data)
+        echo = [call.full_url, sent["model"], sent["prompt"]]
         return io.StringIO(json.dumps({"response": echo}))
 
     monkeypatch.setattr(urllib.request, "urlopen", reply)
