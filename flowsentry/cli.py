@@ -190,8 +190,11 @@ def audit_detections(spark: SparkSession, detections: str, audit: str, output: s
 
 @command
 def import_audit(spark: SparkSession, rows: str, audit: str) -> None:
-    """Take the Parquet rows of an earlier log over into the audit log."""
-    AuditLog(spark, audit).import_rows(spark.read.schema(schema.AUDIT_LOG).parquet(rows))
+    """Start an audit log with the Parquet rows of an earlier one."""
+    audit_log = AuditLog(spark, audit)
+    if audit_log.table.partitions():
+        raise SystemExit(f"{audit} already has rows, whose ids could clash with imported ones")
+    audit_log.import_rows(spark.read.schema(schema.AUDIT_LOG).parquet(rows))
 
 
 @command

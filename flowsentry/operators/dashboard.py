@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from flowsentry.functions.labels import is_threat, severity
 from flowsentry.functions.numbers import percent_text
-from flowsentry.functions.times import iso_text, time_slot
+from flowsentry.functions.times import iso_text
 from flowsentry.operators.audit_reports import headline_figures, with_features
 from flowsentry.operators.relational import number_rows
 from flowsentry.schema import AUDIT_LOG
+from flowsentry.sources.scratch import stage
 
 RECENT_ROWS = 100
 DASHBOARD_ROWS = 200
@@ -26,7 +27,10 @@ def newest(audit: DataFrame, limit: int | None) -> DataFrame:
     audit = audit.drop("place")
     unlimited = limit is None or limit < 0
     if unlimited or limit > MAX_TOP_ROWS:
-        numbered = number_rows(audit, -time_slot(F.col("logged_at"), 10), _newest_first(), 1)
+        # Ranges come from a sample, so they are staged to be the same on every reading.
+        in_ranges = audit.repartitionByRange(*_newest_first())
+        ranged = stage(in_ranges.withColumn("_range", F.spark_partition_id()))
+        numbered = number_rows(ranged, F.col("_range"), _newest_first(), 1).drop("_range")
         return numbered if unlimited else numbered.where(F.col("place") <= limit)
     place = F.row_number().over(Window.orderBy(*_newest_first()))
     return audit.orderBy(*_newest_first()).limit(limit).select(place.alias("place"), "*")

@@ -73,7 +73,8 @@ class Lookup:
         """The inner join of ``rows`` with this table."""
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.key)
-        salted = rows.withColumn("_salt", F.expr(f"pmod(hash(*), {SALTS})"))
+        # Unlike a hash of the row this parts copies too, and a retried task gets the same salt.
+        salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies, [self.key, "_salt"]).drop("_salt")
 

@@ -50,10 +50,10 @@ class AuditLog:
         pattern = f"{self.table.path}/generation=*/log_date=*"
         return stream_parquet(self.table.spark, pattern, AUDIT_LOG, files_per_batch)
 
-    def decisions(self, id_column: str, days: Iterable[date] | None = None) -> DataFrame:
+    def decisions(self, id_column: str) -> DataFrame:
         """The rows that were appended with one kind of id, with ``top_features`` as a list."""
         return (
-            self.read(days)
+            self.read()
             .where(F.col("origin") == id_column.removesuffix("_id"))
             .withColumn("top_features", F.from_json("top_features", ATTRIBUTIONS))
             .select(F.col("origin_id").alias(id_column), *AUDIT_LOG.names[1:])
@@ -64,19 +64,18 @@ class AuditLog:
         self.table.append(_as_stored(audit.withColumns(dict.fromkeys(ORIGIN, F.lit(None)))))
         self._next_id = None
 
-    def append(self, decisions: DataFrame, id_column: str) -> list[date]:
-        """Log the distinct, staged ``decisions`` that are not logged yet; return all their days.
+    def append(self, decisions: DataFrame, id_column: str) -> None:
+        """Log those of some distinct, staged ``decisions`` that are not logged yet.
 
         New ids lie above all earlier ones and rise with time. Each task numbers a range of the
         sorted rows from a block of its own, which leaves gaps but needs no single-task sort.
         """
         dated = tag_origin(decisions, id_column).withColumn("log_date", _log_date())
-        new, row_count, days = self.table.compare(dated)
+        new, row_count, _ = self.table.compare(dated)
         if row_count or not self.table.exists():
             rows = with_technique(self._numbered(new, row_count)).select("*", "technique.*")
             rows = rows.withColumn("top_features", F.to_json("top_features"))
             self.table.append(_as_stored(rows))
-        return days
 
     def compact(self) -> list[date]:
         """Merge each day's small files without touching a row; return the days concerned."""

@@ -80,7 +80,11 @@ def read_export_folder(spark: SparkSession, folder: str, all_columns: bool = Fal
 def read_export_files(
     spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str] = HEADER_NAMES
 ) -> Exports:
-    """The ``.csv`` files at ``paths``. A line of nothing but white space counts as empty."""
+    """The ``.csv`` files at ``paths``.
+
+    As everywhere in Spark, files whose names begin with ``_`` or ``.`` are hidden, and a line of
+    nothing but white space counts as empty.
+    """
 
     def scan(skip_header: bool) -> DataFrame:
         # With a separator that no line can contain, each line arrives whole in one column.

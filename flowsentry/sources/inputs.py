@@ -1,6 +1,7 @@
 """The input tables of a data folder, each a Parquet file or folder called ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from flowsentry.schema import INPUT_TABLES
@@ -22,18 +23,23 @@ def read_input(
     return spark.read.schema(schema).parquet(path)
 
 
+def file_stream_reader(
+    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+) -> DataStreamReader:
+    """A reader of arriving files of any age. By default Spark skips those older than a week."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive at ``path``, at most ``files_per_batch`` at a time."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     system, location = files.locate(spark, path)
     if system.isFile(location):
         # File streams take folders and patterns only, so a single file is named by a pattern.
         path = f"{location.getParent().toString()}/{{{location.getName()}}}"
-    return reader.parquet(path)
+    return file_stream_reader(spark, schema, files_per_batch).parquet(path)
 
 
 def stream_input(

@@ -9,6 +9,7 @@ from flowsentry.schema import FLOW_COLUMNS, struct
 from flowsentry.sources.daily_tables import DailyTable
 from flowsentry.sources.exports import SUFFIX, read_export_files
 from flowsentry.sources.files import escape_glob
+from flowsentry.sources.inputs import file_stream_reader
 from flowsentry.sources.scratch import staged
 from flowsentry.streaming.base import FILES_PER_BATCH, StreamJob
 
@@ -20,10 +21,8 @@ def arriving_exports(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """A stream of the ``path`` of each export that appears, whole, in a folder."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
-    return reader.load(
-        folder, pathGlobFilter=f"*{SUFFIX}", maxFilesPerTrigger=files_per_batch
-    ).select("path")
+    reader = file_stream_reader(spark, _FILE_LISTING, files_per_batch)
+    return reader.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("path")
 
 
 def _flow_date() -> Column:

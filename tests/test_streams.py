@@ -1,6 +1,8 @@
 """Arrival order, batch sizes, restarts and crashes do not change what a stream stores."""
 
+import os
 import random
+import time
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -20,7 +22,7 @@ from flowsentry.streaming.live_dashboard import LiveDashboard
 from flowsentry.streaming.threat_totals import HourlyThreatCounts, SourceStatus
 from tests import odd_tables
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.rows import arrow_table, frame, write_exports
+from tests.rows import arrow_table, detection, frame, write_exports
 
 # Each job's input table, the locations that it needs besides its folder, and its final result.
 STREAMS = {
@@ -35,7 +37,9 @@ STREAMS = {
 
 def deliver(folder, table, rows):
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{uuid4().hex}.parquet")
+    path = folder / f"{uuid4().hex}.parquet"
+    pq.write_table(arrow_table(table, rows), path)
+    return path
 
 
 def crash(*_):
@@ -86,6 +90,17 @@ def test_totals_survive_a_crash_between_ledger_and_totals(spark, odd_dir, tmp_pa
     assert_matches_sql(result, detections_sql.SOURCE_STATUS, odd_dir)
 
 
+def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    job = HourlyThreatCounts(spark, f"{tmp_path}/job")
+    deliver(inbox, "detections", [detection(1)])
+    source = stream_parquet(spark, str(inbox), INPUT_TABLES["detections"])
+    job.catch_up(source)
+    last_year = time.time() - 365 * odd_tables.DAY
+    os.utime(deliver(inbox, "detections", [detection(2)]), (last_year, last_year))
+    assert job.catch_up(source).first().threats == 2
+
+
 def test_the_live_dashboard_follows_a_log_that_is_compacted(spark, odd_dir, tmp_path):
     log = AuditLog(spark, f"{tmp_path}/audit")
     log.import_rows(frame(spark, "audit_log", odd_tables.AUDIT_LOG).repartition(3))
