@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from functools import reduce
@@ -37,7 +38,8 @@ COMPACT_LEARNER = BoostedTrees(rounds=16, max_depth=6, learning_rate=0.3)
 class TrainingRun:
     """What `train_and_evaluate` found: test predictions and one row of summary metrics."""
 
-    run_id: int
+    model_name: str
+    train_rows: int
     predictions: DataFrame
     metrics: DataFrame
 
@@ -57,42 +59,58 @@ def side(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
+def _training_set(rows: DataFrame) -> TrainingSet:
+    return TrainingSet.of(side(rows, TRAIN), feature_names(rows))
+
+
 def train(rows: DataFrame, learner: Learner, version: str = DEFAULT_MODEL_VERSION) -> TreeEnsemble:
     """Fit a model to the features of the train rows."""
-    model = learner.fit(TrainingSet.of(side(rows, TRAIN), feature_names(rows)))
-    return replace(model, version=version)
+    return replace(learner.fit(_training_set(rows)), version=version)
 
 
 def train_and_evaluate(
     rows: DataFrame,
-    learner: Learner,
+    learners: Sequence[Learner],
     models_dir: str,
     version: str = DEFAULT_MODEL_VERSION,
     data_version: str | None = None,
     keep: Sequence[str] = (),
-) -> TrainingRun:
-    """Fit and save a model, score the test rows with the saved copy, and log the run.
+) -> list[TrainingRun]:
+    """Fit and save each model, score the test rows with the saved copy, and log the run.
 
-    Beside the model go its ``test_predictions``, with the columns ``keep``, and their
-    ``classification_report``. The run is appended to ``runs`` in ``models_dir``.
+    The learners work side by side, so that each uses the cores that the other leaves idle. Beside
+    a model go its ``test_predictions``, with the columns ``keep``, and its `report_table`. The
+    runs are appended to ``runs`` in ``models_dir``.
     """
-    spark = rows.sparkSession
-    started_at = datetime.now(UTC)
-    folder = model_folder(models_dir, learner)
-    save_model(spark, train(rows, learner, version), folder)
-
-    scored = classify(side(rows, TEST), load_model(spark, folder), [*keep, "label"])
+    spark, started_at = rows.sparkSession, datetime.now(UTC)
+    training_set = _training_set(rows)
+    with ThreadPoolExecutor() as pool:
+        models = list(pool.map(lambda learner: learner.fit(training_set), learners))
+
+    run_log, finished = RunLog(spark, f"{models_dir}/runs"), []
+    for learner, model in zip(learners, models):
+        save_model(spark, replace(model, version=version), model_folder(models_dir, learner))
+        predictions, metrics = _evaluate(side(rows, TEST), learner, models_dir, keep)
+        run_id = run_log.add(learner.name, data_version, started_at, asdict(learner), metrics)
+        log.info("Run %d, %s: %s", run_id, learner.name, metrics.first().asDict())
+        finished.append(TrainingRun(learner.name, training_set.row_count, predictions, metrics))
+    return finished
+
+
+def _evaluate(
+    test_rows: DataFrame, learner: Learner, models_dir: str, keep: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Store a saved model's predictions and report; return the predictions and their metrics."""
+    spark = test_rows.sparkSession
+    model = load_model(spark, model_folder(models_dir, learner))
+    scored = classify(test_rows, model, [*keep, "label"])
     stored = Table(spark, f"{models_dir}/{learner.name}/test_predictions")
     stored.replace(scored.select(*keep, "label", "prediction", "confidence"))
     predictions = stored.read()
 
     cells = pinned(evaluation.confusion(predictions.withColumnRenamed("label", "true_label")))
     report_table(spark, models_dir, learner).replace(evaluation.classification_report(cells))
-    metrics = pinned(evaluation.summary_metrics(cells))
-    run_log = RunLog(spark, f"{models_dir}/runs")
-    run_id = run_log.add(learner.name, data_version, started_at, asdict(learner), metrics)
-    log.info("Run %d, %s: %s", run_id, learner.name, metrics.first().asDict())
-    return TrainingRun(run_id, predictions, metrics)
+    return predictions, pinned(evaluation.summary_metrics(cells))
 
 
 def train_and_gate(
@@ -104,17 +122,15 @@ def train_and_gate(
 ) -> DataFrame:
     """Train each learner on a stored feature table; return its metrics and whether it passed."""
     table = preparation.feature_table(spark, features_dir)
-    rows = table.read()
-    train_rows = side(rows, TRAIN).count()
     verdicts = [
-        train_and_evaluate(rows, learner, models_dir, version, table.version()).metrics.select(
-            F.lit(learner.name).alias("model_name"),
-            F.lit(train_rows).cast("bigint").alias("train_rows"),
+        run.metrics.select(
+            F.lit(run.model_name).alias("model_name"),
+            F.lit(run.train_rows).cast("bigint").alias("train_rows"),
             F.col("samples").alias("test_rows"),
             *(limit.metric for limit in evaluation.RELEASE_LIMITS),
             evaluation.meets(evaluation.RELEASE_LIMITS).alias("passed"),
         )
-        for learner in learners
+        for run in train_and_evaluate(table.read(), learners, models_dir, version, table.version())
     ]
     return reduce(DataFrame.union, verdicts)
 

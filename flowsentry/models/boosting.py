@@ -33,7 +33,7 @@ from flowsentry.sources.scratch import StagedRows
 
 log = logging.getLogger(__name__)
 
-ROUNDS_PER_CHECKPOINT = 12
+ROUNDS_PER_CHECKPOINT = 20
 FEWEST_ROWS_PER_TASK = 80_000
 MOST_ROWS_PER_TASK = 20_000_000
 

@@ -13,16 +13,20 @@ from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, IntegerType, LongType
 
 from flowsentry.models.batches import Batches, blocks, pack, unpack
 from flowsentry.models.trees import Tree, softmax
+from flowsentry.schema import struct
 
 if TYPE_CHECKING:
     from flowsentry.models.boosting import BoostedTrees
 
-BINNED = "class_index int, bins binary"
-PARTIAL_SUMS = "node int, cells array<int>, sums array<bigint>"
-RESULTS = "node int, result array<double>"
+BINNED = struct(class_index=IntegerType(), bins=BinaryType())
+PARTIAL_SUMS = struct(
+    node=IntegerType(), cells=ArrayType(IntegerType()), sums=ArrayType(LongType())
+)
+RESULTS = struct(node=IntegerType(), result=ArrayType(DoubleType()))
 
 _SPLIT_SCALE = 16
 _LEAF_SCALE = 2**20

@@ -17,7 +17,7 @@ from flowsentry.sources.scratch import scratch_folder
 def _test_predictions(spark: SparkSession, data_dir: str, learner: training.Learner) -> DataFrame:
     rows = add_ratios(stratified_split(spark, data_dir))
     folder = scratch_folder(spark, "models")
-    run = training.train_and_evaluate(rows, learner, folder, keep=["flow_id", "flow_ts"])
+    (run,) = training.train_and_evaluate(rows, [learner], folder, keep=["flow_id", "flow_ts"])
     return run.predictions
 
 
