@@ -30,10 +30,10 @@ from flowsentry.session import build_session
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
 from flowsentry.sources.exports import read_export_folder
-from flowsentry.sources.inputs import stream_parquet
+from flowsentry.sources.inputs import FILES_PER_BATCH, stream_parquet
 from flowsentry.sources.model_store import load_model
 from flowsentry.streaming.auditing import DetectionAudit, ScoringService
-from flowsentry.streaming.base import FILES_PER_BATCH, StreamJob
+from flowsentry.streaming.base import StreamJob
 from flowsentry.streaming.flow_tally import FlowTally
 from flowsentry.streaming.ingest import ExportIngest, arriving_exports
 from flowsentry.streaming.live_dashboard import LiveDashboard

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.labels import is_threat
 from flowsentry.functions.times import time_slot
 from flowsentry.operators.detections import ID, only_threats, threat_events
+from flowsentry.operators.relational import SALTS
 
 SLOT_SECONDS = 10
 
@@ -26,16 +27,15 @@ def _totals(window: WindowSpec | None = None) -> list[Column]:
 
 
 def _totals_before(known: DataFrame, asked: DataFrame, keys: list[str], step: str) -> DataFrame:
-    """For each ``step`` in ``asked``: the totals of all earlier steps of its keys in ``known``."""
-    questions = asked.select(*keys, step, F.lit(True).alias("asked"))
+    """For each ``step`` and ``salt`` in ``asked``: the totals of the earlier steps in ``known``."""
     earlier = Window.partitionBy(*keys).orderBy(step).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        known.unionByName(questions, allowMissingColumns=True)
+        known.unionByName(asked.select(*keys, step, "salt"), allowMissingColumns=True)
         .groupBy(*keys, step)
-        .agg(*_totals(), F.bool_or("asked").alias("asked"))
-        .select(*keys, step, *_totals(earlier), "asked")
-        .where("asked")
-        .drop("asked")
+        .agg(*_totals(), F.collect_set("salt").alias("salts"))
+        .select(*keys, step, *_totals(earlier), "salts")
+        .withColumn("salt", F.explode("salts"))
+        .drop("salts")
     )
 
 
@@ -45,7 +45,8 @@ def source_history(
     """Each distinct threat with the counts and the last threat logged strictly before it."""
     slot = time_slot(F.col("at"), slot_seconds).alias("slot")
     threats = threat_events(detections).withColumnRenamed("detected_at", "at")
-    threats = threats.select(ID, "ip_hash", "at", slot)
+    # The salt spreads a burst of threats with the same source and time over many tasks.
+    threats = threats.select(ID, "ip_hash", "at", slot, F.pmod(F.xxhash64(ID), SALTS).alias("salt"))
     earliest = only_threats(detections).agg(F.min("detected_at")).scalar()
 
     logged_threat = is_threat(F.col("prediction"))
@@ -63,12 +64,12 @@ def source_history(
     )
 
     # Rows without an instant sort first: the collapsed ones and each slot's opening totals.
-    opening = _totals_before(instants, threats, ["ip_hash"], "slot")
-    in_slots = instants.unionByName(opening, allowMissingColumns=True)
+    opening = _totals_before(instants, threats.withColumn("salt", F.lit(0)), ["ip_hash"], "slot")
+    in_slots = instants.unionByName(opening.drop("salt"), allowMissingColumns=True)
     prior = _totals_before(in_slots, threats, ["ip_hash", "slot"], "at")
     # Plain equality would push null filters into some branches and keep them from sharing scans.
-    same_moment = F.expr("threat.ip_hash <=> prior.ip_hash AND threat.at <=> prior.at")
-    joined = threats.alias("threat").join(prior.alias("prior"), same_moment)
+    same = [F.expr(f"threat.{key} <=> prior.{key}") for key in ("ip_hash", "at", "salt")]
+    joined = threats.alias("threat").join(prior.alias("prior"), same)
     return joined.select(
         ID,
         "threat.ip_hash",

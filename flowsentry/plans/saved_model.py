@@ -9,7 +9,7 @@ from flowsentry.operators.features import add_ratios
 from flowsentry.operators.sampling import TEST
 from flowsentry.plans.flows import clean_features, stratified_split
 from flowsentry.schema import REQUEST_BODIES
-from flowsentry.sources.inputs import read_input, stream_input, stream_parquet
+from flowsentry.sources.inputs import FILES_PER_BATCH, read_input, stream_input, stream_parquet
 from flowsentry.sources.model_store import load_model
 from flowsentry.sources.scratch import scratch_folder
 from flowsentry.streaming.auditing import ScoringService
@@ -40,10 +40,12 @@ def flow_importance_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.estimate_importance(add_ratios(clean_flows(flows)), flow_count, model)
 
 
-def labelled_flow_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def labelled_flow_stream_scoring(
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The tally of truth against prediction once all flows have been scored as a stream."""
     job = FlowTally(spark, scratch_folder(spark, "tally"), data_dir)
-    return job.catch_up(stream_input(spark, data_dir, "flows"))
+    return job.catch_up(stream_input(spark, data_dir, "flows", files_per_batch))
 
 
 def replay_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,10 +45,10 @@ class AuditLog:
             taken *= 4
         return self.read(days[-taken:])
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The rows as they are appended. A compaction delivers the rows of its days again."""
         pattern = f"{self.table.path}/generation=*/log_date=*"
-        return stream_parquet(self.table.spark, pattern, AUDIT_LOG, files_per_batch)
+        return stream_parquet(self.table.spark, pattern, AUDIT_LOG)
 
     def decisions(self, id_column: str) -> DataFrame:
         """The rows that were appended with one kind of id, with ``top_features`` as a list."""

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 from flowsentry.schema import INPUT_TABLES
 from flowsentry.sources import files
 
+# A stream works off a backlog in steps of this size, so that a stop costs one step at most.
+FILES_PER_BATCH = 1_000
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps an input table."""
@@ -24,15 +27,15 @@ def read_input(
 
 
 def file_stream_reader(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None
+    spark: SparkSession, schema: StructType | str, files_per_batch: int
 ) -> DataStreamReader:
     """A reader of arriving files of any age. By default Spark skips those older than a week."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    reader = spark.readStream.schema(schema)
+    return reader.options(maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
 
 
 def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive at ``path``, at most ``files_per_batch`` at a time."""
     system, location = files.locate(spark, path)
@@ -43,7 +46,7 @@ def stream_parquet(
 
 
 def stream_input(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream with its declared schema."""
     return stream_parquet(spark, input_path(data_dir, name), INPUT_TABLES[name], files_per_batch)

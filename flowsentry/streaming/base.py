@@ -5,8 +5,6 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-FILES_PER_BATCH = 1_000
-
 
 class StreamJob(ABC):
     """A stream that keeps its tables and its checkpoint together in one folder.

@@ -9,9 +9,9 @@ from flowsentry.schema import FLOW_COLUMNS, struct
 from flowsentry.sources.daily_tables import DailyTable
 from flowsentry.sources.exports import SUFFIX, read_export_files
 from flowsentry.sources.files import escape_glob
-from flowsentry.sources.inputs import file_stream_reader
+from flowsentry.sources.inputs import FILES_PER_BATCH, file_stream_reader
 from flowsentry.sources.scratch import staged
-from flowsentry.streaming.base import FILES_PER_BATCH, StreamJob
+from flowsentry.streaming.base import StreamJob
 
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _STORED = StructType([*captures.LOADED_FLOWS, *struct(flow_date=DateType())])

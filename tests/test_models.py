@@ -137,8 +137,13 @@ def test_explanations_add_up_and_ignore_constant_features(rows, model):
     assert (explained.groupby("prediction").base_value.nunique() == 1).all()
 
 
-def test_boosting_gives_the_same_model_with_shuffles_and_checkpoints(rows, points, monkeypatch):
-    plain = training.train(rows, LEARNERS[0])
+def test_shuffles_checkpoints_and_lost_caches_give_the_same_model(spark, rows, points, monkeypatch):
+    def aggregate_without_cache(binned, scan):
+        spark.catalog.clearCache()
+        return aggregate(binned, scan)
+
+    plain, aggregate = training.train(rows, LEARNERS[0]), boosting._BinnedRows.aggregate
+    monkeypatch.setattr(boosting._BinnedRows, "aggregate", aggregate_without_cache)
     monkeypatch.setattr(boosting, "FEWEST_ROWS_PER_TASK", 100)
     monkeypatch.setattr(boosting, "ROUNDS_PER_CHECKPOINT", 2)
     spread = training.train(rows, LEARNERS[0])
