@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_ARROW_TYPES = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary()}
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
@@ -42,6 +44,12 @@ def bounded_batches(
             yield batch.slice(first, end - first)
 
 
+def rows_to_batch(rows: Sequence[dict], schema: str) -> pa.RecordBatch:
+    """Rows as a batch for a Spark schema of long, string and binary columns."""
+    fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
+    return pa.RecordBatch.from_pylist(rows, pa.schema(fields))
+
+
 def group_starts(batch: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
     """The rows of a sorted, non-empty batch at which ``keys`` change. Nulls equal each other."""
     changed = np.zeros(batch.num_rows, bool)
