@@ -1,10 +1,46 @@
-"""Ready-made corpus queries over a folder of ``<table>.parquet`` inputs."""
+"""Ready-made corpus queries over a folder of ``<table>.parquet`` inputs.
 
+Each runs one operator with the settings used in production and sums up its output in a few
+columns, such as lengths and checksums, by which two runs or two systems can be compared.
+"""
+
+import hashlib
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsentry.llm import near_duplicates, repeats
+from flowsentry.llm import (
+    chat,
+    decontamination,
+    near_duplicates,
+    packing,
+    quality,
+    repeats,
+    token_files,
+    tokens,
+    toxicity,
+    url_filter,
+    warc,
+)
+from flowsentry.llm.batches import rows_to_batch
 from flowsentry.sources.inputs import input_path
+from flowsentry.sources.scratch import scratch_folder
+
+TOKENIZER = "word_bpe_49k.json"
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+_CHAT_DIGESTS = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,"
+    " formatted_chars long"
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -12,6 +48,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(input_path(data_dir, name))
 
 
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 4,096 tokens."""
+    documents = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(documents, tokens.tokenizer_file(TOKENIZER), end_id=2).drop("ids")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as read back from the WARC files that all pages were written to."""
+    folder = scratch_folder(spark, "archives")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every 400-byte string that occurs twice is removed."""
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
@@ -24,9 +74,78 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality measures, and whether they are normal for its language and source."""
+    judged = quality.judge_quality(read_table(spark, data_dir, "documents"))
+    return judged.select("doc.doc_id", *quality.MEASURES, "base_failed", "kept", "outliers")
+
+
+def range_coded_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's ids, as read back from the token files that all of them were written to."""
+    documents, folder = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
+    token_files.write_token_files(documents, folder, tokens.tokenizer_file(TOKENIZER), end_id=1)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint and the first document of its group of near duplicates."""
     groups = near_duplicates.near_duplicate_groups(
         read_table(spark, data_dir, "documents"), shingle_words=4, max_distance=4
     )
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the benchmark items that it contains, word for word or nearly."""
+    return decontamination.contamination_report(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of a fifth of them."""
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = toxicity.fit_toxicity(documents, labels.where(~toxicity.is_held_out()))
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        toxicity.is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
+    """Whether each page is allowed, by ``URL_RULES`` or else by a model of the labelled URLs."""
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.fit_url_model(labelled_urls))
+
+
+def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
+    """Each conversation's turns and trained text, as read back from its formatted form.
+
+    A digest has to see its input in order, so a conversation's parts pass through it one by one.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in batch.to_pylist())
+        rows = (_digest(*group, template) for group in groupby(parts, itemgetter("conv_id")))
+        return (rows_to_batch(some, _CHAT_DIGESTS) for some in batched(rows, 4_096))
+
+    parts = chat.format_conversations(turns, template).repartition("conv_id")
+    in_order = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return in_order.mapInArrow(digest, _CHAT_DIGESTS)
+
+
+def _digest(conv_id: int | None, parts: Iterable[dict], template: chat.ChatTemplate) -> dict:
+    turns, trained = hashlib.sha256(), hashlib.sha256()
+    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    for part in parts:
+        row["formatted_chars"] += len(part["formatted"])
+        for role, text in template.parse(part["formatted"]):
+            turns.update(f"{role}\n{text}\n".encode())
+            row["n_turns"] += 1
+        for span in part["loss_mask"]:
+            text = template.unescape(part["formatted"][span["start"] : span["end"]])
+            trained.update(text.encode())
+            row["loss_chars"] += len(text)
+    return row | {"turns_sha256": turns.hexdigest(), "loss_sha256": trained.hexdigest()}
