@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_EPSILON = 1e-9
+_EPSILON = 1e-7
 _PIVOTS_PER_PRICING = 24
 
 
@@ -59,16 +59,18 @@ def solve_relaxation(
     """
     # Slightly uneven demands leave no ties, on which the simplex method could circle.
     uneven = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
-    basis, fewest_bins = _first_basis(sizes, uneven, capacity), sizes @ uneven / capacity
+    basis, fewest_bins = _Basis(sizes, uneven, capacity), sizes @ uneven / capacity
     for _ in range(max_pricings):
-        inverse = np.linalg.inv(basis.T)
-        usage, prices = np.maximum(inverse @ uneven, 0), inverse.sum(axis=0)
-        columns = best_patterns(sizes, prices, capacity)
-        fewest_bins = max(fewest_bins, usage.sum() / (columns @ prices).max())
-        if usage.sum() <= fewest_bins * (1 + max(gap, 1e-7)):
+        columns = best_patterns(sizes, basis.prices(), capacity)
+        fewest_bins = max(fewest_bins, basis.usage.sum() / (columns @ basis.prices()).max())
+        for _ in range(_PIVOTS_PER_PRICING):
+            values = columns @ basis.prices()
+            if values.max() <= 1 + _EPSILON:
+                break
+            basis.take_in(columns[values.argmax()])
+        if basis.usage.sum() <= fewest_bins * (1 + max(gap, _EPSILON)):
             break
-        _pivot_in(columns.astype(float), basis, inverse, usage)
-    return basis, usage
+    return basis.patterns, basis.usage
 
 
 def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
@@ -90,37 +92,36 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return patterns
 
 
-def _first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
-    """Greedy patterns, each used until one more size runs out. They are linearly independent."""
-    basis, left = np.zeros((len(sizes), len(sizes)), np.int64), demand.copy()
-    open_sizes = list(range(len(sizes) - 1, -1, -1))
-    for pattern in basis:
-        room = capacity
-        for index in open_sizes:
-            pattern[index], room = divmod(room, sizes[index])
-        used = np.flatnonzero(pattern)
-        spent = used[(left[used] / pattern[used]).argmin()]
-        left -= pattern * (left[spent] / pattern[spent])
-        open_sizes.remove(spent)
-    return basis
-
-
-def _pivot_in(
-    columns: np.ndarray, basis: np.ndarray, inverse: np.ndarray, usage: np.ndarray
-) -> None:
-    """Exchange patterns of the basis, in place, while one of ``columns`` saves bins."""
-    for _ in range(_PIVOTS_PER_PRICING):
-        values = columns @ inverse.sum(axis=0)
-        if values.max() <= 1 + _EPSILON:
-            return
-        column = columns[values.argmax()]
-        direction = inverse @ column
-        shrinking = np.flatnonzero(direction > 1e-7)
-        leaving = shrinking[(usage[shrinking] / direction[shrinking]).argmin()]
-        amount, row = usage[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-        np.maximum(usage - amount * direction, 0, out=usage)
-        inverse -= np.outer(direction, row)
-        basis[leaving], usage[leaving], inverse[leaving] = column, amount, row
+class _Basis:
+    """One pattern per size and the ``usage`` of each that meets the demand exactly."""
+
+    def __init__(self, sizes: np.ndarray, demand: np.ndarray, capacity: int) -> None:
+        """Start from a bin per piece, and replace those bins by greedy patterns, longest first."""
+        self.patterns, self.usage = np.eye(len(sizes), dtype=np.int64), demand.copy()
+        self._inverse = np.eye(len(sizes))
+        unplaced = list(range(len(sizes)))
+        while unplaced:
+            pattern, room = np.zeros_like(sizes), capacity
+            for index in reversed(unplaced):
+                pattern[index], room = divmod(room, sizes[index])
+            unplaced.remove(self.take_in(pattern))
+
+    def prices(self) -> np.ndarray:
+        """The dual values: the share of a bin that one more piece of each size would cost."""
+        return self._inverse.sum(axis=0)
+
+    def take_in(self, pattern: np.ndarray) -> int:
+        """Use a pattern as often as possible, and return the place of the one that it ousts."""
+        held = np.flatnonzero(pattern)
+        direction = self._inverse[:, held] @ pattern[held]
+        shrinking = np.flatnonzero(direction > _EPSILON)
+        leaving = int(shrinking[(self.usage[shrinking] / direction[shrinking]).argmin()])
+        amount = self.usage[leaving] / direction[leaving]
+        row = self._inverse[leaving] / direction[leaving]
+        self.usage = np.maximum(self.usage - amount * direction, 0)
+        self._inverse -= np.outer(direction, row)
+        self.patterns[leaving], self.usage[leaving], self._inverse[leaving] = pattern, amount, row
+        return leaving
 
 
 def _size_classes(histogram: np.ndarray, max_sizes: int) -> tuple[np.ndarray, np.ndarray]:
