@@ -49,7 +49,7 @@ def decode(payload: bytes, count: int, alphabet: int) -> np.ndarray:
     """The ``count`` ids that ``encode`` turned into ``payload``."""
     lanes, steps = _shape(count)
     by_step = np.empty((steps, lanes), "<u4")
-    model, coder = _Mixture(alphabet, lanes), _Decoder(payload, lanes)
+    model, coder = _Mixture(alphabet, lanes), _Decoder(payload, lanes, steps)
     for step in range(steps):
         model.predict()
         by_step[step] = actual = model.id_at(coder.point(model.total_bits))
@@ -63,6 +63,11 @@ def _shape(count: int) -> tuple[int, int]:
     return lanes, -(-count // lanes)
 
 
+def _count_type(steps: int) -> str:
+    """The type of a lane's number of words. An id takes two words at most."""
+    return "<u2" if 2 * steps + _STATE_WORDS < 1 << 16 else "<u4"
+
+
 class _Successors:
     """For each context, the id that wins a running majority vote, and its lead as confidence."""
 
@@ -172,6 +177,7 @@ class _Encoder:
         # A word may exceed 16 bits by a carry, which is passed on at the end.
         self._words = np.zeros((2 * steps + _STATE_WORDS, lanes), np.uint32)
         self._cursor = np.arange(lanes)
+        self._count_type = _count_type(steps)
 
     def narrow(self, start: np.ndarray, size: np.ndarray, total_bits: int) -> None:
         unit = self._range >> total_bits
@@ -191,7 +197,7 @@ class _Encoder:
         for place in range(len(words) - 1, 0, -1):
             words[place - 1] += words[place] >> _WORD_BITS
         written = np.arange(len(words)) < counts[:, None]
-        return counts.astype("<u4").tobytes() + words.astype("<u2").T[written].tobytes()
+        return counts.astype(self._count_type).tobytes() + words.astype("<u2").T[written].tobytes()
 
     def _emit(self, lanes: np.ndarray) -> None:
         low, cursor = self._low.take(lanes), self._cursor.take(lanes)
@@ -201,9 +207,10 @@ class _Encoder:
 
 
 class _Decoder:
-    def __init__(self, payload: bytes, lanes: int) -> None:
-        self._cursor = offsets_of(np.frombuffer(payload, "<u4", lanes))[:-1]
-        self._words = np.frombuffer(payload, "<u2", offset=4 * lanes)
+    def __init__(self, payload: bytes, lanes: int, steps: int) -> None:
+        counts = np.frombuffer(payload, _count_type(steps), lanes)
+        self._cursor = offsets_of(counts)[:-1]
+        self._words = np.frombuffer(payload, "<u2", offset=counts.nbytes)
         self._range = np.full(lanes, _FULL_RANGE)
         self._code = np.zeros(lanes, np.int64)
         for _ in range(_STATE_WORDS):
