@@ -6,7 +6,8 @@ MLlib boosts two classes only and scans the data once per level of every tree: 3
 * the trees of all classes share a scan, and
 * rounds overlap. Each scan starts one round's trees, adds a level to those of the rounds under
   way, and fits the leaves of the oldest. A split is thus chosen a few rounds ahead, but every leaf
-  value is a Newton step of the softmax loss on the margins of all earlier rounds.
+  value is a Newton step of the softmax loss on the margins of all earlier rounds. A round's splits
+  and leaves all see the same subsample of the rows.
 
 In a scan, tasks sum gradients by tree node, feature and bin (`flowsentry.models.histograms`); the
 sums are shuffled by node; and only the best split of each node is collected. Every few rounds the
@@ -33,8 +34,8 @@ from flowsentry.sources.scratch import StagedRows
 
 log = logging.getLogger(__name__)
 
-ROUNDS_PER_CHECKPOINT = 20
-FEWEST_ROWS_PER_TASK = 80_000
+ROUNDS_PER_CHECKPOINT = 8
+FEWEST_ROWS_PER_TASK = 5_000
 MOST_ROWS_PER_TASK = 20_000_000
 
 
@@ -141,6 +142,9 @@ class _BinnedRows:
         row_count, cores = training.row_count, spark.sparkContext.defaultParallelism
         self._tasks = task_count(row_count, cores, FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK)
         self.trees_included = 0
+        # Scans have a fixed shape, so planning each one anew halfway would only cost time.
+        self._scans = spark.newSession()
+        self._scans.conf.set("spark.sql.adaptive.enabled", "false")
         no_margins = np.zeros(len(training.classes.names), np.float32).tobytes()
         binned = (
             training.rows.mapInArrow(partial(histograms.bin_rows, cuts), histograms.BINNED)
@@ -155,15 +159,10 @@ class _BinnedRows:
 
     def aggregate(self, scan: histograms.Scan) -> list[Row]:
         """Run one scan over all rows and return its results, one row per tree node."""
-        if self._tasks == 1:
-            results = self._rows.mapInArrow(scan.sum_and_merge, histograms.RESULTS)
-        else:
-            results = (
-                self._rows.mapInArrow(scan.sum_gradients, histograms.PARTIAL_SUMS)
-                .repartition(min(self._tasks, scan.node_count), "node")
-                .mapInArrow(scan.merge_sums, histograms.RESULTS)
-            )
-        return results.collect()
+        sums = self._rows.mapInArrow(scan.sum_gradients, histograms.PARTIAL_SUMS)
+        merge = partial(histograms.merge_sums, scan.settings, scan.feature_count, scan.open_count)
+        by_node = sums.repartition(min(self._tasks, scan.node_count), "node")
+        return by_node.mapInArrow(merge, histograms.RESULTS).collect()
 
     def checkpoint(self, trees: list[Tree]) -> None:
         """Store the margins of all ``trees`` in place of the older ones."""
@@ -180,7 +179,7 @@ class _BinnedRows:
 
     def _use(self, stored: StagedRows) -> None:
         self._stored = stored
-        self._rows: DataFrame = stored.rows.coalesce(self._tasks).persist()
+        self._rows: DataFrame = stored.read(self._scans).coalesce(self._tasks).persist()
 
 
 def _in_feature_units(tree: Tree, cuts: list[np.ndarray]) -> Tree:

@@ -6,8 +6,10 @@ Training of Gradient Boosting Decision Trees", 2022). Those of well-fitted flows
 and cost nothing. Leaf values use gradients of practically full precision.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cache
 from itertools import accumulate, pairwise
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -84,29 +86,13 @@ class Scan:
 
     def sum_gradients(self, batches: Batches) -> Batches:
         """Map side: the non-zero sums of a partition, one row per node."""
-        histograms, totals = self._empty_sums()
+        histograms = np.zeros((self.open_count, 2 * self.feature_count * self.settings.bins), int)
+        totals = np.zeros((self.node_count - self.open_count, 3), int)
         for block in blocks(batches):
             self._add_block(block, histograms, totals)
         yield _sparse_rows(histograms, 0)
         yield _sparse_rows(totals, len(histograms))
 
-    def merge_sums(self, batches: Batches) -> Batches:
-        """Reduce side: the best split of each open node, and the totals of each leaf."""
-        histograms, totals = self._empty_sums()
-        for batch in batches:
-            is_open = batch["node"].to_numpy() < len(histograms)
-            _add_sparse_rows(histograms, 0, batch.filter(is_open))
-            _add_sparse_rows(totals, len(histograms), batch.filter(~is_open))
-        nodes = np.flatnonzero(histograms.any(axis=1))
-        gains, splits = self._best_splits(histograms[nodes])
-        yield _result_rows(nodes[gains > 0], splits[gains > 0])
-        leaves = np.flatnonzero(totals.any(axis=1))
-        yield _result_rows(len(histograms) + leaves, totals[leaves] / [_LEAF_SCALE, _LEAF_SCALE, 1])
-
-    def sum_and_merge(self, batches: Batches) -> Batches:
-        """Both sides at once, for rows so few that they form a single partition."""
-        return self.merge_sums(self.sum_gradients(batches))
-
     def read_results(
         self, results: Iterable[tuple[int, list[float]]]
     ) -> tuple[list[list[Split | None]], list[np.ndarray]]:
@@ -128,60 +114,81 @@ class Scan:
         ends = accumulate((len(tree.feature) for tree in self.grown), initial=0)
         return [per_node[start:end] for start, end in pairwise(ends)]
 
-    def _empty_sums(self) -> tuple[np.ndarray, np.ndarray]:
-        cells = 2 * self.feature_count * self.settings.bins
-        leaf_rows = self.node_count - self.open_count
-        return np.zeros((self.open_count, cells), np.int64), np.zeros((leaf_rows, 3), np.int64)
-
     def _add_block(self, block: pa.RecordBatch, histograms: np.ndarray, totals: np.ndarray) -> None:
         bins, margins = _bins_and_margins(block, self.recent)
-        copies = block["weight"].to_numpy()
-        pick, dither = _uniform_pair(block["key"].to_numpy(), self.settings.seed, self.number)
-        weight = np.floor(self.settings.subsample * copies + pick).astype(np.float32)
+        copies, keys, seed = block["weight"].to_numpy(), block["key"].to_numpy(), self.settings.seed
+        expected = self.settings.subsample * copies
         gradients = softmax(margins)
-        variances = gradients * (1 - gradients) * weight  # Half the hessians.
+        variances = gradients * (1 - gradients)  # Half the hessians.
         gradients[block["class_index"].to_numpy(), np.arange(block.num_rows)] -= 1
-        gradients *= weight
+
+        @cache
+        def subsample(boost_round: int) -> np.ndarray:
+            return np.floor(expected + _uniform(keys, seed, 1, boost_round)).astype(np.float32)
 
         for tree, its_totals in zip(self.grown, self._by_grown_tree(totals)):
             leaves, index = tree.leaves(bins).astype(np.intp), tree.first_class
-            terms = (gradients[index] * _LEAF_SCALE, variances[index] * (2 * _LEAF_SCALE), copies)
+            weight = subsample(tree.boost_round) * _LEAF_SCALE
+            terms = (gradients[index] * weight, 2 * variances[index] * weight, copies)
             for column, term in zip(its_totals.T, terms):
                 column += np.bincount(leaves, np.rint(term), len(column)).astype(np.int64)
 
+        dither = _uniform(keys, seed, 2, self.number)
+        most_weight = np.ceil(expected).astype(np.float32) * _SPLIT_SCALE
         first_cells = np.arange(self.feature_count) * self.settings.bins
         trees = list(zip(self.growing, self._by_growing_tree(histograms)))
         for index in {tree.first_class for tree, _ in self.growing}:
-            sizes = np.abs(gradients[index]) * _SPLIT_SCALE + dither
-            active = np.flatnonzero(sizes >= 1)
-            gradient = np.copysign(sizes[active], gradients[index, active]).astype(np.int64)
-            variance = variances[index, active] * _SPLIT_SCALE + dither[active]
-            hessian = 2 * variance.astype(np.int64)
+            active = np.flatnonzero(np.abs(gradients[index]) * most_weight + dither >= 1)
+            slope, variance, noise = gradients[index, active], variances[index, active], dither[active]
             active_bins = bins.take(active, axis=1)
             cells = np.ascontiguousarray(active_bins.T) + first_cells
             for (tree, open_nodes), its_histograms in trees:
                 if tree.first_class == index:
+                    weight = subsample(tree.boost_round)[active] * _SPLIT_SCALE
+                    gradient = np.copysign(np.abs(slope) * weight + noise, slope).astype(np.int64)
+                    hessian = 2 * (variance * weight + noise).astype(np.int64)
                     slot = np.full(len(tree.feature), -1)
                     slot[open_nodes] = np.arange(len(open_nodes))
                     slots = slot[tree.leaves(active_bins)]
                     _add_to_histograms(its_histograms, slots, cells, (gradient, hessian))
 
-    def _best_splits(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each histogram, the gain of its best split and the fields of that `Split`."""
-        bins, penalty = self.settings.bins, self.settings.l2_penalty
-        below = histograms.reshape(-1, 2, self.feature_count, bins).cumsum(axis=3) / _SPLIT_SCALE
-        below = below.reshape(-1, 2, self.feature_count * bins)
-        whole = below[:, :, -1:]
-        above = whole - below
-
-        def fit(sums: np.ndarray) -> np.ndarray:
-            return np.square(sums[:, 0]) / (sums[:, 1] + penalty)
 
-        allowed = np.minimum(below[:, 1], above[:, 1]) >= self.settings.min_child_hessian
-        gains = (fit(below) + fit(above) - fit(whole)) * allowed
-        nodes, best = np.arange(len(gains)), gains.argmax(axis=1)
-        fields = (best // bins, best % bins + 1, below[nodes, 1, best], above[nodes, 1, best])
-        return gains[nodes, best], np.column_stack(fields)
+def merge_sums(
+    settings: "BoostedTrees", feature_count: int, open_count: int, batches: Batches
+) -> Batches:
+    """Reduce side: the best split of each open node of this task, and the totals of its leaves."""
+    cell_count = 2 * feature_count * settings.bins
+    histograms = defaultdict(lambda: np.zeros(cell_count, np.int64))
+    totals = defaultdict(lambda: np.zeros(3, np.int64))
+    for batch in batches:
+        cells, sums = (batch[name].values.to_numpy() for name in ("cells", "sums"))
+        spans = pairwise(batch["cells"].offsets.to_numpy().tolist())
+        for node, (start, end) in zip(batch["node"].to_numpy().tolist(), spans):
+            (histograms if node < open_count else totals)[node][cells[start:end]] += sums[start:end]
+    if histograms:
+        gains, splits = _best_splits(settings, np.stack(list(histograms.values())))
+        yield _result_rows(np.array(list(histograms))[gains > 0], splits[gains > 0])
+    if totals:
+        scaled = np.stack(list(totals.values())) / [_LEAF_SCALE, _LEAF_SCALE, 1]
+        yield _result_rows(np.array(list(totals)), scaled)
+
+
+def _best_splits(settings: "BoostedTrees", histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each histogram, the gain of its best split and the fields of that `Split`."""
+    bins, nodes = settings.bins, np.arange(len(histograms))
+    below = histograms.reshape(len(nodes), -1, bins).cumsum(axis=2) / _SPLIT_SCALE
+    below = below.reshape(len(nodes), 2, -1)
+    whole = below[:, :, -1:]
+    above = whole - below
+
+    def fit(sums: np.ndarray) -> np.ndarray:
+        return np.square(sums[:, 0]) / (sums[:, 1] + settings.l2_penalty)
+
+    allowed = np.minimum(below[:, 1], above[:, 1]) >= settings.min_child_hessian
+    gains = (fit(below) + fit(above) - fit(whole)) * allowed
+    best = gains.argmax(axis=1)
+    fields = (best // bins, best % bins + 1, below[nodes, 1, best], above[nodes, 1, best])
+    return gains[nodes, best], np.column_stack(fields)
 
 
 def _add_to_histograms(
@@ -196,10 +203,10 @@ def _add_to_histograms(
         np.add.at(shifted, targets, term[flows].repeat(cells.shape[1]))
 
 
-def _uniform_pair(keys: np.ndarray, seed: int, scan_number: int) -> list[np.ndarray]:
-    """Two numbers in [0, 1) per row that depend only on its key, the seed and the scan."""
-    multipliers = np.random.SeedSequence([seed, scan_number]).generate_state(2, np.uint64) | 1
-    return [((keys.view(np.uint64) * odd) >> 44).astype(np.float32) / 2**20 for odd in multipliers]
+def _uniform(keys: np.ndarray, *seeds: int) -> np.ndarray:
+    """A number in [0, 1) per row that depends only on its key and the seeds."""
+    odd = np.random.SeedSequence(seeds).generate_state(1, np.uint64) | 1
+    return ((keys.view(np.uint64) * odd) >> 44).astype(np.float32) / 2**20
 
 
 def _bins_and_margins(block: pa.RecordBatch, recent: list[Tree]) -> tuple[np.ndarray, np.ndarray]:
@@ -220,12 +227,6 @@ def _sparse_rows(sums: np.ndarray, first_node: int) -> pa.RecordBatch:
     return pa.record_batch(columns).filter(np.diff(offsets) > 0)
 
 
-def _add_sparse_rows(sums: np.ndarray, first_node: int, rows: pa.RecordBatch) -> None:
-    starts = (rows["node"].to_numpy().astype(np.intp) - first_node) * sums.shape[1]
-    targets = starts.repeat(rows["cells"].value_lengths()) + rows["cells"].flatten().to_numpy()
-    np.add.at(sums.reshape(-1), targets, rows["sums"].flatten().to_numpy())
-
-
 def _result_rows(nodes: np.ndarray, results: np.ndarray) -> pa.RecordBatch:
     offsets = np.arange(len(nodes) + 1) * results.shape[1]
     result = pa.ListArray.from_arrays(offsets, results.ravel())

@@ -39,7 +39,12 @@ class StagedRows:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark, "staged")
         rows.write.mode("append").parquet(self._folder)
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder)
+        self._schema = rows.schema
+        self.rows = self.read(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The stored rows in any session of the application."""
+        return spark.read.schema(self._schema).parquet(self._folder)
 
     def release(self) -> None:
         """Remove the folder that this object made. Its rows cannot be read afterwards."""
