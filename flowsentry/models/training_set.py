@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsentry.models.trees import Link, Tree, TreeEnsemble
-from flowsentry.operators.classes import ClassDictionary
+from flowsentry.operators.classes import MAX_CLASSES, ClassDictionary
 
 # Learners need finite values whose midpoints are finite too. Unknown ones sort below all others.
 _LARGEST = 1e300
@@ -29,9 +29,11 @@ class TrainingSet:
     has_unknowns: tuple[bool, ...]
 
     @classmethod
-    def of(cls, flows: DataFrame, features: Sequence[str]) -> "TrainingSet":
+    def of(
+        cls, flows: DataFrame, features: Sequence[str], max_classes: int = MAX_CLASSES
+    ) -> "TrainingSet":
         """Take ``label`` and ``features`` from the flows; no other column can reach a model."""
-        classes = ClassDictionary.of(flows)
+        classes = ClassDictionary.of(flows, max_classes)
         if not classes.names:
             raise ValueError("There are no labelled rows to train on")
         unknown = [f"`{name}` IS NULL OR isnan(`{name}`)" for name in features]

@@ -11,6 +11,8 @@ import numpy as np
 from flowsentry.schema import DEFAULT_MODEL_VERSION
 
 LEAF = -1
+# Every scoring task holds the whole model.
+MAX_MODEL_BYTES = 512 * 1024 * 1024
 # Node numbers of trees up to this size fit into a byte.
 _SMALL_TREE_NODES = 256
 
@@ -84,13 +86,23 @@ class Tree:
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
-    """Trees with the order of their input ``features`` and their ``classes`` by code point."""
+    """Trees with the order of their input ``features`` and their ``classes`` by code point.
+
+    A model whose arrays exceed ``max_bytes`` is not sent to the executors.
+    """
 
     features: tuple[str, ...]
     classes: tuple[str, ...]
     trees: tuple[Tree, ...]
     link: Link
     version: str = DEFAULT_MODEL_VERSION
+    max_bytes: int = MAX_MODEL_BYTES
+
+    @property
+    def size_in_bytes(self) -> int:
+        """The memory that the trees' arrays take."""
+        fields = (field for tree in self.trees for field in vars(tree).values())
+        return sum(field.nbytes for field in fields if isinstance(field, np.ndarray))
 
     def outputs(self, inputs: np.ndarray) -> np.ndarray:
         """The summed leaf values, one row per class."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowsentry.operators.cleaning import class_sizes
 from flowsentry.operators.relational import constant_rows
 
-# A label column with more values than this holds something other than classes.
+# A label column with more values than this usually holds something other than classes.
 MAX_CLASSES = 1_000
 
 
@@ -25,11 +25,11 @@ class ClassDictionary:
     names: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "ClassDictionary":
+    def of(cls, rows: DataFrame, max_classes: int = MAX_CLASSES) -> "ClassDictionary":
         """The dictionary of the ``label`` column of flows or of a stored dictionary."""
-        labels = rows.select("label").dropna().distinct().limit(MAX_CLASSES + 1).collect()
-        if len(labels) > MAX_CLASSES:
-            raise ValueError(f"The labels form more than {MAX_CLASSES} classes")
+        labels = rows.select("label").dropna().distinct().limit(max_classes + 1).collect()
+        if len(labels) > max_classes:
+            raise ValueError(f"The labels form more than {max_classes} classes")
         return cls(tuple(sorted(row.label for row in labels)))
 
     def encode(self, label: Column) -> Column:

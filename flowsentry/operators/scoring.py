@@ -27,10 +27,9 @@ Kernel = Callable[[TreeEnsemble, np.ndarray, pa.RecordBatch], Sequence]
 
 @lru_cache(maxsize=4)
 def _broadcast(context: SparkContext, model: TreeEnsemble) -> Broadcast:
-    """Send a model once, not with every batch of a stream.
-
-    A fresh model's size is bounded by its settings, and a saved one's is checked on loading.
-    """
+    """Send a model once, not with every batch of a stream."""
+    if model.size_in_bytes > model.max_bytes:
+        raise ValueError(f"The model exceeds the {model.max_bytes} bytes that a task may hold")
     return context.broadcast(model)
 
 

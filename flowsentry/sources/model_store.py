@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StringType
 
-from flowsentry.models.trees import LEAF, Link, Tree, TreeEnsemble
+from flowsentry.models.trees import LEAF, MAX_MODEL_BYTES, Link, Tree, TreeEnsemble
 from flowsentry.operators.classes import ClassDictionary
 from flowsentry.operators.relational import constant_rows
 from flowsentry.schema import DEFAULT_MODEL_VERSION, MODEL_FEATURES, struct
@@ -30,9 +30,6 @@ from flowsentry.sources import files
 from flowsentry.sources.inputs import input_path
 from flowsentry.sources.tables import Generations
 
-# Every scoring task holds the whole model, so larger ones are refused before they are read.
-MAX_MODEL_BYTES = 512 * 1024 * 1024
-
 # Children are list positions. A boosted tree names its class and has one ``leaf_value`` per
 # leaf; a forest's tree names none and has ``leaf_values``, one for each class.
 _NODE = struct(
@@ -57,8 +54,11 @@ def feature_list(spark: SparkSession, features: Sequence[str]) -> DataFrame:
     )
 
 
-def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
-    """Make ``model``, with its feature list and class dictionary, the folder's current model."""
+def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> str:
+    """Make ``model``, with its feature list and class dictionary, the folder's current model.
+
+    Returns the location at which this very model can be loaded, whatever is saved later.
+    """
     generations = Generations(spark, folder)
     number = generations.next_number()
     target = generations.folder(number)
@@ -70,6 +70,7 @@ def save_model(spark: SparkSession, model: TreeEnsemble, folder: str) -> None:
     info = {"version": model.version, "link": model.link}
     files.create(spark, f"{target}/model_info.json", json.dumps(info).encode())
     generations.commit(number, {"base": number})
+    return target
 
 
 def _current_folder(spark: SparkSession, folder: str) -> str:
@@ -78,35 +79,39 @@ def _current_folder(spark: SparkSession, folder: str) -> str:
     return generations.folder(record["base"]) if record else folder
 
 
-def _checked_path(spark: SparkSession, folder: str, name: str) -> str:
+def _checked_path(spark: SparkSession, folder: str, name: str, max_bytes: int) -> str:
     path = input_path(folder, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"The saved model is incomplete: {path} is missing")
-    if files.size_in_bytes(spark, path) > MAX_MODEL_BYTES:
-        raise ValueError(f"{path} exceeds the {MAX_MODEL_BYTES} bytes that a task may hold")
+    if files.size_in_bytes(spark, path) > max_bytes:
+        raise ValueError(f"{path} exceeds the {max_bytes} bytes that a task may hold")
     return path
 
 
 def load_feature_list(spark: SparkSession, folder: str) -> tuple[str, ...]:
     """The input order of the model that `load_model` would return."""
-    path = _checked_path(spark, _current_folder(spark, folder), "model_features")
+    path = _checked_path(spark, _current_folder(spark, folder), "model_features", MAX_MODEL_BYTES)
     listed = spark.read.schema(MODEL_FEATURES).parquet(path).collect()
     return tuple(row.feature for row in sorted(listed, key=lambda row: row.feature_pos))
 
 
-def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
-    """The model last saved to a folder, or the one whose tables lie directly in it."""
+def load_model(spark: SparkSession, folder: str, max_bytes: int = MAX_MODEL_BYTES) -> TreeEnsemble:
+    """The model last saved to a folder, or the one whose tables lie directly in it.
+
+    Files beyond ``max_bytes`` are refused before they are read.
+    """
     folder = _current_folder(spark, folder)
     info = {"version": DEFAULT_MODEL_VERSION, "link": Link.SOFTMAX}
     if files.exists(spark, f"{folder}/model_info.json"):
         info |= json.loads(files.read(spark, f"{folder}/model_info.json"))
     features = load_feature_list(spark, folder)
-    path = _checked_path(spark, folder, "model_trees")
+    path = _checked_path(spark, folder, "model_trees", max_bytes)
     table = spark.read.schema(MODEL_TREES).parquet(path).toArrow()
     if not features or not table.num_rows:
         raise ValueError(f"The saved model in {folder} has no features or no trees")
     if files.exists(spark, input_path(folder, "model_classes")):
-        classes = ClassDictionary.of(spark.read.parquet(input_path(folder, "model_classes"))).names
+        listed = spark.read.parquet(_checked_path(spark, folder, "model_classes", max_bytes))
+        classes = tuple(sorted(row.label for row in listed.collect()))
     else:
         classes = tuple(sorted(set(table["class_name"].to_pylist())))
 
@@ -117,7 +122,7 @@ def load_model(spark: SparkSession, folder: str) -> TreeEnsemble:
             table["nodes"], table["class_name"].to_pylist(), table["boost_round"].to_pylist()
         )
     )
-    return TreeEnsemble(features, classes, trees, Link(info["link"]), info["version"])
+    return TreeEnsemble(features, classes, trees, Link(info["link"]), info["version"], max_bytes)
 
 
 def _tree_from_nodes(

@@ -1,6 +1,7 @@
 """Fitting, saving and explaining tree models."""
 
 import math
+from dataclasses import replace
 from itertools import combinations
 
 import numpy as np
@@ -13,9 +14,9 @@ from flowsentry.models import boosting
 from flowsentry.models.boosting import BoostedTrees
 from flowsentry.models.forest import RandomForest
 from flowsentry.models.shapley import base_value, shapley_values
+from flowsentry.models.training_set import TrainingSet
 from flowsentry.models.trees import LEAF, Link, Tree, TreeEnsemble, softmax
 from flowsentry.operators.scoring import classify, explain
-from flowsentry.sources import model_store
 from flowsentry.sources.model_store import load_model, save_model
 from tests import odd_tables
 from tests.rows import write_tables
@@ -168,6 +169,56 @@ def test_each_leaf_is_a_newton_step_on_all_earlier_rounds(rows, points):
         tree.add_to(margins, inputs)
 
 
+def textbook_margins(learner, inputs, truth, is_train):
+    """Boosting with one tree after the other, each grown on exact and current gradients."""
+    chance, margins = np.random.default_rng(1), np.zeros(truth.shape)
+    inputs = np.nan_to_num(inputs, nan=-9)
+    cuts = np.quantile(inputs[:, is_train], np.linspace(0, 1, learner.bins), axis=1)
+    tests = (inputs < cuts[:, :, None]).reshape(-1, inputs.shape[1])
+
+    def grow(outputs, terms, members, depth):
+        whole, below = terms @ members, tests @ (terms * members).T
+        fits = [part.T[0] ** 2 / (part.T[1] + 1) for part in (below, whole - below, whole)]
+        gains = (fits[0] + fits[1] - fits[2]) * (np.minimum(below, whole - below)[:, 1] >= 1)
+        if depth == learner.max_depth or gains.max() <= 0:
+            outputs[members] -= learner.learning_rate * whole[0] / (whole[1] + 1)
+        else:
+            for side in (tests[gains.argmax()], ~tests[gains.argmax()]):
+                grow(outputs, terms, members & side, depth + 1)
+
+    for _ in range(learner.rounds):
+        drawn = is_train & (chance.random(len(is_train)) < learner.subsample)
+        for outputs, p, wanted in zip(margins, softmax(margins), truth):
+            grow(outputs, np.array([p - wanted, 2 * p * (1 - p)]) * drawn, np.ones_like(drawn), 0)
+    return margins
+
+
+def test_overlapping_rounds_lose_little_against_sequential_boosting(spark, points):
+    noise = np.random.default_rng(2).normal(0, 0.15, len(points))
+    rings = np.digitize(np.hypot(points.x, points.y) + noise, [0.6, 0.95])
+    curved, learner = points.assign(label=rings.astype(str)), BoostedTrees(rounds=25, max_depth=4)
+    truth, is_train = np.arange(3)[:, None] == rings, (points.split == "train").to_numpy()
+
+    def held_out_loss(margins):
+        return -np.log(softmax(margins)[truth & ~is_train]).mean()
+
+    ours = held_out_loss(outputs(training.train(spark.createDataFrame(curved), learner), curved))
+    textbook = held_out_loss(textbook_margins(learner, curved[NAMES].to_numpy().T, truth, is_train))
+    assert ours <= 1.05 * textbook and textbook < 0.7
+
+
+def test_the_forest_keeps_a_class_of_twenty_among_300_000_rows(spark):
+    many = spark.range(300_000).selectExpr(
+        "double(id % 1000) AS x",
+        "double(id < 20) AS y",
+        "CASE WHEN id < 20 THEN 'Heartbleed' WHEN x < 900 THEN 'BENIGN' ELSE 'Bot' END AS label",
+        "'train' AS split",
+    )
+    scored = classify(many, training.train(many, RandomForest(trees=10)), ["label"])
+    found = scored.where("prediction = 'Heartbleed'").groupBy("label").count()
+    assert found.collect() == [("Heartbleed", 20)]
+
+
 def test_a_single_class_has_no_runner_up(spark, rows, learner, tmp_path):
     save_model(spark, training.train(rows.where("label = 'DDoS'"), learner), str(tmp_path))
     verdicts = classify(rows, load_model(spark, str(tmp_path)), []).distinct()
@@ -186,7 +237,13 @@ def test_an_incomplete_model_is_refused_by_name(spark, tmp_path, missing):
         load_model(spark, write_tables(tmp_path, present))
 
 
-def test_a_model_too_large_to_broadcast_is_refused(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(model_store, "MAX_MODEL_BYTES", 100)
+def test_a_model_too_large_to_load_or_broadcast_is_refused(spark, odd_dir, rows, model):
+    with pytest.raises(ValueError, match="exceeds the 100 bytes"):
+        load_model(spark, odd_dir, max_bytes=100)
     with pytest.raises(ValueError, match="exceeds"):
-        load_model(spark, odd_dir)
+        classify(rows, replace(model, max_bytes=model.size_in_bytes - 1), [])
+
+
+def test_the_number_of_classes_can_be_limited(rows):
+    with pytest.raises(ValueError, match="more than 3 classes"):
+        TrainingSet.of(rows, NAMES, max_classes=3)
