@@ -7,13 +7,12 @@ than any other.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.functions import strict_json
 from flowsentry.functions.attributions import TOP_FEATURE_COUNT, entries_from_json, json_has_entries
 from flowsentry.functions.labels import is_high_severity, is_threat, needs_narrative, severity
 from flowsentry.functions.pseudonyms import is_pseudonym
 from flowsentry.functions.times import utc_date
 from flowsentry.operators.decisions import UNKNOWN, with_technique
-from flowsentry.operators.relational import bound_partials, select_once
+from flowsentry.operators.relational import select_once
 
 # Shown as the top attack when there are no threats, and when there are no rows at all.
 NO_ATTACK = "None"
@@ -39,7 +38,6 @@ def _version() -> Column:
 
 def with_features(audit: DataFrame) -> DataFrame:
     """Add ``features``: the entries of the stored ``top_features`` JSON."""
-    strict_json.allow_repeated_names(audit.sparkSession)
     features = entries_from_json(F.col("top_features")).alias("features")
     return select_once(audit, audit.columns, features)
 
@@ -133,7 +131,6 @@ def compliance_violations(audit: DataFrame) -> DataFrame:
 
     The offending value is left out on purpose, since it may be a raw address.
     """
-    strict_json.allow_repeated_names(audit.sparkSession)
     broken = {
         "bad_pseudonym": ~is_pseudonym(F.col("ip_hash")),
         "no_model_version": F.expr("coalesce(model_version, '') = ''"),
@@ -181,7 +178,7 @@ def top_threat_sources(audit: DataFrame, share: float = 0.01) -> DataFrame:
     """
     listed, tracked = int(2 / share), int(20 / share)
     return (
-        bound_partials(audit.where(_threat()))
+        audit.where(_threat())
         .selectExpr(
             f"approx_top_k(ip_hash, {listed}, {tracked}) AS leaders", "count(*) AS total_threats"
         )
@@ -195,8 +192,7 @@ def confidence_quantiles(audit: DataFrame) -> DataFrame:
     percentiles = (10, 50, 90)
     estimates = F.percentile_approx("confidence", [p / 100 for p in percentiles], QUANTILE_ACCURACY)
     return (
-        bound_partials(audit)
-        .groupBy(_version(), "prediction")
+        audit.groupBy(_version(), "prediction")
         .agg(
             F.count("*").alias("event_count"),
             *(estimates[index].alias(f"p{p}") for index, p in enumerate(percentiles)),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.functions.ratios import RATIOS
-from flowsentry.operators.relational import bound_partials
 from flowsentry.schema import IDENTITY_COLUMNS
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -68,8 +67,7 @@ def quantiles(features: DataFrame, percentiles: Sequence[int] = PERCENTILES) ->
             f" approx_percentile({value}, array({shares}), {QUANTILE_ACCURACY}) AS estimate)"
         )
     return (
-        bound_partials(features)
-        .selectExpr(f"array({', '.join(summaries)}) AS summaries")
+        features.selectExpr(f"array({', '.join(summaries)}) AS summaries")
         .select(F.inline("summaries"), F.lit(list(percentiles)).alias("percentile"))
         .select("feature", "value_count", F.inline(F.arrays_zip("percentile", "estimate")))
         .select("feature", "percentile", "value_count", "estimate")

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +14,6 @@ MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 SALTS = 64
 # Key hashes take eight bytes each.
 MAX_BROADCAST_HASHES = 2_000_000
-MAX_SKETCH_TASKS = 8_192
 
 
 def constant_rows(spark: SparkSession, *columns: Column) -> DataFrame:
@@ -63,10 +63,15 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, key: str, max_rows: int = MAX_BROADCAST_ROWS) -> None:
-        head = rows.limit(max_rows + 1).toArrow()
+        # Rows beyond the limit on bytes arrive as nulls, so measuring a table cannot fill memory.
+        row = F.struct(*rows.columns)
+        so_far = Window.partitionBy(F.lit(0)).orderBy(key).rowsBetween(Window.unboundedPreceding, 0)
+        fits = F.sum(F.octet_length(row.cast("string"))).over(so_far) <= MAX_BROADCAST_BYTES
+        (fetched,) = rows.limit(max_rows + 1).select(F.when(fits, row)).toArrow().columns
+        head = pa.Table.from_struct_array(fetched.combine_chunks())
         self.key = key
         self.is_empty = head.num_rows == 0
-        self.is_small = head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES
+        self.is_small = head.num_rows <= max_rows and not fetched.null_count
         self.rows = rows.sparkSession.createDataFrame(head, rows.schema) if self.is_small else rows
 
     def attach_to(self, rows: DataFrame) -> DataFrame:
@@ -110,8 +115,3 @@ def number_rows(
     place = F.col("_offset") + in_bucket + (start - 1)
     shifted = Lookup(offsets, "_bucket").attach_to(bucketed)
     return shifted.select(place.alias("place"), *rows.columns)
-
-
-def bound_partials(rows: DataFrame) -> DataFrame:
-    """Limit the tasks that build a sketch each, since one task has to merge all their sketches."""
-    return rows.coalesce(MAX_SKETCH_TASKS)
