@@ -1,16 +1,23 @@
 """Reading the JSON body of a scoring request: ``{"features": {...}, "source_ip": "..."}``."""
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DoubleType, MapType, StringType
 
 from flowsentry.functions import strict_json
 from flowsentry.functions.strict_json import NUMBER, UNESCAPED_STRING, listed, tokens, using
+from flowsentry.functions.unbounded_json import load_top_levels
+from flowsentry.schema import struct
 
 _FEATURES = tokens('"features"', ":", r"\{", listed(tokens(UNESCAPED_STRING, ":", NUMBER)), r"\}")
 _SOURCE_IP = tokens(",", '"source_ip"', ":", UNESCAPED_STRING)
 _USUAL_BODY = tokens(r"\A", r"\{", _FEATURES, f"(?:{_SOURCE_IP})?+", r"\}", r"\z")
 
-_REQUEST = "features map<string,double>, source_ip string, fault string"
+_REQUEST = struct(
+    features=MapType(StringType(), DoubleType()), source_ip=StringType(), fault=StringType()
+)
 
 
 def parse_request(body: Column) -> Column:
@@ -24,6 +31,41 @@ def parse_request(body: Column) -> Column:
     return F.coalesce(using(usual, _unless_names_repeat), using(members, _from_members))
 
 
+def reconsidered(body: Column, request: Column) -> Column:
+    """The result of `parse_request`, corrected where only a limit of Spark's parser was at fault.
+
+    Python is shown nothing but the bodies that were called malformed and yet end like an object.
+    """
+    doubtful = (request["fault"] == "malformed") & F.btrim(body, F.lit(" \t\n\r")).endswith("}")
+    return F.coalesce(F.arrow_udf(_parse_all, _REQUEST)(F.when(doubtful, body)), request)
+
+
+def _parse_all(bodies: pa.Array) -> pa.Array:
+    return pa.array([body and _parse(body) for body in bodies.to_pylist()], to_arrow_type(_REQUEST))
+
+
+def _parse(body: str) -> dict | None:
+    try:
+        members = load_top_levels(body, 2)
+    except ValueError:
+        return None
+    if not isinstance(members.get("features"), dict):
+        return {"fault": "bad_features"}
+    if not isinstance(members.get("source_ip", ""), str):
+        return {"fault": "bad_source_ip"}
+    features = {
+        _encodable(name): value if isinstance(value, float) else None
+        for name, value in members["features"].items()
+    }
+    source_ip = members.get("source_ip")
+    return {"features": list(features.items()), "source_ip": source_ip and _encodable(source_ip)}
+
+
+def _encodable(text: str) -> str:
+    """Half a surrogate pair becomes a question mark, as it does in the JVM."""
+    return text.encode(errors="replace").decode()
+
+
 def _unless_names_repeat(request: Column) -> Column:
     names = F.map_keys(request["features"])
     return F.when(F.size(F.array_distinct(names)) == F.size(names), request)

@@ -7,7 +7,7 @@ slower, so callers leave to ``from_json`` the texts that a pattern shows to be o
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Regular expressions for JSON tokens. They never backtrack, so texts may be of any length.
@@ -26,11 +26,6 @@ def listed(pattern: str) -> str:
     return f"(?:{pattern}(?:{tokens('', ',', pattern)})*+)?+"
 
 
-def allow_repeated_names(spark: SparkSession) -> None:
-    """Let the last of an object's equally named members count, instead of refusing the object."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body mentions it."""
     return F.transform(F.array(value), body)[0]
@@ -42,6 +37,9 @@ def parse(text: Column) -> Column:
     Spark's parser stops after the first complete value. The text is therefore parsed as the first
     element of an array whose second element is its digest, which the text cannot contain itself:
     the digest arrives in second place only if nothing stood between the value and the comma.
+
+    The parser also refuses extreme nesting, numbers and names, and, unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``, objects that repeat a name.
     """
     digest = F.md5(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))

@@ -9,15 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsentry.functions import strict_json
 from flowsentry.functions.attributions import SHAP_PLACES, top_features
 from flowsentry.functions.numbers import is_finite, round_half_even
 from flowsentry.functions.pseudonyms import pseudonym
 from flowsentry.functions.ratios import RATIOS
-from flowsentry.functions.request_json import parse_request
+from flowsentry.functions.request_json import parse_request, reconsidered
 from flowsentry.models.trees import TreeEnsemble
 from flowsentry.operators.relational import select_once
 from flowsentry.operators.scoring import classify, explain, named_attributions
+from flowsentry.session import ship_package
 
 OK = "ok"
 
@@ -145,9 +145,10 @@ def checked_bodies(bodies: DataFrame, features: Sequence[str]) -> DataFrame:
     The status is ``ok``, ``malformed``, ``bad_features``, ``bad_source_ip`` or ``bad_value``.
     Usable bodies also get ``known_features``, ``unknown_features`` and ``default_ip``.
     """
-    strict_json.allow_repeated_names(bodies.sparkSession)
+    ship_package(bodies.sparkSession)
     ids = ["body_id", "received_at"]
-    parsed = bodies.select(*ids, F.inline(F.array(parse_request(F.col("body")))))
+    parsed = select_once(bodies, [*ids, "body"], parse_request(F.col("body")).alias("request"))
+    parsed = parsed.select(*ids, F.inline(F.array(reconsidered(F.col("body"), F.col("request")))))
     aligned = select_once(parsed, parsed.columns, _aligned(features).alias("feature_values"))
     verdict = F.when(_all_finite(F.col("feature_values")), OK).otherwise("bad_value")
     judged = aligned.withColumns(

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from flowsentry.functions import attributions, labels, numbers, strict_json, times
+from flowsentry.functions import attributions, labels, numbers, times
 from flowsentry.functions.pseudonyms import pseudonym
 from flowsentry.functions.techniques import TECHNIQUES, technique_of
 from flowsentry.operators.requests import checked_bodies
@@ -57,7 +57,17 @@ def test_only_whole_labels_are_folded(evaluate):
 
 
 def test_every_attack_class_has_a_technique_and_the_first_match_wins(evaluate):
-    expected = {name: technique.technique_id for name, technique in TECHNIQUES.items()}
+    expected = {
+        "DDoS": "T1498",
+        "PortScan": "T1046",
+        "Bot": "T1071",
+        "FTP-Patator": "T1110",
+        "SSH-Patator": "T1110.001",
+        "Web Attack": "T1190",
+        "Infiltration": "T1078",
+        "Heartbleed": "T1557",
+    }
+    assert expected.keys() == TECHNIQUES.keys()
     expected |= {"BENIGN": None, "DoS Hulk": None, None: None}
     expected |= {"Robot": "T1071", "PORTSCAN+ddos": "T1498"}
     found = evaluate(lambda name: technique_of(name)["technique_id"], expected)
@@ -118,7 +128,6 @@ def test_stored_features_are_read_like_a_standard_parser_would(spark, evaluate):
         json.dumps([{"feature": "long", "shap_value": 0.5}] * 20_000),
     ]
     expected = list(map(entries, texts))
-    strict_json.allow_repeated_names(spark)
     assert evaluate(attributions.entries_from_json, texts) == expected
     assert evaluate(attributions.json_has_entries, texts) == list(map(bool, expected))
 
