@@ -2,12 +2,14 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.times import utc_literal
 from flowsentry.operators import decisions, requests, sampling
 from flowsentry.operators.features import add_ratios, feature_names
+from flowsentry.schema import REQUEST_BODIES
+from flowsentry.sources import files
 
 ROWS_PER_FILE = 100_000
 
@@ -17,14 +19,18 @@ def send_requests(
     request_dir: str,
     balanced: bool = True,
     rows_per_file: int = ROWS_PER_FILE,
-    first_id: int = 0,
+    first_id: int | None = None,
 ) -> None:
     """Write clean flows, shuffled, as raw JSON requests into a scoring service's folder.
 
     Benign traffic is thinned to the number of threats unless ``balanced`` is false. Each request
     keeps its true ``label`` in a column that the service does not read. The pace is set by
     ``rows_per_file`` together with how many files the service takes how often.
+
+    The service takes a known id for a repeat, so by default ids continue after the folder's highest.
     """
+    if first_id is None:
+        first_id = _next_free_id(flows.sparkSession, request_dir)
     flows = add_ratios(flows)
     ordered = sampling.balanced_sample(flows) if balanced else sampling.shuffle(flows)
     bodies = requests.to_bodies(ordered, feature_names(flows)).select(
@@ -36,6 +42,13 @@ def send_requests(
     bodies.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(request_dir)
 
 
+def _next_free_id(spark: SparkSession, request_dir: str) -> int:
+    if not files.exists(spark, request_dir):
+        return 0
+    sent = spark.read.schema(REQUEST_BODIES).parquet(request_dir)
+    return sent.agg(F.coalesce(F.max("body_id") + 1, F.lit(0))).first()[0]
+
+
 def feed(sent: DataFrame, decided: DataFrame) -> DataFrame:
     """Each replayed request's true class beside the decision on it and its line of the feed."""
     answered = sent.select("body_id", "label").join(decided, "body_id", "left")

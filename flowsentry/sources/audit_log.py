@@ -12,6 +12,7 @@ from flowsentry.operators.decisions import with_technique
 from flowsentry.operators.relational import task_count
 from flowsentry.schema import ATTRIBUTIONS, AUDIT_LOG, struct
 from flowsentry.sources.daily_tables import ORIGIN, ROWS_PER_FILE, DailyTable, tag_origin
+from flowsentry.sources.id_blocks import IdBlocks
 from flowsentry.sources.inputs import stream_parquet
 
 # Rows that were taken over from another log have no origin.
@@ -27,11 +28,14 @@ _MOST_ROWS_PER_PARTITION = 2**33
 
 
 class AuditLog:
-    """The audit table at one location. It reads as empty while absent and takes one writer."""
+    """The audit table at one location. It reads as empty while absent.
+
+    Writers of different requests may append to an existing log at once; none repeats another's id.
+    """
 
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
         self.table = DailyTable(spark, path, STORED, ORIGIN, rows_per_file)
-        self._next_id: int | None = None
+        self._ids = IdBlocks(spark, f"{path}/_ids")
 
     def read(self, days: Iterable[date | str] | None = None) -> DataFrame:
         """All rows, or those of some days."""
@@ -61,8 +65,8 @@ class AuditLog:
 
     def import_rows(self, audit: DataFrame) -> None:
         """Take over the rows of another log as they are, ids included."""
+        self._ids.reserve(0, max(_id_after(audit), self._reserve_ids(0)))
         self.table.append(_as_stored(audit.withColumns(dict.fromkeys(ORIGIN, F.lit(None)))))
-        self._next_id = None
 
     def append(self, decisions: DataFrame, id_column: str) -> None:
         """Log those of some distinct, staged ``decisions`` that are not logged yet.
@@ -95,12 +99,13 @@ class AuditLog:
         )
 
     def _reserve_ids(self, count: int) -> int:
-        """The first of ``count`` unused ids. Only a writer's first append scans the id column."""
-        if self._next_id is None:
-            highest = self.read().agg(F.max("audit_id")).first()[0] if self.table.exists() else None
-            self._next_id = (highest or 0) + 1
-        first, self._next_id = self._next_id, self._next_id + count
-        return first
+        """The first of ``count`` unused ids. Only a log without any claim is scanned for them."""
+        unclaimed = self.table.exists() and not self._ids.any_claimed()
+        return self._ids.reserve(count, _id_after(self.read()) if unclaimed else 1)
+
+
+def _id_after(rows: DataFrame) -> int:
+    return (rows.agg(F.max("audit_id")).first()[0] or 0) + 1
 
 
 def _log_date() -> Column:

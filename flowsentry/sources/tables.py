@@ -12,6 +12,7 @@ writer at a time.
 
 import json
 import secrets
+from collections import defaultdict
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -23,6 +24,8 @@ from flowsentry.sources import files
 
 # A long-running writer keeps this many of its own latest generations for readers still on them.
 KEPT_GENERATIONS = 10
+# By table, the generations that this process wrote. It removes no others.
+_own_generations: defaultdict[str, list[int]] = defaultdict(list)
 
 
 class Generations:
@@ -77,6 +80,7 @@ class Table:
         partition_by: str | None = None,
         schema: StructType | None = None,
         file_format: str = "parquet",
+        kept_generations: int = KEPT_GENERATIONS,
     ) -> None:
         self.spark = spark
         self.path = path
@@ -84,7 +88,8 @@ class Table:
         self._schema = schema
         self._format = file_format
         self._generations = Generations(spark, path)
-        self._own_generations: list[int] = []
+        self._kept_generations = kept_generations
+        self._own_generations = _own_generations[path]
 
     def exists(self) -> bool:
         """Whether the table was ever written."""
@@ -216,9 +221,10 @@ class Table:
         return number
 
     def _commit(self, number: int, record: dict[str, Any]) -> None:
-        """Commit, then clear away old generations that this very object wrote."""
+        """Commit, then clear away old generations that this very process wrote."""
         self._generations.commit(number, record)
-        for old in set(self._own_generations[:-KEPT_GENERATIONS]) - _generations_in_use(record):
+        outdated = set(self._own_generations[: -self._kept_generations])
+        for old in outdated - _generations_in_use(record):
             self._own_generations.remove(old)
             for path in (self._generations.folder(old), self._generations.record_path(old)):
                 system, location = files.locate(self.spark, path)

@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from flowsentry.schema import AUDIT_LOG
 from flowsentry.sources import tables
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
+from flowsentry.sources.id_blocks import IdBlocks
 from flowsentry.sources.inputs import read_input
 from flowsentry.sources.tables import Table
 from tests import odd_tables
@@ -40,12 +42,12 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     assert ids(table.read()) == [1, 2, 3]
 
 
-def test_a_writer_clears_away_only_its_own_old_generations(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "KEPT_GENERATIONS", 1)
+def test_a_process_clears_away_only_its_own_old_generations(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
     Table(spark, str(tmp_path)).replace(spark.range(1))
-    writer = Table(spark, str(tmp_path))
+    del tables._own_generations[str(tmp_path)]  # As if another process had written it.
     for size in (2, 3, 4):
+        writer = Table(spark, str(tmp_path), kept_generations=1)
         writer.replace(spark.range(size))
     left = {path.name for path in tmp_path.iterdir()}
     assert left == {"notes.txt", "_commits", "generation=1", "generation=4"}
@@ -91,6 +93,27 @@ def test_appending_again_adds_only_what_is_missing(spark, tmp_path):
     assert refused == [(22, "no_prediction"), (30, "no_confidence"), (31, "no_confidence")]
 
 
+def test_two_writers_share_no_id_and_read_no_other_day(spark, tmp_path):
+    first, second = (AuditLog(spark, f"{tmp_path}/audit") for _ in range(2))
+    first.import_rows(frame(spark, "audit_log", [audit_row(70, logged_at=at(-9 * DAY))]))
+    for path in tmp_path.rglob("*.parquet"):
+        path.write_text("Made unreadable for the test.")
+    quarantine = Quarantine(spark, f"{tmp_path}/quarantine")
+    for number, log in enumerate([first, second, first]):
+        serving.audit_detections(frame(spark, "detections", [detection(number)]), log, quarantine)
+    assert ids(first.read([at(0).date()])) == [71, 72, 73]
+
+
+def test_blocks_that_are_reserved_at_the_same_time_do_not_overlap(spark, tmp_path):
+    def reserve(size):
+        blocks = IdBlocks(spark, str(tmp_path))
+        return [n for _ in range(5) for n in range(first := blocks.reserve(size), first + size)]
+
+    with ThreadPoolExecutor() as pool:
+        reserved = [n for numbers in pool.map(reserve, (1, 2, 3, 4)) for n in numbers]
+    assert len(set(reserved)) == len(reserved) == 50
+
+
 def test_files_left_by_a_killed_append_are_not_taken_over(spark, tmp_path):
     log = AuditLog(spark, str(tmp_path))
     log.import_rows(frame(spark, "audit_log", [audit_row(1)]))
