@@ -39,12 +39,12 @@ def held_out_size(total: Column, test_share: Fraction = TEST_SHARE) -> Column:
     return F.call_function("div", total * numerator + (denominator - 1), F.lit(denominator))
 
 
-def with_draws(rows: DataFrame, seed: int) -> DataFrame:
-    """Stage rows with two independent draws: ``_pick`` to choose by and ``_turn`` to order by.
+def with_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:
+    """Add two independent draws: ``_pick`` to choose by and ``_turn`` to order by.
 
-    The input is computed once, and the passes that only count read nothing but these columns.
+    Stage the result, so that the passes that only count read nothing but a group and a draw.
     """
-    return stage(rows.withColumns({"_pick": draw(rows, seed), "_turn": draw(rows, ~seed)}))
+    return rows.withColumns({"_pick": draw(rows, seed), "_turn": draw(rows, ~seed)})
 
 
 def choose_exactly(
@@ -56,32 +56,46 @@ def choose_exactly(
     """Add to `with_draws` rows ``chosen``, which is true for exactly ``quota`` rows of each group.
 
     ``quotas`` adds that column to a table with the ``size`` of every group. The rows with the
-    lowest draws are chosen. Counting draws per bucket shows in which bucket a group's quota runs
-    out; only that bucket is shuffled and sorted, and all other rows are decided where they lie.
+    lowest draws are chosen, each where it lies, by comparing its draw with its group's last chosen
+    one. Only if the quota ends among copies of one row are these copies numbered.
     """
-    drawn = rows.withColumns({"_group": group, "_bucket": F.shiftright("_pick", 64 - bucket_bits)})
-
-    in_group = Window.partitionBy("_group")
-    buckets = (
-        drawn.where("_group IS NOT NULL")  # Equal filters let the join's sides share one scan.
-        .groupBy("_group", "_bucket")
-        .count()
-        .withColumn("before", F.sum("count").over(in_group.orderBy("_bucket")) - F.col("count"))
-    )
+    drawn = rows.withColumn("_group", group)
+    cuts = Lookup(_cuts(drawn.select("_group", "_pick"), quotas, bucket_bits), "_group")
+    located = cuts.attach_to(drawn)
+    marked = located.withColumn("chosen", F.expr("_pick < _cut OR _pick = _cut AND _places > 0"))
+    parted = F.expr("_places > 0 AND _places < _copies")
+    if tied := [cut for (cut,) in cuts.rows.where(parted).select("_cut").collect()]:
+        is_tied = F.col("_pick").isin(tied) & parted & F.expr("_pick = _cut")
+        rank = F.row_number().over(Window.partitionBy("_group").orderBy("_turn"))
+        numbered = located.where(is_tied).withColumn("chosen", rank <= F.col("_places"))
+        marked = marked.where(~is_tied).union(numbered)
+    return marked.drop("_group", "_cut", "_places", "_copies")
+
+
+def _cuts(
+    draws: DataFrame, quotas: Callable[[DataFrame], DataFrame], bucket_bits: int
+) -> DataFrame:
+    """Per group: the draw at which its quota ends, its ``_copies``, and how many are chosen.
+
+    Counting draws per bucket shows in which bucket that is, and only that bucket is sorted.
+    """
+    draws = draws.where("_group IS NOT NULL")  # Equal filters let a join's sides share one scan.
+    draws = draws.withColumn("_bucket", F.shiftright("_pick", 64 - bucket_bits))
+
+    def where_quota_ends(counts: DataFrame, order: str) -> DataFrame:
+        reached = F.sum("count").over(Window.partitionBy("_group").orderBy(order))
+        left = counts.withColumn("left", F.col("quota") - reached + F.col("count"))
+        return left.where("left + int(quota = 0) BETWEEN 1 AND count")
+
+    buckets = draws.groupBy("_group", "_bucket").count()
     sizes = buckets.groupBy("_group").agg(F.sum("count").alias("size"))
-    # The bucket with the last chosen row, or the group's first bucket if it gets none.
-    cuts = (
-        buckets.join(quotas(sizes), "_group")
-        .where("greatest(quota, 1) BETWEEN before + 1 AND before + count")
-        .selectExpr("_group", "_bucket AS _cut", "quota - before AS _places")
+    last_buckets = where_quota_ends(buckets.join(quotas(sizes), "_group"), "_bucket")
+    last_buckets = last_buckets.selectExpr("_group", "_bucket AS _last", "left AS quota")
+    contested = Lookup(last_buckets, "_group").attach_to(draws).where("_bucket = _last")
+    return where_quota_ends(contested.groupBy("_group", "quota", "_pick").count(), "_pick").selectExpr(
+        "_group", "_pick AS _cut", "left AS _places", "count AS _copies"
     )
 
-    located = Lookup(cuts, "_group").attach_to(drawn)
-    rank = F.row_number().over(in_group.orderBy("_pick", "_turn"))
-    settled = located.where("_bucket != _cut").withColumn("chosen", F.expr("_bucket < _cut"))
-    contested = located.where("_bucket = _cut").withColumn("chosen", rank <= F.col("_places"))
-    return settled.unionByName(contested).drop("_group", "_bucket", "_cut", "_places")
-
 
 def _train_quotas(sizes: DataFrame, test_share: Fraction) -> DataFrame:
     """Share the training places among the classes by the largest remainder method."""
@@ -102,10 +116,14 @@ def stratified_split(
     flows: DataFrame, test_share: Fraction = TEST_SHARE, seed: int = SEED
 ) -> DataFrame:
     """Add ``split`` so that every class is divided in the same proportion, to the row."""
-    quotas = partial(_train_quotas, test_share=test_share)
-    marked = choose_exactly(with_draws(flows, seed), F.col("label"), quotas)
+    return split_drawn(stage(with_draws(flows, seed)), test_share)
+
+
+def split_drawn(drawn: DataFrame, test_share: Fraction = TEST_SHARE) -> DataFrame:
+    """`stratified_split` of `with_draws` rows that the caller has staged and will release."""
+    marked = choose_exactly(drawn, F.col("label"), partial(_train_quotas, test_share=test_share))
     split = F.when(F.col("chosen"), TRAIN).otherwise(TEST)
-    return marked.select(*flows.columns, split.alias("split"))
+    return marked.withColumn("split", split).drop("_pick", "_turn", "chosen")
 
 
 def stable_split(
@@ -130,7 +148,7 @@ def _in_turn(drawn: DataFrame, columns: list[str]) -> DataFrame:
 
 def shuffle(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Add ``place``, which numbers the rows from 0 in a random order."""
-    return _in_turn(with_draws(rows, seed), rows.columns)
+    return _in_turn(stage(with_draws(rows, seed)), rows.columns)
 
 
 def _smaller_side(sizes: DataFrame) -> DataFrame:
@@ -139,5 +157,6 @@ def _smaller_side(sizes: DataFrame) -> DataFrame:
 
 def balanced_sample(flows: DataFrame, seed: int = SEED) -> DataFrame:
     """As many benign flows as threats, all of the rarer side, numbered in a random order."""
-    marked = choose_exactly(with_draws(flows, seed), is_threat(F.col("label")), _smaller_side)
+    drawn = stage(with_draws(flows, seed))
+    marked = choose_exactly(drawn, is_threat(F.col("label")), _smaller_side)
     return _in_turn(marked.where("chosen"), flows.columns)
