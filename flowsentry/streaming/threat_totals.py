@@ -20,79 +20,75 @@ def _ledger_rows(batch: DataFrame, batch_id: int) -> DataFrame:
 
 
 class _ThreatTotals(StreamJob):
-    """Upserts the totals of each batch's new threats into a stored table.
+    """Adds the totals of each batch's new threats to a stored table.
 
     A ledger on disk notes in which batch each threat was first seen, so a repeat is recognised
-    after any delay and a repeated batch finds its own threats again. Only the partitions of the
-    totals that these threats touch are rewritten, and they are committed with the batch's id.
+    after any delay and a repeated batch finds its own threats again. The totals are committed
+    together with the batch's id.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         nothing = _ledger_rows(spark.createDataFrame([], DETECTIONS), 0)
         self.ledger = DailyTable(spark, f"{folder}/seen_threats", nothing.schema, [detections.ID])
-        self.totals = Table(spark, f"{folder}/totals", "part", self._totals_of(nothing).schema)
+        self.totals = Table(spark, f"{folder}/totals", "part", self.summarise(nothing, 0).schema)
 
     @abstractmethod
-    def summarise(self, threats: DataFrame) -> DataFrame:
-        """The totals of some distinct threats."""
+    def summarise(self, threats: DataFrame, batch_id: int) -> DataFrame:
+        """The totals of a batch's distinct threats, each with the ``part`` that it is stored in."""
 
     @abstractmethod
-    def merge(self, totals: DataFrame) -> DataFrame:
-        """Combine totals that have the same key."""
-
-    @abstractmethod
-    def part(self) -> Column:
-        """The partition that a row of totals is stored in."""
+    def store(self, added: DataFrame, batch_id: int) -> None:
+        """Make a batch's totals count, in one commit."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.totals.last_batch_id() == batch_id:
             return
         days = self.ledger.append_new(_ledger_rows(batch, batch_id))
-        added = self._totals_of(self.ledger.read(days).where(F.col("batch_id") == batch_id))
-        if self.totals.exists():
-            touched = added.agg(F.collect_set("part")).first()[0]
-            merged = self.merge(added.unionByName(self.totals.read(touched)))
-            added = merged.withColumn("part", self.part())
-        self.totals.replace_partitions(added.hint("rebalance", "part"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self.totals.read().drop("part")
-
-    def _totals_of(self, threats: DataFrame) -> DataFrame:
-        return self.summarise(threats).withColumn("part", self.part())
+        new_threats = self.ledger.read(days).where(F.col("batch_id") == batch_id)
+        self.store(self.summarise(new_threats, batch_id), batch_id)
 
 
 class HourlyThreatCounts(_ThreatTotals):
-    """One row per clock hour and kind of threat, stored by day."""
+    """One row per clock hour and kind of threat. A batch rewrites the few rows of its days."""
 
-    def summarise(self, threats: DataFrame) -> DataFrame:
-        return detections.hourly_counts(threats)
+    def summarise(self, threats: DataFrame, batch_id: int) -> DataFrame:
+        return self._by_day(detections.hourly_counts(threats))
 
-    def merge(self, totals: DataFrame) -> DataFrame:
-        return detections.merge_hourly_counts(totals)
+    def store(self, added: DataFrame, batch_id: int) -> None:
+        if self.totals.exists():
+            stored = self.totals.read(added.agg(F.collect_set("part")).first()[0])
+            added = self._by_day(detections.merge_hourly_counts(added.unionByName(stored)))
+        self.totals.replace_partitions(added.hint("rebalance", "part"), batch_id)
 
-    def part(self) -> Column:
-        return utc_date(F.col("hour_start"))
+    def result(self) -> DataFrame:
+        return self.totals.read().drop("part")
+
+    @staticmethod
+    def _by_day(counts: DataFrame) -> DataFrame:
+        return counts.withColumn("part", utc_date(F.col("hour_start")))
 
 
 class SourceStatus(_ThreatTotals):
     """One row per pseudonym with its number of threats and its newest one.
 
-    Rows are stored by the first ``prefix_digits`` of the pseudonym. A table that already has rows
-    keeps the number that it was started with.
+    Sources are scattered over any partitioning, so a batch writes only the rows of its own sources,
+    as a new part, and `result` merges the parts. Once there are ``max_parts``, they become one.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, prefix_digits: int = 1) -> None:
-        stored = Table(spark, f"{folder}/totals").partitions()
-        self.prefix_digits = len(stored[0]) if stored else prefix_digits
+    def __init__(self, spark: SparkSession, folder: str, max_parts: int = 200) -> None:
         super().__init__(spark, folder)
+        self.max_parts = max_parts
 
-    def summarise(self, threats: DataFrame) -> DataFrame:
-        return detections.source_status(threats)
+    def summarise(self, threats: DataFrame, batch_id: int) -> DataFrame:
+        return detections.source_status(threats).withColumn("part", F.lit(f"batch{batch_id}"))
 
-    def merge(self, totals: DataFrame) -> DataFrame:
-        return detections.merge_source_status(totals)
+    def store(self, added: DataFrame, batch_id: int) -> None:
+        if len(self.totals.partitions()) < self.max_parts:
+            self.totals.replace_partitions(added, batch_id)
+        else:
+            merged = detections.merge_source_status(added.unionByName(self.totals.read()))
+            self.totals.replace(merged.withColumn("part", F.lit("merged")), batch_id)
 
-    def part(self) -> Column:
-        return F.substring("ip_hash", 1, self.prefix_digits)
+    def result(self) -> DataFrame:
+        return detections.merge_source_status(self.totals.read())
