@@ -1,14 +1,19 @@
 """From raw CSV exports to the feature tables that models are trained on."""
 
 import logging
+from contextlib import nullcontext
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowsentry.functions.numbers import is_complete
-from flowsentry.operators import captures, classes, cleaning, features, sampling
+from flowsentry.functions.ratios import RATIOS
+from flowsentry.operators import captures, classes, cleaning, features, further_measures, sampling
+from flowsentry.schema import MEASURES
 from flowsentry.sources.exports import Exports, read_export_folder
 from flowsentry.sources.model_store import feature_list
+from flowsentry.sources.scratch import staged
 from flowsentry.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -16,12 +21,12 @@ log = logging.getLogger(__name__)
 
 def split_table(spark: SparkSession, folder: str) -> Table:
     """Clean flows, in one partition for training and one for testing."""
-    return Table(spark, f"{folder}/flows", "split")
+    return Table(spark, f"{folder}/flows", "split", kept_generations=1)
 
 
 def feature_table(spark: SparkSession, folder: str) -> Table:
     """Features and class of each flow, in one partition for training and one for testing."""
-    return Table(spark, f"{folder}/features", "split")
+    return Table(spark, f"{folder}/features", "split", kept_generations=1)
 
 
 def feature_list_table(spark: SparkSession, folder: str) -> Table:
@@ -29,8 +34,13 @@ def feature_list_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/feature_list")
 
 
+def further_column_table(spark: SparkSession, folder: str) -> Table:
+    """The ``header_name`` behind each ``feature`` that is no standard measure or ratio."""
+    return Table(spark, f"{folder}/further_columns")
+
+
 def line_quarantine(spark: SparkSession, folder: str) -> Table:
-    """Unusable export lines: ``file_name``, ``text`` and, as the reason, their ``status``."""
+    """Unusable export lines: their place, ``text`` and, as the reason, their ``status``."""
     return Table(spark, f"{folder}/quarantined_lines")
 
 
@@ -38,6 +48,7 @@ def load_exports(exports: Exports, output_dir: str) -> DataFrame:
     """Set aside the lines with too many cells and return the others as typed flows."""
     quarantine = line_quarantine(exports.lines.sparkSession, output_dir)
     quarantine.replace(captures.overfull_lines(exports))
+    log.info("Set aside %d lines with too many cells", quarantine.read().count())
     return captures.load_flows(exports)
 
 
@@ -67,7 +78,8 @@ def clean_and_split(
     clean = cleaning.fold_labels(cleaning.drop_incomplete(observed))
     if all_web_attacks:
         clean = cleaning.fold_all_web_attacks(clean)
-    split_table(flows.sparkSession, output_dir).replace(sampling.stratified_split(clean))
+    with staged(sampling.with_draws(clean)) as drawn:
+        split_table(flows.sparkSession, output_dir).replace(sampling.split_drawn(drawn))
     log.info(
         "Loaded %(input_rows)d rows, dropped %(duplicate_rows)d duplicates"
         " and %(incomplete_rows)d incomplete rows, kept %(clean_rows)d",
@@ -86,12 +98,21 @@ def preprocess_exports(
     """Turn a folder of CSV exports into `split_table`; return its rows per class and side.
 
     A column that no file has is left out, since it would make every row incomplete.
-    ``all_columns`` keeps measures beyond the standard ones, which then become features too.
+    ``all_columns`` also keeps every further column that holds a finite number, as a feature.
     ``all_web_attacks`` folds every label that begins with "Web Attack" into that class.
     """
     exports = read_export_folder(spark, input_dir, all_columns)
-    columns = dict.fromkeys([*captures.supplied_columns(exports), "label"])
-    clean_and_split(captures.load_flows(exports).select(*columns), output_dir, all_web_attacks)
+    loaded = load_exports(exports, output_dir)
+    # Further columns are looked at before they are used, and parsing costs more than a copy.
+    with staged(loaded) if exports.further_columns else nullcontext(loaded) as flows:
+        further = further_measures.with_finite_values(flows, exports.further_columns)
+        columns = dict.fromkeys([*captures.supplied_columns(exports), "label", *further])
+        ignored = [name for column, name in exports.columns.items() if column not in columns]
+        log.info("Ignored %d columns: %s", len(ignored), ", ".join(ignored))
+        clean_and_split(flows.select(*columns), output_dir, all_web_attacks)
+    names = {"feature": list(further), "header_name": list(further.values())}
+    names = pa.table(names, pa.schema(dict.fromkeys(names, pa.string())))
+    further_column_table(spark, output_dir).replace(spark.createDataFrame(names).coalesce(1))
     sizes = sampling.split_sizes(split_table(spark, output_dir).read())
     report = Table(spark, f"{output_dir}/class_distribution")
     report.replace(sizes)
@@ -107,6 +128,21 @@ def build_features(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     return table.read()
 
 
+def exports_to_features(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Carry every numeric column of a folder of exports into `feature_table`.
+
+    Its rows are returned in a form that does not depend on the headers: the standard measures and
+    ratios, null where no file has them, and all others as the list ``further_measures``.
+    """
+    preprocess_exports(spark, input_dir, output_dir, all_columns=True)
+    rows = build_features(spark, output_dir, output_dir)
+    further = further_column_table(spark, output_dir).read().orderBy("header_name").collect()
+    absent = {*MEASURES, *RATIOS} - set(rows.columns)
+    return rows.withColumns(dict.fromkeys(absent, F.lit(None).cast("double"))).select(
+        *MEASURES, further_measures.as_list(dict(further)), *RATIOS, "label", "split"
+    )
+
+
 def build_class_dictionary(flows: DataFrame, output_dir: str) -> DataFrame:
     """Number the classes of clean flows, store that as ``classes`` and return the stored rows."""
     table = Table(flows.sparkSession, f"{output_dir}/classes")

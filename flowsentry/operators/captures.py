@@ -23,6 +23,7 @@ NUMBER_PATTERN = rf"\A\s*+[+-]?+(?:{_DECIMAL}|(?i:inf|infinity))\s*+\z"
 
 OK = "ok"
 TOO_MANY_CELLS = "too_many_cells"
+_LINE = ("file", "position", "file_name", "text")
 
 
 def _typed_lines(exports: Exports) -> DataFrame:
@@ -53,14 +54,14 @@ def _typed_lines(exports: Exports) -> DataFrame:
 
 
 def supplied_columns(exports: Exports) -> list[str]:
-    """The columns that at least one header names."""
+    """The standard columns that at least one header names."""
     indexes = (
         exports.headers.select(F.posexplode("positions").alias("column", "cell"))
         .where("cell >= 0")
         .agg(F.collect_set("column"))
         .first()[0]
     )
-    return [name for index, name in enumerate(exports.columns) if index in indexes]
+    return [name for index, name in enumerate(FLOW_COLUMNS) if index in indexes]
 
 
 def load_flows(exports: Exports) -> DataFrame:
@@ -75,11 +76,11 @@ def load_flows(exports: Exports) -> DataFrame:
 def overfull_lines(exports: Exports) -> DataFrame:
     """The lines that `load_flows` leaves out, in the form of `line_statuses`."""
     overfull = exports.lines.where(F.size(F.split("text", ",")) > F.col("header_cells"))
-    return overfull.select("file_name", "text", F.lit(TOO_MANY_CELLS).alias("status"))
+    return overfull.select(*_LINE, F.lit(TOO_MANY_CELLS).alias("status"))
 
 
 def line_statuses(exports: Exports) -> DataFrame:
-    """``file_name``, ``text`` and ``status`` of every line: ``ok`` or its first fault."""
+    """Every line's place, ``text`` and ``status``: ``ok`` or its first fault."""
     typed = _typed_lines(exports)
     cell_count = F.size("cells")
     status = (
@@ -91,7 +92,7 @@ def line_statuses(exports: Exports) -> DataFrame:
         .when(F.col("has_junk"), "bad_number")
         .otherwise("incomplete")
     )
-    return select_once(typed, ["file_name", "text"], status.alias("status"))
+    return select_once(typed, _LINE, status.alias("status"))
 
 
 def lines_per_file(exports: Exports) -> DataFrame:

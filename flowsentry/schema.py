@@ -111,9 +111,20 @@ TEST_PREDICTIONS = struct(
     confidence=DoubleType(),
 )
 
+# Recorded calls to the language model. One of the three ids says what a call was about.
+NARRATOR_REPLIES = struct(
+    reply_id=LongType(),
+    request_id=LongType(),
+    body_id=LongType(),
+    detection_id=LongType(),
+    reply=StringType(),
+    failure=StringType(),
+)
+
 INPUT_TABLES = {
     "flows": FLOWS,
     "capture_lines": CAPTURE_LINES,
+    "wide_capture_lines": CAPTURE_LINES,
     "model_features": MODEL_FEATURES,
     "score_requests": SCORE_REQUESTS,
     "request_bodies": REQUEST_BODIES,
@@ -121,4 +132,5 @@ INPUT_TABLES = {
     "audit_log": AUDIT_LOG,
     "training_runs": TRAINING_RUNS,
     "test_predictions": TEST_PREDICTIONS,
+    "narrator_replies": NARRATOR_REPLIES,
 }

@@ -5,20 +5,22 @@ headers differ, while one read per file does not plan for thousands of files. So
 scanned together as plain lines, large ones in parallel pieces, and headers travel as data.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsentry.functions.strict_json import using
 from flowsentry.functions.text import strip_white_space
+from flowsentry.operators import further_measures
 from flowsentry.operators.relational import Lookup
-from flowsentry.sources import files
+from flowsentry.sources import export_lines, files
+from flowsentry.sources.export_lines import ENCODING
 
-ENCODING = "ISO-8859-1"
 SUFFIX = ".csv"
-# More header names than this mean that some files begin with data.
+# More header names than this usually mean that some files begin with data.
 MAX_COLUMNS = 1_000
 
 # The header name of each flow column, in the standard order. One name really occurs twice.
@@ -58,54 +60,48 @@ class Exports:
     ``headers`` has a row for each file with a header: its unique ``file`` key, ``file_name``,
     the ``header`` text, its number of ``header_cells``, whether it has the ``standard_order``,
     and ``positions``: the cell (from 0) of each column, -1 for those it lacks.
-    ``lines`` has the same columns and ``text`` for each non-empty line after a header.
+    ``lines`` has the same columns for each non-empty line after a header, with its ``text`` and a
+    ``position`` that rises within its file.
     """
 
     columns: Mapping[str, str]
     headers: DataFrame
     lines: DataFrame
 
+    @property
+    def further_columns(self) -> dict[str, str]:
+        """The ``columns`` beyond the standard ones."""
+        return {column: name for column, name in self.columns.items() if column not in HEADER_NAMES}
 
-def read_export_folder(spark: SparkSession, folder: str, all_columns: bool = False) -> Exports:
-    """Every ``.csv`` file of a folder, or of the folders that a glob pattern matches.
 
-    With ``all_columns``, header names beyond the standard ones are read as further measures.
-    """
-    if not files.any_match(spark, f"{folder}/*{SUFFIX}"):
+def read_export_folder(
+    spark: SparkSession, folder: str, all_columns: bool = False, max_columns: int = MAX_COLUMNS
+) -> Exports:
+    """Every ``.csv`` file of a folder, or of the folders that a glob pattern matches."""
+    addresses = files.matching(spark, f"{folder}/*{SUFFIX}")
+    if not addresses:
         raise FileNotFoundError(f"There is no {SUFFIX} file in {folder}")
-    standard = read_export_files(spark, [folder])
-    return read_export_files(spark, [folder], _all_columns(standard)) if all_columns else standard
+    return read_export_files(spark, addresses, all_columns, max_columns)
 
 
 def read_export_files(
-    spark: SparkSession, paths: Sequence[str], columns: Mapping[str, str] = HEADER_NAMES
+    spark: SparkSession,
+    addresses: Sequence[str],
+    all_columns: bool = False,
+    max_columns: int = MAX_COLUMNS,
 ) -> Exports:
-    """The ``.csv`` files at ``paths``.
+    """The files at some full addresses.
 
-    As everywhere in Spark, files whose names begin with ``_`` or ``.`` are hidden, and a line of
-    nothing but white space counts as empty.
+    With ``all_columns``, header names beyond the standard ones are read as further measures; more
+    than ``max_columns`` of them are an error.
     """
-
-    def scan(skip_header: bool) -> DataFrame:
-        # With a separator that no line can contain, each line arrives whole in one column.
-        reader = spark.read.schema("text string").options(
-            header=skip_header, sep="\n", quote="", encoding=ENCODING, pathGlobFilter=f"*{SUFFIX}"
-        )
-        return reader.csv(list(paths)).selectExpr(
-            "_metadata.file_path AS file", "_metadata.file_block_start AS piece", "text"
-        )
-
-    escaped_name = F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))
-    first_lines = (
-        scan(skip_header=False)
-        .where("piece = 0")
-        .withColumn("order", F.monotonically_increasing_id())
-        .groupBy("file")
-        .agg(F.min_by("text", "order").alias("header"))
-        .withColumn("file_name", F.url_decode(escaped_name))
-    )
-    headers = Lookup(_describe(first_lines, columns), "file")
-    return Exports(columns, headers.rows, headers.attach_to(scan(skip_header=True).drop("piece")))
+    listed = spark.createDataFrame(pa.table({"file": addresses}))
+    name = F.substring_index("file", "/", -1)
+    first_lines = Lookup(export_lines.first_lines(listed).withColumn("file_name", name), "file").rows
+    further = _further_columns(first_lines, max_columns) if all_columns else {}
+    columns = HEADER_NAMES | further
+    headers = Lookup(_describe(first_lines.drop("header_end", "size"), further), "file")
+    return Exports(columns, headers.rows, headers.attach_to(export_lines.later_lines(first_lines)))
 
 
 def exports_from_lines(capture_lines: DataFrame) -> Exports:
@@ -120,22 +116,21 @@ def exports_from_lines(capture_lines: DataFrame) -> Exports:
         F.min_by("text", "line_no").alias("header"),
         F.min("line_no").alias("header_line_no"),
     )
-    headers = Lookup(_describe(first_lines, HEADER_NAMES), "file")
+    headers = Lookup(_describe(first_lines, {}), "file")
     if headers.is_empty and csv_lines.isEmpty():
         raise FileNotFoundError(f"There is no {SUFFIX} file among the captured lines")
-    lines = headers.attach_to(texts).where("line_no > header_line_no")
-    return Exports(
-        HEADER_NAMES, headers.rows.drop("header_line_no"), lines.drop("line_no", "header_line_no")
-    )
-
+    lines = headers.attach_to(texts).where("line_no > header_line_no").drop("header_line_no")
+    lines = lines.withColumnRenamed("line_no", "position")
+    return Exports(HEADER_NAMES, headers.rows.drop("header_line_no"), lines)
 
-def _header_names() -> Column:
-    return F.transform(F.split("header", ","), strip_white_space)
 
+def _with_names(first_lines: DataFrame) -> DataFrame:
+    """Add the header's ``names``, the standard columns' ``positions`` and ``further_names``.
 
-def _describe(first_lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Work out once per file where its header puts each column."""
-    wanted = list(columns.values())
+    The latter are by cell too. A repeat gets the first suffix ``.1``, ``.2``, ... that is free in
+    its header, and standard and nameless cells are null.
+    """
+    wanted = list(HEADER_NAMES.values())
     earlier_uses = [wanted[:index].count(name) for index, name in enumerate(wanted)]
     names = F.col("names")
     cells = F.sequence(F.lit(0), F.size(names) - 1)
@@ -146,29 +141,42 @@ def _describe(first_lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
             F.get(F.filter(cells, lambda cell: names[cell] == name), skip), F.lit(-1)
         ),
     )
+
+    def add_uniquely(given: Column, name: Column) -> Column:
+        numbered = F.transform(cells, lambda cell: F.concat_ws(".", name, cell + 1))
+        free = F.array_except(numbered, F.concat(names, given))
+        return F.array_append(given, F.when(F.array_contains(given, name), free[0]).otherwise(name))
+
+    further_names = F.transform(
+        F.aggregate(names, F.array().cast("array<string>"), add_uniquely),
+        lambda name, cell: F.when((names[cell] != "") & ~F.array_contains("positions", cell), name),
+    )
     return (
-        first_lines.withColumn("names", _header_names())
-        .withColumns(
-            {
-                "header_cells": F.size(names),
-                "standard_order": names == F.lit(wanted),
-                "positions": positions,
-            }
-        )
-        .drop("names")
+        first_lines.withColumn("names", F.transform(F.split("header", ","), strip_white_space))
+        .withColumn("positions", positions)
+        .withColumn("further_names", further_names)
     )
 
 
-def _all_columns(exports: Exports) -> dict[str, str]:
-    """The standard columns and then, in alphabetical order, one for every other header name."""
-    names = exports.headers.select(F.explode(_header_names())).distinct()
-    found = sorted(name for (name,) in names.limit(MAX_COLUMNS + 1).collect())
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers hold more than {MAX_COLUMNS} different names")
-    columns = dict(HEADER_NAMES)
-    for name in found:
-        column = "_".join(re.findall("[a-z0-9]+", name.lower()))
-        if column and name not in HEADER_NAMES.values():
-            if columns.setdefault(column, name) != name:
-                raise ValueError(f"Both {columns[column]!r} and {name!r} would be column {column}")
-    return columns
+def _describe(first_lines: DataFrame, further: Mapping[str, str]) -> DataFrame:
+    """Work out once per file where its header puts the standard columns and the further ones."""
+    described = {
+        "header_cells": F.size("names"),
+        "standard_order": F.col("names") == F.lit(list(HEADER_NAMES.values())),
+    }
+    if further:
+        wanted = F.lit(list(further.values()))
+
+        def places_in(names: Column) -> Column:
+            return F.transform(wanted, lambda name: (F.array_position(names, name) - 1).cast("int"))
+
+        described["positions"] = F.concat("positions", using(F.col("further_names"), places_in))
+    return _with_names(first_lines).withColumns(described).drop("names", "further_names")
+
+
+def _further_columns(first_lines: DataFrame, max_columns: int) -> dict[str, str]:
+    names = _with_names(first_lines).select(F.explode("further_names")).dropna().distinct()
+    found = [name for (name,) in names.limit(max_columns + 1).collect()]
+    if len(found) > max_columns:
+        raise ValueError(f"The headers hold more than {max_columns} further names")
+    return further_measures.column_names(found)

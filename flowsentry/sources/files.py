@@ -1,9 +1,12 @@
 """File operations on whatever file system Spark is set up for (local, HDFS, object stores)."""
 
 import re
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -19,10 +22,31 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob pattern matches anything."""
-    system, location = locate(spark, pattern)
-    return bool(system.globStatus(location))
+def address(spark: SparkSession, path: str) -> str:
+    """The full address of a file or folder that exists, with any mount table resolved."""
+    system, location = locate(spark, path)
+    return system.resolvePath(system.makeQualified(location)).toString()
+
+
+def in_arrow(full_address: str) -> tuple[FileSystem, str]:
+    """The Arrow file system and path for an `address`. Tasks can use these, unlike Hadoop's."""
+    # Hadoop leaves addresses unquoted and has a scheme of its own for S3.
+    return FileSystem.from_uri(quote(full_address, safe=":/@").replace("s3a://", "s3://", 1))
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted addresses of the files that a glob pattern matches, hidden ones included."""
+    folders, _, name_pattern = pattern.rpartition("/")
+    system, location = locate(spark, folders)
+    found = []
+    for status in system.globStatus(location) or []:
+        if status.isDirectory():
+            # Arrow lists a folder in one call, where Hadoop's objects cost several per file.
+            folder = system.resolvePath(status.getPath()).toString()
+            lister, path = in_arrow(folder)
+            names = [info.base_name for info in lister.get_file_info(FileSelector(path)) if info.is_file]
+            found += [f"{folder}/{name}" for name in names if fnmatchcase(name, name_pattern)]
+    return sorted(found)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,55 +1,106 @@
 """Keeping the clean flow table up to date while CSV exports arrive."""
 
+import logging
+from collections.abc import Sequence
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructType
+from pyspark.sql.types import LongType, StringType
 
-from flowsentry.operators import captures, cleaning
+from flowsentry.operators import captures, cleaning, further_measures
+from flowsentry.operators.further_measures import LIST
 from flowsentry.schema import FLOW_COLUMNS, struct
+from flowsentry.sources import files
 from flowsentry.sources.daily_tables import DailyTable
 from flowsentry.sources.exports import SUFFIX, read_export_files
-from flowsentry.sources.files import escape_glob
+from flowsentry.sources.ingested_flows import IngestedFlows
 from flowsentry.sources.inputs import FILES_PER_BATCH, file_stream_reader
 from flowsentry.sources.scratch import staged
 from flowsentry.streaming.base import StreamJob
 
+log = logging.getLogger(__name__)
+
 _FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-_STORED = StructType([*captures.LOADED_FLOWS, *struct(flow_date=DateType())])
+_FILE_BUCKETS = 16
+_TAKEN = struct(file=StringType(), bucket=LongType())
+_SET_ASIDE = struct(
+    file=StringType(),
+    position=LongType(),
+    file_name=StringType(),
+    text=StringType(),
+    status=StringType(),
+    bucket=LongType(),
+)
 
 
 def arriving_exports(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A stream of the ``path`` of each export that appears, whole, in a folder."""
-    reader = file_stream_reader(spark, _FILE_LISTING, files_per_batch)
-    return reader.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("path")
+    """A stream of the ``path`` of each export that appears, whole, in a folder.
 
-
-def _flow_date() -> Column:
-    """The day of a day-first time text. All unreadable times share one day."""
-    day = F.regexp_extract("flow_ts", r"^(\d\d?/\d\d?/[12]\d{3})\b", 1)
-    return F.coalesce(F.try_to_date(day, "d/M/yyyy"), F.expr("DATE '1970-01-01'"))
+    Spark does not report files whose names begin with ``_`` or ``.``, so every batch also has one
+    row with the ``pattern`` under which the job looks for these itself.
+    """
+    reader = file_stream_reader(spark, _FILE_LISTING, files_per_batch)
+    reported = reader.load(folder, "binaryFile", pathGlobFilter=f"*{SUFFIX}").select("path")
+    each_batch = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    unreported = each_batch.select(F.lit(f"{folder}/[_.]*{SUFFIX}").alias("pattern"))
+    return reported.unionByName(unreported, allowMissingColumns=True)
 
 
 class ExportIngest(StreamJob):
     """Adds the complete flows of each new export, unless any earlier one had them.
 
-    Labels are stored as written, because they tell flows apart, and are folded on reading.
+    Lines with too many cells go to ``quarantined_lines``. With ``all_columns``, a flow needs the
+    columns that some export supplied, further ones included, rather than the standard ones.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, all_columns: bool = False) -> None:
         super().__init__(spark, folder)
-        keys = list(dict.fromkeys(["flow_ts", *FLOW_COLUMNS]))
-        self.table = DailyTable(spark, f"{folder}/flows", _STORED, keys)
+        self.all_columns = all_columns
+        self.flows = IngestedFlows(spark, f"{folder}/flows")
+        self.quarantine = DailyTable(
+            spark, f"{folder}/quarantined_lines", _SET_ASIDE, ["file", "position"]
+        )
+        self._taken = DailyTable(spark, f"{folder}/unreported_files", _TAKEN, ["file"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [escape_glob(row.path) for row in batch.collect()]  # At most files_per_batch.
-        if not paths:
-            return
-        loaded = captures.load_flows(read_export_files(self.spark, paths)).drop("file_name")
-        flows = cleaning.drop_incomplete(loaded).distinct().withColumn("flow_date", _flow_date())
-        with staged(flows) as arrived:
-            self.table.append_new(arrived)
+        rows = batch.collect()  # At most files_per_batch, and the pattern.
+        unreported = self._not_taken({row.pattern for row in rows if row.pattern})
+        reported = [files.address(self.spark, row.path) for row in rows if row.path]
+        for addresses in batched([*reported, *unreported], FILES_PER_BATCH):
+            self._ingest(addresses)
+        if unreported:
+            self._taken.append_new(self._ledger_rows(unreported))
 
     def result(self) -> DataFrame:
-        return cleaning.fold_labels(self.table.read().drop("flow_date"))
+        every_column = self.spark.createDataFrame([], captures.LOADED_FLOWS).limit(0)
+        flows = cleaning.fold_labels(every_column.unionByName(self.flows.read(), True))
+        return flows.select(*FLOW_COLUMNS[:-1], *[LIST] * self.all_columns, "label")
+
+    def _ingest(self, addresses: Sequence[str]) -> None:
+        exports = read_export_files(self.spark, addresses, self.all_columns)
+        with staged(captures.overfull_lines(exports).withColumn("bucket", _bucket())) as overfull:
+            self.quarantine.append_new(overfull)
+            log.info("Set aside %d lines with too many cells", overfull.count())
+        standard = captures.supplied_columns(exports) if self.all_columns else FLOW_COLUMNS
+        listed = further_measures.as_list(exports.further_columns)
+        with staged(captures.load_flows(exports).select(*FLOW_COLUMNS, listed)) as loaded:
+            names = loaded.select(F.explode(F.col(LIST)["feature"])).distinct().collect()
+            self.flows.merge(loaded, standard, [name for (name,) in names])
+
+    def _not_taken(self, patterns: set[str]) -> list[str]:
+        found = [address for pattern in patterns for address in files.matching(self.spark, pattern)]
+        if not found:
+            return []
+        return [row.file for row in self._taken.compare(self._ledger_rows(found)).new.collect()]
+
+    def _ledger_rows(self, addresses: Sequence[str]) -> DataFrame:
+        listed = self.spark.createDataFrame(pa.table({"file": addresses}))
+        return listed.withColumn("bucket", _bucket())
+
+
+def _bucket() -> Column:
+    return F.crc32("file") % _FILE_BUCKETS

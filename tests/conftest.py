@@ -42,14 +42,20 @@ def setting(spark):
         spark.conf.set(key, value)
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -60,7 +66,8 @@ def odd_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     tables = dict.fromkeys(INPUT_TABLES, []) | odd_tables.MODEL
-    tables["capture_lines"] = odd_tables.archive({"idle.csv": odd_tables.EXPORTS["idle.csv"]})
+    idle = odd_tables.archive({"idle.csv": odd_tables.EXPORTS["idle.csv"]})
+    tables |= {"capture_lines": idle, "wide_capture_lines": idle}
     return write_tables(tmp_path_factory.mktemp("empty"), tables)
 
 

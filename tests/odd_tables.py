@@ -75,12 +75,31 @@ EXPORTS = {
         _label_first(export_line(11, label="DoS Hulk")) + ",7,",
     ],
     "narrow.csv": ["Flow Duration,Fwd Header Length,Label", "5,20,Bot"],
+    "_night.csv": [HEADER, export_line(14), " \t", export_line(15, flow_ts="2026-03-08T02:30")],
+    ".spool.csv": ["", HEADER, export_line(16), export_line(1)],
     "idle.csv": [HEADER],
     "empty.csv": [""],
     "unfinished.csv.tmp": [HEADER, export_line(12)],
     "upper.CSV": [HEADER, export_line(13)],
 }
 
+_FURTHER = "Idle Max,IDLE MAX,Idle Max,tcp.mss (\xb5),Protocol"
+WIDE_EXPORTS = {
+    "basic.csv": [HEADER, export_line(1)],
+    "wide.csv": [
+        f"{HEADER},{_FURTHER},Site,",
+        *(f"{export_line(2)},{idle},2,3,4,6,north,9" for idle in ("1", "1.0", "5", "inf", "x", "")),
+        f"{export_line(3, label='DoS Hulk')},-0,2,3,4,6,north,9",
+        f"{export_line(4)},1,2,3,4,6,north,9,9",
+    ],
+    "_moved.csv": [
+        f" tcp.mss (\xb5) ,Idle Max.1,{HEADER},Protocol,IDLE MAX,Idle Max,Spare",
+        f"4,3,{export_line(3, label='DoS Hulk')},6,2,0,inf",
+        f"4,3,{export_line(3, label='DDoS')},6,2,0,",
+    ],
+    "later.csv.tmp": [f"{HEADER},Queue", f"{export_line(5)},1"],
+}
+
 
 def archive(exports: dict[str, list[str]]) -> list[dict]:
     """Files as rows of ``capture_lines``, out of order and with gaps in the line numbers."""
@@ -193,6 +212,17 @@ AUDIT_LOG = [
     audit_row(26, prediction="Bot", logged_at=at(400.03125), technique_id="", confidence=0.03125),
 ]
 
+_CALLS = [
+    *((1, "First.", None), (1, " Second. ", None)),
+    *((2, "Early.", None), (2, None, "timed out")),
+    *((13, "", None), (14, None, None), (15, " ", None), (999, None, "unknown id")),
+]
+NARRATOR_REPLIES = [
+    {"reply_id": 3 * turn + offset, kind: number, "reply": reply, "failure": failure}
+    for offset, kind in enumerate(("request_id", "body_id", "detection_id"))
+    for turn, (number, reply, failure) in reversed(list(enumerate(_CALLS)))
+]
+
 TRAINING_RUNS = [
     {"run_id": run, "run_name": "trees", "data_version": version, "started_at": at(run)}
     for run, version in enumerate(("a", "a", "a", "a", "b", None, None), 1)
@@ -220,10 +250,12 @@ TEST_PREDICTIONS = [
 TABLES = MODEL | {
     "flows": FLOWS,
     "capture_lines": archive(EXPORTS),
+    "wide_capture_lines": archive(WIDE_EXPORTS),
     "score_requests": SCORE_REQUESTS,
     "request_bodies": REQUEST_BODIES,
     "detections": DETECTIONS,
     "audit_log": AUDIT_LOG,
     "training_runs": TRAINING_RUNS,
     "test_predictions": TEST_PREDICTIONS,
+    "narrator_replies": NARRATOR_REPLIES,
 }

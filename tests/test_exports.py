@@ -7,8 +7,9 @@ import pytest
 from flowsentry.jobs import preparation
 from flowsentry.operators import captures
 from flowsentry.sources.exports import exports_from_lines, read_export_folder
+from flowsentry.streaming.ingest import ExportIngest, arriving_exports
 from tests.comparing import assert_same_rows, rows_of
-from tests.odd_tables import EXPORTS, HEADER, archive, export_line
+from tests.odd_tables import EXPORTS, HEADER, WIDE_EXPORTS, archive, export_line
 from tests.rows import FEATURES, frame, write_exports
 
 
@@ -21,6 +22,13 @@ def test_a_folder_reads_like_its_archive(spark, setting, tmp_path, piece_bytes):
         assert_same_rows(rows_of(operator(folder)), rows_of(operator(archived)))
 
 
+def test_hidden_files_and_lines_of_white_space_are_loaded(spark, tmp_path):
+    exports = {"_a.csv": [HEADER, export_line(1), " "], ".b.csv": [HEADER, export_line(2), ""]}
+    loaded = captures.load_flows(read_export_folder(spark, write_exports(tmp_path, exports)))
+    expected = {("_a.csv", "flow-1"), ("_a.csv", " "), (".b.csv", "flow-2")}
+    assert set(map(tuple, loaded["file_name", "flow_id"].collect())) == expected
+
+
 def test_no_csv_file_is_an_error(spark, tmp_path):
     others = {"notes.txt": [HEADER]}
     with pytest.raises(FileNotFoundError, match="no .csv file"):
@@ -53,10 +61,12 @@ def test_preprocessing_ignores_layout_and_replaces_earlier_tables(spark, tmp_pat
 
     lines = [export_line(n, label="BENIGN" if n % 4 else "DoS Hulk") for n in range(20)]
     with caplog.at_level(logging.INFO, "flowsentry"):
-        first = preprocess("one", {"a.csv": [HEADER, *lines, *lines[:3], ",,,"]})
+        first = preprocess("one", {"a.csv": [HEADER, *lines, *lines[:3], ",,,", "," * 25]})
+    assert "Set aside 1 lines with too many cells" in caplog.text
     assert "Loaded 24 rows, dropped 3 duplicates and 1 incomplete rows" in caplog.text
     halves = {"a.csv": list(map(mirrored, [HEADER, *lines[8:]])), "b.csv": [HEADER, *lines[:12]]}
     assert_same_rows(preprocess("two", halves), first)
+    assert spark.read.parquet(f"{tmp_path}/flows").count() == len(first)
 
 
 def test_absent_columns_are_ignored_and_further_ones_can_become_features(spark, tmp_path):
@@ -74,6 +84,56 @@ def test_absent_columns_are_ignored_and_further_ones_can_become_features(spark,
     assert features(True) == [*FEATURES[1:3], "down_up_ratio", "idle_max", "fwd_bwd_ratio"]
 
 
+def further_values(flows):
+    """Each flow's duration, class and further values, once their names have been checked."""
+    rows = flows.collect()
+    names = ["IDLE MAX", "Idle Max", "Idle Max.1", "Protocol.1", "tcp.mss (\xb5)"]
+    assert all([name for name, _ in row.further_measures] == names for row in rows)
+    return sorted((r.flow_duration, r.label, *(v for _, v in r.further_measures)) for r in rows)
+
+
+WIDE_FLOWS = [
+    (2, "BENIGN", 2, 1, 3, 6, 4),
+    (2, "BENIGN", 2, 5, 3, 6, 4),
+    *[(3, "DDoS", 2, 0, 3, 6, 4)] * 2,
+]
+
+
+def test_every_numeric_column_becomes_a_feature_of_its_own(spark, tmp_path, caplog):
+    folder = write_exports(tmp_path / "in", WIDE_EXPORTS)
+    with caplog.at_level(logging.INFO, "flowsentry"):
+        flows = preparation.exports_to_features(spark, folder, str(tmp_path))
+    assert further_values(flows) == WIDE_FLOWS
+    assert "Ignored 2 columns: Site, Spare" in caplog.text
+    listed = preparation.feature_list_table(spark, str(tmp_path)).read().orderBy("feature_pos")
+    further = ["idle_max", "idle_max_2", "idle_max_1", "protocol_1", "tcp_mss"]
+    assert [row.feature for row in listed.collect()] == [*FEATURES[:17], *further, *FEATURES[17:]]
+    with pytest.raises(ValueError, match="more than 6 further names"):
+        read_export_folder(spark, folder, all_columns=True, max_columns=6)
+
+
+def test_a_stream_takes_up_columns_that_appear_later(spark, tmp_path):
+    def deliver(name):
+        inbox = write_exports(tmp_path / "in", {name: WIDE_EXPORTS[name]})
+        job = ExportIngest(spark, f"{tmp_path}/job", all_columns=True)
+        return job.catch_up(arriving_exports(spark, inbox)), job.quarantine.read().count()
+
+    flows, set_aside = deliver("basic.csv")
+    assert (flows["flow_id", "further_measures"].collect(), set_aside) == ([("flow-1", [])], 0)
+    deliver("wide.csv")
+    flows, set_aside = deliver("_moved.csv")
+    assert (further_values(flows), set_aside) == (WIDE_FLOWS, 1)
+
+
+def test_flows_are_stored_by_day_or_else_spread_by_hash(spark, tmp_path):
+    times = ["9/3/2026 02:30", "2026-03-10T02:30", *["noon"] * 40]
+    lines = [export_line(n, flow_ts=time) for n, time in enumerate(times)]
+    job = ExportIngest(spark, f"{tmp_path}/job")
+    job.catch_up(arriving_exports(spark, write_exports(tmp_path / "in", {"a.csv": [HEADER, *lines]})))
+    first, second, *undated = job.flows.table.partitions()
+    assert (first, second) == ("2026-03-09", "2026-03-10") and len(undated) > 20
+
+
 def test_web_attacks_can_be_folded_whatever_their_dash(spark, tmp_path):
     lines = [export_line(n, label=f"Web Attack {dash} XSS") for n, dash in enumerate("-\x96?")]
     folder = write_exports(tmp_path / "in", {"a.csv": [HEADER, *lines]})

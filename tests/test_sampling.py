@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 from statistics import correlation
 
 import pytest
@@ -56,6 +57,20 @@ def test_sorting_one_bucket_chooses_like_sorting_the_whole_group(skewed, bucket_
     assert_same_rows(rows_of(chosen.select(expected.columns)), rows_of(expected))
 
 
+@pytest.mark.parametrize("quota", [0, 1, 130, 200])
+def test_a_quota_can_end_among_copies_of_one_row(spark, quota):
+    drawn = sampling.with_draws(frame(spark, "flows", [flow(1)] * 200))
+    marked = sampling.choose_exactly(drawn, F.col("label"), lambda it: it.withColumn("quota", F.lit(quota)))
+    assert Counter(row.chosen for row in marked.collect()) == Counter({True: quota, False: 200 - quota})
+
+
+def test_the_split_job_leaves_no_staged_copy(spark, skewed, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("staged-*"))
+    preparation.clean_and_split(skewed, str(tmp_path))
+    assert set(shared.glob("staged-*")) == before
+
+
 def test_the_stable_split_is_near_a_fifth_and_never_moves_a_flow(spark, sample_dir):
     split = flows.stratified_split_approx(spark, sample_dir)
     for _, train_rows, test_rows in sampling.split_sizes(split).collect():
