@@ -1,16 +1,22 @@
 """Scoring with a saved model, and recording what was decided."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flowsentry.functions.labels import needs_narrative
 from flowsentry.functions.numbers import is_complete
 from flowsentry.functions.pseudonyms import pseudonym
+from flowsentry.models.trees import TreeEnsemble
 from flowsentry.operators import decisions, detections, narratives, requests
 from flowsentry.operators.features import add_ratios, feature_names
+from flowsentry.operators.narratives import Narration
 from flowsentry.operators.scoring import classify
+from flowsentry.sources.answers import Answers, day_of
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
 from flowsentry.sources.model_store import load_feature_list, load_model
@@ -27,43 +33,52 @@ class ArchiveScores(NamedTuple):
     unscored_flows: int
 
 
-def _decide_and_audit(
-    batch: DataFrame, model_dir: str, audit_dir: str, output_dir: str
-) -> DataFrame:
-    """The decisions on a batch, once they are in the audit log and their prompts are stored."""
-    spark, key = batch.sparkSession, "request_id"
-    model = load_model(spark, model_dir)
-    with staged(requests.checked_requests(batch, model.features)) as checked:
-        Quarantine(spark, f"{output_dir}/quarantine").add(requests.refused(checked, key), key)
-        decided = stage(requests.decide(checked, model, key))
-    AuditLog(spark, audit_dir).append(decided, key)
-    Table(spark, f"{output_dir}/prompts").replace(decisions.analyst_prompts(decided, key))
-    return decided
+@contextmanager
+def audited_decisions(
+    checked: DataFrame, model: TreeEnsemble, audit: AuditLog, quarantine: Quarantine, id_column: str
+) -> Iterator[DataFrame]:
+    """The decisions on distinct, staged requests, once the log and the quarantine have theirs."""
+    quarantine.add(requests.refused(checked, id_column), id_column)
+    with staged(requests.decide(checked, model, id_column)) as decided:
+        audit.append(decided, id_column)
+        yield decided
 
 
-def serve_requests(batch: DataFrame, model_dir: str, audit_dir: str, output_dir: str) -> DataFrame:
-    """Classify, explain and audit a batch of parsed requests; return the responses.
+def respond(decided: DataFrame, answers: Answers, narration: Narration | None) -> DataFrame:
+    """Store the prompts for staged decisions, and return the responses that are still to be stored.
 
-    ``responses`` (JSON lines), ``prompts`` and ``quarantine`` go to ``output_dir``. The audit rows
-    are written first, so no answer is given without a record, and a rerun adds none.
+    Given a ``narration``, the response to a threat also has its ``prompt`` and ``narrative``.
     """
-    decided = _decide_and_audit(batch, model_dir, audit_dir, output_dir)
-    return write_responses(decisions.responses(decided, "request_id"), output_dir)
+    key = answers.id_column
+    prompts = decisions.analyst_prompts(decided, key, day_of())
+    answers.add_prompts(prompts)
+    responses = decisions.responses(decided, key, day_of())
+    if narration is None:
+        return responses
+    return responses.join(answers.add_narratives(prompts, narration).drop("answered"), key, "left")
 
 
-def serve_with_narratives(
+def serve_requests(
     batch: DataFrame,
     model_dir: str,
     audit_dir: str,
     output_dir: str,
-    narrator: narratives.Narrator | None,
+    narration: Narration | None = None,
 ) -> DataFrame:
-    """Like `serve_requests`, but the response to each threat waits for its ``narrative``."""
-    key = "request_id"
-    decided = _decide_and_audit(batch, model_dir, audit_dir, output_dir)
-    prompts = Table(batch.sparkSession, f"{output_dir}/prompts").read()
-    written = write_narratives(prompts, key, narrator, output_dir).select(key, "narrative")
-    return write_responses(decisions.responses(decided, key).join(written, key, "left"), output_dir)
+    """Classify, explain and audit a batch of parsed requests; return all responses so far.
+
+    `Answers` and the ``quarantine`` go to ``output_dir``, beside those of earlier batches. The
+    audit rows are written first, so no answer is given without a record, and a rerun adds none.
+    """
+    spark, key = batch.sparkSession, "request_id"
+    model, answers = load_model(spark, model_dir), Answers(spark, output_dir, key)
+    audit, quarantine = AuditLog(spark, audit_dir), Quarantine(spark, f"{output_dir}/quarantine")
+    with (
+        staged(requests.checked_requests(batch, model.features)) as checked,
+        audited_decisions(checked, model, audit, quarantine, key) as decided,
+    ):
+        answers.add_responses(respond(decided, answers, narration))
+    return answers.responses()
 
 
 def validate_bodies(bodies: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
@@ -76,11 +91,11 @@ def validate_bodies(bodies: DataFrame, model_dir: str, output_dir: str) -> DataF
     return verdicts.drop("received_at")
 
 
-def write_responses(responses: DataFrame, output_dir: str) -> DataFrame:
-    """Write each response as a JSON line, and return the responses as written."""
-    table = Table(responses.sparkSession, f"{output_dir}/responses", file_format="json")
-    table.replace(responses)
-    return table.read()
+def answer_detections(batch: DataFrame, output_dir: str) -> DataFrame:
+    """Add the response to each of other services' detections; return all responses so far."""
+    answers = Answers(batch.sparkSession, output_dir, detections.ID)
+    answers.add_responses(decisions.responses(detections.to_decisions(batch), detections.ID, day_of()))
+    return answers.responses()
 
 
 def classify_requests(batch: DataFrame, model_dir: str, output_dir: str) -> DataFrame:
@@ -124,26 +139,27 @@ def audit_detections(batch: DataFrame, audit: AuditLog, quarantine: Quarantine)
         audit.append(decided, detections.ID)
 
 
-def write_narratives(
-    prompts: DataFrame,
-    id_column: str,
-    narrator: narratives.Narrator | None,
-    output_dir: str,
-    required_only: bool = False,
+def narrate_threats(
+    batch: DataFrame, narration: Narration, answers: Answers, required_only: bool = False
 ) -> DataFrame:
-    """Store a briefing for each row of `decisions.analyst_prompts`, and return the stored rows.
+    """Store a briefing for each threat among some detections; return all briefings so far.
 
     A rerun keeps the answers that it has and asks again only where the model was unavailable.
     ``required_only`` skips the threats whose confidence does not call for a narrative.
     """
-    table = Table(prompts.sparkSession, f"{output_dir}/narratives")
-    wanted = prompts.where("narrative_required") if required_only else prompts
-    wanted = wanted.select(id_column, "prompt")
-    if table.exists():
-        known = wanted.join(table.read().where("answered"), wanted.columns, "left")
-        open_prompts = known.where("answered IS NULL").select(*wanted.columns)
-        rows = known.where("answered").unionByName(narratives.narrate(open_prompts, narrator))
-    else:
-        rows = narratives.narrate(wanted, narrator)
-    table.replace(rows)
+    threats = detections.to_decisions(detections.only_threats(batch))
+    prompts = decisions.analyst_prompts(threats, detections.ID, day_of())
+    answers.add_narratives(prompts.where("narrative_required") if required_only else prompts, narration)
+    return answers.narratives()
+
+
+def queue_missing_narratives(batch: DataFrame, replies: DataFrame, output_dir: str) -> DataFrame:
+    """Store, as ``narrative_backlog``, the threats that are due a narrative and have none."""
+    due = detections.only_threats(batch).where(needs_narrative(F.col("confidence")))
+    verdict = ("detected_at", "prediction", "confidence")
+    threats = detections.to_decisions(due).withColumnRenamed("logged_at", "detected_at")
+    prompts = decisions.analyst_prompts(threats, detections.ID, *verdict)
+    missing = narratives.backlog(prompts, replies, detections.ID)
+    table = Table(batch.sparkSession, f"{output_dir}/narrative_backlog", kept_generations=1)
+    table.replace(missing.select(detections.ID, *verdict, "reason", "calls", "failure", "prompt"))
     return table.read()

@@ -47,7 +47,7 @@ def with_technique(rows: DataFrame) -> DataFrame:
     return rows.withColumn("technique", technique_of(F.col("prediction")))
 
 
-def responses(decisions: DataFrame, id_column: str) -> DataFrame:
+def responses(decisions: DataFrame, id_column: str, *keep: Column | str) -> DataFrame:
     """The nested answer for each decision, or only its ``error`` if it has no verdict."""
     answer = {
         "prediction": F.col("prediction"),
@@ -61,24 +61,26 @@ def responses(decisions: DataFrame, id_column: str) -> DataFrame:
         id_column,
         *(F.when(answered, value).alias(name) for name, value in answer.items()),
         verdict_error().alias("error"),
+        *keep,
     )
 
 
-def analyst_prompts(decisions: DataFrame, id_column: str) -> DataFrame:
+def analyst_prompts(decisions: DataFrame, id_column: str, *keep: Column | str) -> DataFrame:
     """For each threat, the prompt for its briefing and the texts that went into it."""
     prediction, confidence = F.col("prediction"), F.col("confidence")
     named = F.expr("technique.technique_name || ' (' || technique.technique_id || ')'")
     texts = with_technique(decisions.where(has_verdict() & is_threat(prediction))).select(
         id_column,
-        "prediction",
+        prediction.alias("predicted"),
         F.coalesce(named, F.lit(UNKNOWN)).alias("technique_text"),
         F.coalesce("technique.tactic", F.lit(UNKNOWN)).alias("tactic_text"),
         fixed_text(confidence, 2).alias("confidence_text"),
         feature_lines(F.col("top_features")).alias("feature_lines"),
         needs_narrative(confidence).alias("narrative_required"),
+        *keep,
     )
-    fields = ("prediction", "confidence_text", "technique_text", "tactic_text", "feature_lines")
-    return texts.withColumn("prompt", F.format_string(BRIEFING_PROMPT, *fields)).drop("prediction")
+    fields = ("predicted", "confidence_text", "technique_text", "tactic_text", "feature_lines")
+    return texts.withColumn("prompt", F.format_string(BRIEFING_PROMPT, *fields)).drop("predicted")
 
 
 def with_feed_line(rows: DataFrame, id_column: str) -> DataFrame:

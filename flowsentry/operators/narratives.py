@@ -6,6 +6,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,9 @@ CALLS_PER_TASK = 4
 
 # Turns a prompt into text, or raises. It is pickled and called on the executors.
 Narrator = Callable[[str], str]
+# Adds the columns of ``OUTCOME`` to rows that have a ``prompt``.
+Narration = Callable[[DataFrame], DataFrame]
+OUTCOME = struct(narrative=StringType(), answered=BooleanType())
 
 
 @dataclass(frozen=True)
@@ -52,32 +56,30 @@ def configured_narrator(spark: SparkSession) -> Narrator | None:
 
 @dataclass
 class GuardedNarrator:
-    """Turns failures into text, and leaves a server alone for a while once it keeps failing.
+    """Turns failures into text, and slows down while a server keeps failing.
 
-    Without the pause, an outage would cost one timeout for every threat.
+    Every prompt gets its own call. After ``patience`` failures in a row each call waits first,
+    twice as long as the one before, up to ``max_wait_seconds``.
     """
 
     narrator: Narrator
     patience: int = 20
-    pause_seconds: float = 60.0
+    max_wait_seconds: float = 2.0
     _failures: int = 0
-    _paused_until: float = 0.0
-    _last_error: str = ""
+    _wait_seconds: float = 0.0
 
     def __call__(self, prompt: str) -> tuple[str, bool]:
         """The narrative, and whether it is the model's."""
-        if time.monotonic() >= self._paused_until:
-            try:
-                text = self.narrator(prompt).strip()
-            except Exception as error:  # Whatever the client raises must not cost the other rows.
-                self._last_error = f"{type(error).__name__}: {error}"
-                self._failures += 1
-                if self._failures >= self.patience:
-                    self._paused_until = time.monotonic() + self.pause_seconds
-            else:
-                self._failures = 0
-                return text, True
-        return UNAVAILABLE + self._last_error, False
+        if self._failures >= self.patience:
+            self._wait_seconds = min(2 * self._wait_seconds or 0.05, self.max_wait_seconds)
+            time.sleep(self._wait_seconds)
+        try:
+            text = self.narrator(prompt).strip()
+        except Exception as error:  # Whatever the client raises must not cost the other rows.
+            self._failures += 1
+            return f"{UNAVAILABLE}{type(error).__name__}: {error}", False
+        self._failures, self._wait_seconds = 0, 0.0
+        return text, True
 
 
 def narrate(prompts: DataFrame, narrator: Narrator | None) -> DataFrame:
@@ -100,5 +102,52 @@ def narrate(prompts: DataFrame, narrator: Narrator | None) -> DataFrame:
                 with_text = batch.append_column("narrative", pa.array(texts))
                 yield with_text.append_column("answered", pa.array(answered))
 
-    added = struct(narrative=StringType(), answered=BooleanType())
-    return prompts.repartition(tasks).mapInArrow(ask, StructType([*prompts.schema, *added]))
+    return prompts.repartition(tasks).mapInArrow(ask, StructType([*prompts.schema, *OUTCOME]))
+
+
+def asking(narrator: Narrator | None) -> Narration:
+    """Narratives from a language model."""
+    return partial(narrate, narrator=narrator)
+
+
+def replaying(replies: DataFrame, id_column: str) -> Narration:
+    """Narratives from recorded calls, for where no model can be reached. An id's last call counts."""
+
+    def look_up(prompts: DataFrame) -> DataFrame:
+        failure = F.when(F.col("calls").isNull(), "no call was recorded").otherwise(F.col("failure"))
+        narrative = F.coalesce("reply", F.concat_ws("", F.lit(UNAVAILABLE), failure))
+        return prompts.join(last_calls(replies, id_column), id_column, "left").select(
+            *prompts.columns, narrative.alias("narrative"), F.isnotnull("reply").alias("answered")
+        )
+
+    return look_up
+
+
+def configured_or_recorded(replies: DataFrame, id_column: str) -> Narration:
+    """The configured language model if there is one, else the recorded calls."""
+    narrator = configured_narrator(replies.sparkSession)
+    return asking(narrator) if narrator else replaying(replies, id_column)
+
+
+def last_calls(replies: DataFrame, id_column: str) -> DataFrame:
+    """For each id: its number of ``calls``, and the ``reply`` and ``failure`` of the last."""
+    last = F.max(F.struct("reply_id", "reply", "failure")).alias("last")
+    by_id = replies.where(F.col(id_column).isNotNull()).groupBy(id_column)
+    return by_id.agg(F.count("*").alias("calls"), last).select(
+        id_column, "calls", "last.reply", "last.failure"
+    )
+
+
+def backlog(due: DataFrame, replies: DataFrame, id_column: str) -> DataFrame:
+    """The ``due`` rows whose last call gave no text, with a ``reason``, ``calls`` and ``failure``."""
+    # Only whether a reply is null or empty matters here, so its text is not shuffled.
+    outcomes = last_calls(replies.withColumn("reply", F.octet_length("reply")), id_column)
+    reason = (
+        F.when(F.col("calls").isNull(), "never_asked")
+        .when(F.col("reply").isNull(), "failed")
+        .when(F.col("reply") == 0, "empty")
+    )
+    judged = due.join(outcomes, id_column, "left").select(
+        *due.columns, reason.alias("reason"), F.zeroifnull("calls").alias("calls"), "failure"
+    )
+    return judged.where(F.col("reason").isNotNull())

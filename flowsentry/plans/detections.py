@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from flowsentry.jobs import serving
 from flowsentry.operators import decisions, detections, history
 from flowsentry.operators.detections import ID
-from flowsentry.operators.narratives import configured_narrator
+from flowsentry.operators.narratives import configured_or_recorded
 from flowsentry.schema import AUDIT_LOG
+from flowsentry.sources.answers import Answers
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
 from flowsentry.sources.inputs import read_input, stream_input
@@ -20,6 +21,10 @@ def _detections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "detections")
 
 
+def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "narrator_replies", empty_if_absent=True)
+
+
 def top_features_per_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five features that weigh most in each detection."""
     return detections.top_feature_rows(_detections(spark, data_dir))
@@ -52,15 +57,22 @@ def analyst_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threat_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each threat's briefing from the configured language model, or why it was unavailable."""
-    prompts, folder = analyst_prompts(spark, data_dir), scratch_folder(spark, "narratives")
-    return serving.write_narratives(prompts, ID, configured_narrator(spark), folder)
+    """Each threat's briefing, or why there is none, from the model or else ``narrator_replies``."""
+    narration = configured_or_recorded(_replies(spark, data_dir), ID)
+    answers = Answers(spark, scratch_folder(spark, "narratives"), ID)
+    return serving.narrate_threats(_detections(spark, data_dir), narration, answers)
+
+
+def narrative_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confident threats that ``narrator_replies`` leaves without a narrative, to ask again."""
+    batch, replies = _detections(spark, data_dir), _replies(spark, data_dir)
+    return serving.queue_missing_narratives(batch, replies, scratch_folder(spark, "backlog"))
 
 
 def detection_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested answer to each detection, or its error, as written to JSON lines."""
-    answers = decisions.responses(detections.to_decisions(_detections(spark, data_dir)), ID)
-    return serving.write_responses(answers, scratch_folder(spark, "responses"))
+    folder = scratch_folder(spark, "responses")
+    return serving.answer_detections(_detections(spark, data_dir), folder)
 
 
 def detection_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

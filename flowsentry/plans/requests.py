@@ -4,18 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsentry.jobs import serving
 from flowsentry.operators import requests
-from flowsentry.operators.narratives import configured_narrator
+from flowsentry.operators.narratives import Narration, configured_or_recorded
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.inputs import read_input, stream_input
 from flowsentry.sources.model_store import load_feature_list, load_model
 from flowsentry.sources.scratch import scratch_folder
-from flowsentry.streaming.auditing import ScoringService
+from flowsentry.streaming.auditing import AnsweringService, ScoringService
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "score_requests")
 
 
+def _narration(spark: SparkSession, data_dir: str, id_column: str) -> Narration:
+    replies = read_input(spark, data_dir, "narrator_replies", empty_if_absent=True)
+    return configured_or_recorded(replies, id_column)
+
+
 def request_body_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw JSON request is usable or why not; the rejected are quarantined."""
     bodies = read_input(spark, data_dir, "request_bodies")
@@ -59,9 +64,9 @@ def score_and_audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrated_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The service's whole answer to each request: decision, reasons, technique and narrative."""
-    folder, narrator = scratch_folder(spark, "serve"), configured_narrator(spark)
+    folder, narration = scratch_folder(spark, "serve"), _narration(spark, data_dir, "request_id")
     batch = _requests(spark, data_dir)
-    return serving.serve_with_narratives(batch, data_dir, f"{folder}/audit", folder, narrator)
+    return serving.serve_requests(batch, data_dir, f"{folder}/audit", folder, narration)
 
 
 def score_and_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +74,10 @@ def score_and_audit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "service")
     service = ScoringService(spark, folder, f"{folder}/audit", data_dir)
     return service.catch_up(stream_input(spark, data_dir, "request_bodies"))
+
+
+def answer_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The response to every raw request once the service has taken them all as a stream."""
+    folder, narration = scratch_folder(spark, "service"), _narration(spark, data_dir, "body_id")
+    service = AnsweringService(spark, folder, f"{folder}/audit", data_dir, narration)
+    return service.catch_up(stream_input(spark, data_dir, "request_bodies"))

@@ -43,8 +43,9 @@ class DailyTable(Table):
         schema: StructType,
         keys: Sequence[str],
         rows_per_file: int = ROWS_PER_FILE,
+        file_format: str = "parquet",
     ) -> None:
-        super().__init__(spark, path, schema.names[-1], schema)
+        super().__init__(spark, path, schema.names[-1], schema, file_format)
         self.keys = keys
         self.rows_per_file = rows_per_file
 

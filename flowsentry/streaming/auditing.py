@@ -5,15 +5,32 @@ so no row is too late, and no state store has to remember every id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StringType
 
-from flowsentry.jobs.serving import audit_detections
+from flowsentry.functions.techniques import Technique
+from flowsentry.jobs.serving import audit_detections, audited_decisions, respond
 from flowsentry.operators import detections, requests
+from flowsentry.operators.narratives import Narration
+from flowsentry.schema import ATTRIBUTIONS, struct
+from flowsentry.sources.answers import DAY, Answers, day_of
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
 from flowsentry.sources.model_store import load_model
 from flowsentry.sources.scratch import staged
 from flowsentry.streaming.base import StreamJob
 
+_RESPONSE = struct(
+    body_id=LongType(),
+    prediction=StringType(),
+    confidence=DoubleType(),
+    top_features=ATTRIBUTIONS,
+    technique=struct(**dict.fromkeys([*Technique._fields, "technique_url"], StringType())),
+    prompt=StringType(),
+    narrative=StringType(),
+    error=StringType(),
+)
+
 
 class _AuditingJob(StreamJob):
     id_column: str
@@ -50,7 +67,30 @@ class ScoringService(_AuditingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         key = self.id_column
-        with staged(batch.distinct()) as checked:
-            self.quarantine.add(requests.refused(checked, key), key)
-            with staged(requests.decide(checked, self.model, key)) as decided:
-                self.audit.append(decided, key)
+        with (
+            staged(batch.distinct()) as checked,
+            audited_decisions(checked, self.model, self.audit, self.quarantine, key) as decided,
+        ):
+            self.answer(decided, requests.refused(checked, key))
+
+    def answer(self, decided: DataFrame, refused: DataFrame) -> None:
+        """Act on a batch that is in the log. This service only keeps the log."""
+
+
+class AnsweringService(ScoringService):
+    """Also gives each request one response: its decision with a narrative, or its error."""
+
+    def __init__(
+        self, spark: SparkSession, folder: str, audit_dir: str, model_dir: str, narration: Narration
+    ) -> None:
+        super().__init__(spark, folder, audit_dir, model_dir)
+        self.narration = narration
+        self.answers = Answers(spark, folder, self.id_column)
+
+    def answer(self, decided: DataFrame, refused: DataFrame) -> None:
+        errors = refused.select(self.id_column, F.col("reason").alias("error"), day_of("received_at"))
+        responses = respond(decided, self.answers, self.narration).unionByName(errors, True)
+        self.answers.add_responses(responses.select(*_RESPONSE.names, DAY))
+
+    def result(self) -> DataFrame:
+        return self.answers.responses(_RESPONSE)

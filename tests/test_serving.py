@@ -3,23 +3,28 @@
 import io
 import json
 import urllib.request
+from collections import Counter
+from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 
-from flowsentry.jobs import serving
+from flowsentry.jobs import replay, serving
 from flowsentry.operators import narratives
 from flowsentry.operators.features import add_ratios
-from flowsentry.operators.requests import derive_omitted_ratios
+from flowsentry.operators.requests import checked_bodies, derive_omitted_ratios
 from flowsentry.operators.scoring import classify
 from flowsentry.plans import detections, detections_sql, flows, requests, saved_model
+from flowsentry.schema import REQUEST_BODIES
+from flowsentry.sources.answers import Answers
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
-from flowsentry.sources.inputs import read_input
+from flowsentry.sources.inputs import read_input, stream_parquet
 from flowsentry.sources.model_store import load_model
 from flowsentry.sources.tables import Table
+from flowsentry.streaming.auditing import ScoringService
 from tests.comparing import assert_matches_sql
-from tests.rows import frame, request
+from tests.rows import at, detection, flow, frame, ip_hash, request
 
 
 def stored_text(folder):
@@ -30,8 +35,8 @@ def stored_text(folder):
 
 def test_serving_twice_audits_once_and_stores_no_address(spark, odd_dir, tmp_path):
     batch = read_input(spark, odd_dir, "score_requests")
-    for _ in range(2):
-        responses = serving.serve_requests(batch, odd_dir, f"{tmp_path}/audit", str(tmp_path))
+    for overlapping in (batch.where("request_id <= 31"), batch.where("request_id >= 25")):
+        responses = serving.serve_requests(overlapping, odd_dir, f"{tmp_path}/audit", str(tmp_path))
 
     answered = {row.request_id: row.prediction for row in responses.collect()}
     logged = AuditLog(spark, f"{tmp_path}/audit").decisions("request_id")
@@ -59,6 +64,37 @@ def test_rejected_bodies_are_quarantined(spark, odd_dir, tmp_path):
     assert sorted(stored.collect()) == sorted(rejected["body_id", "status"].collect())
 
 
+def test_valid_bodies_beyond_the_limits_of_the_jvm_parser_are_accepted(spark, setting):
+    setting("spark.sql.variant.allowDuplicateKeys", "false")
+    deep, usable = "[" * 30_000 + "]" * 30_000, '"source_ip": "a]", "features": {"pkt_rate": 2'
+    cases = {
+        f'{{{usable}}}, "more": {deep}}}': ("ok", 0, 2.0),
+        f'{{{usable}.5{"0" * 1_200}, "other": {"9" * 5_000}}}}}': ("ok", 1, 2.5),
+        f'{{{usable}, "{"k" * 60_000}": 1}}}}': ("ok", 1, 2.0),
+        f'{{{usable}, "pkt_rate": 3}}}}': ("ok", 0, 3.0),
+        f'{{{usable}{"0" * 1_200}}}}}': ("bad_value", None, float("inf")),
+        f'{{"features": {{"pkt_rate": {deep}}}}}': ("bad_value", None, None),
+        f'{{"features": {deep}}}': ("bad_features", None, None),
+        f'{{"features": {{}}, "source_ip": {deep}}}': ("bad_source_ip", None, None),
+    }
+    broken = (deep[1:], deep[:-1], deep.replace("[]", "[1,]"), "[[NaN]]", "[{]}", '[["]]')
+    cases |= {f'{{{usable}}}, "more": {text}}}': ("malformed", None, None) for text in broken}
+    bodies = [{"body_id": n, "received_at": at(n), "body": body} for n, body in enumerate(cases)]
+    checked = checked_bodies(frame(spark, "request_bodies", bodies), ["pkt_rate"]).collect()
+    assert [(row.status, row.unknown_features, row.pkt_rate) for row in checked] == [*cases.values()]
+    assert checked[0].ip_hash == ip_hash("a]")
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_a_second_replay_is_audited_in_full(spark, odd_dir, tmp_path):
+    held_out, inbox = frame(spark, "flows", list(map(flow, range(1, 8)))), f"{tmp_path}/inbox"
+    for _ in range(2):
+        replay.send_requests(held_out, inbox, balanced=False)
+    service = ScoringService(spark, f"{tmp_path}/job", f"{tmp_path}/audit", odd_dir)
+    logged = service.catch_up(stream_parquet(spark, inbox, REQUEST_BODIES))
+    assert sorted(row.body_id for row in logged.collect()) == list(range(14))
+
+
 def test_bulk_scoring_counts_what_it_skips_and_stores_no_address(spark, odd_dir, tmp_path):
     archive = read_input(spark, odd_dir, "flows")
     scores = serving.score_archive(archive, odd_dir, str(tmp_path))
@@ -87,6 +123,11 @@ def test_prompts_hold_their_texts_and_no_address(spark, data_dir):
         assert not row.source_ip or row.source_ip not in row.prompt
 
 
+def briefings(batch, narrator, folder, required_only=False, **options):
+    answers = Answers(batch.sparkSession, str(folder), "detection_id", **options)
+    return serving.narrate_threats(batch, narratives.asking(narrator), answers, required_only)
+
+
 def test_a_rerun_asks_only_for_the_narratives_that_failed(spark, odd_dir, tmp_path):
     def moody(prompt):
         if "Bot" in prompt or "bot" in prompt:
@@ -94,42 +135,75 @@ def test_a_rerun_asks_only_for_the_narratives_that_failed(spark, odd_dir, tmp_pa
         return " First answer. "
 
     def narratives_by(narrator):
-        written = serving.write_narratives(prompts, "detection_id", narrator, str(tmp_path))
+        written = briefings(read_input(spark, odd_dir, "detections"), narrator, tmp_path)
         return dict(written.groupBy("narrative").count().collect())
 
-    prompts = detections.analyst_prompts(spark, odd_dir)
-    answered = {"First answer.": prompts.count() - 1}
+    answered = {"First answer.": detections.analyst_prompts(spark, odd_dir).count() - 1}
     assert narratives_by(moody) == answered | {"LLM unavailable: TimeoutError: no reply": 1}
     assert narratives_by(lambda _: "Second answer.") == answered | {"Second answer.": 1}
 
 
+def test_earlier_batches_and_finished_commits_keep_their_narratives(spark, tmp_path):
+    def stopping_at_the_second_commit(prompts):
+        if next(commits):
+            raise KeyboardInterrupt
+        return narratives.narrate(prompts, lambda _: "Before the stop.")
+
+    briefings(frame(spark, "detections", [detection(100)]), lambda _: "Earlier batch.", tmp_path)
+    batch, commits = frame(spark, "detections", list(map(detection, range(20)))), count()
+    answers = Answers(spark, str(tmp_path), "detection_id", prompts_per_commit=10)
+    with pytest.raises(KeyboardInterrupt):
+        serving.narrate_threats(batch, stopping_at_the_second_commit, answers)
+    texts = Counter(row.narrative for row in briefings(batch, lambda _: "After.", tmp_path).collect())
+    assert texts.keys() == {"Earlier batch.", "Before the stop.", "After."} and texts.total() == 21
+
+
 def test_narratives_can_be_limited_to_confident_threats(spark, odd_dir, tmp_path):
     prompts = detections.analyst_prompts(spark, odd_dir)
-    written = serving.write_narratives(prompts, "detection_id", None, str(tmp_path), True)
+    written = briefings(read_input(spark, odd_dir, "detections"), None, tmp_path, True)
     assert 0 < written.count() == prompts.where("narrative_required").count() < prompts.count()
-
-
-def test_without_a_language_model_every_threat_says_so(spark, odd_dir):
-    briefings = detections.threat_narratives(spark, odd_dir).collect()
-    assert len(briefings) == detections.analyst_prompts(spark, odd_dir).count()
-    assert all(row.narrative.startswith("LLM unavailable") for row in briefings)
+    assert all(row.narrative.startswith("LLM unavailable") for row in written.collect())
+
+
+def test_without_a_language_model_the_last_recorded_call_stands_in(spark, odd_dir):
+    texts = dict(detections.threat_narratives(spark, odd_dir)["detection_id", "narrative"].collect())
+    assert len(texts) == detections.analyst_prompts(spark, odd_dir).count()
+    assert [texts[key] for key in (1, 2, 13, 14, 250)] == [
+        " Second. ",
+        "LLM unavailable: timed out",
+        "",
+        "LLM unavailable: ",
+        "LLM unavailable: no call was recorded",
+    ]
     responses = requests.narrated_responses(spark, odd_dir).collect()
     assert {(row.wants_narrative, row.narrative) for row in responses} == {
         (False, None),
-        (True, briefings[0].narrative),
+        (True, texts[250]),
     }
 
 
-def test_a_failing_server_is_left_alone_for_a_while():
-    calls = []
-
-    def down(prompt):
-        calls.append(prompt)
-        raise ConnectionError("refused")
-
-    guarded = narratives.GuardedNarrator(down, patience=3)
-    replies = {guarded("prompt") for _ in range(10)}
-    assert (replies, len(calls)) == ({("LLM unavailable: ConnectionError: refused", False)}, 3)
+def test_the_backlog_lists_confident_threats_without_a_text(spark, odd_dir):
+    rows = {row.detection_id: row for row in detections.narrative_backlog(spark, odd_dir).collect()}
+    asked = {key: row[4:7] for key, row in rows.items() if row.reason != "never_asked"}
+    assert asked == {2: ("failed", 2, "timed out"), 13: ("empty", 1, None), 14: ("failed", 1, None)}
+    never_asked = {-45, 11, 12, 16, 20, 21, 35, 36, 37, *range(40, 45), 250, 1_234_567}
+    assert rows.keys() - asked.keys() == never_asked
+    assert rows[250][1:7] == (at(250), "DDoS", 0.95, "never_asked", 0, None)
+    assert "DDoS" in rows[250].prompt
+
+
+def test_a_server_that_recovers_is_asked_for_every_prompt(monkeypatch):
+    def flaky(prompt):
+        if prompt < 30:
+            raise ConnectionError(f"refused {prompt}")
+        return "Fine."
+
+    waits = []
+    monkeypatch.setattr(narratives.time, "sleep", waits.append)
+    replies = list(map(narratives.GuardedNarrator(flaky), range(1_000)))
+    failures = [(f"LLM unavailable: ConnectionError: refused {n}", False) for n in range(30)]
+    assert replies == failures + [("Fine.", True)] * 970
+    assert waits == [0.05, 0.1, 0.2, 0.4, 0.8, 1.6, *[2.0] * 5]
 
 
 def test_the_client_posts_the_prompt_and_returns_the_reply(monkeypatch):

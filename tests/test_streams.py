@@ -9,19 +9,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from flowsentry.operators import captures, cleaning
+from flowsentry.operators import captures, cleaning, narratives
 from flowsentry.plans import audit_sql, detections_sql, requests_sql, saved_model_sql
 from flowsentry.schema import INPUT_TABLES
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.exports import read_export_folder
-from flowsentry.sources.inputs import stream_parquet
-from flowsentry.streaming.auditing import DetectionAudit, ScoringService
+from flowsentry.sources.inputs import read_input, stream_parquet
+from flowsentry.streaming.auditing import AnsweringService, DetectionAudit, ScoringService
 from flowsentry.streaming.flow_tally import FlowTally
 from flowsentry.streaming.ingest import ExportIngest, arriving_exports
 from flowsentry.streaming.live_dashboard import LiveDashboard
 from flowsentry.streaming.threat_totals import HourlyThreatCounts, SourceStatus
 from tests import odd_tables
-from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.rows import arrow_table, detection, frame, write_exports
 
 # Each job's input table, the locations that it needs besides its folder, and its final result.
@@ -79,7 +79,7 @@ def test_totals_survive_a_crash_between_ledger_and_totals(spark, odd_dir, tmp_pa
     inbox, folder = tmp_path / "inbox", f"{tmp_path}/job"
     deliver(inbox, "detections", odd_tables.DETECTIONS[::2])
     source = stream_parquet(spark, str(inbox), INPUT_TABLES["detections"])
-    SourceStatus(spark, folder, prefix_digits=2).catch_up(source)
+    SourceStatus(spark, folder).catch_up(source)
 
     deliver(inbox, "detections", odd_tables.DETECTIONS)
     doomed = SourceStatus(spark, folder)
@@ -90,6 +90,50 @@ def test_totals_survive_a_crash_between_ledger_and_totals(spark, odd_dir, tmp_pa
     assert_matches_sql(result, detections_sql.SOURCE_STATUS, odd_dir)
 
 
+def test_a_small_batch_writes_only_its_own_sources_until_parts_are_merged(spark, tmp_path):
+    def take(numbers):
+        rows = [detection(n, source_ip=f"source {n % 500}") for n in numbers]
+        deliver(tmp_path / "inbox", "detections", rows)
+        job.catch_up(stream_parquet(spark, f"{tmp_path}/inbox", INPUT_TABLES["detections"]))
+        return dict(job.totals.read().groupBy("part").count().collect())
+
+    job = SourceStatus(spark, f"{tmp_path}/job", max_parts=2)
+    take(range(500))
+    assert take(range(500, 503)) == {"batch0": 500, "batch1": 3}
+    assert take([1_000]) == {"merged": 500}
+    repeated = job.result().where("threat_count > 1")["threat_count", "detection_id"]
+    assert sorted(repeated.collect()) == [(2, 501), (2, 502), (3, 1_000)]
+
+
+def test_every_body_gets_one_response_despite_crashes(spark, odd_dir, tmp_path):
+    def new_service():
+        narration = narratives.replaying(read_input(spark, odd_dir, "narrator_replies"), "body_id")
+        return AnsweringService(spark, f"{tmp_path}/job", f"{tmp_path}/audit", odd_dir, narration)
+
+    threat = odd_tables.REQUEST_BODIES[0]
+    bodies = [*odd_tables.REQUEST_BODIES[3:], *(threat | {"body_id": n} for n in range(3))]
+    deliver(tmp_path / "inbox", "request_bodies", bodies[::2])
+    source = stream_parquet(spark, f"{tmp_path}/inbox", INPUT_TABLES["request_bodies"])
+    doomed = new_service()
+    doomed.answers.add_responses = crash
+    crash_after_one_batch(doomed, source)
+    deliver(tmp_path / "inbox", "request_bodies", bodies)
+    service = new_service()
+    responses = service.catch_up(source).orderBy("body_id").collect()
+
+    statuses = run_sql(f"{requests_sql.REQUEST_BODY_VALIDATION} ORDER BY 1", odd_dir)["status"]
+    assert [row.error or "ok" for row in responses] == statuses.to_pylist()
+    assert [row.narrative for row in responses[:3]] == [
+        "LLM unavailable: no call was recorded",
+        " Second. ",
+        "LLM unavailable: timed out",
+    ]
+    assert all(bool(row.prompt) == (row.prediction not in (None, "BENIGN")) for row in responses)
+    logged = service.audit.decisions("body_id")["body_id", "prediction", "confidence", "top_features"]
+    assert sorted(logged.collect()) == [row[:4] for row in responses if not row.error]
+    assert all(set(row[1:-1]) == {None} for row in responses if row.error)
+
+
 def test_a_file_that_was_written_long_ago_is_still_taken(spark, tmp_path):
     inbox = tmp_path / "inbox"
     job = HourlyThreatCounts(spark, f"{tmp_path}/job")
