@@ -23,16 +23,20 @@ from flowsentry.models.forest import RandomForest
 from flowsentry.operators import captures, cleaning, sampling
 from flowsentry.operators.dashboard import DASHBOARD_ROWS, RECENT_ROWS, recent_rows
 from flowsentry.operators.features import feature_table
-from flowsentry.operators.narratives import configured_narrator
+from flowsentry.operators.lineage import trace_decisions
+from flowsentry.operators.narratives import asking, configured_narrator
 from flowsentry.operators.requests import derive_omitted_ratios
 from flowsentry.plans.catalogue import QUERIES
 from flowsentry.session import build_session
 from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.daily_tables import Quarantine
 from flowsentry.sources.exports import read_export_folder
+from flowsentry.sources.ingested_flows import read_flows
 from flowsentry.sources.inputs import FILES_PER_BATCH, stream_parquet
 from flowsentry.sources.model_store import load_model
-from flowsentry.streaming.auditing import DetectionAudit, ScoringService
+from flowsentry.sources.run_log import RunLog
+from flowsentry.sources.tables import Table
+from flowsentry.streaming.auditing import AnsweringService, DetectionAudit, ScoringService
 from flowsentry.streaming.base import StreamJob
 from flowsentry.streaming.flow_tally import FlowTally
 from flowsentry.streaming.ingest import ExportIngest, arriving_exports
@@ -79,8 +83,8 @@ def preprocess(
 
 @command
 def split(spark: SparkSession, flows: str, output: str) -> None:
-    """Clean flows that are already Parquet, and split them into train and test rows."""
-    preparation.clean_and_split(spark.read.parquet(flows), output)
+    """Clean Parquet flows or those of ingest-stream, and split them into train and test rows."""
+    preparation.clean_and_split(read_flows(spark, flows), output)
     _show(sampling.split_sizes(preparation.split_table(spark, output).read()).orderBy("label"))
 
 
@@ -127,7 +131,7 @@ def exports_to_models(
 @command
 def gate(spark: SparkSession, flows: str, model: str) -> None:
     """Decide on labelled Parquet flows whether a saved model may be released."""
-    rows = feature_table(cleaning.clean_flows(spark.read.parquet(flows)))
+    rows = feature_table(cleaning.clean_flows(read_flows(spark, flows)))
     _report_gate(training.release_gate(rows, model))
 
 
@@ -154,16 +158,30 @@ def serve(
     batch = spark.read.schema(schema.SCORE_REQUESTS).parquet(requests)
     if derive_ratios:
         batch = derive_omitted_ratios(batch)
-    if narrate:
-        serving.serve_with_narratives(batch, model, audit, output, configured_narrator(spark))
-    else:
-        serving.serve_requests(batch, model, audit, output)
+    narration = asking(configured_narrator(spark)) if narrate else None
+    serving.serve_requests(batch, model, audit, output, narration)
+
+
+@command
+def narrative_backlog(spark: SparkSession, detections: str, replies: str, output: str) -> None:
+    """Queue the confident threats whose recorded calls left them without a narrative."""
+    batch = spark.read.schema(schema.DETECTIONS).parquet(detections)
+    calls = spark.read.schema(schema.NARRATOR_REPLIES).parquet(replies)
+    _show(serving.queue_missing_narratives(batch, calls, output).groupBy("reason").count())
+
+
+@command
+def trace(spark: SparkSession, audit: str, models: str, output: str, kind: str = "request") -> None:
+    """Write each audited request, body or detection with the training run behind its decision."""
+    decisions = AuditLog(spark, audit).decisions(f"{kind}_id")
+    runs = RunLog(spark, f"{models}/runs").read()
+    trace_decisions(decisions, runs, f"{kind}_id").write.parquet(output)
 
 
 @command
 def score_archive(spark: SparkSession, flows: str, model: str, output: str) -> None:
     """Score Parquet flows in bulk and store the detections under pseudonyms."""
-    serving.score_archive(spark.read.parquet(flows), model, output)
+    serving.score_archive(read_flows(spark, flows), model, output)
 
 
 @command
@@ -173,7 +191,7 @@ def replay(
     bodies: str,
     unbalanced: bool = False,
     rows_per_file: int = replay_job.ROWS_PER_FILE,
-    first_id: int = 0,
+    first_id: int | None = None,
 ) -> None:
     """Write the test rows that preprocess or split stored as requests for serve-stream."""
     rows = training.side(preparation.split_table(spark, prepared).read(), sampling.TEST)
@@ -213,6 +231,12 @@ def compact(spark: SparkSession, audit: str) -> None:
     print(*audit_log.table.superseded_folders(), sep="\n")
 
 
+@command
+def superseded(spark: SparkSession, table: str) -> None:
+    """List the folders that earlier jobs left in a stored table and that are no longer read."""
+    print(*Table(spark, table).superseded_folders(), sep="\n")
+
+
 @command
 def dashboard(
     spark: SparkSession,
@@ -234,10 +258,11 @@ def ingest_stream(
     output: str,
     every_seconds: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    all_columns: bool = False,
 ) -> None:
     """Keep a clean flow table up to date while CSV exports arrive."""
     source = arriving_exports(spark, exports, files_per_batch)
-    _run_stream(ExportIngest(spark, output), source, every_seconds)
+    _run_stream(ExportIngest(spark, output, all_columns), source, every_seconds)
 
 
 @command
@@ -249,10 +274,15 @@ def serve_stream(
     output: str,
     every_seconds: float | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    audit_only: bool = False,
 ) -> None:
-    """Validate, classify, explain and audit raw JSON requests as they arrive."""
+    """Validate, classify, explain, audit and answer raw JSON requests as they arrive."""
     source = stream_parquet(spark, bodies, schema.REQUEST_BODIES, files_per_batch)
-    _run_stream(ScoringService(spark, output, audit, model), source, every_seconds)
+    if audit_only:
+        service = ScoringService(spark, output, audit, model)
+    else:
+        service = AnsweringService(spark, output, audit, model, asking(configured_narrator(spark)))
+    _run_stream(service, source, every_seconds)
 
 
 @command

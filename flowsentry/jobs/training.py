@@ -16,6 +16,7 @@ from flowsentry.models.forest import RandomForest
 from flowsentry.models.training_set import TrainingSet
 from flowsentry.models.trees import TreeEnsemble
 from flowsentry.operators import evaluation, runs
+from flowsentry.operators.classes import MAX_CLASSES
 from flowsentry.operators.features import feature_names
 from flowsentry.operators.relational import pinned
 from flowsentry.operators.sampling import TEST, TRAIN
@@ -32,6 +33,7 @@ Learner = BoostedTrees | RandomForest
 STANDARD_LEARNERS = (BoostedTrees(), RandomForest())
 # Quick to fit and cheap to explain, for retraining between releases.
 COMPACT_LEARNER = BoostedTrees(rounds=16, max_depth=6, learning_rate=0.3)
+COMPACT_FOREST = RandomForest(trees=20, max_depth=10)
 
 
 @dataclass(frozen=True)
@@ -59,8 +61,8 @@ def side(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _training_set(rows: DataFrame) -> TrainingSet:
-    return TrainingSet.of(side(rows, TRAIN), feature_names(rows))
+def _training_set(rows: DataFrame, max_classes: int = MAX_CLASSES) -> TrainingSet:
+    return TrainingSet.of(side(rows, TRAIN), feature_names(rows), max_classes)
 
 
 def train(rows: DataFrame, learner: Learner, version: str = DEFAULT_MODEL_VERSION) -> TreeEnsemble:
@@ -75,6 +77,7 @@ def train_and_evaluate(
     version: str = DEFAULT_MODEL_VERSION,
     data_version: str | None = None,
     keep: Sequence[str] = (),
+    max_classes: int = MAX_CLASSES,
 ) -> list[TrainingRun]:
     """Fit and save each model, score the test rows with the saved copy, and log the run.
 
@@ -83,15 +86,21 @@ def train_and_evaluate(
     runs are appended to ``runs`` in ``models_dir``.
     """
     spark, started_at = rows.sparkSession, datetime.now(UTC)
-    training_set = _training_set(rows)
+    training_set = _training_set(rows, max_classes)
     with ThreadPoolExecutor() as pool:
         models = list(pool.map(lambda learner: learner.fit(training_set), learners))
 
     run_log, finished = RunLog(spark, f"{models_dir}/runs"), []
     for learner, model in zip(learners, models):
-        save_model(spark, replace(model, version=version), model_folder(models_dir, learner))
+        folder = model_folder(models_dir, learner)
+        saved = {
+            "train_rows": F.lit(training_set.row_count),
+            "model_version": F.lit(version),
+            "model_location": F.lit(save_model(spark, replace(model, version=version), folder)),
+        }
         predictions, metrics = _evaluate(side(rows, TEST), learner, models_dir, keep)
-        run_id = run_log.add(learner.name, data_version, started_at, asdict(learner), metrics)
+        outcome = metrics.withColumns(saved)
+        run_id = run_log.add(learner.name, data_version, started_at, asdict(learner), outcome)
         log.info("Run %d, %s: %s", run_id, learner.name, metrics.first().asDict())
         finished.append(TrainingRun(learner.name, training_set.row_count, predictions, metrics))
     return finished

@@ -6,6 +6,7 @@ from flowsentry.jobs import training
 from flowsentry.operators import evaluation, runs
 from flowsentry.operators.runs import BY_RUN
 from flowsentry.sources.inputs import read_input
+from flowsentry.sources.run_log import SAVED_MODEL
 from flowsentry.sources.scratch import scratch_folder
 
 
@@ -21,7 +22,7 @@ def run_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after every run has been stored with its accuracy and weighted F1."""
     folder = scratch_folder(spark, "runs")
     logged = training.log_runs(_runs(spark, data_dir), _predictions(spark, data_dir), folder)
-    return logged.drop("params")
+    return logged.drop("params", *SAVED_MODEL.names)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """Queries that train a classifier on ``flows`` and put it to use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flowsentry.jobs import serving, training
 from flowsentry.models.boosting import BoostedTrees
 from flowsentry.models.forest import RandomForest
 from flowsentry.operators.features import add_ratios
+from flowsentry.operators.lineage import trace_decisions
 from flowsentry.operators.sampling import TEST
 from flowsentry.operators.scoring import explain
 from flowsentry.plans.flows import stratified_split
+from flowsentry.sources.audit_log import AuditLog
 from flowsentry.sources.inputs import read_input
 from flowsentry.sources.model_store import save_model
+from flowsentry.sources.run_log import RunLog
 from flowsentry.sources.scratch import scratch_folder
 
 
@@ -45,3 +49,22 @@ def trained_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = add_ratios(stratified_split(spark, data_dir))
     model = training.train(rows, training.COMPACT_LEARNER)
     return explain(training.side(rows, TEST), model, ["flow_id", "label"])
+
+
+def decision_lineage(
+    spark: SparkSession, data_dir: str, second_release_at: str = "2026-04-16 00:00:00"
+) -> DataFrame:
+    """Release two models in turn, serve the requests of each, and trace every audited decision."""
+    folder = scratch_folder(spark, "lineage")
+    rows = add_ratios(stratified_split(spark, data_dir))
+    requests = read_input(spark, data_dir, "score_requests")
+    early = F.col("received_at") < F.lit(second_release_at).cast("timestamp_ntz")
+    for learner, version, served in (
+        (training.COMPACT_LEARNER, "2.0.0", early),
+        (training.COMPACT_FOREST, "2.1.0", ~early),
+    ):
+        training.train_and_evaluate(rows, [learner], folder, version)
+        model_dir = training.model_folder(folder, learner)
+        serving.serve_requests(requests.where(served), model_dir, f"{folder}/audit", folder)
+    audited = AuditLog(spark, f"{folder}/audit").decisions("request_id")
+    return trace_decisions(audited, RunLog(spark, f"{folder}/runs").read(), "request_id")

@@ -1,19 +1,20 @@
-"""The record of training runs: each run's name, parameters and metrics."""
+"""The record of training runs: each run's name, parameters, metrics and saved model."""
 
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructType
 
 from flowsentry.functions.times import utc_literal
 from flowsentry.schema import TRAINING_RUNS, struct
 from flowsentry.sources.tables import Table
 
-RUN_RECORDS = StructType(
-    [*TRAINING_RUNS, *struct(samples=LongType(), accuracy=DoubleType(), f1_weighted=DoubleType())]
-)
+_METRICS = struct(samples=LongType(), accuracy=DoubleType(), f1_weighted=DoubleType())
+# Null for runs that were trained elsewhere.
+SAVED_MODEL = struct(train_rows=LongType(), model_version=StringType(), model_location=StringType())
+RUN_RECORDS = StructType([*TRAINING_RUNS, *_METRICS, *SAVED_MODEL])
 
 
 class RunLog:
@@ -28,7 +29,8 @@ class RunLog:
 
     def record(self, runs: DataFrame) -> None:
         """Store runs with their metrics, replacing earlier records of these runs only."""
-        self.table.replace_partitions(runs.to(RUN_RECORDS))
+        absent = {name: F.lit(None) for name in SAVED_MODEL.names if name not in runs.columns}
+        self.table.replace_partitions(runs.withColumns(absent).to(RUN_RECORDS))
 
     def add(
         self,
@@ -36,13 +38,13 @@ class RunLog:
         data_version: str | None,
         started_at: datetime,
         params: Mapping[str, object],
-        metrics: DataFrame,
+        outcome: DataFrame,
     ) -> int:
-        """Store a new run with its one row of ``metrics``, and return the id that it gets."""
+        """Store a new run with its one row of metrics and `SAVED_MODEL`; return its new id."""
         run_id = max(map(int, self.table.partitions()), default=0) + 1
         values = [str(value) for value in params.values()]
         self.record(
-            metrics.withColumns(
+            outcome.withColumns(
                 {
                     "run_id": F.lit(run_id),
                     "run_name": F.lit(name),

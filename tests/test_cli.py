@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 import signal
 import threading
 import time
@@ -14,7 +15,7 @@ from flowsentry import cli
 from flowsentry.sources.run_log import RunLog
 from flowsentry.sources.tables import Table
 from tests import odd_tables
-from tests.rows import write_exports
+from tests.rows import FEATURES, write_exports
 
 
 @pytest.fixture
@@ -49,14 +50,20 @@ def test_from_exports_to_the_dashboard(spark, run, sample_dir, tmp_path):
     logged = [json.loads(line) for line in run(f"recent {audit} --limit -1").splitlines()]
     assert len(logged) == spark.read.parquet(f"{work}/inbox").count() > 0
     assert {row["model_version"] for row in logged} == {"2.0.0"}
+    assert Table(spark, f"{work}/service/responses").read().count() == len(logged)
     assert "generation=1" in run(f"compact {audit}")
     run(f"dashboard {audit} {work}/panels --limit 20")
     assert Table(spark, f"{work}/panels/headline").read().first().total_events == 20
 
 
 def test_each_stage_runs_from_the_stored_output_of_the_one_before(run, odd_dir, tmp_path):
-    assert "train_rows" in run(f"split {odd_dir}/flows.parquet {tmp_path}/split")
-    assert "pkt_rate" in run(f"build-features {tmp_path}/split {tmp_path}/features")
+    assert "Heartbleed" in run(f"split {odd_dir}/flows.parquet {tmp_path}/split")
+    raw = write_exports(tmp_path / "raw", odd_tables.WIDE_EXPORTS)
+    run(f"ingest-stream {raw} {tmp_path}/ingested --all-columns")
+    assert "Heartbleed" not in run(f"split {tmp_path}/ingested/flows {tmp_path}/split")
+    listed = re.findall(r"^\|(\w+)", run(f"build-features {tmp_path}/split {tmp_path}/features"), re.M)
+    further = ["idle_max", "idle_max_2", "idle_max_1", "protocol_1", "tcp_mss"]
+    assert listed[1:] == [*FEATURES[:17], *further, *FEATURES[17:]]
     verdicts = run(f"train {tmp_path}/features {tmp_path}/models --rounds 0 --trees 2", status=1)
     assert "random_forest" in verdicts and "boosted_trees" not in verdicts
 
@@ -80,6 +87,10 @@ def test_missing_inputs_are_reported_plainly(run, tmp_path, caplog):
         ("check-exports {raw} {out}", "quarantined_lines"),
         ("ingest-stream {raw} {out}", "flows"),
         ("serve {data}/score_requests.parquet {data} {out}/audit {out}", "responses"),
+        (
+            "narrative-backlog {data}/detections.parquet {data}/narrator_replies.parquet {out}",
+            "narrative_backlog",
+        ),
         ("score-archive {data}/flows.parquet {data} {out}", "detections"),
         ("import-audit {data}/audit_log.parquet {out}/audit", "audit"),
         ("audit-detections {data}/detections.parquet {out}/audit {out}", "audit"),

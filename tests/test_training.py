@@ -5,7 +5,12 @@ from collections import Counter
 import pytest
 
 from flowsentry.operators.evaluation import EXPECTED_CLASSES
+from flowsentry.operators.lineage import trace_decisions
+from flowsentry.operators.requests import predict
 from flowsentry.plans import flows_sql, requests, training
+from flowsentry.sources.inputs import read_input
+from flowsentry.sources.model_store import load_model
+from flowsentry.sources.run_log import RUN_RECORDS
 from tests.comparing import run_sql
 
 
@@ -52,3 +57,29 @@ def test_a_retrained_model_agrees_with_the_saved_one(spark, sample_dir):
     complete = {row.request_id: row.prediction for row in rows if row.complete}
     assert complete.keys() == set(run_sql(sent_in_full, sample_dir)["request_id"].to_pylist())
     assert len(complete.items() & saved.items()) >= 0.95 * len(complete)
+
+
+def test_every_decision_leads_to_the_model_that_made_it(spark, sample_dir):
+    rows = training.decision_lineage(spark, sample_dir).collect()
+    scorable = requests.predict_requests(spark, sample_dir).select("request_id").collect()
+    assert sorted(row[:1] for row in rows) == sorted(scorable)
+    runs = {(row.model_version, row.run_name, row.run_id): row for row in rows}
+    assert runs.keys() == {("2.0.0", "boosted_trees", "1"), ("2.1.0", "random_forest", "2")}
+
+    sizes = run_sql(flows_sql.SPLIT_SIZES, sample_dir).to_pydict()
+    for run in runs.values():
+        assert (run.train_rows, run.test_rows) == (sum(sizes["train_rows"]), sum(sizes["test_rows"]))
+        assert min(run.accuracy, run.f1_weighted) >= 0.98
+        model = load_model(spark, run.model_location)
+        again = predict(read_input(spark, sample_dir, "score_requests"), model).collect()
+        own = {(r.request_id, r.prediction, r.confidence) for r in rows if r.run_id == run.run_id}
+        assert own <= {row[:3] for row in again}
+
+
+def test_unknown_and_ambiguous_versions_keep_their_decisions_but_get_no_run(spark):
+    records = [{"run_id": n, "model_version": name} for n, name in enumerate(["a", "b", "b", None])]
+    decided = [(n, name, "Bot", 0.9) for n, name in enumerate(["a", "b", "c", None])]
+    columns = ["request_id", "model_version", "prediction", "confidence"]
+    runs = spark.createDataFrame(records, RUN_RECORDS)
+    traced = trace_decisions(spark.createDataFrame(decided, columns), runs, "request_id")
+    assert dict(traced["request_id", "run_id"].collect()) == {0: "0", 1: None, 2: None, 3: None}
