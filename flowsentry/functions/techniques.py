@@ -33,6 +33,18 @@ TECHNIQUES = {
     "Heartbleed": Technique("T1557", "Adversary-in-the-Middle", "Credential Access"),
 }
 
+# What each technique means for the network, by ATT&CK id.
+DESCRIPTIONS = {
+    "T1498": "So much traffic is sent that real users can no longer reach a service.",
+    "T1046": "Hosts and ports are tried in turn to learn which services could be attacked.",
+    "T1071": "An infected machine takes orders in traffic that looks like ordinary web or mail use.",
+    "T1110": "Logins are tried automatically and in bulk until one is accepted.",
+    "T1110.001": "Likely passwords are tried against an account without knowing any credential.",
+    "T1190": "Crafted input abuses a flaw in an application that is reachable from outside.",
+    "T1078": "An intruder moves about under a genuine account and so passes for its owner.",
+    "T1557": "Secrets are taken from a connection that both of its ends believe to be private.",
+}
+
 
 def technique_of(name: Column) -> Column:
     """The technique of the first attack class that occurs in ``name``, ignoring case.

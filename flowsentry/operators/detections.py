@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowsentry.functions.attributions import is_usable, top_features
 from flowsentry.functions.labels import is_high_severity, is_threat
 from flowsentry.functions.pseudonyms import pseudonym
-from flowsentry.functions.techniques import TECHNIQUES, match_kind, technique_of
+from flowsentry.functions.techniques import DESCRIPTIONS, TECHNIQUES, match_kind, technique_of
 from flowsentry.functions.times import hour_start
 from flowsentry.operators.decisions import (
     has_verdict,
@@ -83,7 +83,8 @@ def match_report(detections: DataFrame) -> DataFrame:
 
 
 def technique_coverage(detections: DataFrame) -> DataFrame:
-    """Every technique of the catalogue, with how often and when it was last detected."""
+    """Every technique of the catalogue: how often and when it was last detected, and what it is."""
+    descriptions = F.map_from_arrays(F.lit(list(DESCRIPTIONS)), F.lit(list(DESCRIPTIONS.values())))
     attack_classes = F.explode(F.lit(list(TECHNIQUES))).alias("prediction")
     catalogue = constant_rows(detections.sparkSession, attack_classes)
     detected = only_threats(detections).select(ID, "prediction", "detected_at").distinct()
@@ -93,6 +94,7 @@ def technique_coverage(detections: DataFrame) -> DataFrame:
         .agg(F.count(ID).alias("detection_count"), F.max("detected_at").alias("last_seen"))
         .dropna(subset="technique")
         .select("technique.*", "detection_count", "last_seen")
+        .withColumn("description", descriptions[F.col("technique_id")])
     )
 
 

@@ -1,5 +1,6 @@
 """The results of `flowsentry.plans.detections` in DuckDB SQL."""
 
+from flowsentry.functions.techniques import DESCRIPTIONS
 from flowsentry.plans.shared_sql import CATALOGUE, PSEUDONYM, rounded, technique
 
 _DETECTIONS = f"""
@@ -54,7 +55,8 @@ TECHNIQUE_COVERAGE = f"""{_DETECTIONS}
 SELECT technique_id, technique_name, tactic,
     'https://attack.mitre.org/techniques/' || replace(technique_id, '.', '/') || '/'
         AS technique_url,
-    count(detection_id) AS detection_count, max(detected_at) AS last_seen
+    count(detection_id) AS detection_count, max(detected_at) AS last_seen,
+    map({list(DESCRIPTIONS)}, {list(DESCRIPTIONS.values())})[technique_id] AS description
 FROM (SELECT unnest({CATALOGUE}, recursive := true))
 LEFT JOIN threats ON technique_id = found.technique_id GROUP BY 1, 2, 3"""
 

@@ -15,6 +15,10 @@ def _clean(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> D
     return cleaning.clean_flows(read_input(spark, data_dir, "flows"), columns)
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_table(_clean(spark, data_dir, MEASURES))
+
+
 def flows_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct flow record and how many copies of it came."""
     return cleaning.count_copies(read_input(spark, data_dir, "flows"))
@@ -75,19 +79,14 @@ def build_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return preparation.build_features(spark, folder, folder)
 
 
-def clean_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The model features and the class of every clean flow."""
-    return features.feature_table(_clean(spark, data_dir, MEASURES))
-
-
 def feature_profile_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature described per class, to see how attacks differ from benign traffic."""
-    return features.profile_by_class(clean_features(spark, data_dir))
+    return features.profile_by_class(_features(spark, data_dir))
 
 
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of every feature, to see ranges and outliers before training."""
-    return features.quantiles(clean_features(spark, data_dir))
+    return features.quantiles(_features(spark, data_dir))
 
 
 def flow_technique_counts(spark: SparkSession, data_dir: str) -> DataFrame:

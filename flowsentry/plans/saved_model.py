@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from flowsentry.jobs import replay, serving, training
 from flowsentry.operators import scoring
 from flowsentry.operators.cleaning import clean_flows
-from flowsentry.operators.features import add_ratios
+from flowsentry.operators.features import add_ratios, feature_table
 from flowsentry.operators.sampling import TEST
-from flowsentry.plans.flows import clean_features, stratified_split
-from flowsentry.schema import REQUEST_BODIES
+from flowsentry.plans.flows import stratified_split
+from flowsentry.schema import MEASURES, REQUEST_BODIES
 from flowsentry.sources.inputs import FILES_PER_BATCH, read_input, stream_input, stream_parquet
 from flowsentry.sources.model_store import load_model
 from flowsentry.sources.scratch import scratch_folder
@@ -16,15 +16,19 @@ from flowsentry.streaming.auditing import ScoringService
 from flowsentry.streaming.flow_tally import FlowTally
 
 
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return feature_table(clean_flows(read_input(spark, data_dir, "flows"), MEASURES))
+
+
 def saved_model_release_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the saved model keeps each release limit on the clean flows."""
-    return training.release_gate(clean_features(spark, data_dir), data_dir)
+    return training.release_gate(_features(spark, data_dir), data_dir)
 
 
 def boosting_round_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log loss and accuracy after each boosting round, to see how many are worth keeping."""
     model = load_model(spark, data_dir)
-    return scoring.boosting_round_curve(clean_features(spark, data_dir), model)
+    return scoring.boosting_round_curve(_features(spark, data_dir), model)
 
 
 def score_flows_bulk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,7 +95,7 @@ def assert_is_importance(estimates, rows, model):
 
 def test_flow_importance(spark, data_dir):
     estimates = saved_model.flow_importance_approx(spark, data_dir).collect()
-    rows, model = flows.clean_features(spark, data_dir), load_model(spark, data_dir)
+    rows, model = add_ratios(flows.flows_clean(spark, data_dir)), load_model(spark, data_dir)
     assert_is_importance(estimates, rows, model)
 
 
