@@ -7,11 +7,9 @@ table that Spark commits only when every task has succeeded; readers trust nothi
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +26,13 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
         raise FileExistsError(f"{folder} is not empty")
     system, location = files.locate(spark, folder)
     system.mkdirs(location)
-    return _address(spark, folder)
+    return files.address(spark, folder)
 
 
 @contextmanager
 def create_shard(folder: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears under its name when the block ends without an error."""
-    system, path = _resolve(folder)
+    system, path = files.in_arrow(folder)
     draft = f"{path}/.{name}.{uuid4().hex}"
     with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as stream:
         yield stream
@@ -43,7 +41,7 @@ def create_shard(folder: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_shard(address: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
-    system, path = _resolve(address)
+    system, path = files.in_arrow(address)
     return system.open_input_file(path)
 
 
@@ -56,7 +54,7 @@ def commit_manifest(shards: DataFrame, folder: str) -> DataFrame:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each ``file`` of a folder, with its full ``address``."""
     manifest = spark.read.parquet(f"{files.escape_glob(folder)}/manifest")
-    return manifest.withColumn("address", F.concat(F.lit(f"{_address(spark, folder)}/"), "file"))
+    return manifest.withColumn("address", F.concat(F.lit(f"{files.address(spark, folder)}/"), "file"))
 
 
 def read_shards(
@@ -73,13 +71,3 @@ def read_shards(
 
     dealt = manifest.repartitionByRange(shuffle_partitions(spark), "file")
     return dealt.mapInArrow(read_all, schema)
-
-
-def _address(spark: SparkSession, folder: str) -> str:
-    system, location = files.locate(spark, folder)
-    return system.makeQualified(location).toString()
-
-
-def _resolve(address: str) -> tuple[FileSystem, str]:
-    # Hadoop leaves addresses unquoted and has a scheme of its own for S3.
-    return FileSystem.from_uri(quote(address, safe=":/@").replace("s3a://", "s3://", 1))
