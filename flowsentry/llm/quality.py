@@ -26,7 +26,8 @@ _SYMBOLS = b"#*$%&|<>"
 _NO_NEW_CHARACTER = b" \t\n\x0b\x0c\r" + bytes(range(0x80, 0xC0))
 _REPEAT_WINDOW = 5
 _TEXT_BYTES_AT_ONCE = 4 << 20
-_SHARES = {"low": 0.1, "median": 0.5, "high": 0.9}
+_GROUP = "struct<lang: string, source: string>"
+_SHARES = {"low": 0.25, "median": 0.5, "high": 0.75}
 
 
 @dataclass(frozen=True)
@@ -40,17 +41,17 @@ class Signal:
 
 
 SIGNALS = (
-    Signal("word_length", "try_divide(word_chars, n_words)", 0.5, low_is_bad=True),
-    Signal("symbols", "try_divide(n_symbols, n_words)", 0.03),
+    Signal("word_length", "try_divide(word_chars, n_words)", 0.35, low_is_bad=True),
+    Signal("symbols", "try_divide(n_symbols, n_words)", 0.025),
     Signal("repeated_lines", "try_divide(n_dup_lines, n_words)", 0.01),
-    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.04),
+    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.03),
 )
 
 
 def judge_quality(
     documents: DataFrame,
     signals: Sequence[Signal] = SIGNALS,
-    fence: float = 4.0,
+    fence: float = 6.0,
     min_group: int = 50,
     earlier_sketches: DataFrame | None = None,
 ) -> DataFrame:
@@ -95,7 +96,7 @@ def measure(documents: DataFrame) -> DataFrame:
     texts = texts_for_python(documents, _group().alias("group"))
     texts = texts.select(document_key().alias("doc"), "group", "text")
     counts = ", ".join(f"{name} long" for name in MEASURES)
-    schema = f"{DOCUMENT_KEY}, group struct<lang: string, source: string>, {counts}"
+    schema = f"{DOCUMENT_KEY}, group {_GROUP}, {counts}"
     base_failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     return texts.mapInArrow(_measure, schema).withColumn("base_failed", base_failed)
 
@@ -113,9 +114,9 @@ def adaptive_limits(
 ) -> DataFrame:
     """The ``lowest`` and ``highest`` allowed value per ``group`` and ``signal``.
 
-    A limit lies beyond the 10th or 90th percentile by ``fence`` times that percentile's distance
-    from the median. A group of fewer than ``min_group`` documents says too little about itself and
-    is judged by the merged sketches of all sources of its language.
+    A limit lies beyond a quartile by ``fence`` times that quartile's distance from the median, so
+    junk does not move it unless it makes up a quarter of the group. A group of fewer than
+    ``min_group`` documents is judged by the merged sketches of all sources of its language.
     """
     sketches = sketches.withColumn("language", F.struct("group.lang"))
     own, pooled = (
@@ -136,7 +137,7 @@ def adaptive_limits(
 
 
 def _group(prefix: str = "") -> Column:
-    return F.struct(*(F.col(prefix + name).cast("string").alias(name) for name in ("lang", "source")))
+    return F.struct(f"{prefix}lang", f"{prefix}source").cast(_GROUP)
 
 
 def _values(signals: Sequence[Signal]) -> Column:
@@ -147,7 +148,8 @@ def _values(signals: Sequence[Signal]) -> Column:
 def _measure(texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in bounded_batches(texts, "text", _TEXT_BYTES_AT_ONCE):
         counts = np.array(list(map(_counts, batch["text"].cast(pa.large_binary()).to_pylist())))
-        yield pa.record_batch([batch["doc"], batch["group"], *counts.T], ["doc", "group", *MEASURES])
+        keys = {name: batch[name] for name in ("doc", "group")}
+        yield pa.record_batch(keys | dict(zip(MEASURES, counts.T)))
 
 
 def _counts(text: bytes) -> tuple[int, ...]:

@@ -79,6 +79,12 @@ def test_limits_follow_language_and_source(styled):
     assert tuples_of(kept, "doc_id") == in_order((n,) for n in [*range(180), 204, 205])
 
 
+def test_a_fifth_of_junk_does_not_become_the_norm(spark):
+    rows = [(n, prose(120, n).replace(" ", " |", 0 if n % 5 else 60)) for n in range(100)]
+    dropped = quality.judge_quality(documents_of(spark, rows)).where("NOT kept")
+    assert tuples_of(dropped, "doc.doc_id") == in_order((n,) for n in range(0, 100, 5))
+
+
 def test_stored_sketches_judge_a_later_batch(styled):
     earlier = quality.sketch_signals(quality.measure(styled.where("doc_id < 200")))
     later = quality.judge_quality(styled.where("doc_id IN (201, 204)"), earlier_sketches=earlier)
@@ -88,5 +94,6 @@ def test_stored_sketches_judge_a_later_batch(styled):
 def test_awkward_rows_and_an_empty_table(spark):
     rows = awkward_rows()
     expected = in_order((doc_id, len((text or "").split()) >= 10) for doc_id, text in rows)
-    assert tuples_of(quality.judge_quality(documents_of(spark, rows)), "doc.doc_id", "kept") == expected
+    judged = quality.judge_quality(documents_of(spark, rows))
+    assert tuples_of(judged, "doc.doc_id", "kept") == expected
     assert quality.judge_quality(documents_of(spark, [])).count() == 0
