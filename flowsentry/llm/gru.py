@@ -66,7 +66,8 @@ def gradients(
     d_states = weights["output"].T * d_votes[:, None] + weights["attention"].T * d_scores[:, None]
     d_inputs = np.zeros_like(inputs)
     for (direction, order), d_own in zip(_DIRECTIONS.items(), np.split(d_states, 2, axis=1)):
-        d_driven, d_recalled = _unroll(weights[f"{direction}_state"], cells[direction], d_own[order])
+        from_state = weights[f"{direction}_state"]
+        d_driven, d_recalled = _unroll(from_state, cells[direction], d_own[order])
         previous = np.stack([cell.previous for cell in cells[direction]])
         found[f"{direction}_state"] = np.tensordot(d_recalled, previous, ([0, 2], [0, 2]))
         found[f"{direction}_input"] = np.tensordot(d_driven, inputs[order], ([0, 2], [0, 2]))
@@ -83,9 +84,12 @@ class Adam:
         self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
 
     def step(self, found: Weights, rate: float) -> None:
+        """Move against a gradient, shortened to length 1 so that no single batch can undo much."""
         self._steps += 1
+        length = max(sum(np.square(gradient).sum() for gradient in found.values()) ** 0.5, 1)
         rate *= (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for name, gradient in found.items():
+            gradient = gradient / length
             self._means[name] += 0.1 * (gradient - self._means[name])
             self._squares[name] += 0.001 * (gradient**2 - self._squares[name])
             self._weights[name] -= rate * self._means[name] / (np.sqrt(self._squares[name]) + 1e-8)

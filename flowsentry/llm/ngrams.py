@@ -6,8 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowsentry.llm.batches import flat_bytes
+from flowsentry.llm.batches import bounded_ranges, flat_bytes
 
+_BYTES_AT_ONCE = 1 << 16
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -18,6 +19,18 @@ def hashed_ngrams(
 
     A mark is put before and after each string, so that its ends form n-grams of their own.
     """
+    owners, buckets = [np.empty(0, np.int32)], [np.empty(0, np.int32)]
+    sizes = pc.binary_length(strings).to_numpy() + 2
+    for first, end in bounded_ranges(sizes, _BYTES_AT_ONCE):
+        its_owners, its_buckets = _hashed(strings[first:end], lengths, bits, seed)
+        owners.append((its_owners + first).astype(np.int32))
+        buckets.append(its_buckets.astype(np.int32))
+    return np.concatenate(owners), np.concatenate(buckets)
+
+
+def _hashed(
+    strings: pa.Array, lengths: Sequence[int], bits: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
     marked = pc.binary_join_element_wise("\x02", strings.cast(pa.string()), "\x03", "")
     text = flat_bytes(marked)[0].tobytes().decode() + "\0" * max(lengths)
     characters = np.frombuffer(text.encode("utf-32-le"), "<u4")

@@ -8,7 +8,9 @@ dozen toxic examples suffice.
 """
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +21,9 @@ from flowsentry.llm import gru
 from flowsentry.llm.batches import bounded_ranges, offsets_of, ragged_range
 from flowsentry.llm.ngrams import hashed_ngrams
 
-_GRAM_LENGTHS = (4, 7)
+_GRAM_LENGTHS = (3, 5, 7)
 _GRAM_BITS = 18
+_CUE_SCALE = 4
 _WINDOWS_AT_ONCE = 512
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 1 << 17
@@ -39,8 +42,8 @@ class Settings:
     rounds: int = 4
     steps_per_round: int = 80
     batch: int = 64
-    rate: float = 0.02
-    embedding_rate: float = 0.05
+    rate: float = 0.01
+    embedding_rate: float = 0.01
     seed: int = 42
 
 
@@ -84,21 +87,25 @@ class Windows(NamedTuple):
 
 
 class Spelling(NamedTuple):
-    """For some distinct words: their row of the word table and their n-grams' buckets."""
+    """For some distinct words: their rows of the word table, and their n-grams' buckets in turn."""
 
     rows: np.ndarray
-    gram_owners: np.ndarray
+    offsets: np.ndarray
     grams: np.ndarray
 
     @classmethod
     def of(cls, distinct: pa.Array, vocabulary: pa.Array) -> "Spelling":
         rows = pc.index_in(distinct, vocabulary).fill_null(len(vocabulary)).to_numpy()
-        return cls(rows, *hashed_ngrams(distinct, _GRAM_LENGTHS, _GRAM_BITS))
+        owners, grams = hashed_ngrams(distinct, _GRAM_LENGTHS, _GRAM_BITS)
+        return cls(rows, np.searchsorted(owners, np.arange(len(rows) + 1, dtype=np.int32)), grams)
+
+    def gram_owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.rows)), np.diff(self.offsets))
 
     def take(self, codes: np.ndarray) -> "Spelling":
-        firsts, ends = np.searchsorted(self.gram_owners, [codes, codes + 1])
-        owners = np.repeat(np.arange(len(codes)), ends - firsts)
-        return Spelling(self.rows[codes], owners, self.grams[ragged_range(firsts, ends - firsts)])
+        counts = self.offsets[codes + 1] - self.offsets[codes]
+        grams = self.grams[ragged_range(self.offsets[codes], counts)]
+        return Spelling(self.rows[codes], offsets_of(counts), grams)
 
 
 @dataclass(frozen=True)
@@ -133,11 +140,8 @@ class ToxicityModel:
 
     def embed(self, spelling: Spelling) -> np.ndarray:
         """Per word: its own embedding, the sum of its n-grams' embeddings, and a constant."""
-        count = len(spelling.rows)
-        spelled = [
-            np.bincount(spelling.gram_owners, channel.take(spelling.grams), count)
-            for channel in self.gram_table
-        ]
+        count, owners = len(spelling.rows), spelling.gram_owners()
+        spelled = [np.bincount(owners, table[spelling.grams], count) for table in self.gram_table]
         channels = [*self.word_table[:, spelling.rows], *spelled, np.ones(count)]
         return np.stack(channels, axis=1, dtype=np.float32)
 
@@ -163,24 +167,47 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -
 
     spelling, windows = Spelling.of(words.distinct, vocabulary), Windows.of(words, settings)
     by_word, by_gram = zip(*_occurrences(words, spelling))
-    word_table[0, :-1] = _noisy_or(by_word, toxic, word_table.shape[1])[:-1]
-    gram_table[0] = _noisy_or(by_gram, toxic, gram_table.shape[1])
-    optimiser, clean_windows = gru.Adam(weights), np.flatnonzero(~toxic[windows.owners])
+    word_table[0, :-1] = _CUE_SCALE * _noisy_or(by_word, toxic, word_table.shape[1])[:-1]
+    gram_table[0] = _CUE_SCALE * _noisy_or(by_gram, toxic, gram_table.shape[1])
+    return min(_rounds(model, words, spelling, windows, toxic), key=itemgetter(0))[1]
+
+
+def _rounds(
+    model: ToxicityModel, words: Words, spelling: Spelling, windows: Windows, toxic: np.ndarray
+) -> Iterator[tuple[float, ToxicityModel]]:
+    """Train on each text's worst window, and give the `_calibrated` model after every round."""
+    settings, optimiser = model.settings, gru.Adam(model.weights)
+    random = np.random.default_rng(settings.seed)
+    lasts = np.cumsum(np.bincount(windows.owners)) - 1
     cues = model.embed(spelling)[:, :-1].sum(axis=1)[words.codes]
     cues = np.append(0, np.cumsum(cues, dtype=float))
     suspicion = cues[windows.starts + windows.lengths] - cues[windows.starts]
+    worst = np.lexsort([suspicion, windows.owners])[lasts]
+    clean_windows, quarter = np.flatnonzero(~toxic[windows.owners]), settings.batch // 4
     for done in range(settings.rounds):
-        if done:
-            suspicion = model.window_logits(words, spelling, windows)
-        by_text = np.lexsort([suspicion, windows.owners])
-        worst = by_text[np.cumsum(np.bincount(windows.owners)) - 1]
-        pools = worst[toxic], worst[toxic], worst[~toxic], clean_windows
+        pools = clean_windows, worst[~toxic], worst[toxic], worst[toxic]
         for _ in range(settings.steps_per_round):
-            chosen = np.concatenate([random.choice(pool, settings.batch // 4) for pool in pools])
+            chosen = np.concatenate([random.choice(pool, quarter) for pool in pools])
+            codes, present = windows.read(words, chosen)
+            # Any part of a clean text is clean, which teaches the network about short texts too.
+            present[:, :quarter] &= np.arange(len(codes))[:, None] < random.geometric(0.15, quarter)
             labels = toxic[windows.owners[chosen]].astype(np.float32)
-            pace = 1 - done / settings.rounds
-            _learn(model, optimiser, spelling, *windows.read(words, chosen), labels, pace)
-    return model
+            _learn(model, optimiser, spelling, codes, present, labels, 1 - done / settings.rounds)
+        suspicion = model.window_logits(words, spelling, windows)
+        worst = np.lexsort([suspicion, windows.owners])[lasts]
+        yield _calibrated(model, suspicion[worst], toxic)
+
+
+def _calibrated(
+    model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray
+) -> tuple[float, ToxicityModel]:
+    """The lowest loss on whole texts that another bias allows, and a copy of the model with it."""
+    shifts = np.linspace(-4, 4, 33, dtype=np.float32)
+    shifted = logits + shifts[:, None]
+    losses = np.mean(np.logaddexp(0, shifted) - toxic * shifted, axis=1)
+    copy = deepcopy(model)
+    copy.weights["bias"] += shifts[losses.argmin()]
+    return losses.min(), copy
 
 
 def _learn(
@@ -202,7 +229,7 @@ def _learn(
     np.add.at(steps, places, d_inputs.transpose(0, 2, 1) * (pace * model.settings.embedding_rate))
     word_steps, gram_steps = np.split(steps[:, :-1], 2, axis=1)
     np.subtract.at(model.word_table.T, spelling.rows, word_steps)
-    np.subtract.at(model.gram_table.T, spelling.grams, gram_steps[spelling.gram_owners])
+    np.subtract.at(model.gram_table.T, spelling.grams, gram_steps[spelling.gram_owners()])
 
 
 def _occurrences(words: Words, spelling: Spelling) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -212,7 +239,7 @@ def _occurrences(words: Words, spelling: Spelling) -> Iterator[tuple[np.ndarray,
         owners = np.repeat(np.arange(first, end), sizes[first:end])
         pairs = _distinct(owners << 32 | words.codes[words.offsets[first] : words.offsets[end]])
         owners, spelled = pairs >> 32 << 32, spelling.take(pairs & 0xFFFFFFFF)
-        by_gram = owners[spelled.gram_owners] | spelled.grams
+        by_gram = owners[spelled.gram_owners()] | spelled.grams
         yield _distinct(owners | spelled.rows), _distinct(by_gram)
 
 
