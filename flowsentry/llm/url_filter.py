@@ -1,5 +1,6 @@
 """Allowing or blocking URLs by rules, and by a learned model where no rule fits."""
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
@@ -21,6 +22,7 @@ _BUCKET_BITS = 18
 _CHARACTERS_AT_ONCE = 1 << 19
 _MAX_EXAMPLE_BYTES = 2_048
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_FIT = "struct<rule: string, verdict: string>"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -31,6 +33,13 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def parse(cls, text: str) -> "Rule":
+        """The rule that is written like ``block:example.com/ads/``."""
+        if not (parts := re.fullmatch("(allow|block):([^/]+)(.*)", text)):
+            raise ValueError(f"{text!r} is no rule")
+        return cls(parts[1], parts[2].lower(), parts[3])
+
 
 @dataclass(frozen=True)
 class UrlModel:
@@ -71,7 +80,7 @@ def fit_url_model(
     weights, blocked = np.zeros(1 << _BUCKET_BITS, np.float32), sample["blocked"].to_numpy()
     if not len(blocked):
         return UrlModel(weights, 0.0)
-    owners, buckets, values = _features(*(sample[part].combine_chunks() for part in ("host", "path")))
+    owners, buckets, values = _features(*(part.combine_chunks() for part in sample.columns[:2]))
     used, columns = np.unique(buckets, return_inverse=True)
     shares = 0.5 / np.bincount(blocked)[blocked]
 
@@ -119,11 +128,11 @@ def _longest_fit(rules: Sequence[Rule]) -> Column:
     fits = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_FIT),
         )
         for rule in reversed(ranked)
     ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return F.coalesce(*fits, F.lit(None).cast(_FIT))
 
 
 def _features(hosts: pa.Array, paths: pa.Array) -> tuple[np.ndarray, ...]:

@@ -45,7 +45,8 @@ def test_rules_worked_by_hand(spark):
         None: ("", "", None, "allow"),
     }
     rows = [*enumerate(cases), (None, None), (None, None)]
-    judged = judge_urls(pages_of(spark, rows), URL_RULES, fitted(spark, [(None, True), ("a", None)]))
+    untrained = fitted(spark, [(None, True), ("a", None)])
+    judged = judge_urls(pages_of(spark, rows), URL_RULES, untrained)
     expected = in_order((page_id, *cases[url]) for page_id, url in rows)
     assert tuples_of(judged, *judged.columns[:5]) == expected
 
@@ -65,5 +66,6 @@ def test_the_model_judges_unseen_urls(spark, model):
 def test_rules_overrule_the_model_and_ties_block(spark, model):
     rules = [Rule("allow", "test", "/"), Rule("block", "b.test", "/"), Rule("allow", "b.test", "/")]
     pages = pages_of(spark, [(1, "https://casino.test/"), (2, "https://library.b.test/")])
-    assert tuples_of(judge_urls(pages, rules, model), "page_id", "verdict") == [(1, "allow"), (2, "block")]
+    judged = judge_urls(pages, rules, model)
+    assert tuples_of(judged, "page_id", "verdict") == [(1, "allow"), (2, "block")]
     assert judge_urls(pages_of(spark, []), rules, model).count() == 0
