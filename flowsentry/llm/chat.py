@@ -16,6 +16,9 @@ from flowsentry.llm.frames import or_empty
 from flowsentry.session import ship_package
 
 _PART = ["conv_id", "part"]
+_FORMATTED = (
+    "conv_id long, part long, formatted string, loss_mask array<struct<start: long, end: long>>"
+)
 _COPIED_AT_ONCE = 1 << 20
 _TEXT_SEGMENT = 3
 
@@ -84,8 +87,7 @@ def format_conversations(
         or_empty("text").alias("text"),
     )
     in_order = rows.repartition(*_PART).sortWithinPartitions(*rows.columns)
-    schema = "conv_id long, part long, formatted string, loss_mask array<struct<start:long,end:long>>"
-    return in_order.mapInArrow(partial(_format, template=template), schema)
+    return in_order.mapInArrow(partial(_format, template=template), _FORMATTED)
 
 
 def _format(turns: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:

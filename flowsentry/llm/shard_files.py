@@ -54,7 +54,8 @@ def commit_manifest(shards: DataFrame, folder: str) -> DataFrame:
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each ``file`` of a folder, with its full ``address``."""
     manifest = spark.read.parquet(f"{files.escape_glob(folder)}/manifest")
-    return manifest.withColumn("address", F.concat(F.lit(f"{files.address(spark, folder)}/"), "file"))
+    address = F.concat_ws("/", F.lit(files.address(spark, folder)), "file")
+    return manifest.withColumn("address", address)
 
 
 def read_shards(

@@ -54,7 +54,8 @@ class ArchiveWriter:
         self._compressor = zstandard.ZstdCompressor(
             level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
         )
-        self.size = stream.write(_FRAME_HEADER.pack(_DICTIONARY_MAGIC, len(dictionary)) + dictionary)
+        header = _FRAME_HEADER.pack(_DICTIONARY_MAGIC, len(dictionary))
+        self.size = stream.write(header + dictionary)
         self.records = 0
 
     def write(self, record: Record) -> None:

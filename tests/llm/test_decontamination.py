@@ -37,7 +37,7 @@ def benchmark_of(spark, rows):
 def shingles_of(text):
     words = [word.encode() for word in re.findall(r"[^\W_]+", (text or "").lower())]
     fives = zip(*(words[skip:] for skip in range(5)))
-    return [reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), five, 42) for five in fives]
+    return [reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), it, 42) for it in fives]
 
 
 def brute_force(text, items, radius):
@@ -63,7 +63,7 @@ def brute_force(text, items, radius):
                 found += [(-similarity, start, distance)] if distance <= radius else []
         if found:
             lack, start, distance = min(found)
-            yield {"item_id": item_id, "similarity": -lack, "first_word": start, "distance": distance}
+            yield dict(item_id=item_id, similarity=-lack, first_word=start, distance=distance)
 
 
 def leaky_rows():
@@ -72,8 +72,10 @@ def leaky_rows():
         words = ITEMS[number % len(ITEMS)][1].split()
         for _ in range(number // len(ITEMS)):
             words[draw.choice([0, 1, -1, -2, draw.randrange(len(words))])] = "changed"
-        rows.append((number, f"{prose(number % 4 * 9, number)} {' '.join(words)} {prose(number % 3, 9)}"))
-    return [*rows, (60, ITEMS[3][1].replace(" ", "!! ").replace("a", "A").replace("é", "É")), (61, INSTRUCTION), (62, prose(300, 1))]
+        words = [prose(number % 4 * 9, number), *words, prose(number % 3, 9)]
+        rows.append((number, " ".join(words)))
+    shouted = ITEMS[3][1].replace(" ", "!! ").replace("a", "A").replace("é", "É")
+    return [*rows, (60, shouted), (61, INSTRUCTION), (62, prose(300, 1))]
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=5, blocks=6)])

@@ -66,7 +66,8 @@ def test_triangle_bounds_prune_most_comparisons():
     prints = np.random.default_rng(0).integers(2**64, size=20_000, dtype=np.uint64)
     tree = vantage_tree.build(prints, vantage_tree.covering_bounds(4)[0], leaf_size=32)
     visits = vantage_tree.route(tree, prints[:0], prints)
-    assert sum(len(leaf.points) * len(queries) for leaf, _, queries in visits) < len(prints) ** 2 / 25
+    comparisons = sum(len(leaf.points) * len(queries) for leaf, _, queries in visits)
+    assert comparisons < len(prints) ** 2 / 25
 
 
 @pytest.mark.parametrize("options", [{"shard_rows": 64}, {"shard_rows": 8}, {}])

@@ -17,7 +17,8 @@ from tests.llm.corpora import awkward_rows, documents_of, in_order, prose
 
 FRAGMENTS = [
     *" \t\n\r\x0b\x0c\x1c\x85\xa0\u2003\x00.,!'#<|>_09aZäÄßµªÿİΣǰ日😀",
-    *["\u0301", "\u030c", "J", "'s", "'LL", "The", "word", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>"],
+    *["\u0301", "\u030c", "J", "'s", "'LL", "The", "word"],
+    *["</w>", "<|endoftext|>", "<|ENDOFTEXT|>"],
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join) | st.text(max_size=20)
 
@@ -65,13 +66,14 @@ def test_each_order_of_context_pays_off():
 
 def test_blocks_stand_alone_and_damage_is_noticed():
     ids = np.arange(600, dtype=np.uint32) % 50
-    first, second = (encode_block(Tokenised(pa.array([n]), ids + n, np.array([600]))) for n in (1, 2))
+    blocks = [Tokenised(pa.array([n]), ids + n, np.array([600])) for n in (1, 2)]
+    first, second = map(encode_block, blocks)
     (alone,) = decode_blocks(io.BytesIO(MAGIC + second))
     assert alone.doc_ids.to_pylist() == [2] and np.array_equal(alone.ids, ids + 2)
 
     # The damage below is made up for the test.
     content = MAGIC + first + second
-    flipped = [content[:at] + bytes([content[at] ^ 1]) + content[at + 1 :] for at in (0, 12, 40, 90)]
+    flipped = [content[:n] + bytes([content[n] ^ 1]) + content[n + 1 :] for n in (0, 12, 40, 90)]
     for damaged in [*flipped, content[:-1], content[:15]]:
         with pytest.raises(DamagedTokenFile):
             list(decode_blocks(io.BytesIO(damaged)))
@@ -90,7 +92,8 @@ def test_documents_come_back_in_the_order_of_their_ids(spark, tmp_path, tokenize
     assert in_order(ids) == in_order((doc_id, [*plain_ids(text), 1]) for doc_id, text in rows)
     named = sorted(doc_id for doc_id, _ in rows if doc_id is not None)
     assert [row.doc_id for row in stored] == [None, None, *named]
-    assert [row.start + row.n_tokens for row in stored] == np.cumsum([len(i) for _, i in ids]).tolist()
+    ends = np.cumsum([len(its_ids) for _, its_ids in ids]).tolist()
+    assert [row.start + row.n_tokens for row in stored] == ends
 
     with pytest.raises(FileExistsError):
         token_files.write_token_files(documents_of(spark, rows), folder, tokenizer_path, 1)

@@ -17,7 +17,8 @@ LAYOUT = f"<html><head><title>{prose(60, 0)}</title></head><body>%s</body></html
 
 
 def pages_of(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    schema = "page_id long, url string, html string"
+    return with_clashing_columns(spark.createDataFrame(rows, schema))
 
 
 def test_pages_come_back_with_repeated_payloads_stored_once(spark, tmp_path):
