@@ -44,6 +44,18 @@ def bounded_batches(
             yield batch.slice(first, end - first)
 
 
+def gathered(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """Join batches until they have at least ``rows`` rows."""
+    pending: list[pa.RecordBatch] = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def rows_to_batch(rows: Sequence[dict], schema: str) -> pa.RecordBatch:
     """Rows as a batch for a Spark schema of long, string and binary columns."""
     fields = [(name, _ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(","))]
@@ -63,12 +75,13 @@ def whole_groups(
     batches: Iterable[pa.RecordBatch], keys: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
     """Move the borders of sorted batches so that rows with equal ``keys`` stay together."""
-    unfinished = None
+    unfinished: list[pa.RecordBatch] = []
     for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        last = int(group_starts(rows, keys)[-1])
-        if last:
-            yield rows.slice(0, last)
-        unfinished = rows.slice(last)
-    if unfinished is not None:
-        yield unfinished
+        last = int(group_starts(batch, keys)[-1])
+        border = [part[-1:].select(keys) for part in (*unfinished[-1:], batch)]
+        if last or len(group_starts(pa.concat_batches(border), keys)) > 1:
+            yield pa.concat_batches([*unfinished, batch.slice(0, last)])
+            unfinished = []
+        unfinished.append(batch.slice(last))
+    if unfinished:
+        yield pa.concat_batches(unfinished)
