@@ -386,12 +386,12 @@ def _run_stream(job: StreamJob, source: DataFrame, every_seconds: float | None)
             signal.signal(number, handler)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("flowsentry", description="Threat detection on network flows.")
+def _parser(program: str, commands: Sequence[Callable[..., None]]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(program)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names one")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for function in _COMMANDS:
+    for function in commands:
         name, purpose = function.__name__.replace("_", "-"), function.__doc__
         subcommand = subcommands.add_parser(name, help=purpose, description=purpose)
         subcommand.set_defaults(function=function)
@@ -411,9 +411,13 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         parser.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None,
+    program: str = "flowsentry",
+    commands: Sequence[Callable[..., None]] = _COMMANDS,
+) -> int:
+    """Run one of the ``commands`` and return the exit status."""
+    options = vars(_parser(program, commands).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flowsentry").setLevel(logging.INFO)
     settings = {"spark.log.level": "ERROR"}

@@ -37,7 +37,7 @@ TECHNIQUES = {
 DESCRIPTIONS = {
     "T1498": "So much traffic is sent that real users can no longer reach a service.",
     "T1046": "Hosts and ports are tried in turn to learn which services could be attacked.",
-    "T1071": "An infected machine takes orders in traffic that looks like ordinary web or mail use.",
+    "T1071": "An infected machine takes orders in traffic that looks like ordinary web use.",
     "T1110": "Logins are tried automatically and in bulk until one is accepted.",
     "T1110.001": "Likely passwords are tried against an account without knowing any credential.",
     "T1190": "Crafted input abuses a flaw in an application that is reachable from outside.",

@@ -27,7 +27,8 @@ def send_requests(
     keeps its true ``label`` in a column that the service does not read. The pace is set by
     ``rows_per_file`` together with how many files the service takes how often.
 
-    The service takes a known id for a repeat, so by default ids continue after the folder's highest.
+    The service takes a known id for a repeat, so ids continue after the folder's highest one
+    unless ``first_id`` says otherwise.
     """
     if first_id is None:
         first_id = _next_free_id(flows.sparkSession, request_dir)

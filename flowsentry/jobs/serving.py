@@ -94,7 +94,8 @@ def validate_bodies(bodies: DataFrame, model_dir: str, output_dir: str) -> DataF
 def answer_detections(batch: DataFrame, output_dir: str) -> DataFrame:
     """Add the response to each of other services' detections; return all responses so far."""
     answers = Answers(batch.sparkSession, output_dir, detections.ID)
-    answers.add_responses(decisions.responses(detections.to_decisions(batch), detections.ID, day_of()))
+    decided = detections.to_decisions(batch)
+    answers.add_responses(decisions.responses(decided, detections.ID, day_of()))
     return answers.responses()
 
 
@@ -149,7 +150,8 @@ def narrate_threats(
     """
     threats = detections.to_decisions(detections.only_threats(batch))
     prompts = decisions.analyst_prompts(threats, detections.ID, day_of())
-    answers.add_narratives(prompts.where("narrative_required") if required_only else prompts, narration)
+    wanted = prompts.where("narrative_required") if required_only else prompts
+    answers.add_narratives(wanted, narration)
     return answers.narratives()
 
 

@@ -139,8 +139,8 @@ class Scan:
         trees = list(zip(self.growing, self._by_growing_tree(histograms)))
         for index in {tree.first_class for tree, _ in self.growing}:
             active = np.flatnonzero(np.abs(gradients[index]) * most_weight + dither >= 1)
-            slope, variance, noise = gradients[index, active], variances[index, active], dither[active]
-            active_bins = bins.take(active, axis=1)
+            slope, variance = gradients[index, active], variances[index, active]
+            active_bins, noise = bins.take(active, axis=1), dither[active]
             cells = np.ascontiguousarray(active_bins.T) + first_cells
             for (tree, open_nodes), its_histograms in trees:
                 if tree.first_class == index:

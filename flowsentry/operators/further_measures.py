@@ -6,7 +6,7 @@ list ``further_measures``, under their header names, they fit a table whose sche
 
 import re
 from collections.abc import Iterable, Mapping
-from itertools import chain, count
+from itertools import chain, compress, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +41,7 @@ def with_finite_values(flows: DataFrame, columns: Mapping[str, str]) -> dict[str
     if not columns:
         return {}
     found = flows.agg(*(F.bool_or(is_finite(F.col(column))) for column in columns)).first()
-    return {column: name for (column, name), any_finite in zip(columns.items(), found) if any_finite}
+    return dict(compress(columns.items(), found))
 
 
 def as_list(columns: Mapping[str, str]) -> Column:

@@ -111,10 +111,10 @@ def asking(narrator: Narrator | None) -> Narration:
 
 
 def replaying(replies: DataFrame, id_column: str) -> Narration:
-    """Narratives from recorded calls, for where no model can be reached. An id's last call counts."""
+    """Narratives from recorded calls, where no model can be reached. An id's last call counts."""
 
     def look_up(prompts: DataFrame) -> DataFrame:
-        failure = F.when(F.col("calls").isNull(), "no call was recorded").otherwise(F.col("failure"))
+        failure = F.nvl2("calls", "failure", F.lit("no call was recorded"))
         narrative = F.coalesce("reply", F.concat_ws("", F.lit(UNAVAILABLE), failure))
         return prompts.join(last_calls(replies, id_column), id_column, "left").select(
             *prompts.columns, narrative.alias("narrative"), F.isnotnull("reply").alias("answered")
@@ -139,7 +139,7 @@ def last_calls(replies: DataFrame, id_column: str) -> DataFrame:
 
 
 def backlog(due: DataFrame, replies: DataFrame, id_column: str) -> DataFrame:
-    """The ``due`` rows whose last call gave no text, with a ``reason``, ``calls`` and ``failure``."""
+    """The ``due`` rows whose last call gave no text, with ``reason``, ``calls`` and ``failure``."""
     # Only whether a reply is null or empty matters here, so its text is not shuffled.
     outcomes = last_calls(replies.withColumn("reply", F.octet_length("reply")), id_column)
     reason = (

@@ -92,9 +92,8 @@ def _cuts(
     last_buckets = where_quota_ends(buckets.join(quotas(sizes), "_group"), "_bucket")
     last_buckets = last_buckets.selectExpr("_group", "_bucket AS _last", "left AS quota")
     contested = Lookup(last_buckets, "_group").attach_to(draws).where("_bucket = _last")
-    return where_quota_ends(contested.groupBy("_group", "quota", "_pick").count(), "_pick").selectExpr(
-        "_group", "_pick AS _cut", "left AS _places", "count AS _copies"
-    )
+    last_draws = where_quota_ends(contested.groupBy("_group", "quota", "_pick").count(), "_pick")
+    return last_draws.selectExpr("_group", "_pick AS _cut", "left AS _places", "count AS _copies")
 
 
 def _train_quotas(sizes: DataFrame, test_share: Fraction) -> DataFrame:

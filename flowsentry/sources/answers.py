@@ -44,7 +44,7 @@ class Answers:
         self._table("responses", responses, "json").append_new(responses)
 
     def responses(self, schema: StructType | None = None) -> DataFrame:
-        """Every response that was ever given. Before the first batch this needs their ``schema``."""
+        """Every response so far. Before the first batch this needs their ``schema``."""
         return Table(self.spark, f"{self.folder}/responses", schema=schema).read().drop(DAY)
 
     def add_narratives(self, prompts: DataFrame, narration: Narration) -> DataFrame:

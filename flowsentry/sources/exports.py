@@ -96,8 +96,8 @@ def read_export_files(
     than ``max_columns`` of them are an error.
     """
     listed = spark.createDataFrame(pa.table({"file": addresses}))
-    name = F.substring_index("file", "/", -1)
-    first_lines = Lookup(export_lines.first_lines(listed).withColumn("file_name", name), "file").rows
+    first_lines = Lookup(export_lines.first_lines(listed), "file").rows
+    first_lines = first_lines.withColumn("file_name", F.substring_index("file", "/", -1))
     further = _further_columns(first_lines, max_columns) if all_columns else {}
     columns = HEADER_NAMES | further
     headers = Lookup(_describe(first_lines.drop("header_end", "size"), further), "file")

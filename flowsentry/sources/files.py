@@ -44,7 +44,7 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
             # Arrow lists a folder in one call, where Hadoop's objects cost several per file.
             folder = system.resolvePath(status.getPath()).toString()
             lister, path = in_arrow(folder)
-            names = [info.base_name for info in lister.get_file_info(FileSelector(path)) if info.is_file]
+            names = [it.base_name for it in lister.get_file_info(FileSelector(path)) if it.is_file]
             found += [f"{folder}/{name}" for name in names if fnmatchcase(name, name_pattern)]
     return sorted(found)
 

@@ -17,7 +17,7 @@ from flowsentry.sources.scratch import staged
 from flowsentry.sources.tables import Table
 
 _KEYS = struct(time_key=StringType(), _forward_hash=LongType(), _backward_hash=LongType())
-_STORED = StructType([*LOADED_FLOWS, *struct(**{LIST: LIST_TYPE}), *_KEYS, *struct(day=StringType())])
+_STORED = StructType([*LOADED_FLOWS, *_KEYS, *struct(**{LIST: LIST_TYPE}, day=StringType())])
 _COLUMNS = struct(name=StringType(), is_standard=BooleanType())
 _UNDATED_BUCKETS = 64
 

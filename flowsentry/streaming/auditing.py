@@ -88,7 +88,7 @@ class AnsweringService(ScoringService):
         self.answers = Answers(spark, folder, self.id_column)
 
     def answer(self, decided: DataFrame, refused: DataFrame) -> None:
-        errors = refused.select(self.id_column, F.col("reason").alias("error"), day_of("received_at"))
+        errors = refused.select(self.id_column, F.expr("reason AS error"), day_of("received_at"))
         responses = respond(decided, self.answers, self.narration).unionByName(errors, True)
         self.answers.add_responses(responses.select(*_RESPONSE.names, DAY))
 

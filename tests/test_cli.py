@@ -61,7 +61,8 @@ def test_each_stage_runs_from_the_stored_output_of_the_one_before(run, odd_dir,
     raw = write_exports(tmp_path / "raw", odd_tables.WIDE_EXPORTS)
     run(f"ingest-stream {raw} {tmp_path}/ingested --all-columns")
     assert "Heartbleed" not in run(f"split {tmp_path}/ingested/flows {tmp_path}/split")
-    listed = re.findall(r"^\|(\w+)", run(f"build-features {tmp_path}/split {tmp_path}/features"), re.M)
+    printed = run(f"build-features {tmp_path}/split {tmp_path}/features")
+    listed = re.findall(r"^\|(\w+)", printed, re.MULTILINE)
     further = ["idle_max", "idle_max_2", "idle_max_1", "protocol_1", "tcp_mss"]
     assert listed[1:] == [*FEATURES[:17], *further, *FEATURES[17:]]
     verdicts = run(f"train {tmp_path}/features {tmp_path}/models --rounds 0 --trees 2", status=1)

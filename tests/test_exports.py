@@ -129,7 +129,8 @@ def test_flows_are_stored_by_day_or_else_spread_by_hash(spark, tmp_path):
     times = ["9/3/2026 02:30", "2026-03-10T02:30", *["noon"] * 40]
     lines = [export_line(n, flow_ts=time) for n, time in enumerate(times)]
     job = ExportIngest(spark, f"{tmp_path}/job")
-    job.catch_up(arriving_exports(spark, write_exports(tmp_path / "in", {"a.csv": [HEADER, *lines]})))
+    inbox = write_exports(tmp_path / "in", {"a.csv": [HEADER, *lines]})
+    job.catch_up(arriving_exports(spark, inbox))
     first, second, *undated = job.flows.table.partitions()
     assert (first, second) == ("2026-03-09", "2026-03-10") and len(undated) > 20
 

@@ -59,9 +59,12 @@ def test_sorting_one_bucket_chooses_like_sorting_the_whole_group(skewed, bucket_
 
 @pytest.mark.parametrize("quota", [0, 1, 130, 200])
 def test_a_quota_can_end_among_copies_of_one_row(spark, quota):
+    def quotas(sizes):
+        return sizes.withColumn("quota", F.lit(quota))
+
     drawn = sampling.with_draws(frame(spark, "flows", [flow(1)] * 200))
-    marked = sampling.choose_exactly(drawn, F.col("label"), lambda it: it.withColumn("quota", F.lit(quota)))
-    assert Counter(row.chosen for row in marked.collect()) == Counter({True: quota, False: 200 - quota})
+    marked = sampling.choose_exactly(drawn, F.col("label"), quotas).collect()
+    assert (len(marked), sum(row.chosen for row in marked)) == (200, quota)
 
 
 def test_the_split_job_leaves_no_staged_copy(spark, skewed, tmp_path):

@@ -81,7 +81,8 @@ def test_valid_bodies_beyond_the_limits_of_the_jvm_parser_are_accepted(spark, se
     cases |= {f'{{{usable}}}, "more": {text}}}': ("malformed", None, None) for text in broken}
     bodies = [{"body_id": n, "received_at": at(n), "body": body} for n, body in enumerate(cases)]
     checked = checked_bodies(frame(spark, "request_bodies", bodies), ["pkt_rate"]).collect()
-    assert [(row.status, row.unknown_features, row.pkt_rate) for row in checked] == [*cases.values()]
+    found = [(row.status, row.unknown_features, row.pkt_rate) for row in checked]
+    assert found == list(cases.values())
     assert checked[0].ip_hash == ip_hash("a]")
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
@@ -154,7 +155,8 @@ def test_earlier_batches_and_finished_commits_keep_their_narratives(spark, tmp_p
     answers = Answers(spark, str(tmp_path), "detection_id", prompts_per_commit=10)
     with pytest.raises(KeyboardInterrupt):
         serving.narrate_threats(batch, stopping_at_the_second_commit, answers)
-    texts = Counter(row.narrative for row in briefings(batch, lambda _: "After.", tmp_path).collect())
+    written = briefings(batch, lambda _: "After.", tmp_path).collect()
+    texts = Counter(row.narrative for row in written)
     assert texts.keys() == {"Earlier batch.", "Before the stop.", "After."} and texts.total() == 21
 
 
@@ -166,7 +168,8 @@ def test_narratives_can_be_limited_to_confident_threats(spark, odd_dir, tmp_path
 
 
 def test_without_a_language_model_the_last_recorded_call_stands_in(spark, odd_dir):
-    texts = dict(detections.threat_narratives(spark, odd_dir)["detection_id", "narrative"].collect())
+    written = detections.threat_narratives(spark, odd_dir)
+    texts = dict(written["detection_id", "narrative"].collect())
     assert len(texts) == detections.analyst_prompts(spark, odd_dir).count()
     assert [texts[key] for key in (1, 2, 13, 14, 250)] == [
         " Second. ",

@@ -129,7 +129,7 @@ def test_every_body_gets_one_response_despite_crashes(spark, odd_dir, tmp_path):
         "LLM unavailable: timed out",
     ]
     assert all(bool(row.prompt) == (row.prediction not in (None, "BENIGN")) for row in responses)
-    logged = service.audit.decisions("body_id")["body_id", "prediction", "confidence", "top_features"]
+    logged = service.audit.decisions("body_id").select(*service.result().columns[:4])
     assert sorted(logged.collect()) == [row[:4] for row in responses if not row.error]
     assert all(set(row[1:-1]) == {None} for row in responses if row.error)
 

@@ -107,7 +107,8 @@ def test_two_writers_share_no_id_and_read_no_other_day(spark, tmp_path):
 def test_blocks_that_are_reserved_at_the_same_time_do_not_overlap(spark, tmp_path):
     def reserve(size):
         blocks = IdBlocks(spark, str(tmp_path))
-        return [n for _ in range(5) for n in range(first := blocks.reserve(size), first + size)]
+        firsts = [blocks.reserve(size) for _ in range(5)]
+        return [first + step for first in firsts for step in range(size)]
 
     with ThreadPoolExecutor() as pool:
         reserved = [n for numbers in pool.map(reserve, (1, 2, 3, 4)) for n in numbers]

@@ -68,7 +68,7 @@ def test_every_decision_leads_to_the_model_that_made_it(spark, sample_dir):
 
     sizes = run_sql(flows_sql.SPLIT_SIZES, sample_dir).to_pydict()
     for run in runs.values():
-        assert (run.train_rows, run.test_rows) == (sum(sizes["train_rows"]), sum(sizes["test_rows"]))
+        assert all(run[side] == sum(sizes[side]) for side in ("train_rows", "test_rows"))
         assert min(run.accuracy, run.f1_weighted) >= 0.98
         model = load_model(spark, run.model_location)
         again = predict(read_input(spark, sample_dir, "score_requests"), model).collect()

@@ -101,7 +101,7 @@ def test_train_serve_skew(spark, tmp_path):
 
     # Served, both ratios are 0; derived, the forward share is 0.75 and the rate is 4.
     sent = {"flow_duration": 10.0, "total_fwd_packets": 30.0, "total_backward_packets": 10.0}
-    batch = [request(1, features=sent), request(1, features=sent), request(2, features=sent), request(3)]
+    batch = [*(request(number, features=sent) for number in (1, 1, 2)), request(3)]
     folder = write_tables(tmp_path, odd_tables.MODEL | {"score_requests": batch})
     (row,) = requests.train_serve_skew(spark, folder).collect()
     served, derived = confidence(0.375, -0.5, -0.5, 0.25), confidence(0.625, 0.75, 0.75, 0.25)
