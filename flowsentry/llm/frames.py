@@ -27,6 +27,25 @@ def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFr
     return documents.alias("document").join(findings.alias("finding"), same_document, how)
 
 
+def totals_by(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregates by ``key``, to be joined back to rows of which one key may have most.
+
+    Spark splits a join's oversized partitions only if it shuffles both sides for that join. The key
+    is therefore returned as an aggregate, which hides that the totals are already dealt by it.
+    """
+    grouped = rows.groupBy(F.col(key).alias("_key"))
+    return grouped.agg(F.max(key).alias(key), *totals).drop("_key")
+
+
+def hash_sample(rows: DataFrame, draw: Column, size: int, row_count: int) -> DataFrame:
+    """The ``size`` of about ``row_count`` rows with the lowest 64-bit hash ``draw``.
+
+    Draws too high to stand a chance are dropped first, or every task would send ``size`` rows.
+    """
+    share = (2 * size + 100) / max(row_count, 1)
+    return rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(size)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session asks for."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
