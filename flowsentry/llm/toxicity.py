@@ -1,16 +1,18 @@
 """Scoring documents for toxicity with a model trained on a bounded sample of labelled ones."""
 
+import pickle
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowsentry.llm import toxicity_model
-from flowsentry.llm.frames import or_empty, spread
+from flowsentry.llm.frames import hash_sample, or_empty, spread
 from flowsentry.llm.toxicity_model import Settings, ToxicityModel
 from flowsentry.session import ship_package
-from flowsentry.sources.scratch import staged
+from flowsentry.sources.scratch import stage, staged
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -28,15 +30,16 @@ def fit_toxicity(
     """Learn ``labels.toxic`` (0 or 1, by ``doc_id``) from the documents' texts alone.
 
     Of each label, whole texts are taken in the order of a hash, up to ``max_per_label`` texts and
-    ``max_bytes_per_label``; only these reach the machine that trains. Copies of a text count once.
+    ``max_bytes_per_label``; only these reach the task that trains. Copies of a text count once.
     Null ids and other labels are ignored, and a document labelled both ways counts as toxic.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("toxic").alias("toxic"))
-    known = known.join(documents.select("doc_id"), "doc_id", "left_semi")
-    draw = F.xxhash64("doc_id", F.lit(settings.seed))
+    known = stage(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    draw, sizes = F.xxhash64("doc_id"), dict(known.groupBy("toxic").count().collect())
     clean, toxic = (
-        known.where(F.col("toxic") == label).orderBy(draw).limit(max_per_label) for label in (0, 1)
+        hash_sample(known.where(F.col("toxic") == label), draw, max_per_label, sizes.get(label, 0))
+        for label in (0, 1)
     )
     texts = documents.select("doc_id", or_empty("text").alias("text"))
     texts = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("text")
@@ -45,9 +48,8 @@ def fit_toxicity(
     with staged(texts.where(F.col("bytes") <= max_bytes_per_label)) as drawn:
         so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
         fitting = drawn.select("draw", (so_far <= max_bytes_per_label).alias("fits")).where("fits")
-        sample = drawn.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
-    is_toxic = sample["toxic"].to_numpy() == 1
-    return toxicity_model.train(sample["text"].combine_chunks(), is_toxic, settings)
+        sample = drawn.join(F.broadcast(fitting), "draw", "left_semi")
+        return _train_on_an_executor(sample, settings)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -65,6 +67,21 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
     return spread(documents).where(_score(documents.sparkSession, model) < threshold)
 
 
+def _train_on_an_executor(sample: DataFrame, settings: Settings) -> ToxicityModel:
+    """Executors have the memory for it and a lost one is replaced; only the model comes back."""
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := list(batches):
+            rows = pa.concat_batches(received).sort_by("draw")
+            model = toxicity_model.train(rows["text"], rows["toxic"].to_numpy() == 1, settings)
+            yield pa.record_batch({"model": [pickle.dumps(model)]})
+
+    ship_package(sample.sparkSession)
+    if trained := sample.repartition(1).mapInArrow(train, "model binary").collect():
+        return pickle.loads(trained[0].model)
+    return toxicity_model.train(pa.array([], pa.string()), np.zeros(0, bool), settings)
+
+
 def _score(spark: SparkSession, model: ToxicityModel) -> Column:
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)

@@ -92,13 +92,13 @@ def test_awkward_rows_are_scored_and_kept(spark, model):
 
 
 def test_the_sample_is_bounded_and_ignores_the_order_of_rows(spark, documents, monkeypatch):
-    monkeypatch.setattr(toxicity.toxicity_model, "train", lambda texts, toxic, _: (texts, toxic))
+    monkeypatch.setattr(toxicity, "_train_on_an_executor", lambda rows, _: sorted(rows.collect()))
     labels = labels_of(spark, [(n, int(n % 5 == 0)) for n in range(700)])
-    texts, toxic = toxicity.fit_toxicity(documents, labels, max_per_label=30)
-    assert (toxic.sum(), len(texts)) == (30, 60)
-    assert toxicity.fit_toxicity(documents.repartition(5), labels, max_per_label=30)[0] == texts
-    texts, _ = toxicity.fit_toxicity(documents, labels, max_bytes_per_label=5_000)
-    assert 5_000 < sum(len(text.encode()) for text in texts.to_pylist()) <= 10_000
+    sample = toxicity.fit_toxicity(documents, labels, max_per_label=30)
+    assert sorted(row.toxic for row in sample) == [0] * 30 + [1] * 30
+    assert toxicity.fit_toxicity(documents.repartition(5), labels, max_per_label=30) == sample
+    sample = toxicity.fit_toxicity(documents, labels, max_bytes_per_label=5_000)
+    assert 5_000 < sum(len(row.text.encode()) for row in sample) <= 10_000
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
