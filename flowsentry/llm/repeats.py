@@ -27,6 +27,7 @@ from flowsentry.llm.frames import (
     or_empty,
     shuffle_partitions,
     texts_for_python,
+    totals_by,
 )
 from flowsentry.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from flowsentry.sources.scratch import stage, staged
@@ -112,7 +113,7 @@ def _shared_passages(texts: DataFrame, window: int, band: int, tables: ExitStack
     schema = f"{DOCUMENT_KEY}, origin int, start int, length int, core long, digest long"
     cut = partial(_cut, window=window, band=band)
     with staged(texts.select("doc", "start", "content").mapInArrow(cut, schema)) as passages:
-        shared_keys = passages.groupBy("core").count().where("count > 1")
+        shared_keys = totals_by(passages, "core", F.count("*").alias("uses")).where("uses > 1")
         return tables.enter_context(staged(passages.join(shared_keys, "core", "left_semi")))
 
 
@@ -141,9 +142,8 @@ def _variants(passages: DataFrame) -> DataFrame:
 
 def _undecided(variants: DataFrame) -> DataFrame:
     """All variants of the keys under which some passage has no identical twin."""
-    groups = variants.groupBy("core").agg(
-        F.min("copies").alias("fewest_copies"), F.sum("length").alias("group_bytes")
-    )
+    totals = F.min("copies").alias("fewest_copies"), F.sum("length").alias("group_bytes")
+    groups = totals_by(variants, "core", *totals)
     return variants.join(groups.where("fewest_copies = 1"), "core")
 
 
