@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowsentry.llm import shard_files
 from flowsentry.llm.batches import rows_to_batch
-from flowsentry.llm.frames import or_empty
+from flowsentry.llm.frames import hash_sample, or_empty, totals_by
 from flowsentry.llm.warc_format import ArchiveWriter, Record, read_records, train_dictionary
 from flowsentry.session import ship_package
 from flowsentry.sources.scratch import staged
@@ -44,8 +44,8 @@ def write_archives(
     """Write a record per row of ``page_id, url, html`` to a new folder; return its manifest.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id is the
-    response and the others are revisits of it. The dictionary is built from ``sample_records``
-    records of up to 32 KiB, chosen by hash. A file is closed once it has ``file_bytes``.
+    response and the others are revisits of it. The dictionary is built from a sample of
+    ``sample_records`` records of up to 32 KiB. A file is closed once it has ``file_bytes``.
 
     Null html is an empty payload, and a null url is ``about:blank``; characters that no URI may
     hold are percent-encoded. Rows that share the largest id, such as repeated ones, are all
@@ -64,7 +64,8 @@ def write_archives(
         payload.alias("payload"),
     )
     sample = rows.where(F.col("length") + F.octet_length("url") <= _MAX_SAMPLE_BYTES)
-    sample = sample.orderBy(F.xxhash64("page_id", "payload")).limit(sample_records).toArrow()
+    draw = F.xxhash64("page_id", "url")
+    sample = hash_sample(sample, draw, sample_records, pages.count()).toArrow()
     samples = [_info_record("", date), *(_page_record(date, **page) for page in sample.to_pylist())]
     dictionary = train_dictionary(samples, dictionary_bytes, level)
 
@@ -83,8 +84,9 @@ def write_archives(
             yield pa.RecordBatch.from_pylist([entry])
 
     with staged(_revisits(rows.where(F.col("length") >= min_revisit_bytes))) as revisits:
-        marked = rows.withColumn("page", F.struct("page_id", "digest")).join(revisits, "page", "left")
-        shards = marked.drop("page").mapInArrow(write, "file string, pages long, bytes long")
+        keyed = rows.withColumn("page", F.struct("page_id", "digest"))
+        marked = keyed.join(revisits, "page", "left").drop("page")
+        shards = marked.mapInArrow(write, "file string, pages long, bytes long")
         return shard_files.commit_manifest(shards, folder)
 
 
@@ -101,9 +103,8 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def _revisits(rows: DataFrame) -> DataFrame:
     """Each ``page`` that repeats a payload, with its ``original``. No payload is shuffled."""
     pages = rows.select("page_id", "url", "digest")
-    originals = pages.groupBy("digest").agg(
-        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")
-    )
+    original = F.max(F.struct("page_id", "url")).alias("original")
+    originals = totals_by(pages, "digest", original, F.count("*").alias("copies"))
     repeats = pages.join(originals.where("copies > 1"), "digest")
     repeats = repeats.where(~F.col("page_id").eqNullSafe(F.col("original.page_id")))
     return repeats.select(F.struct("page_id", "digest").alias("page"), "original").distinct()
@@ -169,7 +170,7 @@ def _page_row(record: Record) -> dict:
         "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
         "url": fields["WARC-Target-URI"],
         "record_type": fields["WARC-Type"],
-        "payload_bytes": len(payload) if is_response else int(http_header.removeprefix(_HTTP_HEADER)),
+        "payload_bytes": len(payload) if is_response else int(http_header.split()[-1]),
         "payload_digest": digest.hex(),
         "refers_to": None if is_response else int(fields["Refers-To-Page-ID"]),
         "payload": payload if is_response else None,
