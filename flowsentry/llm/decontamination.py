@@ -13,13 +13,12 @@ benchmark. Windows under that bound are skipped, which loses no match and spares
 import math
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.llm.frames import document_key, join_findings, or_empty, spread
+from flowsentry.llm.frames import document_key, join_findings, or_empty, shuffle_partitions, spread
 from flowsentry.sources.scratch import stage, staged
 
 # Tables made from the benchmark have a few numbers per row. Beyond this they are shuffled.
@@ -117,17 +116,19 @@ class _Lanes:
             for shift in range(self.width)
         ]
 
-    def bias(self, total: str) -> Column:
-        """What lifts just the counters above half of ``total`` into their second highest bit."""
-        return F.expr(f"({1 << self.width - 2}L - 1 - shiftright({total}, 1)) * {self._ones}L")
+    def fingerprint(self, sums: Column, total: Column) -> Column:
+        """The bits whose votes, in the array ``sums``, exceed half of the ``total`` weight."""
+        # The bias lifts just those counters into their second highest bit.
+        bias = ((1 << self.width - 2) - 1 - F.shiftright(total, 1)) * self._ones
 
-    def fingerprint(self, sums: list[Column], bias: Column) -> Column:
-        """The bits whose summed votes are a majority."""
-        majorities = (
-            F.shiftleft(F.shiftright(packed + bias, self.width - 2).bitwiseAND(self._ones), shift)
-            for shift, packed in enumerate(sums)
-        )
-        return reduce(Column.bitwiseOR, majorities)
+        def shift_in(bits: Column, packed: Column) -> Column:
+            majorities = F.shiftright(packed + bias, self.width - 2).bitwiseAND(self._ones)
+            return F.shiftleft(bits, 1).bitwiseOR(majorities)
+
+        # Unrolled, this would make a method too long for the JVM to compile. Being known not to be
+        # null keeps it from being copied into the filters that Spark infers from joins.
+        nothing = F.lit(0).cast("long")
+        return F.coalesce(F.aggregate(F.reverse(sums), nothing, shift_in), nothing)
 
 
 def _sized(table: DataFrame, most_rows: int) -> DataFrame:
@@ -206,10 +207,9 @@ def _window_prints(
     weighted = places.join(weights, "shingle", "left")
     weight = f"nvl(weight, {unknown_weight})"
     amounts = [*lanes.votes("shingle", weight), F.expr(weight), F.expr("nvl(weight, 0)")]
-    so_far = Window.partitionBy("stretch").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("stretch").orderBy("place")
     sums = F.array(*(F.sum(amount).over(so_far) for amount in amounts))
-    partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    running = weighted.repartition(partitions, "stretch").select(
+    running = weighted.repartition(shuffle_partitions(weighted.sparkSession), "stretch").select(
         "stretch", F.struct("place", sums.alias("sums")).alias("entry")
     )
     in_order = F.sort_array(F.collect_list("entry"))["sums"]
@@ -221,18 +221,18 @@ def _window_prints(
     ends = windows.selectExpr(
         "stretch", "start", "size", "sums[start] AS before", "sums[start + size] AS after"
     )
-    *votes, total, known = (F.col("after")[n] - F.col("before")[n] for n in range(len(amounts)))
+    total, known = (F.col("after")[n] - F.col("before")[n] for n in (lanes.width, lanes.width + 1))
     possible = ends.where(known >= matching.min_similarity * total - 1e-9)
-    possible = possible.withColumn("total", total).withColumn("bias", lanes.bias("total"))
-    fingerprint = lanes.fingerprint(votes, F.col("bias")).alias("fingerprint")
+    possible = possible.withColumn("total", total)
+    votes = F.slice(F.zip_with("after", "before", lambda end, start: end - start), 1, lanes.width)
+    fingerprint = lanes.fingerprint(votes, F.col("total")).alias("fingerprint")
     return possible.select("stretch", "start", "size", "total", fingerprint)
 
 
 def _item_prints(terms: DataFrame, lanes: _Lanes) -> DataFrame:
     votes = F.array(*map(F.sum, lanes.votes("shingle", "count * weight"))).alias("votes")
     items = terms.groupBy("item", "size").agg(votes, F.expr("sum(count * weight) AS item_total"))
-    sums = [F.col("votes")[shift] for shift in range(lanes.width)]
-    fingerprint = lanes.fingerprint(sums, lanes.bias("item_total"))
+    fingerprint = lanes.fingerprint(F.col("votes"), F.col("item_total"))
     return items.select("item", "size", "item_total", fingerprint.alias("item_print"))
 
 
@@ -249,8 +249,8 @@ def _near_items(
             for low, high in edges
         ]
 
-    widest = range(max(high - low for low, high in edges))
-    flips = [sum(1 << bit for bit in bits) for n in range(slack + 1) for bits in combinations(widest, n)]
+    widest = [1 << bit for bit in range(max(high - low for low, high in edges))]
+    flips = [sum(bits) for flipped in range(slack + 1) for bits in combinations(widest, flipped)]
     index = items.select("*", F.posexplode(F.array(blocks_of("item_print"))).alias("block", "bits"))
     index = index.withColumn("flip", F.explode(F.lit(flips)))
     index = index.withColumn("bits", F.expr("bits ^ flip")).drop("flip")
@@ -264,7 +264,8 @@ def _near_items(
         *(F.when(F.bit_count(bits) <= slack, n) for n, bits in enumerate(blocks_of(difference)))
     )
     pairs = pairs.withColumn("distance", F.bit_count(difference))
-    near = pairs.where((F.col("distance") <= matching.radius) & (F.col("block") == first_close_block))
+    near = pairs.where(F.col("distance") <= matching.radius)
+    near = near.where(F.col("block") == first_close_block)
     return near.select(*_WINDOW, "size", "distance", F.expr("total + item_total AS both_totals"))
 
 
