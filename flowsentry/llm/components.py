@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm.batches import whole_groups
+from flowsentry.llm.frames import totals_by
 from flowsentry.sources.scratch import StagedRows
 
 LINKS = "child long, parent long"
@@ -23,10 +24,8 @@ def connected_components(links: DataFrame) -> StagedRows:
     current = StagedRows(links)
     while True:
         links = current.rows
-        parents = links.groupBy(F.col("child").alias("parent")).agg(
-            F.min("parent").alias("grandparent")
-        )
-        lifted = links.join(parents, "parent", "left").select(
+        parents = totals_by(links, "child", F.min("parent").alias("grandparent"))
+        lifted = links.join(parents.withColumnRenamed("child", "parent"), "parent", "left").select(
             "child", F.coalesce("grandparent", "parent").alias("parent")
         )
         by_child = lifted.repartition("child").sortWithinPartitions("child")
@@ -76,5 +75,5 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _is_stars(links: DataFrame) -> bool:
     """Whether no child has a second link, be it as a child or as a parent."""
     ends = links.select(F.posexplode(F.array("parent", "child")).alias("is_child", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("ends"))
-    return not nodes.where("is_child = 1 AND ends > 1").count()
+    nodes = ends.groupBy("node").agg(F.expr("max(is_child) = 1 AND count(*) > 1 AS unsettled"))
+    return not nodes.where("unsettled").count()

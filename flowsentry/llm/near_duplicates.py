@@ -22,6 +22,7 @@ from flowsentry.llm.frames import (
     join_findings,
     shuffle_partitions,
     texts_for_python,
+    totals_by,
 )
 from flowsentry.sources.scratch import stage, staged
 
@@ -29,6 +30,8 @@ _SEED = 42
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _SHINGLES_AT_ONCE = 1 << 15
 _SAMPLE_PER_SHARD = 64
+_ROUTED_AT_ONCE = 1 << 16
+_MAX_TILE_POINTS = 1 << 19
 _TILE = ["tree", "shard", "point_slice", "query_slice"]
 
 
@@ -82,12 +85,12 @@ def drop_near_duplicates(
 
 
 def close_links(
-    fingerprints: DataFrame, max_distance: int, shard_rows: int = 4_096, max_sample: int = 1 << 18
+    fingerprints: DataFrame, max_distance: int, shard_rows: int = 4_096, max_sample: int = 1 << 22
 ) -> DataFrame:
     """Links that connect the same distinct fingerprints as all pairs within ``max_distance`` do.
 
     Shards hold about ``shard_rows`` fingerprints, or more once the trees' sample has reached
-    ``max_sample``. A shard that turns out far larger is searched in tiles by several tasks.
+    ``max_sample``. A shard that is too large for one task is searched in tiles by several.
     """
     spark = fingerprints.sparkSession
     total = fingerprints.count()
@@ -101,7 +104,8 @@ def close_links(
     )
     schema = "tree int, shard int, fingerprint long, resident boolean"
     dealt = fingerprints.mapInArrow(lambda rows: _deal(rows, trees.value), schema)
-    tiles = _tiled(dealt, 4 * shard_rows).repartition(shuffle_partitions(spark), *_TILE)
+    tiles = _tiled(dealt, min(4 * shard_rows, _MAX_TILE_POINTS))
+    tiles = tiles.repartition(shuffle_partitions(spark), *_TILE)
     search = partial(_search, bounds=bounds)
     return tiles.sortWithinPartitions(*_TILE).mapInArrow(search, components.LINKS)
 
@@ -120,7 +124,7 @@ def _grouped(
         )
         rooted = distinct.join(stars.rows, F.col("fingerprint") == F.col("child"), "left")
         rooted = rooted.select("fingerprint", "first", F.expr("nvl(parent, fingerprint) AS root"))
-        firsts = rooted.groupBy("root").agg(F.min("first")["doc"].alias("first"))
+        firsts = totals_by(rooted, "root", F.min("first")["doc"].alias("first"))
         named = stage(rooted.drop("first").join(firsts, "root").drop("root"))
         stars.release()
     return printed.join(named, "fingerprint")
@@ -138,7 +142,7 @@ def _unsigned(fingerprints: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _deal(rows: Iterator[pa.RecordBatch], trees: list) -> Iterator[pa.RecordBatch]:
-    for batch in rows:
+    for batch in batches.gathered(rows, _ROUTED_AT_ONCE):
         prints = _unsigned(batch["fingerprint"])
         for number, tree in enumerate(trees):
             leaves, residents, visitors = zip(*vantage_tree.route(tree, prints, prints[:0]))
