@@ -32,7 +32,7 @@ from flowsentry.llm.frames import (
 from flowsentry.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
 from flowsentry.sources.scratch import stage, staged
 
-_CUT_BYTES = 2 << 20
+_CUT_BYTES = 1 << 20
 _INDEX_BYTES = 1 << 18
 _BAND_SHRINK = 8
 _KEYS = ["core", "digest"]
@@ -56,7 +56,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, **options: int) -
 
 
 def without_repeats(documents: DataFrame, min_bytes: int = 400, **options: int) -> DataFrame:
-    """``documents`` with the repeats of ``remove_repeats`` cut from ``text``.
+    """``documents`` with the repeats of ``remove_repeats`` cut from ``text`` and any ``n_chars``.
 
     A character that a cut splits goes too. Documents of which nothing is left are dropped; those
     that lose nothing stay as they are, null texts included.
@@ -70,8 +70,10 @@ def without_repeats(documents: DataFrame, min_bytes: int = 400, **options: int)
     )
     untouched = F.col("finding.removed").isNull()
     text = F.when(untouched, F.col("document.text")).otherwise(F.concat_ws("", whole_characters))
+    n_chars = F.when(untouched, F.col("document.n_chars")).otherwise(F.length(text))
+    changed = {"text": text.alias("text"), "n_chars": n_chars.alias("n_chars")}
     columns = [
-        text.alias(name) if name == "text" else F.col(f"document.`{name.replace('`', '``')}`")
+        changed.get(name, F.col(f"document.`{name.replace('`', '``')}`"))
         for name in documents.columns
     ]
     return joined.where(untouched | (text != "")).select(*columns)
@@ -86,13 +88,7 @@ def repeated_spans(
     """
     if not 1 <= min_bytes <= max_group_bytes <= MAX_SYMBOLS // 2 - _INDEX_BYTES:
         raise ValueError("min_bytes and max_group_bytes must be positive and fit one index")
-    texts = texts_for_python(documents).select(
-        document_key().alias("doc"),
-        F.lit(0).alias("start"),
-        F.col("text").cast("binary").alias("content"),
-    )
-    texts = texts.where(F.length("content") >= min_bytes)
-    found, band = [], anchors.widest_band(min_bytes)
+    texts, found, band = _sections(documents, min_bytes), [], anchors.widest_band(min_bytes)
     with ExitStack() as tables:
         while True:
             shared = _shared_passages(texts, min_bytes, band, tables)
@@ -108,6 +104,16 @@ def repeated_spans(
         return stage(_merged(spans))
 
 
+def _sections(documents: DataFrame, window: int) -> DataFrame:
+    """Each ``doc``'s ``content`` by ``start``, in bounded sections that hold each window once."""
+    content = F.col("text").cast("binary").alias("content")
+    texts = texts_for_python(documents).select(document_key().alias("doc"), content)
+    starts = F.sequence(F.lit(0), F.length("content") - window, F.lit(_CUT_BYTES))
+    starts = F.explode(F.when(F.length("content") >= window, starts))
+    section = F.substring("content", F.col("start") + 1, _CUT_BYTES + window - 1)
+    return texts.withColumn("start", starts).withColumn("content", section)
+
+
 def _shared_passages(texts: DataFrame, window: int, band: int, tables: ExitStack) -> DataFrame:
     """The passages whose key occurs more than once, stored for as long as ``tables`` is open."""
     schema = f"{DOCUMENT_KEY}, origin int, start int, length int, core long, digest long"

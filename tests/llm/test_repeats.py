@@ -3,7 +3,6 @@
 from collections import Counter
 from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -73,7 +72,7 @@ def test_each_window_is_in_one_passage_and_equal_windows_share_a_key(texts, wind
         for at in range(start, start + length - window + 1):
             places.append((owner, at))
             assert keys.setdefault(texts[owner][at : at + window], core) == core
-    assert places == [(n, at) for n, text in enumerate(texts) for at in range(len(text) - window + 1)]
+    assert places == [(n, at) for n, it in enumerate(texts) for at in range(len(it) - window + 1)]
 
 
 def test_copies_passages_and_awkward_rows(spark):
@@ -99,6 +98,12 @@ def test_copies_passages_and_awkward_rows(spark):
     assert_exact(spark, rows, 400)
 
 
+def test_matches_reach_across_the_sections_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_CUT_BYTES", 333)
+    passage = prose(300, 1)
+    assert_exact(spark, [(1, f"{prose(70, 2)} {passage} {passage[:500]}"), (2, passage[99:])], 400)
+
+
 def test_matches_do_not_cross_documents(spark):
     assert_exact(spark, [(1, "0123456789abc"), (2, "defghijklmnop"), (3, "789abcdefghi")], 10)
 
