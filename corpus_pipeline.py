@@ -10,7 +10,6 @@ nulls and further columns are passed on as they are, and no documents give no se
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowsentry.llm import decontamination, near_duplicates, packing, repeats, tokens, toxicity
 from flowsentry.llm.queries import TOKENIZER, read_table
@@ -31,8 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents without any 400-byte string that occurs twice, unless that is all they were."""
-    cut = repeats.without_repeats(docs, min_bytes=400)
-    return cut.withColumn("n_chars", F.length("text").cast("long"))
+    return repeats.without_repeats(docs, min_bytes=400)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
