@@ -120,7 +120,9 @@ def _shared_passages(texts: DataFrame, window: int, band: int, tables: ExitStack
     cut = partial(_cut, window=window, band=band)
     with staged(texts.select("doc", "start", "content").mapInArrow(cut, schema)) as passages:
         shared_keys = totals_by(passages, "core", F.count("*").alias("uses")).where("uses > 1")
-        return tables.enter_context(staged(passages.join(shared_keys, "core", "left_semi")))
+        # Stored by key, a frequent passage would fill one file and so one task of the next join.
+        shared = passages.join(shared_keys, "core", "left_semi").hint("rebalance", "doc")
+        return tables.enter_context(staged(shared))
 
 
 def _cut(texts: Iterator[pa.RecordBatch], window: int, band: int) -> Iterator[pa.RecordBatch]:
