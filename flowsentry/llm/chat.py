@@ -8,13 +8,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsentry.llm import batches
-from flowsentry.llm.frames import or_empty
+from flowsentry.llm.frames import broadcast_if_small, or_empty
 from flowsentry.session import ship_package
+from flowsentry.sources.scratch import stage
 
+TURNS_PER_PART = 1_024
 _PART = ["conv_id", "part"]
 _FORMATTED = (
     "conv_id long, part long, formatted string, loss_mask array<struct<start: long, end: long>>"
@@ -65,7 +67,7 @@ class ChatTemplate:
 
 
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1_024
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
 ) -> DataFrame:
     """Render rows of ``conv_id, turn, role, text`` in the order of their turns.
 
@@ -81,7 +83,7 @@ def format_conversations(
     ship_package(turns.sparkSession)
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        F.floor(F.col("turn") / turns_per_part).alias("part"),
+        _part(turns_per_part).alias("part"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
@@ -90,6 +92,26 @@ def format_conversations(
     return in_order.mapInArrow(partial(_format, template=template), _FORMATTED)
 
 
+def short_and_long(
+    turns: DataFrame, turns_per_part: int = TURNS_PER_PART
+) -> tuple[DataFrame, DataFrame]:
+    """The turns of the conversations that are just part 0, and those of all others.
+
+    Formatted, each of the first is one row that a reader can use where it lies. Only the others
+    have parts to bring together. Telling them apart reads ids and turn numbers, but no text.
+    """
+    continued = turns.where(~_part(turns_per_part).eqNullSafe(0))
+    long_ids = stage(continued.select("conv_id").distinct())
+    long_ids = broadcast_if_small(long_ids, long_ids.count()).alias("long")
+    is_long = F.col("turns.conv_id").eqNullSafe(F.col("long.conv_id"))
+    turns = turns.select("conv_id", "turn", "role", "text").alias("turns")
+    return turns.join(long_ids, is_long, "left_anti"), turns.join(long_ids, is_long, "left_semi")
+
+
+def _part(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
+
+
 def _format(turns: Iterator[pa.RecordBatch], template: ChatTemplate) -> Iterator[pa.RecordBatch]:
     for batch in batches.whole_groups(turns, _PART):
         segments = [

@@ -18,11 +18,16 @@ from itertools import combinations, pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsentry.llm.frames import document_key, join_findings, or_empty, shuffle_partitions, spread
+from flowsentry.llm.frames import (
+    broadcast_if_small,
+    document_key,
+    join_findings,
+    or_empty,
+    shuffle_partitions,
+    spread,
+)
 from flowsentry.sources.scratch import stage, staged
 
-# Tables made from the benchmark have a few numbers per row. Beyond this they are shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
 _STARTS_PER_STRETCH = 512
 _WINDOW = ["stretch", "start", "item"]
 
@@ -91,14 +96,14 @@ def find_items(
         ).first()
         sizes, heaviest = sorted(sizes) or [1], heaviest or 1
         lanes = _Lanes(heaviest * (_STARTS_PER_STRETCH + sizes[-1]))
-        weights = _sized(terms.select("shingle", "weight").distinct(), n_terms)
+        weights = broadcast_if_small(terms.select("shingle", "weight").distinct(), n_terms)
 
         texts = spread(documents.select(document_key().alias("doc"), "text"))
         found_at = stored(_stretches(texts, weights, sizes, matching))
         stretches = stored(found_at.select("stretch", "shingles").distinct())
         windows = _window_prints(stretches, weights, heaviest, sizes, lanes, matching)
         candidates = _near_items(windows, _item_prints(terms, lanes), n_items, matching)
-        verified = _verified(candidates, stretches, _sized(terms, n_terms), matching)
+        verified = _verified(candidates, stretches, broadcast_if_small(terms, n_terms), matching)
         return stage(_best_matches(verified, found_at, worded.select("item", "item_id").distinct()))
 
 
@@ -131,10 +136,6 @@ class _Lanes:
         return F.coalesce(F.aggregate(F.reverse(sums), nothing, shift_in), nothing)
 
 
-def _sized(table: DataFrame, most_rows: int) -> DataFrame:
-    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
-
-
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(or_empty("text")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
@@ -257,7 +258,7 @@ def _near_items(
     probes = windows.select(
         "*", F.posexplode(F.array(blocks_of("fingerprint"))).alias("block", "bits")
     )
-    index = _sized(index, n_items * matching.blocks * len(flips))
+    index = broadcast_if_small(index, n_items * matching.blocks * len(flips))
     pairs = probes.join(index, ["size", "block", "bits"])
     difference = F.expr("fingerprint ^ item_print")
     first_close_block = F.coalesce(

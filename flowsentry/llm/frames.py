@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from flowsentry.session import ship_package
 
 DOCUMENT_KEY = "doc struct<doc_id: bigint, text_hash: bigint>"
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def or_empty(name: str) -> Column:
@@ -37,6 +38,11 @@ def totals_by(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return grouped.agg(F.max(key).alias(key), *totals).drop("_key")
 
 
+def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
+    """A join side with a few numbers per row, left to be shuffled beyond ``MAX_BROADCAST_ROWS``."""
+    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
+
+
 def hash_sample(rows: DataFrame, draw: Column, size: int, row_count: int) -> DataFrame:
     """The ``size`` of about ``row_count`` rows with the lowest 64-bit hash ``draw``.
 

@@ -123,7 +123,8 @@ def url_verdicts(pages: DataFrame, labelled_urls: DataFrame) -> DataFrame:
 def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTemplate()) -> DataFrame:
     """Each conversation's turns and trained text, as read back from its formatted form.
 
-    A digest has to see its input in order, so a conversation's parts pass through it one by one.
+    A conversation of one part is read by the task that formatted it. A digest has to see its input
+    in order, so the parts of a longer one are brought together and pass through it one by one.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,9 +132,9 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTempla
         rows = (_digest(*group, template) for group in groupby(parts, itemgetter("conv_id")))
         return (rows_to_batch(some, _CHAT_DIGESTS) for some in batched(rows, 4_096))
 
-    parts = chat.format_conversations(turns, template).repartition("conv_id")
-    in_order = parts.sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
-    return in_order.mapInArrow(digest, _CHAT_DIGESTS)
+    short, long = (chat.format_conversations(rows, template) for rows in chat.short_and_long(turns))
+    long = long.repartition("conv_id").sortWithinPartitions("conv_id", F.asc_nulls_last("part"))
+    return short.mapInArrow(digest, _CHAT_DIGESTS).union(long.mapInArrow(digest, _CHAT_DIGESTS))
 
 
 def _digest(conv_id: int | None, parts: Iterable[dict], template: chat.ChatTemplate) -> dict:

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowsentry.llm.chat import ChatTemplate, format_conversations
+from flowsentry.llm import frames
+from flowsentry.llm.chat import ChatTemplate, format_conversations, short_and_long
 from flowsentry.llm.queries import chat_digests
 from tests.llm.corpora import in_order, prose, tuples_of, with_clashing_columns
 
@@ -64,6 +65,16 @@ def test_awkward_conversations_survive_the_round_trip(spark, setting):
     assert tuples_of(parts, "part") == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("max_broadcast_rows", [0, 100])
+def test_only_conversations_beyond_the_first_part_are_long(spark, monkeypatch, max_broadcast_rows):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", max_broadcast_rows)
+    short = [(1, 0), (1, 3), (1, 3), (2, 2)]
+    long = [(3, 0), (3, 4), (4, 0), (4, None), (5, -1), (None, 0), (None, 9)]
+    turns = turns_of(spark, [(*place, "user", "hi") for place in short + long])
+    found = [tuples_of(rows, "conv_id", "turn") for rows in short_and_long(turns, turns_per_part=4)]
+    assert found == [in_order(short), in_order(long)]
+
+
 def test_an_empty_table_and_an_ambiguous_template(spark):
     assert chat_digests(turns_of(spark, [])).count() == 0
     with pytest.raises(ValueError, match="Markers"):

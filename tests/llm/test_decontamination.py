@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from flowsentry.llm import decontamination
+from flowsentry.llm import decontamination, frames
 from flowsentry.llm.decontamination import Matching
 from flowsentry.sources.scratch import StagedRows
 from tests.comparing import plan_of
@@ -98,7 +98,7 @@ def test_awkward_documents_and_items_without_python_or_broadcasts(spark, monkeyp
 
     plans, store = [], StagedRows.__init__
     monkeypatch.setattr(StagedRows, "__init__", recording)
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 0)
     rows = awkward_rows()
     repeated, unnamed, reused, long = (rows[n][1] for n in (3, 5, 7, 9))
     items = [(1, None), (2, ""), (3, "ba ko"), (None, unnamed), (5, repeated), (5, repeated)]
