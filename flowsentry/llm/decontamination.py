@@ -4,7 +4,8 @@ Texts are lower-cased and cut into words of letters and digits, and those into s
 weighs more the fewer items hold it. Every window of a document that has as many shingles as some
 item is fingerprinted by weighted SimHash, from differences of running sums. A multi-index over
 blocks of the items' fingerprints (Norouzi et al., 2012) returns every item of that size within the
-Hamming radius, and the exact weighted Jaccard similarity of the shingles decides.
+Hamming radius, and the exact weighted Jaccard similarity of the shingles decides. For items longer
+than a document, the whole document is the window, so that a clipped item on its own is found too.
 
 A window cannot be more similar to any item than the share of its weight that occurs anywhere in the
 benchmark. Windows under that bound are skipped, which loses no match and spares nearly all text.
@@ -91,16 +92,21 @@ def find_items(
         worded = benchmark.select("item_id", _words().alias("words"))
         worded = worded.withColumn("item", F.xxhash64("words"))
         terms = stored(_item_terms(worded.select("item", "words").distinct(), matching))
-        n_terms, n_items, heaviest, sizes = terms.agg(
-            F.count("*"), F.count_distinct("item"), F.max("weight"), F.collect_set("size")
+        n_terms, n_items, heaviest, lightest_item, sizes = terms.agg(
+            F.count("*"),
+            F.count_distinct("item"),
+            F.max("weight"),
+            F.min("item_total"),
+            F.collect_set("size"),
         ).first()
         sizes, heaviest = sorted(sizes) or [1], heaviest or 1
+        fewest_hits = matching.min_similarity * (lightest_item or 0) / heaviest
         lanes = _Lanes(heaviest * (_STARTS_PER_STRETCH + sizes[-1]))
         weights = broadcast_if_small(terms.select("shingle", "weight").distinct(), n_terms)
 
         texts = spread(documents.select(document_key().alias("doc"), "text"))
-        found_at = stored(_stretches(texts, weights, sizes, matching))
-        stretches = stored(found_at.select("stretch", "shingles").distinct())
+        found_at = stored(_stretches(texts, weights, sizes[-1], fewest_hits, matching))
+        stretches = stored(found_at.select("stretch", "whole", "shingles").distinct())
         windows = _window_prints(stretches, weights, heaviest, sizes, lanes, matching)
         candidates = _near_items(windows, _item_prints(terms, lanes), n_items, matching)
         verified = _verified(candidates, stretches, broadcast_if_small(terms, n_terms), matching)
@@ -152,22 +158,29 @@ def _shingles(worded: DataFrame, key: str, matching: Matching) -> DataFrame:
 
 
 def _item_terms(items: DataFrame, matching: Matching) -> DataFrame:
-    """Each ``item``'s distinct shingles with their ``count`` and ``weight``, and its ``size``."""
+    """Each ``item``'s distinct shingles with their ``count`` and ``weight``.
+
+    ``size`` and ``item_total`` are the number and the weight of all its shingles.
+    """
     terms = _shingles(items, "item", matching).groupBy("item", "shingle").count()
     rarity = F.floor(F.log2(F.lit(items.count()) / F.count("*")))
     weights = terms.groupBy("shingle").agg((rarity + 1).alias("weight"))
-    size = F.sum("count").over(Window.partitionBy("item")).cast("int")
-    return terms.join(weights, "shingle").withColumn("size", size)
+    return terms.join(weights, "shingle").selectExpr(
+        "*",
+        "int(sum(count) OVER (PARTITION BY item)) AS size",
+        "sum(count * weight) OVER (PARTITION BY item) AS item_total",
+    )
 
 
 def _stretches(
-    texts: DataFrame, known: DataFrame, sizes: list[int], matching: Matching
+    texts: DataFrame, known: DataFrame, longest_item: int, fewest_hits: float, matching: Matching
 ) -> DataFrame:
     """The ``shingles`` from a ``doc``'s ``first_word`` on, wherever enough known ones lie close.
 
     Long regions are cut into overlapping stretches, and equal ones share the hash ``stretch``.
+    ``whole`` says that a stretch is all of its document.
     """
-    most_unknown = math.floor((1 - matching.min_similarity) * sizes[-1] + 1e-9)
+    most_unknown = math.floor((1 - matching.min_similarity) * longest_item + 1e-9)
     shingles = _shingles(texts.select("doc", _words().alias("words")), "doc", matching)
     hits = shingles.join(known, "shingle", "left_semi").select("doc", "place").distinct()
     in_order = Window.partitionBy("doc").orderBy("place")
@@ -178,21 +191,19 @@ def _stretches(
         F.count("*").alias("hits"),
         F.greatest(F.min("place") - most_unknown, F.lit(0)).alias("first"),
         (F.max("place") + most_unknown).alias("last"),
-    ).where(F.col("hits") >= matching.min_similarity * sizes[0] - 1e-9)
+    ).where(F.col("hits") >= fewest_hits - 1e-9)
     firsts = F.explode(F.sequence("first", "last", F.lit(_STARTS_PER_STRETCH)))
     spans = regions.select("doc", firsts.alias("first_word"), "last").groupBy("doc")
     spans = spans.agg(F.collect_list(F.struct("first_word", "last")).alias("spans"))
 
     worded = texts.join(spans, "doc").select("doc", "spans", _words().alias("words"))
-    last = F.least(
-        "last",
-        F.col("first_word") + (_STARTS_PER_STRETCH + sizes[-1] - 2),
-        F.size("words") - matching.shingle_words,
-    )
+    final = F.size("words") - matching.shingle_words
+    last = F.least("last", F.col("first_word") + (_STARTS_PER_STRETCH + longest_item - 2), final)
+    whole = (F.col("first_word") == 0) & (last == final)
     shingles = F.transform(F.sequence("first_word", last), lambda at: _shingle_at(at, matching))
     cut = worded.select("doc", "words", F.inline("spans")).where(F.col("first_word") <= last)
-    cut = cut.select("doc", "first_word", shingles.alias("shingles"))
-    return cut.withColumn("stretch", F.xxhash64("shingles"))
+    cut = cut.select("doc", "first_word", whole.alias("whole"), shingles.alias("shingles"))
+    return cut.withColumn("stretch", F.xxhash64("whole", "shingles"))
 
 
 def _window_prints(
@@ -204,23 +215,25 @@ def _window_prints(
     matching: Matching,
 ) -> DataFrame:
     """The ``fingerprint`` and ``total`` weight of each window, by ``start`` and ``size``."""
-    places = stretches.select("stretch", F.posexplode("shingles").alias("place", "shingle"))
+    places = stretches.selectExpr("stretch", "whole", "posexplode(shingles) AS (place, shingle)")
     weighted = places.join(weights, "shingle", "left")
     weight = f"nvl(weight, {unknown_weight})"
     amounts = [*lanes.votes("shingle", weight), F.expr(weight), F.expr("nvl(weight, 0)")]
     so_far = Window.partitionBy("stretch").orderBy("place")
     sums = F.array(*(F.sum(amount).over(so_far) for amount in amounts))
     running = weighted.repartition(shuffle_partitions(weighted.sparkSession), "stretch").select(
-        "stretch", F.struct("place", sums.alias("sums")).alias("entry")
+        "stretch", "whole", F.struct("place", sums.alias("sums")).alias("entry")
     )
     in_order = F.sort_array(F.collect_list("entry"))["sums"]
     nothing = F.array_repeat(F.lit(0).cast("long"), len(amounts))
-    running = running.groupBy("stretch").agg(F.array_prepend(in_order, nothing).alias("sums"))
+    from_nothing = F.array_prepend(in_order, nothing)
+    running = running.groupBy("stretch", "whole").agg(from_nothing.alias("sums"))
 
-    sized = running.withColumn("size", F.explode(F.lit(sizes))).where("size < size(sums)")
-    windows = sized.withColumn("start", F.expr("explode(sequence(0, size(sums) - 1 - size))"))
+    sized = running.withColumn("size", F.explode(F.lit(sizes))).where("whole OR size < size(sums)")
+    sized = sized.withColumn("length", F.least("size", F.size("sums") - 1))
+    windows = sized.withColumn("start", F.expr("explode(sequence(0, size(sums) - 1 - length))"))
     ends = windows.selectExpr(
-        "stretch", "start", "size", "sums[start] AS before", "sums[start + size] AS after"
+        "stretch", "start", "size", "sums[start] AS before", "sums[start + length] AS after"
     )
     total, known = (F.col("after")[n] - F.col("before")[n] for n in (lanes.width, lanes.width + 1))
     possible = ends.where(known >= matching.min_similarity * total - 1e-9)

@@ -55,7 +55,7 @@ def brute_force(text, items, radius):
     shingles = shingles_of(text)
     for item_id, item in items:
         size, wanted, found = len(shingles_of(item)), weighted(shingles_of(item)), []
-        for start in range(len(shingles) - size + 1):
+        for start in range(max(len(shingles) - size, 0) + 1):
             window = weighted(shingles[start : start + size])
             similarity = (window & wanted).total() / (window | wanted).total()
             if similarity >= 0.8:
@@ -75,7 +75,9 @@ def leaky_rows():
         words = [prose(number % 4 * 9, number), *words, prose(number % 3, 9)]
         rows.append((number, " ".join(words)))
     shouted = ITEMS[3][1].replace(" ", "!! ").replace("a", "A").replace("é", "É")
-    return [*rows, (60, shouted), (61, INSTRUCTION), (62, prose(300, 1))]
+    words = ITEMS[7][1].split()
+    clipped = [(63, " ".join(words[2:-2])), (64, " ".join(words[: len(words) // 2]))]
+    return [*rows, (60, shouted), (61, INSTRUCTION), (62, prose(300, 1)), *clipped]
 
 
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=5, blocks=6)])
@@ -89,6 +91,7 @@ def test_matches_equal_those_of_comparing_every_window(spark, matching):
     assert all(expected[doc_id] for doc_id in [*range(len(ITEMS)), 60])
     assert any(match["similarity"] < 1 for matches in expected.values() for match in matches)
     assert not expected[61] and not expected[62] and len(expected[70]) == len(ITEMS)
+    assert [match["item_id"] for match in expected[63]] == [7] and not expected[64]
 
 
 def test_awkward_documents_and_items_without_python_or_broadcasts(spark, monkeypatch):
