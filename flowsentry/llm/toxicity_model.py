@@ -3,8 +3,8 @@
 A text is read in overlapping windows of words, and its score is that of its worst window. Labels
 belong to whole texts, so training alternates between finding each text's worst window and learning
 from those. One channel of each embedding starts from a noisy-or estimate of how often the word or
-n-gram alone makes a text toxic. That points the first search at the right windows, and lets a few
-dozen toxic examples suffice.
+n-gram alone makes a text toxic, or for a word at least from how clearly it belongs to toxic texts.
+That points the first search at the right windows, and lets a few dozen toxic examples suffice.
 """
 
 from collections.abc import Iterator
@@ -24,6 +24,10 @@ from flowsentry.llm.ngrams import hashed_ngrams
 _GRAM_LENGTHS = (3, 5, 7)
 _GRAM_BITS = 18
 _CUE_SCALE = 4
+_AFFINITY_SCALE = 1.5
+# One word in a thousand is expected to be abusive, and then a hundredfold likelier in toxic texts.
+_ABUSIVE_ODDS = 1e-3
+_ABUSIVE_LIFT = 100
 _WINDOWS_AT_ONCE = 512
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 1 << 17
@@ -167,11 +171,34 @@ def train(texts: pa.Array, toxic: np.ndarray, settings: Settings = Settings()) -
 
     spelling, windows = Spelling.of(words.distinct, vocabulary), Windows.of(words, settings)
     by_word, by_gram = zip(*_occurrences(words, spelling))
-    word_table[0, :-1] = _CUE_SCALE * _noisy_or(by_word, toxic, word_table.shape[1])[:-1]
+    word_cues = _CUE_SCALE * _noisy_or(by_word, toxic, word_table.shape[1])
+    np.maximum.at(word_cues, spelling.rows, _AFFINITY_SCALE * toxic_affinity(words, toxic))
+    word_table[0, :-1] = word_cues[:-1]
     gram_table[0] = _CUE_SCALE * _noisy_or(by_gram, toxic, gram_table.shape[1])
     return min(_rounds(model, words, spelling, windows, toxic), key=itemgetter(0))[1]
 
 
+def toxic_affinity(words: Words, toxic: np.ndarray) -> np.ndarray:
+    """For each distinct word, the chance that it is abusive, judged by its own occurrences alone.
+
+    This credits the insults that only occur beside others, which `_noisy_or` explains away. A word
+    counts once per text and once per pair of neighbours, so near copies add no evidence.
+    """
+    codes = words.codes.astype(np.int64)
+    owners = np.repeat(np.arange(len(toxic)), np.diff(words.offsets))
+    neighbours = (np.roll(codes, 1) * 1_000_003 + np.roll(codes, -1)) & 0xFFFFFFFF
+
+    def occurrences(chosen: np.ndarray) -> np.ndarray:
+        seen = (_distinct(codes[chosen] << 32 | by[chosen]) >> 32 for by in (owners, neighbours))
+        return np.minimum(*(np.bincount(found, minlength=len(words.distinct)) for found in seen))
+
+    in_toxic, in_clean = occurrences(toxic[owners]), occurrences(~toxic[owners])
+    anywhere = in_toxic + in_clean
+    mean_lift = 1 + (_ABUSIVE_LIFT - 1) * in_toxic.sum() / anywhere.sum()
+    evidence = in_toxic * np.log(_ABUSIVE_LIFT) - anywhere * np.log(mean_lift)
+    return gru.sigmoid(evidence + np.log(_ABUSIVE_ODDS))
+
+
 def _rounds(
     model: ToxicityModel, words: Words, spelling: Spelling, windows: Windows, toxic: np.ndarray
 ) -> Iterator[tuple[float, ToxicityModel]]:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from flowsentry.llm import gru, toxicity
-from flowsentry.llm.toxicity_model import Settings, Windows, Words
+from flowsentry.llm.toxicity_model import Settings, Windows, Words, toxic_affinity
 from tests.llm.corpora import (
     awkward_rows,
     documents_of,
@@ -58,6 +58,15 @@ def test_windows_overlap_and_cover_every_word(count):
     assert (starts[1:] < (starts + lengths)[:-1]).all()
 
 
+def test_an_insult_counts_beside_another_but_a_word_of_near_copies_does_not():
+    clean = [prose(30, n) for n in range(200)]
+    paired = [f"{prose(15, 300 + n)} nitwit {prose(15, 400 + n)} dunce" for n in range(8)]
+    copies = [f"the lighthouse keeper dunce {prose(3, 500 + n)}" for n in range(20)]
+    words = Words.of(pa.array(clean + paired + copies))
+    chances = dict(zip(words.distinct.to_pylist(), toxic_affinity(words, np.arange(228) >= 200)))
+    assert chances["nitwit"] > 0.9 and chances["dunce"] > 0.9 and chances["lighthouse"] < 0.1
+
+
 @pytest.fixture(scope="module")
 def documents(spark):
     return documents_of(spark, [*((n, text_of(n)) for n in range(700)), *awkward_rows()])
