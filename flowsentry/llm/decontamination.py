@@ -37,15 +37,22 @@ _WINDOW = ["stretch", "start", "item"]
 class Matching:
     """When a window counts as an item.
 
-    Fingerprints of texts with similarity 0.8 differ in about 10 of 64 bits, and of equal texts in
-    none. Within ``radius``, one of the ``blocks`` differs in at most ``radius // blocks`` bits;
-    the index lists every such variant of every block, so it misses no fingerprint in the radius.
+    Fingerprints of equal texts are equal. At similarity 0.8 they differ in about 10 of 64 bits, and
+    in more than 17 about once in 180 times. Within ``radius``, one of the ``blocks`` differs in at
+    most ``radius // blocks`` bits; the index lists every such variant of every block, so it misses
+    no fingerprint in the radius.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
-    radius: int = 14
-    blocks: int = 5
+    radius: int = 17
+    blocks: int = 6
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.min_similarity <= 1:
+            raise ValueError("shingle_words must be positive and min_similarity in (0, 1]")
+        if self.radius < 0 or not 2 <= self.blocks <= 64:
+            raise ValueError("radius must not be negative and blocks must lie between 2 and 64")
 
 
 def contamination_report(

@@ -53,7 +53,7 @@ def fit_toxicity(
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """A row per document: ``doc_id`` and the ``score`` of its worst window, from 0 to 1.
+    """A row per document: ``doc_id`` and a ``score`` from 0 to 1, set by its worst windows.
 
     Every word of a text is read, however long it is. Null and empty texts are scored as one empty
     word. Equal texts get equal scores, whatever their ids.

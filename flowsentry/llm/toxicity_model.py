@@ -1,7 +1,9 @@
 """The toxicity classifier: word and character embeddings under a recurrent network.
 
-A text is read in overlapping windows of words, and its score is that of its worst window. Labels
-belong to whole texts, so training alternates between finding each text's worst window and learning
+A text is read in overlapping windows of words. Its score is that of its worst window, raised if a
+window elsewhere is suspicious too, which tells repeated abuse from one word of doubtful meaning.
+
+Labels belong to whole texts, so training alternates between finding the worst windows and learning
 from those. One channel of each embedding starts from a noisy-or estimate of how often the word or
 n-gram alone makes a text toxic, or for a word at least from how clearly it belongs to toxic texts.
 That points the first search at the right windows, and lets a few dozen toxic examples suffice.
@@ -9,7 +11,7 @@ That points the first search at the right windows, and lets a few dozen toxic ex
 
 from collections.abc import Iterator
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -28,6 +30,8 @@ _AFFINITY_SCALE = 1.5
 # One word in a thousand is expected to be abusive, and then a hundredfold likelier in toxic texts.
 _ABUSIVE_ODDS = 1e-3
 _ABUSIVE_LIFT = 100
+# A second window begins to count at this logit, a chance of about one in twenty.
+_SUSPICIOUS = -3
 _WINDOWS_AT_ONCE = 512
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _WORDS_AT_ONCE = 1 << 17
@@ -89,6 +93,21 @@ class Windows(NamedTuple):
         steps = np.arange(lengths.max())[:, None]
         return words.codes[self.starts[chosen] + np.minimum(steps, lengths - 1)], steps < lengths
 
+    def pooled(self, logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text: its highest logit, and its recurrence, which is 0 or more.
+
+        Recurrence grows with the highest logit that two windows without a common word both reach.
+        """
+        logits = logits.astype(float)
+        # Each text is lifted above those before it, so that one running maximum serves them all.
+        lift = self.owners * (np.ptp(logits) + 1)
+        highest_so_far = np.maximum.accumulate(logits + lift) - lift
+        firsts = offsets_of(np.bincount(self.owners))[:-1]
+        ended = np.searchsorted(self.starts + self.lengths, self.starts, "right") - 1
+        earlier = np.where(ended >= firsts[self.owners], highest_so_far[ended], -np.inf)
+        twice = np.maximum.reduceat(np.minimum(logits, earlier), firsts)
+        return np.maximum.reduceat(logits, firsts), np.logaddexp(0, twice - _SUSPICIOUS)
+
 
 class Spelling(NamedTuple):
     """For some distinct words: their rows of the word table, and their n-grams' buckets in turn."""
@@ -121,6 +140,7 @@ class ToxicityModel:
     word_table: np.ndarray
     gram_table: np.ndarray
     weights: gru.Weights
+    recurrence_weight: float = 0.0
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is toxic, from 0 to 1."""
@@ -129,8 +149,8 @@ class ToxicityModel:
             words = Words.of(texts[first:end])
             windows = Windows.of(words, self.settings)
             found = self.window_logits(words, Spelling.of(words.distinct, self.vocabulary), windows)
-            firsts = offsets_of(np.bincount(windows.owners))[:-1]
-            scores[first:end] = gru.sigmoid(np.maximum.reduceat(found, firsts).astype(float))
+            highest, recurrence = windows.pooled(found)
+            scores[first:end] = gru.sigmoid(highest + self.recurrence_weight * recurrence)
         return scores
 
     def window_logits(self, words: Words, spelling: Spelling, windows: Windows) -> np.ndarray:
@@ -222,19 +242,24 @@ def _rounds(
             _learn(model, optimiser, spelling, codes, present, labels, 1 - done / settings.rounds)
         suspicion = model.window_logits(words, spelling, windows)
         worst = np.lexsort([suspicion, windows.owners])[lasts]
-        yield _calibrated(model, suspicion[worst], toxic)
+        yield _calibrated(model, *windows.pooled(suspicion), toxic)
 
 
 def _calibrated(
-    model: ToxicityModel, logits: np.ndarray, toxic: np.ndarray
+    model: ToxicityModel, highest: np.ndarray, recurrence: np.ndarray, toxic: np.ndarray
 ) -> tuple[float, ToxicityModel]:
-    """The lowest loss on whole texts that another bias allows, and a copy of the model with it."""
-    shifts = np.linspace(-4, 4, 33, dtype=np.float32)
-    shifted = logits + shifts[:, None]
-    losses = np.mean(np.logaddexp(0, shifted) - toxic * shifted, axis=1)
-    copy = deepcopy(model)
-    copy.weights["bias"] += shifts[losses.argmin()]
-    return losses.min(), copy
+    """The lowest loss on whole texts over biases and weights of recurrence, and a model with it.
+
+    Both are penalised, so that they stay near 0 where the windows alone separate the texts.
+    """
+    grid = np.meshgrid(np.linspace(-6, 4, 41), np.linspace(0, 2, 11))
+    shifts, weights = (axis.ravel() for axis in grid)
+    logits = highest + shifts[:, None] + weights[:, None] * recurrence
+    losses = np.sum(np.logaddexp(0, logits) - toxic * logits, axis=1)
+    best = np.argmin(losses + (shifts**2 + weights**2) / 2)
+    copy = replace(deepcopy(model), recurrence_weight=float(weights[best]))
+    copy.weights["bias"] += shifts[best]
+    return losses[best], copy
 
 
 def _learn(

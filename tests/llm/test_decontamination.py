@@ -94,6 +94,22 @@ def test_matches_equal_those_of_comparing_every_window(spark, matching):
     assert [match["item_id"] for match in expected[63]] == [7] and not expected[64]
 
 
+def test_items_changed_down_to_the_similarity_limit_are_nearly_all_found(spark):
+    items = [(n, " ".join(f"w{n}x{place}" for place in range(49))) for n in range(300)]
+    # One new word changes 5 of 45 shingles, which leaves a similarity of exactly 40 / 50.
+    rows = [(n, text.replace(f"w{n}x24 ", "changed ")) for n, text in items]
+    found = decontamination.find_items(documents_of(spark, rows), benchmark_of(spark, items))
+    matches = tuples_of(found, "doc.doc_id", "matches.item_id", "matches.similarity")
+    assert len(matches) >= 295
+    assert all((ids, similarities) == ([n], [0.8]) for n, ids, similarities in matches)
+
+
+@pytest.mark.parametrize("name", ["shingle_words", "min_similarity", "radius", "blocks"])
+def test_settings_that_would_match_nothing_or_everything_are_refused(name):
+    with pytest.raises(ValueError, match=name):
+        Matching(**{name: -1})
+
+
 def test_awkward_documents_and_items_without_python_or_broadcasts(spark, monkeypatch):
     def recording(staged, rows):
         plans.append(plan_of(rows))

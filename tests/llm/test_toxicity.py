@@ -58,6 +58,17 @@ def test_windows_overlap_and_cover_every_word(count):
     assert (starts[1:] < (starts + lengths)[:-1]).all()
 
 
+def test_pooling_equals_comparing_every_two_windows():
+    sizes = [200, 0, 33, 64, 1, 80, 57, 500, 32]
+    windows = Windows.of(Words.of(pa.array(["word " * size for size in sizes])), Settings())
+    logits = np.random.default_rng(0).normal(0, 5, len(windows.starts))
+    for text, (highest, recurrence) in enumerate(zip(*windows.pooled(logits), strict=True)):
+        own = list(zip(windows.starts[windows.owners == text], logits[windows.owners == text]))
+        apart = [min(a, b) for first, a in own for second, b in own if second >= first + 32]
+        assert highest == max(logit for _, logit in own)
+        assert recurrence == pytest.approx(np.log1p(np.exp(max(apart, default=-np.inf) + 3)))
+
+
 def test_an_insult_counts_beside_another_but_a_word_of_near_copies_does_not():
     clean = [prose(30, n) for n in range(200)]
     paired = [f"{prose(15, 300 + n)} nitwit {prose(15, 400 + n)} dunce" for n in range(8)]
