@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without any 400-byte string that occurs twice, unless that is all they were."""
-    return repeats.without_repeats(docs, min_bytes=400)
+    """The documents without repeats of 400 bytes or of over 50 words; emptied ones are dropped."""
+    return repeats.without_repeats(docs, min_bytes=400, min_words=51)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

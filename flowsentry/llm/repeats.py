@@ -7,8 +7,12 @@ once hides no repeat, and of identical passages one stands for all. A key with t
 passages for one index is cut again with longer keys, so no size of group loses a match.
 
 Passages count as identical if two independent 64-bit hashes agree; all else compares bytes.
+
+Runs of words are found by the same search, over texts in which a 32-bit hash stands for each word.
+A number of words is then a fixed number of bytes, however short or long the words are.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import partial, reduce
@@ -16,6 +20,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +31,7 @@ from flowsentry.llm.frames import (
     join_findings,
     or_empty,
     shuffle_partitions,
+    spread,
     texts_for_python,
     totals_by,
 )
@@ -34,8 +40,11 @@ from flowsentry.sources.scratch import stage, staged
 
 _CUT_BYTES = 1 << 20
 _INDEX_BYTES = 1 << 18
+_GROUP_BYTES = 1 << 19
 _BAND_SHRINK = 8
 _KEYS = ["core", "digest"]
+_WORD_CODE = np.dtype("<u4")
+_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 400, **options: int) -> DataFrame:
@@ -55,13 +64,22 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 400, **options: int) -
     )
 
 
-def without_repeats(documents: DataFrame, min_bytes: int = 400, **options: int) -> DataFrame:
+def without_repeats(
+    documents: DataFrame, min_bytes: int = 400, min_words: int | None = None, **options: int
+) -> DataFrame:
     """``documents`` with the repeats of ``remove_repeats`` cut from ``text`` and any ``n_chars``.
 
+    With ``min_words``, every run of that many words that also starts anywhere else is cut as well,
+    whatever its size in bytes. Words are parted by ASCII white space of any kind and length.
+
     A character that a cut splits goes too. Documents of which nothing is left are dropped; those
     that lose nothing stay as they are, null texts included.
     """
-    joined = join_findings(documents, repeated_spans(documents, min_bytes, **options), "left")
+    spans = repeated_spans(documents, min_bytes, **options)
+    if min_words is None:
+        joined = join_findings(documents, spans, "left")
+    else:
+        joined = _join_united(documents, spans, repeated_words(documents, min_words, **options))
     whole_characters = F.transform(
         _kept_parts(),
         lambda part: F.coalesce(
@@ -80,15 +98,79 @@ def without_repeats(documents: DataFrame, min_bytes: int = 400, **options: int)
 
 
 def repeated_spans(
-    documents: DataFrame, min_bytes: int = 400, max_group_bytes: int = 1 << 19
+    documents: DataFrame, min_bytes: int = 400, max_group_bytes: int = _GROUP_BYTES
 ) -> DataFrame:
     """For each ``doc`` with repeats, its maximal ``removed`` spans of bytes in ascending order.
 
     Keys whose different passages exceed ``max_group_bytes`` are split; the result is the same.
     """
+    return _search(_contents(documents), min_bytes, max_group_bytes)
+
+
+def repeated_words(
+    documents: DataFrame, min_words: int, max_group_bytes: int = _GROUP_BYTES
+) -> DataFrame:
+    """For each ``doc`` with repeats of ``min_words`` words, their ``runs``, counted in words."""
+    width = _WORD_CODE.itemsize
+    coded = _contents(documents).mapInArrow(_code_words, f"{DOCUMENT_KEY}, content binary")
+    # Stored, since coding and cutting in one task would take two Python workers for each core.
+    with staged(coded) as codes:
+        spans = _search(spread(codes), min_words * width, max_group_bytes)
+    # A match can reach into the code of a neighbouring word by chance, so it is rounded inwards.
+    run = f"struct((it.start + {width - 1}) div {width} AS start, it.end div {width} AS end)"
+    return spans.selectExpr("doc", f"transform(removed, it -> {run}) AS runs")
+
+
+def _contents(documents: DataFrame) -> DataFrame:
+    content = F.col("text").cast("binary").alias("content")
+    return texts_for_python(documents).select(document_key().alias("doc"), content)
+
+
+def _code_words(contents: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches.bounded_batches(contents, "content", _CUT_BYTES):
+        codes = [
+            np.fromiter(map(xxhash.xxh32_intdigest, content.split()), _WORD_CODE).tobytes()
+            for content in batch["content"].to_pylist()
+        ]
+        yield pa.record_batch({"doc": batch["doc"], "content": pa.array(codes, pa.binary())})
+
+
+def _join_united(documents: DataFrame, spans: DataFrame, runs: DataFrame) -> DataFrame:
+    """As ``join_findings``, with the bytes of the ``runs`` of words among the ``removed`` spans."""
+
+    @F.arrow_udf("array<struct<start: int, end: int>>")
+    def united(contents: pa.Array, removed: pa.Array, words: pa.Array) -> pa.Array:
+        columns = (column.to_pylist() for column in (contents, removed, words))
+        return pa.array(list(map(_united, *columns)), _SPANS)
+
+    joined = join_findings(documents, spans.join(runs, "doc", "full"), "left")
+    content = F.when(F.col("finding.runs").isNotNull(), or_empty("document.text").cast("binary"))
+    # Marked so that the optimiser does not repeat the call in filters.
+    removed = united.asNondeterministic()(content, "finding.removed", "finding.runs")
+    finding = F.struct(removed.alias("removed"))
+    return joined.select(F.struct("document.*").alias("document"), finding.alias("finding"))
+
+
+def _united(content: bytes | None, spans: list | None, runs: list | None) -> list | None:
+    if runs is None:
+        return spans
+    words = np.fromiter((word.span() for word in re.finditer(rb"\S+", content)), (np.int32, 2))
+    cuts = [(span["start"], span["end"]) for span in spans or []]
+    cuts += [(words[run["start"], 0], words[run["end"] - 1, 1]) for run in runs]
+    merged = []
+    for start, end in sorted(cuts):
+        if merged and start <= merged[-1]["end"]:
+            merged[-1]["end"] = max(merged[-1]["end"], end)
+        else:
+            merged.append({"start": start, "end": end})
+    return merged
+
+
+def _search(contents: DataFrame, min_bytes: int, max_group_bytes: int) -> DataFrame:
+    """The spans of ``repeated_spans``, in the binary ``content`` of each ``doc``."""
     if not 1 <= min_bytes <= max_group_bytes <= MAX_SYMBOLS // 2 - _INDEX_BYTES:
-        raise ValueError("min_bytes and max_group_bytes must be positive and fit one index")
-    texts, found, band = _sections(documents, min_bytes), [], anchors.widest_band(min_bytes)
+        raise ValueError("A repeat's length and max_group_bytes must be positive and fit one index")
+    texts, found, band = _sections(contents, min_bytes), [], anchors.widest_band(min_bytes)
     with ExitStack() as tables:
         while True:
             shared = _shared_passages(texts, min_bytes, band, tables)
@@ -104,10 +186,8 @@ def repeated_spans(
         return stage(_merged(spans))
 
 
-def _sections(documents: DataFrame, window: int) -> DataFrame:
+def _sections(texts: DataFrame, window: int) -> DataFrame:
     """Each ``doc``'s ``content`` by ``start``, in bounded sections that hold each window once."""
-    content = F.col("text").cast("binary").alias("content")
-    texts = texts_for_python(documents).select(document_key().alias("doc"), content)
     starts = F.sequence(F.lit(0), F.length("content") - window, F.lit(_CUT_BYTES))
     starts = F.explode(F.when(F.length("content") >= window, starts))
     section = F.substring("content", F.col("start") + 1, _CUT_BYTES + window - 1)

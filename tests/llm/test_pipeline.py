@@ -1,5 +1,7 @@
 """The corpus pipeline on planted cases. The insulting texts are made up for the test."""
 
+import string
+
 import numpy as np
 import pytest
 
@@ -54,6 +56,15 @@ def test_cutting_passages_updates_the_length(spark, corpus_dir):
     assert tuples_of(cut, "doc_id", "n_chars") == [(1_004, len(BEFORE)), (1_005, len(AFTER))]
 
 
+def test_shared_passages_of_over_fifty_words_go_and_shorter_ones_stay(spark, corpus_dir):
+    usual, tiny, line = prose(51, 810), " ".join(string.ascii_letters[:51]), prose(50, 811)
+    assert len(tiny) == 101 and all(len(it.encode()) < 390 for it in (usual, line))
+    rows = [(n, f"{n} {shared} {n}") for n, shared in enumerate([usual, tiny, line] * 2)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, documents_of(spark, rows), corpus_dir)
+    expected = [(n, text if line in text else f"{n}  {n}") for n, text in rows]
+    assert tuples_of(cut, "doc_id", "text") == expected
+
+
 def test_stages_pass_on_no_documents_with_their_columns(spark, corpus_dir):
     nothing = documents_of(spark, [])
     results = [stage(spark, nothing, corpus_dir) for _, stage in corpus_pipeline.STAGES]

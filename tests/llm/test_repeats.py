@@ -123,6 +123,26 @@ def test_cut_texts_stay_valid_and_emptied_documents_go(spark):
     assert tuples_of(result, "doc_id", "text") == [(1, "ab"), (2, "cd"), *rows[3:]]
 
 
+def test_runs_of_words_are_cut_beside_strings_of_bytes(spark):
+    long = "0123456789ABCDEFGHIJ"
+    cases = [
+        ("eins ä b c d zwei", "eins  zwei"),
+        (f"drei ä\tb\nc  d x{long}y", "drei  xy"),
+        (f"z{long}", "z"),
+        ("e f g h i", "e f g h i"),
+        ("e f g, e f g", "e f g, e f g"),
+        ("g h i", "g h i"),
+        ("so la la la la la ti", "so  ti"),
+        (None, None),
+        ("ä b c d", ""),
+    ]
+    documents = documents_of(spark, [(n, text) for n, (text, _) in enumerate(cases)])
+    result = repeats.without_repeats(documents, 20, min_words=4)
+    assert result.dtypes == documents.dtypes
+    expected = [(n, kept) for n, (_, kept) in enumerate(cases) if kept != ""]
+    assert tuples_of(result, "doc_id", "text") == expected
+
+
 def test_an_empty_table_and_a_useless_length(spark):
     assert_exact(spark, [], 400)
     with pytest.raises(ValueError):
