@@ -12,7 +12,7 @@ from flowsentry.llm import toxicity_model
 from flowsentry.llm.frames import hash_sample, or_empty, spread
 from flowsentry.llm.toxicity_model import Settings, ToxicityModel
 from flowsentry.session import ship_package
-from flowsentry.sources.scratch import stage, staged
+from flowsentry.sources.scratch import staged
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -35,20 +35,22 @@ def fit_toxicity(
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("toxic").alias("toxic"))
-    known = stage(known.join(documents.select("doc_id"), "doc_id", "left_semi"))
-    draw, sizes = F.xxhash64("doc_id"), dict(known.groupBy("toxic").count().collect())
-    clean, toxic = (
-        hash_sample(known.where(F.col("toxic") == label), draw, max_per_label, sizes.get(label, 0))
-        for label in (0, 1)
-    )
     texts = documents.select("doc_id", or_empty("text").alias("text"))
-    texts = texts.join(F.broadcast(clean.union(toxic)), "doc_id").groupBy("text")
-    texts = texts.agg(F.max("toxic").alias("toxic"))
-    texts = texts.withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
-    with staged(texts.where(F.col("bytes") <= max_bytes_per_label)) as drawn:
+    texts = texts.withColumn("draw", F.xxhash64("text"))
+    hashed = texts.select("doc_id", "draw", F.octet_length("text").alias("bytes"))
+    copies = hashed.join(known, "doc_id").groupBy("draw", "bytes")
+    merged = copies.agg(F.max("toxic").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    with staged(merged.where(F.col("bytes") <= max_bytes_per_label)) as distinct:
+        draw, sizes = F.col("draw"), dict(distinct.groupBy("toxic").count().collect())
+        clean, toxic = (
+            hash_sample(distinct.where(F.col("toxic") == it), draw, max_per_label, sizes.get(it, 0))
+            for it in (0, 1)
+        )
         so_far = F.sum("bytes").over(Window.partitionBy("toxic").orderBy("draw"))
-        fitting = drawn.select("draw", (so_far <= max_bytes_per_label).alias("fits")).where("fits")
-        sample = drawn.join(F.broadcast(fitting), "draw", "left_semi")
+        drawn = clean.union(toxic).withColumn("fits", so_far <= max_bytes_per_label)
+        fitting = drawn.where("fits").select("doc_id", "draw", "toxic")
+        # Repeated rows offer the same text several times.
+        sample = texts.join(F.broadcast(fitting), ["doc_id", "draw"]).drop("doc_id").distinct()
         return _train_on_an_executor(sample, settings)
 
 

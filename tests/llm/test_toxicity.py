@@ -121,6 +121,16 @@ def test_the_sample_is_bounded_and_ignores_the_order_of_rows(spark, documents, m
     assert 5_000 < sum(len(row.text.encode()) for row in sample) <= 10_000
 
 
+def test_copies_of_a_text_take_one_place_in_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_train_on_an_executor", lambda rows, _: sorted(rows.collect()))
+    rows = [(n, text_of(5 * n)) for n in range(40)]
+    copies = [*rows, *((n, text_of(0)) for n in range(40, 1_000))]
+    labels = labels_of(spark, [*((n, 1) for n in range(999)), (999, 0)])
+    sample = toxicity.fit_toxicity(documents_of(spark, rows + copies), labels, max_per_label=30)
+    assert len({row.text for row in sample}) == 30 and [row.toxic for row in sample] == [1] * 30
+    assert toxicity.fit_toxicity(documents_of(spark, rows), labels, max_per_label=30) == sample
+
+
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, documents, labels):
     model = toxicity.fit_toxicity(documents, labels_of(spark, labels))
