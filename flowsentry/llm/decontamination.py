@@ -9,6 +9,9 @@ than a document, the whole document is the window, so that a clipped item on its
 
 A window cannot be more similar to any item than the share of its weight that occurs anywhere in the
 benchmark. Windows under that bound are skipped, which loses no match and spares nearly all text.
+
+An item with fewer words than a shingle is one shingle of its own length. A window of that many
+words either equals it or shares nothing with it, so such items are looked up exactly.
 """
 
 import math
@@ -88,8 +91,9 @@ def find_items(
 
     A match has the ``item_id``, the ``similarity`` of its best window, that window's ``first_word``
     (from 0; the earliest of equally good ones) and the ``distance`` of the fingerprints. Items
-    with fewer words than a shingle, null texts among them, match nothing. Repeated benchmark rows
-    count once, and items with equal texts or null ids are all reported.
+    with fewer words than a shingle match wherever exactly their words occur in a row, and those
+    without a word, null texts among them, match nothing. Repeated benchmark rows count once, and
+    items with equal texts or null ids are all reported.
     """
     with ExitStack() as tables:
 
@@ -98,7 +102,8 @@ def find_items(
 
         worded = benchmark.select("item_id", _words().alias("words"))
         worded = worded.withColumn("item", F.xxhash64("words"))
-        terms = stored(_item_terms(worded.select("item", "words").distinct(), matching))
+        items = worded.select("item", "words").distinct()
+        terms = stored(_item_terms(items, matching))
         n_terms, n_items, heaviest, lightest_item, sizes = terms.agg(
             F.count("*"),
             F.count_distinct("item"),
@@ -117,7 +122,12 @@ def find_items(
         windows = _window_prints(stretches, weights, heaviest, sizes, lanes, matching)
         candidates = _near_items(windows, _item_prints(terms, lanes), n_items, matching)
         verified = _verified(candidates, stretches, broadcast_if_small(terms, n_terms), matching)
-        return stage(_best_matches(verified, found_at, worded.select("item", "item_id").distinct()))
+        found = _best_windows(verified, found_at)
+        short = items.where(F.size("words").between(1, matching.shingle_words - 1))
+        if by_length := dict(short.groupBy(F.size("words")).count().collect()):
+            short = broadcast_if_small(short.select("item"), sum(by_length.values()))
+            found = found.unionByName(_exact_windows(texts, short, sorted(by_length)))
+        return stage(_named_matches(found, worded.select("item", "item_id").distinct()))
 
 
 class _Lanes:
@@ -305,7 +315,20 @@ def _verified(
     return similar.where(F.col("similarity") >= matching.min_similarity)
 
 
-def _best_matches(verified: DataFrame, found_at: DataFrame, item_ids: DataFrame) -> DataFrame:
+def _exact_windows(texts: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """The first ``word`` at which a ``doc`` holds each ``item`` of one of these word counts."""
+    worded = texts.select("doc", _words().alias("words"))
+    sized = worded.withColumn("length", F.explode(F.lit(lengths)))
+    starts = F.expr("CASE WHEN size(words) >= length THEN sequence(0, size(words) - length) END")
+    windows = sized.withColumn("word", F.explode(starts)).selectExpr(
+        "doc", "word", "xxhash64(slice(words, word + 1, length)) AS item"
+    )
+    hits = windows.join(items, "item", "left_semi").groupBy("doc", "item")
+    first = hits.agg(F.min("word").alias("word"))
+    return first.withColumns({"similarity": F.lit(1.0), "distance": F.lit(0)})
+
+
+def _best_windows(verified: DataFrame, found_at: DataFrame) -> DataFrame:
     def best(word: Column) -> Column:
         order = F.struct((-F.col("similarity")).alias("lack"), word.alias("word"), "distance")
         return F.min(order).alias("best")
@@ -315,6 +338,10 @@ def _best_matches(verified: DataFrame, found_at: DataFrame, item_ids: DataFrame)
     in_stretch = in_stretch.selectExpr("stretch", "item", *unpacked)
     in_document = found_at.join(in_stretch, "stretch").groupBy("doc", "item")
     in_document = in_document.agg(best(F.expr("first_word + word")))
-    named = in_document.selectExpr("doc", "item", *unpacked).join(item_ids, "item")
+    return in_document.selectExpr("doc", "item", *unpacked)
+
+
+def _named_matches(found: DataFrame, item_ids: DataFrame) -> DataFrame:
+    named = found.join(item_ids, "item")
     match = F.struct("item_id", "similarity", F.col("word").alias("first_word"), "distance")
     return named.groupBy("doc").agg(F.sort_array(F.collect_list(match)).alias("matches"))

@@ -104,6 +104,29 @@ def test_items_changed_down_to_the_similarity_limit_are_nearly_all_found(spark):
     assert all((ids, similarities) == ([n], [0.8]) for n, ids, similarities in matches)
 
 
+@pytest.mark.parametrize("longer", [[], [(9, "one two three four five")]])
+def test_items_shorter_than_a_shingle_match_exactly(spark, longer):
+    items = [(1, "Zebra"), (2, "red fox"), (3, "who wrote it?"), (4, "one two three four")]
+    items += [(5, "?!"), (6, None), *longer]
+    cases = {
+        "zebra": [(1, 0)],
+        "A red, FOX and a red fox. Who wrote it": [(2, 1), (3, 7)],
+        "one two three four": [(4, 0)],
+        "zero one two three four five": [(4, 1), *((n, 1) for n, _ in longer)],
+        "zebras fox red who wrote one two three": [],
+        "?!": [],
+        None: [],
+    }
+    report = decontamination.contamination_report(
+        documents_of(spark, list(enumerate(cases))), benchmark_of(spark, items)
+    )
+    expected = [
+        [dict(item_id=n, similarity=1.0, first_word=word, distance=0) for n, word in matches]
+        for matches in cases.values()
+    ]
+    assert tuples_of(report, "doc_id", "matches") == list(enumerate(expected))
+
+
 @pytest.mark.parametrize("name", ["shingle_words", "min_similarity", "radius", "blocks"])
 def test_settings_that_would_match_nothing_or_everything_are_refused(name):
     with pytest.raises(ValueError, match=name):
@@ -126,6 +149,9 @@ def test_awkward_documents_and_items_without_python_or_broadcasts(spark, monkeyp
 
     report = decontamination.contamination_report(documents, benchmark)
     hits = {repeated: [5, 6], unnamed: [None], reused: [7], long: [8]}
+    for text in {text for _, text in rows if re.search(r"\bba\W+ko\b", text or "")}:
+        hits[text] = sorted([3, *hits.get(text, [])], key=lambda item_id: item_id or 0)
+    assert hits[long] == [3, 8]
     expected = in_order((doc_id, text in hits, hits.get(text, [])) for doc_id, text in rows)
     assert tuples_of(report, "doc_id", "contaminated", "matches.item_id") == expected
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans))
