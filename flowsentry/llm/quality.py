@@ -32,19 +32,24 @@ _SHARES = {"low": 0.25, "median": 0.5, "high": 0.75}
 
 @dataclass(frozen=True)
 class Signal:
-    """A ratio of measures, as SQL. Differences below ``tolerance`` are no sign of an outlier."""
+    """A measure per word, as SQL. Differences up to ``tolerance`` are no sign of an outlier.
+
+    Nor are ``stray`` units of the measure in a whole text: one symbol or one long address moves the
+    ratio of a short text far.
+    """
 
     name: str
     expression: str
     tolerance: float
     low_is_bad: bool = False
+    stray: int = 0
 
 
 SIGNALS = (
-    Signal("word_length", "try_divide(word_chars, n_words)", 0.35, low_is_bad=True),
-    Signal("symbols", "try_divide(n_symbols, n_words)", 0.025),
-    Signal("repeated_lines", "try_divide(n_dup_lines, n_words)", 0.01),
-    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.03),
+    Signal("word_length", "try_divide(word_chars, n_words)", 0.35, low_is_bad=True, stray=70),
+    Signal("symbols", "try_divide(n_symbols, n_words)", 0.025, stray=1),
+    Signal("repeated_lines", "try_divide(n_dup_lines, n_words)", 0.01, stray=1),
+    Signal("repeated_words", "try_divide(n_repeat_words, n_words)", 0.03, stray=60),
 )
 
 
@@ -58,20 +63,23 @@ def judge_quality(
     """A row per document: those of ``measure``, its ``outliers`` by signal, and ``kept``.
 
     A document is kept if it passes the base rule and no signal lies outside the limits that
-    ``adaptive_limits`` finds for its group. Values on a limit pass. ``earlier_sketches`` of other
-    documents are merged in. A null language or source is a group like any other, and repeated rows
-    each count and each get a row.
+    ``adaptive_limits`` finds for its group. Values on a limit pass, and so do those within the
+    signal's ``stray`` units of a quartile. ``earlier_sketches`` of other documents are merged in. A
+    null language or source is a group like any other, and repeated rows each count and get a row.
     """
     measured = stage(measure(documents))
     sketches = sketch_signals(measured, signals)
     if earlier_sketches is not None:
         sketches = sketches.unionByName(earlier_sketches)
     limits = adaptive_limits(stage(sketches), signals, fence, min_group).groupBy("group")
-    limits = limits.agg(F.collect_list(F.struct("signal", "lowest", "highest")).alias("limits"))
+    limit = F.struct("signal", "lowest", "highest", "low", "high", "stray")
+    limits = limits.agg(F.collect_list(limit).alias("limits"))
     every_group = measured.select("group").distinct().join(limits, "group", "left")
     joined = Lookup(stage(every_group), "group").attach_to(measured)
     joined = joined.withColumn("values", _values(signals))
-    broken = F.expr("filter(limits, it -> values[it.signal] NOT BETWEEN it.lowest AND it.highest)")
+    lowest = "least(it.lowest, it.low - try_divide(it.stray, n_words))"
+    highest = "greatest(it.highest, it.high + try_divide(it.stray, n_words))"
+    broken = F.expr(f"filter(limits, it -> values[it.signal] NOT BETWEEN {lowest} AND {highest})")
     outliers = F.coalesce(F.sort_array(broken["signal"]), F.array())
     kept = ~F.col("base_failed") & (F.size(outliers) == 0)
     return joined.select(*measured.columns, outliers.alias("outliers"), kept.alias("kept"))
@@ -115,8 +123,9 @@ def adaptive_limits(
     """The ``lowest`` and ``highest`` allowed value per ``group`` and ``signal``.
 
     A limit lies beyond a quartile by ``fence`` times that quartile's distance from the median, so
-    junk does not move it unless it makes up a quarter of the group. A group of fewer than
-    ``min_group`` documents is judged by the merged sketches of all sources of its language.
+    junk does not move it unless it makes up a quarter of the group, or by the signal's tolerance if
+    that is more. A group of fewer than ``min_group`` documents is judged by the merged sketches of
+    all sources of its language. Rows also hold the quartiles ``low`` and ``high``, and ``stray``.
     """
     sketches = sketches.withColumn("language", F.struct("group.lang"))
     own, pooled = (
@@ -128,11 +137,13 @@ def adaptive_limits(
     chosen = F.when(F.col("own.n_values") >= min_group, F.col("own")).otherwise(F.col("pooled"))
     low, median, high = (chosen[name] for name in _SHARES)
     tolerance = F.coalesce(*(F.when(F.col("signal") == it.name, it.tolerance) for it in signals))
+    stray = F.coalesce(*(F.when(F.col("signal") == it.name, it.stray) for it in signals))
     has_floor = F.col("signal").isin([it.name for it in signals if it.low_is_bad])
-    lowest = F.when(has_floor, low - fence * F.greatest(median - low, tolerance)).otherwise(0.0)
-    highest = high + fence * F.greatest(high - median, tolerance)
+    lowest = F.when(has_floor, low - F.greatest(fence * (median - low), tolerance)).otherwise(0.0)
+    highest = high + F.greatest(fence * (high - median), tolerance)
+    limits = {"lowest": lowest, "highest": highest, "low": low, "high": high, "stray": stray}
     return own.join(pooled, ["language", "signal"]).select(
-        "group", "signal", lowest.alias("lowest"), highest.alias("highest")
+        "group", "signal", *(column.alias(name) for name, column in limits.items())
     )
 
 

@@ -85,6 +85,25 @@ def test_a_fifth_of_junk_does_not_become_the_norm(spark):
     assert tuples_of(dropped, "doc.doc_id") == in_order((n,) for n in range(0, 100, 5))
 
 
+def test_the_spread_of_a_group_sets_its_limits_and_stray_units_pass(spark):
+    def text(words, letters, symbols=0):
+        longer = round(words * (letters - 5))
+        return "#" * symbols + " ".join(f"{n:05d}" + "x" * (n < longer) for n in range(words))
+
+    rows = [(n, text(200, 5), "en", "even") for n in range(60)]
+    rows += [(100 + n, text(200, 5 + n % 3 / 5), "en", "varied") for n in range(60)]
+    rows += [
+        (200, text(200, 5.9), "en", "even"),
+        (201, text(200, 5.9), "en", "varied"),
+        (202, text(20, 5.9), "en", "even"),
+        (203, text(17, 5, symbols=2), "en", "even"),
+        (204, text(17, 5, symbols=1), "en", "even"),
+    ]
+    judged = quality.judge_quality(spark.createDataFrame([(*row, 0) for row in rows], DOCUMENTS))
+    dropped = tuples_of(judged.where("NOT kept"), "doc.doc_id", "outliers")
+    assert dropped == [(200, ["word_length"]), (203, ["symbols"])]
+
+
 def test_stored_sketches_judge_a_later_batch(styled):
     earlier = quality.sketch_signals(quality.measure(styled.where("doc_id < 200")))
     later = quality.judge_quality(styled.where("doc_id IN (201, 204)"), earlier_sketches=earlier)
