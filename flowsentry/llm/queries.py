@@ -63,14 +63,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses when every 400-byte string that occurs twice is removed."""
-    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents"), min_bytes=400)
+    """What each document loses when every 400-byte string that occurs twice is removed.
+
+    A passage of over 50 words can be shorter than that and stay, so ``n_passage_words`` counts the
+    words in all repeated passages of over 50 words.
+    """
+    documents = read_table(spark, data_dir, "documents")
+    cut = repeats.remove_repeats(documents, min_bytes=400, report_words=51)
+    passage_words = F.expr("aggregate(word_runs, 0L, (words, run) -> words + run.end - run.start)")
     return cut.select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        passage_words.alias("n_passage_words"),
     )
 
 

@@ -47,20 +47,29 @@ _WORD_CODE = np.dtype("<u4")
 _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = 400, **options: int) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, min_bytes: int = 400, report_words: int | None = None, **options: int
+) -> DataFrame:
     """A row per document: ``doc_id``, ``n_bytes``, the ``removed`` spans and the ``kept`` bytes.
 
     A byte goes if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts anywhere else,
     in the same document or another. All occurrences go, so there are no ties to break, and
     repeated rows are repeats of each other. Null and short texts lose nothing. Null and reused ids
     are treated like any other.
+
+    With ``report_words``, ``word_runs`` tells where the input has repeats of at least that many
+    words, counted in words. They are listed whether or not they have enough bytes to be removed.
     """
-    joined = join_findings(documents, repeated_spans(documents, min_bytes, **options), "left")
-    return joined.select(
+    findings, reported = repeated_spans(documents, min_bytes, **options), []
+    if report_words is not None:
+        findings = findings.join(repeated_words(documents, report_words, **options), "doc", "full")
+        reported = [F.coalesce("finding.runs", F.array()).alias("word_runs")]
+    return join_findings(documents, findings, "left").select(
         "document.doc_id",
         F.octet_length(or_empty("document.text")).cast("long").alias("n_bytes"),
         F.coalesce("finding.removed", F.array()).alias("removed"),
         F.concat_ws("", _kept_parts()).cast("binary").alias("kept"),
+        *reported,
     )
 
 

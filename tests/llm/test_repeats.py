@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from flowsentry.llm import anchors, repeats
+from flowsentry.llm import anchors, queries, repeats
 from flowsentry.llm.batches import flat_bytes
 from flowsentry.llm.run_length_index import RunLengthIndex
 from tests.llm.corpora import awkward_rows, documents_of, in_order, prose, tuples_of
@@ -143,6 +143,20 @@ def test_runs_of_words_are_cut_beside_strings_of_bytes(spark):
     assert tuples_of(result, "doc_id", "text") == expected
 
 
+def test_passages_of_over_fifty_words_are_reported_however_few_their_bytes(spark, tmp_path):
+    # Numbered words, made up for the test.
+    sizes = ("a", 50), ("b", 51), ("c", 120)
+    short, brief, long = (" ".join(f"{stem}{n}" for n in range(size)) for stem, size in sizes)
+    assert len(brief) < 400 < len(long)
+    texts = [form.format(text) for text in (short, brief, long) for form in ("x {} y", "z\t{}\tw")]
+    rows = [*enumerate(texts), (6, None), (7, prose(200, 7))]
+    documents_of(spark, rows).select("doc_id", "text").write.save(f"{tmp_path}/documents.parquet")
+    result = queries.repeated_passage_removal(spark, str(tmp_path))
+    expected = [(0, 0)] * 2 + [(0, 51)] * 2 + [(len(long), 120)] * 2 + [(0, 0)] * 2
+    found = tuples_of(result, "doc_id", "n_removed", "n_passage_words")
+    assert found == [(doc_id, *counts) for doc_id, counts in enumerate(expected)]
+
+
 def test_an_empty_table_and_a_useless_length(spark):
     assert_exact(spark, [], 400)
     with pytest.raises(ValueError):
