benchmark_contamination: drop clean text before the shuffle

Symptom: Searching 0.51 GB of documents for benchmark items wrote and read 586 MB of shuffle.
Evidence: One exchange of 566 MB moved all 256,410 texts to a join that cut only 6,863 stretches from them.
Fix: The scan passes on only the parts of a document that hold a run of benchmark shingles, as every match must. It looks them up in the existing size-limited broadcast of the benchmark; larger benchmarks keep the shuffled lookup.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 599 -> 584 s, shuffle 0.71 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.25 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 316 -> 316 MB; at 6 GB of input CPU 2439 -> 2338 s, shuffle 7.19 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 18.26 -> 12.50 GB, longest task 24 -> 30 s, peak JVM execution memory of a task 413 -> 412 MB; with hot keys, at 0.6 GB of input CPU 478 -> 472 s, shuffle 0.22 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.37 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -9,6 +9,7 @@ than a document, the whole document is the window, so that a clipped item on its
 
 A window cannot be more similar to any item than the share of its weight that occurs anywhere in the
 benchmark. Windows under that bound are skipped, which loses no match and spares nearly all text.
+If the benchmark can be broadcast, text without a run of its shingles is dropped where it is read.
 
 An item with fewer words than a shingle is one shingle of its own length. A window of that many
 words either equals it or shares nothing with it, so such items are looked up exactly.
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from flowsentry.llm.frames import (
     broadcast_if_small,
     document_key,
+    fits_broadcast,
     join_findings,
     or_empty,
     shuffle_partitions,
@@ -32,7 +34,10 @@ from flowsentry.llm.frames import (
 )
 from flowsentry.sources.scratch import stage, staged
 
+_MOST_LOOKUPS = 4
+_STARTS_PER_PART = 1_024
 _STARTS_PER_STRETCH = 512
+_PART = ["doc", "offset"]
 _WINDOW = ["stretch", "start", "item"]
 
 
@@ -117,7 +122,11 @@ def find_items(
         weights = broadcast_if_small(terms.select("shingle", "weight").distinct(), n_terms)
 
         texts = spread(documents.select(document_key().alias("doc"), "text"))
-        found_at = stored(_stretches(texts, weights, sizes[-1], fewest_hits, matching))
+        if fits_broadcast(n_terms):
+            parts = stored(_suspect_parts(texts, weights, sizes[-1], fewest_hits, matching))
+        else:  # A shuffled lookup would send a part's text along with each of its shingles.
+            parts = texts.withColumn("offset", F.lit(0))
+        found_at = stored(_stretches(parts, weights, sizes[-1], fewest_hits, matching))
         stretches = stored(found_at.select("stretch", "whole", "shingles").distinct())
         windows = _window_prints(stretches, weights, heaviest, sizes, lanes, matching)
         candidates = _near_items(windows, _item_prints(terms, lanes), n_items, matching)
@@ -167,11 +176,11 @@ def _shingle_at(place: Column, matching: Matching) -> Column:
     return F.xxhash64(*(F.col("words")[place + word] for word in range(matching.shingle_words)))
 
 
-def _shingles(worded: DataFrame, key: str, matching: Matching) -> DataFrame:
+def _shingles(worded: DataFrame, keys: list[str], matching: Matching) -> DataFrame:
     places = F.sequence(F.lit(0), F.size("words") - matching.shingle_words)
     places = F.when(F.size("words") >= matching.shingle_words, places)
-    exploded = worded.select(key, "words", F.explode(places).alias("place"))
-    return exploded.select(key, "place", _shingle_at(F.col("place"), matching).alias("shingle"))
+    exploded = worded.select(*keys, "words", F.explode(places).alias("place"))
+    return exploded.select(*keys, "place", _shingle_at(F.col("place"), matching).alias("shingle"))
 
 
 def _item_terms(items: DataFrame, matching: Matching) -> DataFrame:
@@ -179,7 +188,7 @@ def _item_terms(items: DataFrame, matching: Matching) -> DataFrame:
 
     ``size`` and ``item_total`` are the number and the weight of all its shingles.
     """
-    terms = _shingles(items, "item", matching).groupBy("item", "shingle").count()
+    terms = _shingles(items, ["item"], matching).groupBy("item", "shingle").count()
     rarity = F.floor(F.log2(F.lit(items.count()) / F.count("*")))
     weights = terms.groupBy("shingle").agg((rarity + 1).alias("weight"))
     return terms.join(weights, "shingle").selectExpr(
@@ -189,37 +198,71 @@ def _item_terms(items: DataFrame, matching: Matching) -> DataFrame:
     )
 
 
-def _stretches(
+def _certain_run(fewest_hits: float, matching: Matching) -> int:
+    """A number of known shingles that every matching window has in a row.
+
+    Each of its unknown shingles, at most ``1 - min_similarity`` of all, splits off one more run.
+    """
+    most_runs = 1 + fewest_hits * (1 - matching.min_similarity) / matching.min_similarity
+    return max(math.ceil(fewest_hits / most_runs - 1e-9), 1)
+
+
+def _suspect_parts(
     texts: DataFrame, known: DataFrame, longest_item: int, fewest_hits: float, matching: Matching
+) -> DataFrame:
+    """The ``text`` from a ``doc``'s word ``offset`` on, for each part that could hold a match.
+
+    Every run of ``known`` shingles yields its part's text, so long documents are cut to keep that
+    cheap. Every window lies within a part, and only a whole document can be shorter than an item.
+    """
+    item_words = longest_item + matching.shingle_words - 1
+    step = max(_STARTS_PER_PART, 4 * item_words)  # Overlaps add a quarter at most.
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - item_words, F.lit(0)), F.lit(step))
+    parts = texts.select("doc", _words().alias("words")).withColumn("offset", F.explode(offsets))
+    parts = parts.withColumn("words", F.slice("words", F.col("offset") + 1, step + item_words - 1))
+
+    # Single shingles would let through every text that shares a common phrase with some item.
+    run = min(_certain_run(fewest_hits, matching), _MOST_LOOKUPS)
+    final = F.size("words") - (run + matching.shingle_words - 1)
+    runs = parts.withColumn("place", F.explode(F.when(final >= 0, F.sequence(F.lit(0), final))))
+    for ahead in range(run):
+        is_known = _shingle_at(F.col("place") + ahead, matching) == F.col("shingle")
+        runs = runs.join(known, is_known, "left_semi")
+    return runs.select(*_PART, F.concat_ws(" ", "words").alias("text")).distinct()
+
+
+def _stretches(
+    parts: DataFrame, known: DataFrame, longest_item: int, fewest_hits: float, matching: Matching
 ) -> DataFrame:
     """The ``shingles`` from a ``doc``'s ``first_word`` on, wherever enough known ones lie close.
 
     Long regions are cut into overlapping stretches, and equal ones share the hash ``stretch``.
-    ``whole`` says that a stretch is all of its document.
+    ``whole`` says that a stretch is all of its part of the document.
     """
     most_unknown = math.floor((1 - matching.min_similarity) * longest_item + 1e-9)
-    shingles = _shingles(texts.select("doc", _words().alias("words")), "doc", matching)
-    hits = shingles.join(known, "shingle", "left_semi").select("doc", "place").distinct()
-    in_order = Window.partitionBy("doc").orderBy("place")
+    shingles = _shingles(parts.select(*_PART, _words().alias("words")), _PART, matching)
+    hits = shingles.join(known, "shingle", "left_semi").select(*_PART, "place").distinct()
+    in_order = Window.partitionBy(*_PART).orderBy("place")
     skipped = F.col("place") - F.lag("place").over(in_order) - 1
     hits = hits.withColumn("opens", F.when(skipped <= most_unknown, 0).otherwise(1))
-    regions = hits.withColumn("region", F.sum("opens").over(in_order)).groupBy("doc", "region")
+    regions = hits.withColumn("region", F.sum("opens").over(in_order)).groupBy(*_PART, "region")
     regions = regions.agg(
         F.count("*").alias("hits"),
         F.greatest(F.min("place") - most_unknown, F.lit(0)).alias("first"),
         (F.max("place") + most_unknown).alias("last"),
     ).where(F.col("hits") >= fewest_hits - 1e-9)
     firsts = F.explode(F.sequence("first", "last", F.lit(_STARTS_PER_STRETCH)))
-    spans = regions.select("doc", firsts.alias("first_word"), "last").groupBy("doc")
+    spans = regions.select(*_PART, firsts.alias("first_word"), "last").groupBy(*_PART)
     spans = spans.agg(F.collect_list(F.struct("first_word", "last")).alias("spans"))
 
-    worded = texts.join(spans, "doc").select("doc", "spans", _words().alias("words"))
+    worded = parts.join(spans, _PART).select(*_PART, "spans", _words().alias("words"))
     final = F.size("words") - matching.shingle_words
     last = F.least("last", F.col("first_word") + (_STARTS_PER_STRETCH + longest_item - 2), final)
     whole = (F.col("first_word") == 0) & (last == final)
     shingles = F.transform(F.sequence("first_word", last), lambda at: _shingle_at(at, matching))
-    cut = worded.select("doc", "words", F.inline("spans")).where(F.col("first_word") <= last)
-    cut = cut.select("doc", "first_word", whole.alias("whole"), shingles.alias("shingles"))
+    cut = worded.select(*_PART, "words", F.inline("spans")).where(F.col("first_word") <= last)
+    in_document = (F.col("offset") + F.col("first_word")).alias("first_word")
+    cut = cut.select("doc", in_document, whole.alias("whole"), shingles.alias("shingles"))
     return cut.withColumn("stretch", F.xxhash64("whole", "shingles"))
 
 

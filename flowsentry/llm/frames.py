@@ -38,9 +38,14 @@ def totals_by(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return grouped.agg(F.max(key).alias(key), *totals).drop("_key")
 
 
+def fits_broadcast(most_rows: int) -> bool:
+    """Whether ``broadcast_if_small`` broadcasts a table of so many rows."""
+    return most_rows <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(table: DataFrame, most_rows: int) -> DataFrame:
     """A join side with a few numbers per row, left to be shuffled beyond ``MAX_BROADCAST_ROWS``."""
-    return F.broadcast(table) if most_rows <= MAX_BROADCAST_ROWS else table
+    return F.broadcast(table) if fits_broadcast(most_rows) else table
 
 
 def hash_sample(rows: DataFrame, draw: Column, size: int, row_count: int) -> DataFrame:

@@ -157,6 +157,73 @@ def test_awkward_documents_and_items_without_python_or_broadcasts(spark, monkeyp
     assert not re.search("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", "".join(plans))
 
 
+def test_one_scan_passes_on_only_the_text_near_an_item(spark, setting, monkeypatch, tmp_path):
+    def recording(staged, rows):
+        store(staged, rows)
+        if set(rows.inputFiles()) & set(documents.inputFiles()):
+            readers.append((plan_of(rows), staged.rows.collect()))
+
+    rows = [(n, f"{prose(200, n)} the following question in one {prose(9, n)}") for n in range(20)]
+    rows += [(20, f"{prose(5_500, 20)} {ITEMS[9][1]} {prose(5_000, 21)}")]
+    documents_of(spark, rows).write.parquet(str(tmp_path / "documents"))
+    documents = spark.read.parquet(str(tmp_path / "documents"))
+    readers, store = [], StagedRows.__init__
+    monkeypatch.setattr(StagedRows, "__init__", recording)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    found = decontamination.find_items(documents, benchmark_of(spark, ITEMS))
+    assert tuples_of(found, "doc.doc_id", "matches.first_word") == [(20, [5_500])]
+    [(plan, passed_on)] = readers
+    assert plan.count("struct<doc_id:bigint,text:string>") == 1
+    assert not re.search("SortMergeJoin|ShuffledHashJoin", plan)
+    [part] = passed_on
+    assert len(part.text.split()) < 2_000
+
+
+@pytest.mark.parametrize("min_similarity, changed", [(0.3, [1, 3, 5, 7]), (0.6, [2, 6]), (1.0, [])])
+def test_changes_that_leave_only_short_runs_hide_no_item(spark, min_similarity, changed):
+    item = " ".join(f"w{place}" for place in range(9))
+    text = " ".join("changed" if place in changed else f"w{place}" for place in range(9))
+    found = decontamination.find_items(
+        documents_of(spark, [(1, f"before {text}")]),
+        benchmark_of(spark, [(1, item)]),
+        Matching(shingle_words=1, min_similarity=min_similarity, radius=64, blocks=32),
+    )
+    similarity = (9 - len(changed)) / (9 + len(changed))
+    assert tuples_of(found, "matches.similarity", "matches.first_word") == [([similarity], [1])]
+
+
+def test_items_are_found_on_both_sides_of_a_cut_between_parts(spark):
+    items, cut = [ITEMS[0], ITEMS[3]], decontamination._STARTS_PER_PART
+    longest = ITEMS[3][1].split()
+    passages = [ITEMS[0][1].split(), longest, longest[:-2], [*longest[:-1], "changed"]]
+    texts = [
+        " ".join(["filler"] * (cut + shift) + passage + ["filler"] * after)
+        for passage in passages
+        for shift in (-len(longest), -20, -1, 0, 1, 30)
+        for after in (0, 50)
+    ]
+    report = decontamination.contamination_report(
+        documents_of(spark, list(enumerate(texts))), benchmark_of(spark, items)
+    )
+    expected = [list(brute_force(text, items, Matching().radius)) for text in texts]
+    assert all(expected)
+    assert dict(tuples_of(report, "doc_id", "matches")) == dict(enumerate(expected))
+
+
+def test_null_reused_and_repeated_ids_keep_their_own_verdicts(spark):
+    rows = awkward_rows()
+    hits = {rows[n][1]: [n] for n in (3, 5, 7, 10)}
+    documents = documents_of(spark, rows)
+    benchmark = benchmark_of(spark, [(n, text) for text, [n] in hits.items()])
+    report = decontamination.contamination_report(documents, benchmark)
+    expected = in_order((doc_id, hits.get(text, [])) for doc_id, text in rows)
+    assert tuples_of(report, "doc_id", "matches.item_id") == expected
+    kept = decontamination.drop_contaminated(documents, benchmark)
+    assert kept.columns == documents.columns
+    assert tuples_of(kept, "doc_id", "text") == in_order(row for row in rows if row[1] not in hits)
+
+
 def test_empty_tables(spark):
     documents = documents_of(spark, [(1, ITEMS[0][1])])
     kept = decontamination.drop_contaminated(documents, benchmark_of(spark, []))
