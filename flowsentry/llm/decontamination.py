@@ -71,7 +71,8 @@ def contamination_report(
     ``matches`` is as in ``find_items`` and ``similarity`` their highest, 0 for a clean document.
     Null and empty texts are clean. Repeated rows and null or reused ids each get their own row.
     """
-    joined = join_findings(documents, find_items(documents, benchmark, matching), "left")
+    findings = find_items(documents, benchmark, matching)
+    joined = join_findings(documents, findings, "left", columns=["doc_id"])
     matches = F.coalesce("finding.matches", F.array())
     return joined.select(
         "document.doc_id",

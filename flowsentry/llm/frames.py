@@ -22,9 +22,19 @@ def document_key(prefix: str = "") -> Column:
     )
 
 
-def join_findings(documents: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join findings by their key ``doc``. The sides are called ``document`` and ``finding``."""
-    same_document = document_key("document.") == F.col("finding.doc")
+def join_findings(
+    documents: DataFrame, findings: DataFrame, how: str, columns: list[str] | None = None
+) -> DataFrame:
+    """Join findings by their key ``doc``. The sides are called ``document`` and ``finding``.
+
+    Given ``columns``, documents keep only those and their key ``doc``. Otherwise a shuffled join
+    moves every text to compute the key from it, even if no later step reads the text.
+    """
+    key = document_key("document.")
+    if columns is not None:
+        documents = documents.select(*columns, document_key().alias("doc"))
+        key = F.col("document.doc")
+    same_document = key == F.col("finding.doc")
     return documents.alias("document").join(findings.alias("finding"), same_document, how)
 
 

@@ -180,6 +180,19 @@ def test_one_scan_passes_on_only_the_text_near_an_item(spark, setting, monkeypat
     assert len(part.text.split()) < 2_000
 
 
+def test_the_report_shuffles_keys_instead_of_texts(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    leak = ITEMS[0][1]
+    rows = [(1, leak), (1, leak), (1, "clean"), (None, leak), (None, None), (2, None), (3, "")]
+    report = decontamination.contamination_report(
+        documents_of(spark, rows), benchmark_of(spark, ITEMS[:1])
+    )
+    expected = in_order((doc_id, text == leak) for doc_id, text in rows)
+    assert tuples_of(report, "doc_id", "contaminated") == expected
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan_of(report))
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
 @pytest.mark.parametrize("min_similarity, changed", [(0.3, [1, 3, 5, 7]), (0.6, [2, 6]), (1.0, [])])
 def test_changes_that_leave_only_short_runs_hide_no_item(spark, min_similarity, changed):
     item = " ".join(f"w{place}" for place in range(9))
